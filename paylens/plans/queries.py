@@ -282,3 +282,188 @@ def matrix_report(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
     return reports.matrix_report(agg.state_method_matrix(run.totals, agg.KNOWN_METHODS),
                                  run.state_codes)
+
+
+# ------------------------------------------------------------ runs and publishing
+#
+# These jobs write below a fresh folder in the cluster-shared location named
+# by spark.checkpoint.dir and return what they read back from it.
+
+def clean_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.plans import run as runs
+    from paylens.session import new_run_dir
+    out = new_run_dir(spark, "clean_and_validate")
+    result = runs.clean_and_validate(_run(spark, source_dir), f"{out}/quarantine/rejected_payments")
+    return spark.createDataFrame(result.as_rows(), "table string, rows_read bigint, rows_kept bigint")
+
+
+def analyze_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and publishes the four reports, then returns the payment fact."""
+    from paylens.plans import run as runs
+    from paylens.session import new_run_dir
+    run = _run(spark, source_dir)
+    runs.clean_and_validate(run)
+    runs.publish_reports(spark, runs.report_frames(run), new_run_dir(spark, "analyze_payments"))
+    return run.fact
+
+
+def publish_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.plans import publish
+    from paylens.plans import run as runs
+    from paylens.session import new_run_dir
+    out = new_run_dir(spark, "publish_report_csv")
+    frames = runs.report_frames(_run(spark, source_dir))
+    runs.publish_reports(spark, frames, out, tables=False)
+    parts = [publish.read_csv(spark, f"{out}/csv/{name}", df.schema)
+             .agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
+             .select(F.lit(name).alias("report"), "rows_written") for name, df in frames.items()]
+    return _union(parts)
+
+
+def publish_report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.plans import run as runs
+    from paylens.session import new_run_dir
+    out = new_run_dir(spark, "publish_report_tables")
+    frames = runs.report_frames(_run(spark, source_dir))
+    runs.publish_reports(spark, frames, out, csv=False)
+    parts = [spark.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows_stored"))
+             .select(F.lit(name).alias("report"), "rows_stored") for name in frames]
+    return _union(parts)
+
+
+def _published_store(spark: SparkSession, source_dir: str, purpose: str):
+    from paylens.plans import publish
+    from paylens.plans import run as runs
+    from paylens.session import new_run_dir
+    out = new_run_dir(spark, purpose)
+    runs.publish_reports(spark, runs.report_frames(_run(spark, source_dir)), out, csv=False)
+    return publish.ReportStore(spark, f"{out}/tables")
+
+
+def table_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the reports, then queries the stored method report with SQL."""
+    from paylens.plans import publish
+    store = _published_store(spark, source_dir, "table_query")
+    if store.table("revenue_by_method") is None:
+        publish.record_missing_store("revenue_by_method")
+        return spark.createDataFrame(
+            [], "payment_type string, transactions bigint, revenue_brl double, revenue_clp double")
+    return spark.sql(
+        "SELECT payment_type, transactions, revenue_brl, revenue_clp FROM revenue_by_method")
+
+
+def method_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.plans import run as runs
+    store = _published_store(spark, source_dir, "method_audit")
+    return runs.method_audit_from(store.table(runs.AUDIT_TABLE), spark)
+
+
+def stored_vs_computed_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.plans import run as runs
+    store = _published_store(spark, source_dir, "stored_vs_computed_check")
+    return runs.stored_vs_computed(spark, store, _run(spark, source_dir))
+
+
+def payments_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.plans import run as runs
+    from paylens.session import new_run_dir
+    _, audit = runs.run_analysis(spark, source_dir, new_run_dir(spark, "payments_analysis_run"))
+    return audit
+
+
+def publish_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.plans import run as runs
+    from paylens.session import new_run_dir
+    action, _ = runs.run_analysis(spark, source_dir, new_run_dir(spark, "publish_once"), "skip")
+    return spark.createDataFrame([(action,)], "action string")
+
+
+def republish_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.plans import run as runs
+    from paylens.session import new_run_dir
+    action, _ = runs.run_analysis(spark, source_dir, new_run_dir(spark, "republish_overwrite"),
+                                  "overwrite")
+    return spark.createDataFrame([(action,)], "action string")
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ------------------------------------------------------------ streaming
+#
+# Each job streams the landed file(s) to exhaustion (availableNow), with its
+# checkpoint and sink in a fresh shared folder, and returns the sink's content.
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    from paylens.session import new_run_dir
+    base = new_run_dir(spark, purpose)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_valid_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.streaming import jobs
+    sink, checkpoint = _stream_dirs(spark, "stream_valid_payments")
+    payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
+    jobs.valid_payments_stream(payments, f"{sink}/clean", f"{sink}/quarantine", checkpoint).awaitTermination()
+    return jobs.read_batches(spark, f"{sink}/clean", payments.columns)
+
+
+def _fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.streaming import jobs
+    run = _run(spark, source_dir)
+    payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
+    return jobs.fact_stream(payments, run.inputs.orders, run.inputs.customers, run.rate)
+
+
+def stream_payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.streaming import jobs
+    sink, checkpoint = _stream_dirs(spark, "stream_payments_fact")
+    jobs.append_to_files(_fact_stream(spark, source_dir), sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.streaming import jobs
+    sink, checkpoint = _stream_dirs(spark, "stream_revenue_by_state")
+    report = jobs.revenue_by_key_stream(_fact_stream(spark, source_dir), "customer_state")
+    jobs.replace_result(report, sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_revenue_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.streaming import jobs
+    sink, checkpoint = _stream_dirs(spark, "stream_revenue_by_method")
+    report = jobs.revenue_by_key_stream(_fact_stream(spark, source_dir), "payment_type")
+    jobs.replace_result(report, sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_critical_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.streaming import jobs
+    sink, checkpoint = _stream_dirs(spark, "stream_critical_orders")
+    run = _run(spark, source_dir)
+    payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
+    report = jobs.critical_orders_stream(payments, run.inputs.orders, run.inputs.customers, run.rate)
+    jobs.append_to_files(report, sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_fx_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.streaming import jobs
+    sink, checkpoint = _stream_dirs(spark, "stream_fx_rate")
+    fx = jobs.read_stream(spark, tables.table_path(source_dir, tables.FX_RESPONSES), tables.FX_RESPONSES)
+    jobs.replace_result(jobs.fx_rate_stream(fx), sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_contract_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    from paylens.streaming import jobs
+    sink, checkpoint = _stream_dirs(spark, "stream_contract_monitor")
+    payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
+    jobs.replace_result(jobs.contract_monitor_stream(payments), sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink).select(
+        "rule", F.col("violations").cast("bigint"), (F.col("violations") == 0).alias("passed"))

@@ -79,6 +79,9 @@ CHECK_MIN_INSTALLMENTS_SQL = """
 SELECT 'min_installments' AS rule, COUNT(*) AS violations, COUNT(*) = 0 AS passed
 FROM order_payments WHERE NOT COALESCE(payment_installments >= 1, FALSE)"""
 
+PAYMENT_ROW_RULES_SQL = f"""{CHECK_NON_NEGATIVE_SQL}
+UNION ALL {CHECK_MIN_INSTALLMENTS_SQL}"""
+
 CHECK_UNIQUE_ORDER_ID_SQL = """
 SELECT 'unique_order_id' AS rule, v AS violations, v = 0 AS passed FROM (
   SELECT COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT order_id FROM shop_orders) d) AS v
@@ -307,6 +310,15 @@ SELECT payment_type, transactions, revenue_clp, share, CAST(share AS VARCHAR) ||
        ROW_NUMBER() OVER (ORDER BY revenue_clp DESC, payment_type ASC) AS rank
 FROM s"""
 
+TABLE_QUERY_SQL = f"""WITH m AS ({REVENUE_BY_METHOD_SQL})
+SELECT payment_type, transactions, revenue_brl, revenue_clp FROM m"""
+
+CLEAN_AND_VALIDATE_SQL = f"""WITH {VALID_CTE.strip()}
+SELECT 'payments' AS "table", (SELECT COUNT(*) FROM order_payments) AS rows_read,
+       (SELECT COUNT(*) FROM valid) AS rows_kept
+UNION ALL
+SELECT 'orders', (SELECT COUNT(*) FROM shop_orders), (SELECT COUNT(*) FROM active)"""
+
 LOAD_SOURCES_SQL = """
 SELECT 'order_payments' AS "table", COUNT(*) AS rows FROM order_payments
 UNION ALL SELECT 'shop_orders', COUNT(*) FROM shop_orders
@@ -358,4 +370,19 @@ BY_QUERY = {
     "state_report": STATE_REPORT_SQL,
     "method_report": METHOD_REPORT_SQL,
     "matrix_report": MATRIX_REPORT_SQL,
+    "method_audit": METHOD_AUDIT_SQL,
+    "table_query": TABLE_QUERY_SQL,
+    "payments_analysis_run": METHOD_AUDIT_SQL,
+    "analyze_payments": PAYMENTS_FACT_SQL,
+    "stream_valid_payments": VALID_PAYMENTS_SQL,
+    "stream_payments_fact": PAYMENTS_FACT_SQL,
+    "stream_revenue_by_state": REVENUE_BY_STATE_SQL,
+    "stream_revenue_by_method": REVENUE_BY_METHOD_SQL,
+    "stream_critical_orders": CRITICAL_ORDERS_SQL,
+    "stream_fx_rate": FX_RATE_FOR_RUN_SQL,
+    "stream_contract_monitor": PAYMENT_ROW_RULES_SQL,
 }
+
+# Queries whose checks reject some inputs: the reference SQL applies only
+# where the inputs pass them (the odd-rows sample repeats active order ids).
+CONTRACT_BOUND = {"clean_and_validate": CLEAN_AND_VALIDATE_SQL}

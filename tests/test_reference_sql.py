@@ -2,17 +2,26 @@
 
 import pytest
 
+from paylens.operators.quality import ContractViolation
 from paylens.plans import queries
-from paylens.plans.reference_sql import BY_QUERY
+from paylens.plans.reference_sql import BY_QUERY, CONTRACT_BOUND
 from tests.compare import duck_rows, same_rows
 
+# Jobs that enforce the order contract; the odd-rows sample repeats active order ids.
+ENFORCING = {"analyze_payments", "payments_analysis_run", "clean_and_validate"}
+ALL_SQL = {**BY_QUERY, **CONTRACT_BOUND}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(BY_QUERY))
+@pytest.mark.parametrize("name", sorted(ALL_SQL))
 def test_query_matches_reference_sql(spark, data_dir, folder, name):
     source = f"{data_dir}/{folder}"
+    if folder == "odd" and name in ENFORCING:
+        with pytest.raises(ContractViolation, match="unique_order_id"):
+            getattr(queries, name)(spark, source).collect()
+        return
     df = getattr(queries, name)(spark, source)
-    cols, expected = duck_rows(source, BY_QUERY[name])
+    cols, expected = duck_rows(source, ALL_SQL[name])
     assert df.columns == cols, (df.columns, cols)
     ok, why = same_rows(df.collect(), expected)
     assert ok, why
