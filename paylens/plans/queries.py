@@ -467,3 +467,25 @@ def stream_contract_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     jobs.replace_result(jobs.contract_monitor_stream(payments), sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink).select(
         "rule", F.col("violations").cast("bigint"), (F.col("violations") == 0).alias("passed"))
+
+
+# ------------------------------------------------------------ landed CSV lines
+
+def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parses landed payment CSV lines; unparsable lines go to a quarantine folder."""
+    from paylens.session import new_run_dir
+    from paylens.sources import landed_csv
+    lines = tables.read_table(spark, source_dir, tables.CSV_LINES)
+    parsed, quarantine = landed_csv.scan_payment_lines(lines)
+    quarantine.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'csv_scan')}/quarantine")
+    return parsed
+
+
+def customer_csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parses landed customer CSV lines; lines with the wrong field count are quarantined."""
+    from paylens.session import new_run_dir
+    from paylens.sources import landed_csv
+    lines = tables.read_table(spark, source_dir, tables.CSV_LINES)
+    parsed, quarantine = landed_csv.scan_customer_lines(lines)
+    quarantine.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'customer_csv_scan')}/quarantine")
+    return parsed
