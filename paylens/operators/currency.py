@@ -45,14 +45,24 @@ def fx_payload_quality(fx: DataFrame) -> DataFrame:
             .groupBy("outcome").agg(F.count(F.lit(1)).cast("bigint").alias("responses")))
 
 
+def latest_response_key(fx: DataFrame):
+    """(requested_at, response_id) of the latest response, or None; reads two small columns."""
+    row = fx.agg(F.max(F.struct("requested_at", "response_id")).alias("k")).first()["k"]
+    return None if row is None else (row["requested_at"], row["response_id"])
+
+
 def fx_rate_for_run(fx: DataFrame, factor: float = DEFAULT_FACTOR,
                     fallback: float = DEFAULT_FALLBACK) -> DataFrame:
     """Exactly one row: the latest response (by requested_at, then response_id) and its rate.
 
-    A global ``max`` over a struct picks the latest response with a partial
-    aggregate (no shuffle of the responses); only that body is parsed. With
-    no responses the row holds NULLs and the fallback rate.
+    The latest key is found first from two small columns; the body is then
+    read only for rows with that key (the filter reaches the Parquet scan),
+    and a global ``max`` keeps one of its identical copies. With no
+    responses the row holds NULLs and the fallback rate.
     """
+    key = latest_response_key(fx)
+    if key is not None:
+        fx = fx.filter((F.col("response_id") == F.lit(key[1])) & (F.col("requested_at") == F.lit(key[0])))
     latest = fx.agg(F.max(F.struct("requested_at", "response_id", "http_status", "body")).alias("l"))
     quote = first_quote(F.col("l.http_status"), F.col("l.body"))
     return (latest
@@ -64,12 +74,6 @@ def fx_rate_for_run(fx: DataFrame, factor: float = DEFAULT_FACTOR,
                     F.col("quote").isNull().alias("used_fallback")))
 
 
-def rate_column(fx: DataFrame, factor: float = DEFAULT_FACTOR,
-                fallback: float = DEFAULT_FALLBACK) -> Column:
-    """The run's rate as a scalar subquery, evaluated once per query."""
-    return fx_rate_for_run(fx, factor, fallback).select("rate").scalar()
-
-
 def resolve_rate(fx: DataFrame, factor: float = DEFAULT_FACTOR,
                  fallback: float = DEFAULT_FALLBACK) -> float:
     """The run's rate as a number, so every output of one run uses the same value."""

@@ -1,19 +1,19 @@
 """Joining payments to orders and customers.
 
-Two shapes of the payment fact are built:
-
-* ``payments_fact``: one row per matching (payment, order row, customer row),
-  the row-level fact. Joins are plain equi-joins with no hints: orders and
-  customers grow with the data, so Catalyst and adaptive execution choose
-  the strategy from measured sizes, and adaptive skew handling splits the
-  partition of a hot key (a bulk-account order can hold a large share of all
-  payments).
-* ``state_method_totals``: revenue per (state, method) computed without ever
-  shuffling raw payment rows by a join key. Payments are first summed per
+Orders and customers grow with the payments, so how they are joined depends
+on a size check (``broadcast``, decided by the caller from row counts):
+
+* below the bound both are broadcast: payments are joined where they lie,
+  without a shuffle, so a hot key (a bulk-account order can hold a large
+  share of all payments) costs nothing extra;
+* above it, ``payments_fact`` uses plain equi-joins, where adaptive execution
+  splits the partition of a hot key, and ``state_method_totals`` never
+  shuffles raw payment rows by a join key: payments are first summed per
   order (a map-side partial aggregate collapses a hot order to one row per
   task), joined to orders, summed again per customer (collapsing a hot
-  customer), then joined to customers. Every report on revenue derives from
-  this small result.
+  customer), then joined to customers.
+
+Every revenue report derives from the small ``state_method_totals`` result.
 """
 
 from __future__ import annotations
@@ -34,22 +34,31 @@ FACT_COLUMNS = PAYMENT_FACT_COLUMNS + ["customer_id", "order_status", "customer_
 MAX_METHOD_COLUMNS = 64
 
 
-def join_payments_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
+# Orders and customers up to this many rows each are broadcast to the payments.
+BROADCAST_ROWS = 1_000_000
+
+
+def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
+    return F.broadcast(df) if broadcast else df
+
+
+def join_payments_orders(payments: DataFrame, orders: DataFrame, broadcast: bool = False) -> DataFrame:
     """Inner join of payments to order rows on exactly equal order_id."""
     p = payments.select(*PAYMENT_FACT_COLUMNS)
-    o = orders.select("order_id", "customer_id", "order_status")
+    o = _maybe_broadcast(orders.select("order_id", "customer_id", "order_status"), broadcast)
     return p.join(o, "order_id", "inner").select(*PAYMENT_FACT_COLUMNS, "customer_id", "order_status")
 
 
-def join_customers(joined: DataFrame, customers: DataFrame) -> DataFrame:
+def join_customers(joined: DataFrame, customers: DataFrame, broadcast: bool = False) -> DataFrame:
     """Inner join on exactly equal customer_id; repeated customer rows multiply rows."""
-    c = customers.select("customer_id", "customer_state")
+    c = _maybe_broadcast(customers.select("customer_id", "customer_state"), broadcast)
     return joined.join(c, "customer_id", "inner").select(*joined.columns, "customer_state")
 
 
-def payments_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate) -> DataFrame:
+def payments_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate,
+                  broadcast: bool = False) -> DataFrame:
     """Valid payments joined to their active order and its customer, with CLP amounts."""
-    fact = join_customers(join_payments_orders(payments, orders), customers)
+    fact = join_customers(join_payments_orders(payments, orders, broadcast), customers, broadcast)
     return fact.select(*FACT_COLUMNS[:-1],
                        (F.col("payment_value") * as_rate(rate)).alias("payment_value_clp"))
 
@@ -102,8 +111,9 @@ def customer_fanout(joined: DataFrame, customers: DataFrame) -> DataFrame:
 def discover_methods(payments: DataFrame, limit: int = MAX_METHOD_COLUMNS) -> list | None:
     """Distinct payment_type values (NULL included), or None when more than ``limit``.
 
-    The distinct runs as a partial aggregate; at most ``limit + 1`` values
-    reach the driver.
+    Pass the raw payments: the scan then reads the payment_type column only
+    (methods seen only on invalid rows just add empty columns). The distinct
+    runs as a partial aggregate; at most ``limit + 1`` values reach the driver.
     """
     rows = payments.select("payment_type").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
@@ -152,17 +162,34 @@ def _narrow_totals(payments: DataFrame, orders: DataFrame, customers: DataFrame,
         *[F.sum(c).alias(c) for c in ("revenue_brl", "revenue_clp", "transactions")])
 
 
+def _broadcast_totals(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate) -> DataFrame:
+    fact = payments_fact(payments, orders, customers, rate, broadcast=True)
+    return fact.groupBy("customer_state", "payment_type").agg(
+        F.sum("payment_value").alias("revenue_brl"),
+        F.sum("payment_value_clp").alias("revenue_clp"),
+        F.count(F.lit(1)).alias("transactions"))
+
+
 def state_method_totals(payments: DataFrame, orders: DataFrame, customers: DataFrame,
-                        rate) -> DataFrame:
+                        rate, method_source: DataFrame | None = None,
+                        broadcast: bool = False) -> DataFrame:
     """Revenue and payment count per (customer_state, payment_type) of the fact.
 
     Equal to grouping ``payments_fact`` by state and method, NULL groups
     included, but computed from per-order and per-customer partial sums so
     no join ever sees a hot key's raw rows. Inputs are the valid payments and the active orders. The methods present
-    are discovered first (a small distinct); with many distinct methods one
-    row per (order, method) is kept instead of one column per method.
+    are discovered first (a small distinct over ``method_source``, by default
+    the payments); with many distinct methods one row per (order, method) is
+    kept instead of one column per method. With ``broadcast`` (small orders
+    and customers) the fact is joined map-side and grouped once.
     """
-    methods = discover_methods(payments)
+    if broadcast:
+        totals = _broadcast_totals(payments, orders, customers, rate)
+        return totals.select(
+            "customer_state", "payment_type",
+            F.col("revenue_brl").cast("double"), F.col("revenue_clp").cast("double"),
+            F.col("transactions").cast("bigint"))
+    methods = discover_methods(payments if method_source is None else method_source)
     if not methods:
         totals = _narrow_totals(payments, orders, customers, rate)
     else:
@@ -173,7 +200,8 @@ def state_method_totals(payments: DataFrame, orders: DataFrame, customers: DataF
         F.col("transactions").cast("bigint"))
 
 
-def order_level_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def order_level_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame,
+                     broadcast: bool = False) -> DataFrame:
     """Payment counts per (order, method), joined to orders and customers.
 
     One row per matching (order row, customer row) and payment method, with
@@ -182,6 +210,8 @@ def order_level_fact(payments: DataFrame, orders: DataFrame, customers: DataFram
     """
     per_order = payments.groupBy("order_id", "payment_type").agg(
         F.count(F.lit(1)).alias("payments"))
-    with_order = per_order.join(orders.select("order_id", "customer_id"), "order_id", "inner")
-    cust = customers.select("customer_id", "customer_unique_id", "customer_state")
+    o = _maybe_broadcast(orders.select("order_id", "customer_id"), broadcast)
+    with_order = per_order.join(o, "order_id", "inner")
+    cust = _maybe_broadcast(customers.select("customer_id", "customer_unique_id", "customer_state"),
+                            broadcast)
     return with_order.join(cust, "customer_id", "inner")

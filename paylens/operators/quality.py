@@ -70,6 +70,21 @@ def order_retention(orders: DataFrame, canceled: str = "canceled") -> DataFrame:
                     (F.col("orders_read") - F.col("orders_kept")).cast("bigint").alias("orders_dropped")))
 
 
+def order_counts_by_id(orders: DataFrame, canceled: str = "canceled") -> DataFrame:
+    """One row from one pass over the orders: rows read, rows kept, and repeated kept ids.
+
+    Orders are counted per id (NULL ids form one group), so both the
+    retention counts and the uniqueness rule on the kept rows come from the
+    same aggregate.
+    """
+    kept = is_not_canceled(F.col("order_status"), canceled)
+    per_id = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(kept).alias("k"))
+    return per_id.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orders_read"),
+        F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("orders_kept"),
+        F.coalesce(F.sum(F.greatest(F.col("k") - 1, F.lit(0))), F.lit(0)).cast("bigint").alias("kept_repeats"))
+
+
 # ----------------------------------------------------------------- contracts
 
 def missing_columns(df: DataFrame, required) -> list[str]:

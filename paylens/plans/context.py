@@ -10,7 +10,11 @@ from paylens.functions.fx import DEFAULT_FACTOR, DEFAULT_FALLBACK
 from paylens.operators import aggregates as agg
 from paylens.operators import facts, quality
 from paylens.operators.currency import resolve_rate
-from paylens.sources.tables import STATE_CODES, Inputs, read_table
+from paylens.sources.tables import STATE_CODES, Inputs, read_table, row_counts
+
+
+# Session setting: orders and customers up to this many rows each are broadcast.
+BROADCAST_ROWS_CONF = "paylens.join.broadcastMaxRows"
 
 
 class PaymentsRun:
@@ -22,8 +26,11 @@ class PaymentsRun:
 
     def __init__(self, spark: SparkSession, source_dir: str, factor: float = DEFAULT_FACTOR,
                  fallback: float = DEFAULT_FALLBACK, rate: float | None = None,
-                 inputs: Inputs | None = None):
+                 inputs: Inputs | None = None, broadcast_rows: int | None = None):
         self.spark = spark
+        if broadcast_rows is None:
+            broadcast_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(facts.BROADCAST_ROWS)))
+        self.broadcast_rows = broadcast_rows
         self.source_dir = source_dir
         self.factor = factor
         self.fallback = fallback
@@ -36,6 +43,12 @@ class PaymentsRun:
             return float(self._rate)
         return resolve_rate(self.inputs.fx_responses, self.factor, self.fallback)
 
+    @cached_property
+    def broadcast_dimensions(self) -> bool:
+        """True when orders and customers are small enough to broadcast (one counting job)."""
+        counts = row_counts({"orders": self.inputs.orders, "customers": self.inputs.customers})
+        return all(r["rows"] <= self.broadcast_rows for r in counts.collect())
+
     @cached_property
     def state_codes(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, STATE_CODES)
@@ -50,15 +63,23 @@ class PaymentsRun:
 
     @cached_property
     def joined(self) -> DataFrame:
-        return facts.join_payments_orders(self.valid, self.active)
+        return facts.join_payments_orders(self.valid, self.active, self.broadcast_dimensions)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.payments_fact(self.valid, self.active, self.inputs.customers, self.rate)
+        return facts.payments_fact(self.valid, self.active, self.inputs.customers, self.rate,
+                                   self.broadcast_dimensions)
 
     @cached_property
     def totals(self) -> DataFrame:
-        return facts.state_method_totals(self.valid, self.active, self.inputs.customers, self.rate)
+        return facts.state_method_totals(self.valid, self.active, self.inputs.customers, self.rate,
+                                         method_source=self.inputs.payments,
+                                         broadcast=self.broadcast_dimensions)
+
+    @cached_property
+    def order_level(self) -> DataFrame:
+        return facts.order_level_fact(self.valid, self.active, self.inputs.customers,
+                                      self.broadcast_dimensions)
 
     @cached_property
     def by_state(self) -> DataFrame:
@@ -80,7 +101,8 @@ class PaymentsRun:
         """The fact restricted to critical statuses, filtered on the orders before joining."""
         source_orders = self.active if orders is None else orders
         crit = source_orders.filter(source_orders["order_status"].isin(*statuses))
-        return facts.payments_fact(self.valid, crit, self.inputs.customers, self.rate)
+        return facts.payments_fact(self.valid, crit, self.inputs.customers, self.rate,
+                                   self.broadcast_dimensions)
 
     def critical_orders(self) -> DataFrame:
         return agg.critical_orders(self.critical_fact())

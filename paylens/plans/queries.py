@@ -116,7 +116,7 @@ def join_payments_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    return facts.join_customers(run.joined, run.inputs.customers)
+    return facts.join_customers(run.joined, run.inputs.customers, run.broadcast_dimensions)
 
 
 def payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_orders_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    olf = facts.order_level_fact(run.valid, run.active, run.inputs.customers)
+    olf = run.order_level
     return (olf.filter(F.col("payment_type").isNotNull()).groupBy("payment_type")
             .agg(F.count_distinct("order_id").cast("bigint").alias("orders"),
                  F.sum("payments").cast("bigint").alias("transactions")))
@@ -191,7 +191,7 @@ def distinct_orders_by_method(spark: SparkSession, source_dir: str) -> DataFrame
 
 def buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    olf = facts.order_level_fact(run.valid, run.active, run.inputs.customers)
+    olf = run.order_level
     return (olf.filter(F.col("customer_state").isNotNull()).groupBy("customer_state")
             .agg(F.count_distinct("customer_unique_id").cast("bigint").alias("buyers"),
                  F.count_distinct("order_id").cast("bigint").alias("orders"),
@@ -200,7 +200,7 @@ def buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    olf = facts.order_level_fact(run.valid, run.active, run.inputs.customers)
+    olf = run.order_level
     return (olf.filter(F.col("customer_state").isNotNull()).groupBy("customer_state")
             .agg(F.approx_count_distinct("customer_unique_id", 0.01).cast("bigint")
                  .alias("buyers_estimate")))
@@ -208,7 +208,7 @@ def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> Dat
 
 def approx_distinct_orders_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    olf = facts.order_level_fact(run.valid, run.active, run.inputs.customers)
+    olf = run.order_level
     return (olf.filter(F.col("payment_type").isNotNull()).groupBy("payment_type")
             .agg(F.approx_count_distinct("order_id", 0.01).cast("bigint").alias("orders_estimate")))
 

@@ -73,10 +73,9 @@ def clean_and_validate(run: PaymentsRun, quarantine_path: str | None = None) ->
     missing = quality.missing_columns(orders, quality.ORDER_COLUMNS)
     if missing:
         raise quality.ContractViolation("order_columns", len(missing), f"missing {missing}")
-    kept_orders = quality.active_orders(orders)
-    counts = quality.order_retention(orders).first()
-    repeats = quality.check_unique_order_id(kept_orders).first()
-    quality.enforce([repeats.asDict()])
+    counts = quality.order_counts_by_id(orders).first()
+    quality.enforce([{"rule": "unique_order_id", "violations": counts["kept_repeats"],
+                      "passed": counts["kept_repeats"] == 0}])
     return CleaningResult(int(m["read"]), int(m["kept"]), int(counts["orders_read"]),
                           int(counts["orders_kept"]))
 
@@ -96,7 +95,7 @@ def report_frames(run: PaymentsRun) -> dict[str, DataFrame]:
 
 
 def publish_reports(spark: SparkSession, frames: dict[str, DataFrame], output_dir: str,
-                    tables: bool = True, csv: bool = True) -> dict[str, int]:
+                    tables: bool = True, csv: bool = True) -> dict[str, DataFrame]:
     """Store each report as a table and write its CSV folder from the stored copy."""
     store = publish.ReportStore(spark, f"{output_dir}/tables")
     written = {}
@@ -105,7 +104,7 @@ def publish_reports(spark: SparkSession, frames: dict[str, DataFrame], output_di
         if csv:
             publish.write_csv(stored, f"{output_dir}/csv/{name}",
                               single_file=name != "critical_orders")
-        written[name] = stored.count() if tables else None
+        written[name] = stored
     return written
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from paylens.operators.quality import ContractViolation
+from paylens.plans.context import BROADCAST_ROWS_CONF
 from paylens.plans import queries
 from paylens.plans.reference_sql import BY_QUERY, CONTRACT_BOUND
 from tests.compare import duck_rows, same_rows
@@ -12,9 +13,18 @@ ENFORCING = {"analyze_payments", "payments_analysis_run", "clean_and_validate"}
 ALL_SQL = {**BY_QUERY, **CONTRACT_BOUND}
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def join_plan(request, spark):
+    """Run each query with small-side broadcasts, then with the shuffle plans for large inputs."""
+    if request.param == "shuffle":
+        spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    yield request.param
+    spark.conf.unset(BROADCAST_ROWS_CONF)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ALL_SQL))
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+def test_query_matches_reference_sql(spark, data_dir, folder, name, join_plan):
     source = f"{data_dir}/{folder}"
     if folder == "odd" and name in ENFORCING:
         with pytest.raises(ContractViolation, match="unique_order_id"):
