@@ -42,9 +42,15 @@ def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
     return F.broadcast(df) if broadcast else df
 
 
+def _payment_columns(payments: DataFrame) -> list:
+    """The fact's payment columns; payment_sequential is optional and NULL when absent."""
+    return [F.col(c) if c in payments.columns or c != "payment_sequential"
+            else F.lit(None).cast("bigint").alias(c) for c in PAYMENT_FACT_COLUMNS]
+
+
 def join_payments_orders(payments: DataFrame, orders: DataFrame, broadcast: bool = False) -> DataFrame:
     """Inner join of payments to order rows on exactly equal order_id."""
-    p = payments.select(*PAYMENT_FACT_COLUMNS)
+    p = payments.select(*_payment_columns(payments))
     o = _maybe_broadcast(orders.select("order_id", "customer_id", "order_status"), broadcast)
     return p.join(o, "order_id", "inner").select(*PAYMENT_FACT_COLUMNS, "customer_id", "order_status")
 

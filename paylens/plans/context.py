@@ -26,8 +26,10 @@ class PaymentsRun:
 
     def __init__(self, spark: SparkSession, source_dir: str, factor: float = DEFAULT_FACTOR,
                  fallback: float = DEFAULT_FALLBACK, rate: float | None = None,
-                 inputs: Inputs | None = None, broadcast_rows: int | None = None):
+                 inputs: Inputs | None = None, broadcast_rows: int | None = None,
+                 state_codes: DataFrame | None = None):
         self.spark = spark
+        self._state_codes = state_codes
         if broadcast_rows is None:
             broadcast_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(facts.BROADCAST_ROWS)))
         self.broadcast_rows = broadcast_rows
@@ -51,6 +53,8 @@ class PaymentsRun:
 
     @cached_property
     def state_codes(self) -> DataFrame:
+        if self._state_codes is not None:
+            return self._state_codes
         return read_table(self.spark, self.source_dir, STATE_CODES)
 
     @cached_property

@@ -74,9 +74,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder back by header name and cast to ``schema``."""
-    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
-           .option("enforceSchema", "false").csv(path))
+    """Read a CSV folder back by header name and cast to ``schema``.
+
+    An unquoted empty field reads as NULL and a quoted empty field as an
+    empty string, mirroring how ``write_csv`` writes them.
+    """
+    raw = (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001").option("emptyValue", "")
+           .option("inferSchema", "false").option("enforceSchema", "false").csv(path))
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
