@@ -6,8 +6,8 @@ on a size check (``broadcast``, decided by the caller from row counts):
 * below the bound both are broadcast: payments are joined where they lie,
   without a shuffle, so a hot key (a bulk-account order can hold a large
   share of all payments) costs nothing extra;
-* above it, ``payments_fact`` uses plain equi-joins, where adaptive execution
-  splits the partition of a hot key, and ``state_method_totals`` never
+* above it, ``payments_fact`` uses shuffle joins in which the few hot keys
+  (found from a sample) are salted, and ``state_method_totals`` never
   shuffles raw payment rows by a join key: payments are first summed per
   order (a map-side partial aggregate collapses a hot order to one row per
   task), joined to orders, summed again per customer (collapsing a hot
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.validity import is_not_canceled
 from paylens.operators.currency import as_rate
+from paylens.operators.skew import salted_join
 
 PAYMENT_FACT_COLUMNS = ["order_id", "payment_sequential", "payment_type",
                         "payment_installments", "payment_value"]
@@ -42,35 +43,56 @@ def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
     return F.broadcast(df) if broadcast else df
 
 
+def customers_of(orders: DataFrame, order_ids: list, limit: int) -> list:
+    """Customer ids of the given orders (a filtered scan; at most ``limit`` ids)."""
+    if not order_ids:
+        return []
+    rows = (orders.filter(F.col("order_id").isin(order_ids)).select("customer_id")
+            .filter(F.col("customer_id").isNotNull()).distinct().limit(limit).collect())
+    return [r["customer_id"] for r in rows]
+
+
 def _payment_columns(payments: DataFrame) -> list:
     """The fact's payment columns; payment_sequential is optional and NULL when absent."""
     return [F.col(c) if c in payments.columns or c != "payment_sequential"
             else F.lit(None).cast("bigint").alias(c) for c in PAYMENT_FACT_COLUMNS]
 
 
-def join_payments_orders(payments: DataFrame, orders: DataFrame, broadcast: bool = False) -> DataFrame:
-    """Inner join of payments to order rows on exactly equal order_id."""
+def join_payments_orders(payments: DataFrame, orders: DataFrame, broadcast: bool = False,
+                         hot_orders: list | None = None) -> DataFrame:
+    """Inner join of payments to order rows on exactly equal order_id.
+
+    ``hot_orders`` (order ids holding very many payments) are salted when
+    the orders are not broadcast.
+    """
     p = payments.select(*_payment_columns(payments))
-    o = _maybe_broadcast(orders.select("order_id", "customer_id", "order_status"), broadcast)
-    return p.join(o, "order_id", "inner").select(*PAYMENT_FACT_COLUMNS, "customer_id", "order_status")
+    o = orders.select("order_id", "customer_id", "order_status")
+    joined = (p.join(F.broadcast(o), "order_id", "inner") if broadcast
+              else salted_join(p, o, "order_id", hot_orders))
+    return joined.select(*PAYMENT_FACT_COLUMNS, "customer_id", "order_status")
 
 
-def join_customers(joined: DataFrame, customers: DataFrame, broadcast: bool = False) -> DataFrame:
+def join_customers(joined: DataFrame, customers: DataFrame, broadcast: bool = False,
+                   hot_customers: list | None = None) -> DataFrame:
     """Inner join on exactly equal customer_id; repeated customer rows multiply rows."""
-    c = _maybe_broadcast(customers.select("customer_id", "customer_state"), broadcast)
-    return joined.join(c, "customer_id", "inner").select(*joined.columns, "customer_state")
+    c = customers.select("customer_id", "customer_state")
+    out = (joined.join(F.broadcast(c), "customer_id", "inner") if broadcast
+           else salted_join(joined, c, "customer_id", hot_customers))
+    return out.select(*joined.columns, "customer_state")
 
 
 def payments_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate,
-                  broadcast: bool = False) -> DataFrame:
+                  broadcast: bool = False, hot_orders: list | None = None,
+                  hot_customers: list | None = None) -> DataFrame:
     """Valid payments joined to their active order and its customer, with CLP amounts."""
-    fact = join_customers(join_payments_orders(payments, orders, broadcast), customers, broadcast)
+    fact = join_customers(join_payments_orders(payments, orders, broadcast, hot_orders), customers,
+                          broadcast, hot_customers)
     return fact.select(*FACT_COLUMNS[:-1],
                        (F.col("payment_value") * as_rate(rate)).alias("payment_value_clp"))
 
 
 def unmatched_payments(payments: DataFrame, all_orders: DataFrame,
-                       canceled: str = "canceled") -> DataFrame:
+                       canceled: str = "canceled", hot_orders: list | None = None) -> DataFrame:
     """Payments with no active order of the same id, with the reason they were lost.
 
     The orders are summarised once per id (does any row survive the
@@ -80,7 +102,8 @@ def unmatched_payments(payments: DataFrame, all_orders: DataFrame,
     summary = (all_orders.filter(F.col("order_id").isNotNull())
                .groupBy("order_id")
                .agg(F.max(is_not_canceled(F.col("order_status"), canceled)).alias("_active")))
-    lost = payments.join(summary, "order_id", "left").filter(~F.coalesce(F.col("_active"), F.lit(False)))
+    lost = (salted_join(payments, summary, "order_id", hot_orders, how="left")
+            .filter(~F.coalesce(F.col("_active"), F.lit(False))))
     reason = (F.when(F.col("order_id").isNull(), F.lit("null_order_id"))
               .when(F.col("_active").isNotNull(), F.lit("canceled_order"))
               .otherwise(F.lit("unknown_order")))
@@ -207,7 +230,7 @@ def state_method_totals(payments: DataFrame, orders: DataFrame, customers: DataF
 
 
 def order_level_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame,
-                     broadcast: bool = False) -> DataFrame:
+                     broadcast: bool = False, hot_customers: list | None = None) -> DataFrame:
     """Payment counts per (order, method), joined to orders and customers.
 
     One row per matching (order row, customer row) and payment method, with
@@ -218,6 +241,7 @@ def order_level_fact(payments: DataFrame, orders: DataFrame, customers: DataFram
         F.count(F.lit(1)).alias("payments"))
     o = _maybe_broadcast(orders.select("order_id", "customer_id"), broadcast)
     with_order = per_order.join(o, "order_id", "inner")
-    cust = _maybe_broadcast(customers.select("customer_id", "customer_unique_id", "customer_state"),
-                            broadcast)
-    return with_order.join(cust, "customer_id", "inner")
+    cust = customers.select("customer_id", "customer_unique_id", "customer_state")
+    if broadcast:
+        return with_order.join(F.broadcast(cust), "customer_id", "inner")
+    return salted_join(with_order, cust, "customer_id", hot_customers)

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.functions.fx import DEFAULT_FACTOR, DEFAULT_FALLBACK
 from paylens.operators import aggregates as agg
-from paylens.operators import facts, quality
+from paylens.operators import facts, quality, skew
 from paylens.operators.currency import resolve_rate
 from paylens.sources.tables import STATE_CODES, Inputs, read_table, row_counts
 
 
 # Session setting: orders and customers up to this many rows each are broadcast.
 BROADCAST_ROWS_CONF = "paylens.join.broadcastMaxRows"
+# Session setting: a join key with at least this many rows is salted.
+HOT_KEY_ROWS_CONF = "paylens.join.hotKeyMinRows"
 
 
 class PaymentsRun:
@@ -33,6 +35,7 @@ class PaymentsRun:
         if broadcast_rows is None:
             broadcast_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(facts.BROADCAST_ROWS)))
         self.broadcast_rows = broadcast_rows
+        self.hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(skew.HOT_KEY_MIN_ROWS)))
         self.source_dir = source_dir
         self.factor = factor
         self.fallback = fallback
@@ -51,6 +54,21 @@ class PaymentsRun:
         counts = row_counts({"orders": self.inputs.orders, "customers": self.inputs.customers})
         return all(r["rows"] <= self.broadcast_rows for r in counts.collect())
 
+    @cached_property
+    def hot_keys(self) -> tuple[list, list]:
+        """Order ids and customer ids to salt in shuffle joins (none when broadcasting).
+
+        Hot orders come from a sample of the payments; hot customers are the
+        customers of hot orders and those with very many orders (a sample of
+        the orders).
+        """
+        if self.broadcast_dimensions:
+            return [], []
+        orders = skew.heavy_hitters(self.inputs.payments, "order_id", self.hot_key_rows)
+        customers = set(skew.heavy_hitters(self.inputs.orders, "customer_id", self.hot_key_rows))
+        customers |= set(facts.customers_of(self.inputs.orders, orders, skew.MAX_HOT_KEYS))
+        return orders, sorted(customers)
+
     @cached_property
     def state_codes(self) -> DataFrame:
         if self._state_codes is not None:
@@ -67,12 +85,13 @@ class PaymentsRun:
 
     @cached_property
     def joined(self) -> DataFrame:
-        return facts.join_payments_orders(self.valid, self.active, self.broadcast_dimensions)
+        return facts.join_payments_orders(self.valid, self.active, self.broadcast_dimensions,
+                                          self.hot_keys[0])
 
     @cached_property
     def fact(self) -> DataFrame:
         return facts.payments_fact(self.valid, self.active, self.inputs.customers, self.rate,
-                                   self.broadcast_dimensions)
+                                   self.broadcast_dimensions, *self.hot_keys)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -83,7 +102,7 @@ class PaymentsRun:
     @cached_property
     def order_level(self) -> DataFrame:
         return facts.order_level_fact(self.valid, self.active, self.inputs.customers,
-                                      self.broadcast_dimensions)
+                                      self.broadcast_dimensions, self.hot_keys[1])
 
     @cached_property
     def by_state(self) -> DataFrame:
@@ -106,7 +125,7 @@ class PaymentsRun:
         source_orders = self.active if orders is None else orders
         crit = source_orders.filter(source_orders["order_status"].isin(*statuses))
         return facts.payments_fact(self.valid, crit, self.inputs.customers, self.rate,
-                                   self.broadcast_dimensions)
+                                   self.broadcast_dimensions, *self.hot_keys)
 
     def critical_orders(self) -> DataFrame:
         return agg.critical_orders(self.critical_fact())

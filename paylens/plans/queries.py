@@ -116,7 +116,8 @@ def join_payments_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    return facts.join_customers(run.joined, run.inputs.customers, run.broadcast_dimensions)
+    return facts.join_customers(run.joined, run.inputs.customers, run.broadcast_dimensions,
+                                run.hot_keys[1])
 
 
 def payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    return facts.unmatched_payments(run.valid, run.inputs.orders)
+    return facts.unmatched_payments(run.valid, run.inputs.orders, hot_orders=run.hot_keys[0])
 
 
 def unmatched_customers(spark: SparkSession, source_dir: str) -> DataFrame:

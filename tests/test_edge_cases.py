@@ -127,3 +127,17 @@ def test_convert_currency_keeps_rows(run):
     assert converted.count() == 11
     total = converted.agg({"payment_value_clp": "sum", "payment_value": "sum"}).first()
     assert abs(total[0] - 175.123 * total[1]) < 1e-6 or abs(total[1] - 175.123 * total[0]) < 1e-6
+
+
+def test_salted_join_equals_plain_join(spark):
+    from paylens.operators.skew import heavy_hitters, salted_join
+    # Made-up rows: key 'hot' holds most of the big side and repeats on the small side.
+    big = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), (None, 2), ("hot", 0)],
+                                "k string, v bigint")
+    small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d")],
+                                  "k string, w string")
+    assert heavy_hitters(big, "k", min_rows=50) == ["hot"]
+    for how in ("inner", "left"):
+        plain = sorted(big.join(small, "k", how).collect(), key=str)
+        salted = sorted(salted_join(big, small, "k", ["hot"], buckets=7, how=how).collect(), key=str)
+        assert salted == plain

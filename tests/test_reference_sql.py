@@ -3,7 +3,7 @@
 import pytest
 
 from paylens.operators.quality import ContractViolation
-from paylens.plans.context import BROADCAST_ROWS_CONF
+from paylens.plans.context import BROADCAST_ROWS_CONF, HOT_KEY_ROWS_CONF
 from paylens.plans import queries
 from paylens.plans.reference_sql import BY_QUERY, CONTRACT_BOUND
 from tests.compare import duck_rows, same_rows
@@ -13,13 +13,17 @@ ENFORCING = {"analyze_payments", "payments_analysis_run", "clean_and_validate"}
 ALL_SQL = {**BY_QUERY, **CONTRACT_BOUND}
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
+@pytest.fixture(params=["broadcast", "shuffle", "salted"])
 def join_plan(request, spark):
-    """Run each query with small-side broadcasts, then with the shuffle plans for large inputs."""
-    if request.param == "shuffle":
+    """Run each query with small-side broadcasts, with the shuffle plans for large inputs, and
+    with those plans salting every key of 50 rows or more (the bulk order and its customer)."""
+    if request.param in ("shuffle", "salted"):
         spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    if request.param == "salted":
+        spark.conf.set(HOT_KEY_ROWS_CONF, "50")
     yield request.param
     spark.conf.unset(BROADCAST_ROWS_CONF)
+    spark.conf.unset(HOT_KEY_ROWS_CONF)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
