@@ -150,3 +150,20 @@ def revenue_reconciliation(fact_totals: DataFrame) -> DataFrame:
                   & close(F.col("fact_clp"), F.col("by_method_clp") + F.col("null_method_clp"))
                   & close(F.col("matrix_clp"), F.col("by_state_clp") - F.col("state_null_method_clp")))
     return sums.withColumn("consistent", F.coalesce(consistent, F.lit(False)))
+
+
+def revenue_by_region(totals: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """BRL, CLP and payment count per macro region of the customer state.
+
+    States map to regions by exact code; rows whose state matches no code
+    (unknown or mis-cased codes) are grouped under a NULL region. The state
+    list is a fixed table of 27 rows and is broadcast.
+    """
+    regions = state_codes.select(F.col("state_code").alias("customer_state"), "macro_region")
+    by_state = revenue_by_state(totals)
+    return (by_state.join(F.broadcast(regions), "customer_state", "left")
+            .groupBy("macro_region")
+            .agg(F.sum("revenue_brl").cast("double").alias("revenue_brl"),
+                 F.sum("revenue_clp").cast("double").alias("revenue_clp"),
+                 F.sum("transactions").cast("bigint").alias("transactions"),
+                 F.count(F.lit(1)).cast("bigint").alias("states")))

@@ -245,3 +245,25 @@ def order_level_fact(payments: DataFrame, orders: DataFrame, customers: DataFram
     if broadcast:
         return with_order.join(F.broadcast(cust), "customer_id", "inner")
     return salted_join(with_order, cust, "customer_id", hot_customers)
+
+
+def landing_lag_by_method(payments: DataFrame, orders: DataFrame, late_days: int = 30,
+                          broadcast: bool = False, hot_orders: list | None = None) -> DataFrame:
+    """How long after the purchase each method's payments land.
+
+    Valid payments joined to their active orders; per non-NULL method:
+    payments, late_payments (landed more than ``late_days`` days after the
+    order's purchase time), max_lag_days (whole days) and early_payments
+    (landed before the purchase time).
+    """
+    o = orders.select("order_id", "order_purchase_timestamp")
+    p = payments.select("order_id", "payment_type", "loaded_at")
+    joined = p.join(F.broadcast(o), "order_id") if broadcast else salted_join(p, o, "order_id", hot_orders)
+    lag_seconds = F.col("loaded_at").cast("long") - F.col("order_purchase_timestamp").cast("long")
+    return (joined.filter(F.col("payment_type").isNotNull())
+            .withColumn("lag", lag_seconds)
+            .groupBy("payment_type")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("payments"),
+                 F.count_if(F.col("lag") > late_days * 86400).cast("bigint").alias("late_payments"),
+                 F.floor(F.max("lag") / 86400).cast("bigint").alias("max_lag_days"),
+                 F.count_if(F.col("lag") < 0).cast("bigint").alias("early_payments")))

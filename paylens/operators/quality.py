@@ -191,3 +191,26 @@ def enforce(report_rows: list, details: dict | None = None) -> None:
     for row in report_rows:
         if not row["passed"]:
             raise ContractViolation(row["rule"], row["violations"], (details or {}).get(row["rule"], ""))
+
+
+PAYMENT_IDENTITY = ("order_id", "payment_sequential", "payment_type", "payment_installments",
+                    "payment_value")
+
+
+def repeated_payment_rows(payments: DataFrame) -> DataFrame:
+    """Payments landed more than once: equal in every payment column, NULLs equal.
+
+    One row per repeated payment: its identity columns, copies (rows
+    landed), exact_copies (rows also equal in loaded_at, beyond the first),
+    the first and last landing time, and extra_value, the amount the copies
+    add when summed. Grouping by all identity columns spreads a bulk order's
+    payments over many groups.
+    """
+    per_landing = payments.groupBy(*PAYMENT_IDENTITY, "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    return (per_landing.groupBy(*PAYMENT_IDENTITY)
+            .agg(F.sum("n").cast("bigint").alias("copies"),
+                 F.sum(F.col("n") - 1).cast("bigint").alias("exact_copies"),
+                 F.min("loaded_at").alias("first_loaded_at"),
+                 F.max("loaded_at").alias("last_loaded_at"))
+            .filter(F.col("copies") > 1)
+            .withColumn("extra_value", (F.col("payment_value") * (F.col("copies") - 1)).cast("double")))

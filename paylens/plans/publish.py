@@ -101,13 +101,17 @@ class ReportStore:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _register(self, name: str) -> None:
+    def _register(self, name: str, schema: T.StructType | None = None) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        self.spark.catalog.createTable(name, path=self.location(name), source="parquet")
+        if schema is None:
+            self.spark.catalog.createTable(name, path=self.location(name), source="parquet")
+        else:
+            self.spark.catalog.createTable(name, path=self.location(name), source="parquet",
+                                           schema=schema)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(self.location(name))
-        self._register(name)
+        self._register(name, df.schema)
         return self.spark.table(name)
 
     def table(self, name: str) -> DataFrame | None:

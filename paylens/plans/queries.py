@@ -490,3 +490,23 @@ def customer_csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed, quarantine = landed_csv.scan_customer_lines(lines)
     quarantine.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'customer_csv_scan')}/quarantine")
     return parsed
+
+
+# ------------------------------------------------------------ further payments reports
+
+def revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per macro region (Norte, Nordeste, Centro-Oeste, Sudeste, Sul)."""
+    run = _run(spark, source_dir)
+    return agg.revenue_by_region(run.totals, run.state_codes)
+
+
+def repeated_payment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments landed more than once, and the amount their copies add."""
+    return quality.repeated_payment_rows(_run(spark, source_dir).inputs.payments)
+
+
+def landing_lag_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per method, payments landing more than 30 days after the purchase, and the longest lag."""
+    run = _run(spark, source_dir)
+    return facts.landing_lag_by_method(run.valid, run.active, broadcast=run.broadcast_dimensions,
+                                       hot_orders=run.hot_keys[0])

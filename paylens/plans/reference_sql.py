@@ -324,6 +324,35 @@ SELECT 'order_payments' AS "table", COUNT(*) AS rows FROM order_payments
 UNION ALL SELECT 'shop_orders', COUNT(*) FROM shop_orders
 UNION ALL SELECT 'shop_customers', COUNT(*) FROM shop_customers"""
 
+REVENUE_BY_REGION_SQL = f"""WITH s AS ({REVENUE_BY_STATE_SQL})
+SELECT sc.macro_region, SUM(s.revenue_brl) AS revenue_brl, SUM(s.revenue_clp) AS revenue_clp,
+       SUM(s.transactions) AS transactions, COUNT(*) AS states
+FROM s LEFT JOIN state_codes sc ON sc.state_code = s.customer_state
+GROUP BY sc.macro_region"""
+
+REPEATED_PAYMENT_ROWS_SQL = """
+WITH per_landing AS (
+  SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value, loaded_at,
+         COUNT(*) AS n
+  FROM order_payments
+  GROUP BY order_id, payment_sequential, payment_type, payment_installments, payment_value, loaded_at)
+SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value,
+       SUM(n) AS copies, SUM(n - 1) AS exact_copies, MIN(loaded_at) AS first_loaded_at,
+       MAX(loaded_at) AS last_loaded_at, payment_value * (SUM(n) - 1) AS extra_value
+FROM per_landing
+GROUP BY order_id, payment_sequential, payment_type, payment_installments, payment_value
+HAVING SUM(n) > 1"""
+
+LANDING_LAG_BY_METHOD_SQL = f"""WITH {VALID_CTE.strip()},
+j AS (SELECT p.payment_type,
+             epoch(p.loaded_at) - epoch(o.order_purchase_timestamp) AS lag
+      FROM valid p JOIN active o ON p.order_id = o.order_id
+      WHERE p.payment_type IS NOT NULL)
+SELECT payment_type, COUNT(*) AS payments, COUNT(*) FILTER (WHERE lag > 30 * 86400) AS late_payments,
+       CAST(floor(MAX(lag) / 86400) AS BIGINT) AS max_lag_days,
+       COUNT(*) FILTER (WHERE lag < 0) AS early_payments
+FROM j GROUP BY payment_type"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "load_sources": LOAD_SOURCES_SQL,
@@ -381,6 +410,9 @@ BY_QUERY = {
     "stream_critical_orders": CRITICAL_ORDERS_SQL,
     "stream_fx_rate": FX_RATE_FOR_RUN_SQL,
     "stream_contract_monitor": PAYMENT_ROW_RULES_SQL,
+    "revenue_by_region": REVENUE_BY_REGION_SQL,
+    "repeated_payment_rows": REPEATED_PAYMENT_ROWS_SQL,
+    "landing_lag_by_method": LANDING_LAG_BY_METHOD_SQL,
 }
 
 # Queries whose checks reject some inputs: the reference SQL applies only

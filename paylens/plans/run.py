@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.validity import is_valid_payment, min_installments_ok, non_negative_ok
 from paylens.operators import aggregates as agg
 from paylens.operators import quality
-from paylens.operators.reports import percent_labels
+from paylens.functions.text import percent_label
 from paylens.plans import publish
 from paylens.plans.context import PaymentsRun
 from paylens.session import ensure_checkpoint_dir
@@ -115,13 +115,14 @@ def method_audit_from(stored: DataFrame | None, spark: SparkSession) -> DataFram
     if stored is None:
         publish.record_missing_store(AUDIT_TABLE)
         return spark.createDataFrame([], schema)
-    shares = agg.method_share(stored.select("payment_type", "revenue_clp"))
-    labels = percent_labels(shares)
-    ranked = agg.rank_by(stored.select("payment_type", "transactions", "revenue_clp"), "payment_type")
-    return (ranked.join(shares.select("payment_type", "share"), "payment_type")
-            .join(labels, "payment_type")
-            .select("payment_type", F.col("transactions").cast("bigint"), "revenue_clp", "share",
-                    "share_label", "rank"))
+    # The stored method report has one row per method: single-partition windows are cheap.
+    total = F.sum("revenue_clp").over(Window.partitionBy())
+    share = F.when(total != 0, F.round(F.col("revenue_clp") * 100.0 / total, 2)).cast("double")
+    rank = F.row_number().over(Window.orderBy(F.col("revenue_clp").desc(), F.col("payment_type").asc()))
+    with_share = stored.select("payment_type", F.col("transactions").cast("bigint").alias("transactions"),
+                               "revenue_clp", share.alias("share"), rank.cast("bigint").alias("rank"))
+    return with_share.select("payment_type", "transactions", "revenue_clp", "share",
+                             percent_label(F.col("share")).alias("share_label"), "rank")
 
 
 def run_analysis(spark: SparkSession, source_dir: str, output_dir: str, if_exists: str = "skip",
@@ -144,9 +145,9 @@ def run_analysis(spark: SparkSession, source_dir: str, output_dir: str, if_exist
     publish.write_state(spark, output_dir, publish.STATE_IN_PROGRESS, run_id)
     run = PaymentsRun(spark, source_dir, rate=rate)
     clean_and_validate(run, quarantine_path=f"{output_dir}/quarantine/rejected_payments")
-    publish_reports(spark, report_frames(run), output_dir)
+    stored = publish_reports(spark, report_frames(run), output_dir)
     publish.write_state(spark, output_dir, publish.STATE_COMPLETE, run_id)
-    return "published", method_audit_from(store.table(AUDIT_TABLE), spark)
+    return "published", method_audit_from(stored[AUDIT_TABLE], spark)
 
 
 def stored_vs_computed(spark: SparkSession, store: publish.ReportStore, run: PaymentsRun) -> DataFrame:

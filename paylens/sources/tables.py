@@ -7,8 +7,6 @@ columns are kept for later steps; a missing input is an error.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,23 +75,48 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
     return with_declared_types(df, name)
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """The landed inputs of one payments run."""
+    """The landed inputs of one payments run, each read when first used."""
 
-    payments: DataFrame
-    orders: DataFrame
-    customers: DataFrame
-    fx_responses: DataFrame
+    def __init__(self, payments=None, orders=None, customers=None, fx_responses=None,
+                 spark: SparkSession | None = None, source_dir: str | None = None):
+        self._frames = {PAYMENTS: payments, ORDERS: orders, CUSTOMERS: customers,
+                        FX_RESPONSES: fx_responses}
+        self._spark = spark
+        self._source_dir = source_dir
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str) -> "Inputs":
-        return cls(
-            payments=read_table(spark, source_dir, PAYMENTS),
-            orders=read_table(spark, source_dir, ORDERS),
-            customers=read_table(spark, source_dir, CUSTOMERS),
-            fx_responses=read_table(spark, source_dir, FX_RESPONSES),
-        )
+        return cls(spark=spark, source_dir=source_dir)
+
+    def _get(self, name: str) -> DataFrame:
+        if self._frames[name] is None:
+            self._frames[name] = read_table(self._spark, self._source_dir, name)
+        return self._frames[name]
+
+    def replace(self, **frames) -> "Inputs":
+        """A copy with some inputs replaced (keyword names as the properties)."""
+        names = {"payments": PAYMENTS, "orders": ORDERS, "customers": CUSTOMERS,
+                 "fx_responses": FX_RESPONSES}
+        current = {k: self._frames[v] for k, v in names.items()}
+        current.update(frames)
+        return Inputs(spark=self._spark, source_dir=self._source_dir, **current)
+
+    @property
+    def payments(self) -> DataFrame:
+        return self._get(PAYMENTS)
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._get(ORDERS)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get(CUSTOMERS)
+
+    @property
+    def fx_responses(self) -> DataFrame:
+        return self._get(FX_RESPONSES)
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -82,8 +82,7 @@ def test_clean_and_validate_passes_on_edge_data(spark):
 
 def test_missing_column_fails_first(spark):
     run = edge_run(spark)
-    run.inputs = run.inputs.__class__(run.inputs.payments.drop("payment_type"), run.inputs.orders,
-                                      run.inputs.customers, run.inputs.fx_responses)
+    run.inputs = run.inputs.replace(payments=run.inputs.payments.drop("payment_type"))
     with pytest.raises(quality.ContractViolation, match="payment_columns"):
         runs.clean_and_validate(run)
 
@@ -93,8 +92,7 @@ def test_text_amount_fails_numeric_rule(spark):
     payments = run.inputs.payments.withColumn("payment_value", run.inputs.payments["payment_value"].cast("string"))
     report = {r["rule"]: r["violations"] for r in quality.payment_contract_report(payments).collect()}
     assert report["numeric_amount"] == 1
-    run.inputs = run.inputs.__class__(payments, run.inputs.orders, run.inputs.customers,
-                                      run.inputs.fx_responses)
+    run.inputs = run.inputs.replace(payments=payments)
     with pytest.raises(quality.ContractViolation, match="numeric_amount"):
         runs.clean_and_validate(run)
 
@@ -108,8 +106,7 @@ def test_repeated_order_ids(spark):
     assert quality.check_unique_order_id(two_nulls).first()["violations"] == 1
     assert quality.check_unique_order_id(quality.active_orders(live_and_canceled)).first()["passed"]
     run = edge_run(spark)
-    run.inputs = run.inputs.__class__(run.inputs.payments, two_live, run.inputs.customers,
-                                      run.inputs.fx_responses)
+    run.inputs = run.inputs.replace(orders=two_live)
     with pytest.raises(quality.ContractViolation, match="unique_order_id"):
         runs.clean_and_validate(run)
 
