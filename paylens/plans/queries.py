@@ -32,7 +32,11 @@ def valid_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.rejected_payments(_run(spark, source_dir).inputs.payments)
+    """Writes the rejected payments to a quarantine table and returns what it holds."""
+    from paylens.session import new_run_dir
+    path = f"{new_run_dir(spark, 'rejected_payments')}/quarantine"
+    quality.rejected_payments(_run(spark, source_dir).inputs.payments).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,14 +347,8 @@ def _published_store(spark: SparkSession, source_dir: str, purpose: str):
 
 def table_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the reports, then queries the stored method report with SQL."""
-    from paylens.plans import publish
-    store = _published_store(spark, source_dir, "table_query")
-    if store.table("revenue_by_method") is None:
-        publish.record_missing_store("revenue_by_method")
-        return spark.createDataFrame(
-            [], "payment_type string, transactions bigint, revenue_brl double, revenue_clp double")
-    return spark.sql(
-        "SELECT payment_type, transactions, revenue_brl, revenue_clp FROM revenue_by_method")
+    from paylens.plans import run as runs
+    return runs.query_stored_method_report(spark, _published_store(spark, source_dir, "table_query"))
 
 
 def method_audit(spark: SparkSession, source_dir: str) -> DataFrame:

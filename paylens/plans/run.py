@@ -108,6 +108,16 @@ def publish_reports(spark: SparkSession, frames: dict[str, DataFrame], output_di
     return written
 
 
+def query_stored_method_report(spark: SparkSession, store: publish.ReportStore) -> DataFrame:
+    """The stored method report read with SQL; no rows (and a logged message) without a store."""
+    if store.table(AUDIT_TABLE) is None:
+        publish.record_missing_store(AUDIT_TABLE)
+        return spark.createDataFrame(
+            [], "payment_type string, transactions bigint, revenue_brl double, revenue_clp double")
+    return spark.sql(
+        f"SELECT payment_type, transactions, revenue_brl, revenue_clp FROM `{AUDIT_TABLE}`")
+
+
 def method_audit_from(stored: DataFrame | None, spark: SparkSession) -> DataFrame:
     """Audit of a stored method report: share, label and rank; no rows without a store."""
     schema = ("payment_type string, transactions bigint, revenue_clp double, share double, "

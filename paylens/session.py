@@ -7,12 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution with runtime
-# skew splitting for joins, and partition coalescing for small stages.
+# skew splitting for joins, partition coalescing for small stages, and
+# runtime Bloom filters for selective joins.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Filter the payments by the keys of a selective join side before shuffling them.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }

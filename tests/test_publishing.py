@@ -84,6 +84,21 @@ def test_stored_reports_match_fresh_computation(spark, sf_small):
     assert {r["report"]: r["rows_stored"] for r in missing.collect()} == dict.fromkeys(runs.REPORT_NAMES, 0)
 
 
+def test_table_query_reads_the_store_not_the_inputs(spark, sf_small, data_dir):
+    out = scratch()
+    runs.publish_reports(spark, runs.report_frames(runs.PaymentsRun(spark, sf_small)), out, csv=False)
+    store = publish.ReportStore(spark, f"{out}/tables")
+    stored = runs.query_stored_method_report(spark, store).collect()
+    # Publishing other inputs elsewhere does not change what this store holds.
+    elsewhere = scratch()
+    runs.publish_reports(spark, runs.report_frames(runs.PaymentsRun(spark, f"{data_dir}/sf0.001")),
+                         elsewhere, csv=False)
+    again = runs.query_stored_method_report(spark, publish.ReportStore(spark, f"{out}/tables")).collect()
+    ok, why = same_rows(again, stored)
+    assert ok, why
+    assert runs.query_stored_method_report(spark, publish.ReportStore(spark, scratch())).count() == 0
+
+
 def test_audit_of_missing_store_is_empty(spark):
     audit = runs.method_audit_from(publish.ReportStore(spark, scratch()).table("revenue_by_method"), spark)
     assert audit.count() == 0
