@@ -267,3 +267,23 @@ def landing_lag_by_method(payments: DataFrame, orders: DataFrame, late_days: int
                  F.count_if(F.col("lag") > late_days * 86400).cast("bigint").alias("late_payments"),
                  F.floor(F.max("lag") / 86400).cast("bigint").alias("max_lag_days"),
                  F.count_if(F.col("lag") < 0).cast("bigint").alias("early_payments")))
+
+
+def critical_rows(payments: DataFrame, critical_orders: DataFrame, customers: DataFrame, rate,
+                  broadcast: bool = False, hot_orders: list | None = None,
+                  hot_customers: list | None = None) -> DataFrame:
+    """Fact rows of already filtered (critical) orders, with only the report's five columns.
+
+    Joining narrow projections keeps the payment scan to order_id, the
+    amount and the columns of the validity rule; a customer row only has to
+    exist (and repeats multiply rows, as in the fact).
+    """
+    p = payments.select("order_id", "payment_value")
+    o = critical_orders.select("order_id", "customer_id", "order_status")
+    c = customers.select("customer_id")
+    if broadcast:
+        joined = p.join(F.broadcast(o), "order_id").join(F.broadcast(c), "customer_id")
+    else:
+        joined = salted_join(salted_join(p, o, "order_id", hot_orders), c, "customer_id", hot_customers)
+    return joined.select("order_id", "customer_id", "order_status", "payment_value",
+                         (F.col("payment_value") * as_rate(rate)).alias("payment_value_clp"))

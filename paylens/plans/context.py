@@ -124,7 +124,7 @@ class PaymentsRun:
         """The fact restricted to critical statuses, filtered on the orders before joining."""
         source_orders = self.active if orders is None else orders
         crit = source_orders.filter(source_orders["order_status"].isin(*statuses))
-        return facts.payments_fact(self.valid, crit, self.inputs.customers, self.rate,
+        return facts.critical_rows(self.valid, crit, self.inputs.customers, self.rate,
                                    self.broadcast_dimensions, *self.hot_keys)
 
     def critical_orders(self) -> DataFrame:

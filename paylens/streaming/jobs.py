@@ -114,7 +114,7 @@ def critical_orders_stream(payments: DataFrame, orders: DataFrame, customers: Da
                            rate: float, statuses=CRITICAL_STATUSES) -> DataFrame:
     """Distinct critical payments; a row already emitted is never emitted again."""
     crit = active_orders(orders).filter(F.col("order_status").isin(*statuses))
-    fact = facts.payments_fact(payments.filter(_valid_flag()), crit, customers, rate)
+    fact = facts.critical_rows(payments.filter(_valid_flag()), crit, customers, rate)
     return fact.select(*CRITICAL_COLUMNS).dropDuplicates(CRITICAL_COLUMNS)
 
 
