@@ -82,3 +82,24 @@ def test_quotes_missing_tokens_and_bom(spark):
     assert got[7]["payment_type"] is None and got[7]["payment_value"] is None
     assert {r["line_no"]: r["reason"] for r in quarantine.collect()} == {
         4: "unparsable_number", 5: "unparsable_number", 6: "field_count"}
+
+
+def test_csv_files_read_by_header_name(spark, tmp_path):
+    from paylens.sources.csv_files import read_csv_table
+    from paylens.operators import quality
+    # Made-up landed file: columns reordered, an extra column, missing tokens and quoted text.
+    text = ("﻿payment_value,order_id,payment_type,payment_installments,channel\n"
+            '150.00,o1,credit_card,3,"app, mobile"\n'
+            "NA,o2,boleto,1,web\n"
+            ' -10.00 ,o3,"say ""hi""",NULL,web\n'
+            "200,o4,voucher,0,\n")
+    path = tmp_path / "payments.csv"
+    path.write_text(text, encoding="utf-8")
+    df = read_csv_table(spark, str(path), "order_payments")
+    rows = {r["order_id"]: r for r in df.collect()}
+    assert df.schema["payment_value"].dataType.typeName() == "double"
+    assert rows["o1"]["payment_value"] == 150.0 and rows["o1"]["channel"] == "app, mobile"
+    assert rows["o2"]["payment_value"] is None
+    assert rows["o3"]["payment_value"] == -10.0 and rows["o3"]["payment_type"] == 'say "hi"'
+    assert rows["o3"]["payment_installments"] is None
+    assert [r["order_id"] for r in quality.valid_payments(df).collect()] == ["o1"]
