@@ -415,7 +415,8 @@ def _fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from paylens.streaming import jobs
     run = _run(spark, source_dir)
     payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
-    return jobs.fact_stream(payments, run.inputs.orders, run.inputs.customers, run.rate)
+    return jobs.fact_stream(payments, run.inputs.orders, run.inputs.customers, run.rate,
+                            run.broadcast_dimensions, *run.hot_keys)
 
 
 def stream_payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,7 +447,9 @@ def stream_critical_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, "stream_critical_orders")
     run = _run(spark, source_dir)
     payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
-    report = jobs.critical_orders_stream(payments, run.inputs.orders, run.inputs.customers, run.rate)
+    report = jobs.critical_orders_stream(payments, run.inputs.orders, run.inputs.customers, run.rate,
+                                         broadcast=run.broadcast_dimensions, hot_orders=run.hot_keys[0],
+                                         hot_customers=run.hot_keys[1])
     jobs.append_to_files(report, sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
 

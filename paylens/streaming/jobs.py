@@ -82,9 +82,16 @@ def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 # ------------------------------------------------------------------ fact and reports
 
-def fact_stream(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate: float) -> DataFrame:
-    """The payment fact of each arriving valid payment (stream-static inner joins)."""
-    return facts.payments_fact(payments.filter(_valid_flag()), active_orders(orders), customers, rate)
+def fact_stream(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate: float,
+                broadcast: bool = False, hot_orders: list | None = None,
+                hot_customers: list | None = None) -> DataFrame:
+    """The payment fact of each arriving valid payment (stream-static inner joins).
+
+    Micro-batches run without adaptive skew splitting, so the joins take the
+    same size decision and hot keys as the batch plans, fixed at start.
+    """
+    return facts.payments_fact(payments.filter(_valid_flag()), active_orders(orders), customers, rate,
+                               broadcast, hot_orders, hot_customers)
 
 
 def append_to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -111,10 +118,15 @@ def revenue_by_key_stream(fact: DataFrame, key: str) -> DataFrame:
 
 
 def critical_orders_stream(payments: DataFrame, orders: DataFrame, customers: DataFrame,
-                           rate: float, statuses=CRITICAL_STATUSES) -> DataFrame:
-    """Distinct critical payments; a row already emitted is never emitted again."""
+                           rate: float, statuses=CRITICAL_STATUSES, broadcast: bool = False,
+                           hot_orders: list | None = None, hot_customers: list | None = None) -> DataFrame:
+    """Distinct critical payments; a row already emitted is never emitted again.
+
+    The de-duplication state holds one entry per distinct critical row.
+    """
     crit = active_orders(orders).filter(F.col("order_status").isin(*statuses))
-    fact = facts.critical_rows(payments.filter(_valid_flag()), crit, customers, rate)
+    fact = facts.critical_rows(payments.filter(_valid_flag()), crit, customers, rate, broadcast,
+                               hot_orders, hot_customers)
     return fact.select(*CRITICAL_COLUMNS).dropDuplicates(CRITICAL_COLUMNS)
 
 
