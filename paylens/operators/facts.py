@@ -36,7 +36,7 @@ MAX_METHOD_COLUMNS = 64
 
 
 # Orders and customers up to this many rows each are broadcast to the payments.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 250_000
 
 
 def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
