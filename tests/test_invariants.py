@@ -78,3 +78,23 @@ def test_results_do_not_depend_on_partition_count(spark, sf_small, partitions):
             assert ok, (name, why)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_discovered_matrix_holds_exactly_the_cells(spark, sf_small):
+    matrix = queries.state_method_matrix(spark, sf_small)
+    methods = matrix.columns[1:]
+    assert methods == sorted(methods)
+    flattened = [(r["customer_state"], m, r[i + 1]) for r in matrix.collect() for i, m in enumerate(methods)]
+    cells = queries.state_method_cells(spark, sf_small).collect()
+    ok, why = same_rows(flattened, cells)
+    assert ok, why
+
+
+def test_published_csv_rows_match_reports(spark, sf_small):
+    written = {r["report"]: r["rows_written"] for r in queries.publish_report_csv(spark, sf_small).collect()}
+    stored = {r["report"]: r["rows_stored"] for r in queries.publish_report_tables(spark, sf_small).collect()}
+    run = PaymentsRun(spark, sf_small)
+    expected = {"revenue_by_state": run.by_state.count(), "revenue_by_method": run.by_method.count(),
+                "state_method_matrix": agg.state_method_matrix(run.totals, agg.KNOWN_METHODS).count(),
+                "critical_orders": run.critical_orders().count()}
+    assert written == expected and stored == expected
