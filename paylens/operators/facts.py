@@ -119,20 +119,27 @@ def unmatched_customers(joined: DataFrame, customers: DataFrame) -> DataFrame:
     return lost.select(*joined.columns, reason.alias("reason"))
 
 
-def customer_fanout(joined: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customer ids listed more than once, with the extra fact rows they create."""
+def customer_fanout(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer ids listed more than once, with the extra fact rows they create.
+
+    ``payments`` are the valid payments and ``orders`` the active orders.
+    Payments are counted per order before the join (a bulk order collapses
+    map-side), so the join and the per-customer sum see one row per order.
+    """
     repeated = (customers.groupBy("customer_id")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.count_distinct("customer_state").alias("distinct_states"))
                 .filter(F.col("copies") > 1))
-    per_customer = (joined.filter(F.col("customer_id").isNotNull())
-                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("payments")))
+    per_order = payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    per_customer = (per_order.join(orders.select("order_id", "customer_id"), "order_id")
+                    .filter(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id").agg(F.sum("n").alias("payments")))
     out = repeated.join(per_customer, "customer_id", "left")
-    payments = F.coalesce(F.col("payments"), F.lit(0))
+    payments_n = F.coalesce(F.col("payments"), F.lit(0))
     return out.select(
         "customer_id", F.col("copies").cast("bigint"), F.col("distinct_states").cast("bigint"),
-        payments.cast("bigint").alias("payments"),
-        (payments * (F.col("copies") - 1)).cast("bigint").alias("extra_fact_rows"))
+        payments_n.cast("bigint").alias("payments"),
+        (payments_n * (F.col("copies") - 1)).cast("bigint").alias("extra_fact_rows"))
 
 
 # ------------------------------------------------------- pre-aggregated totals

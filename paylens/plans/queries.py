@@ -140,7 +140,7 @@ def unmatched_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    return facts.customer_fanout(run.joined, run.inputs.customers)
+    return facts.customer_fanout(run.valid, run.active, run.inputs.customers)
 
 
 # ------------------------------------------------------------ revenue reports

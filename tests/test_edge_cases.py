@@ -107,7 +107,7 @@ def test_unmatched_and_fanout(spark, run):
     lost_c = rows(facts.unmatched_customers(run.joined, run.inputs.customers), "order_id", "reason")
     assert lost_c == [("o6", "unknown_customer")]
     doubled = run.inputs.customers.unionByName(run.inputs.customers.filter("customer_id = 'c2'"))
-    fan = rows(facts.customer_fanout(run.joined, doubled), "customer_id", "copies", "payments",
+    fan = rows(facts.customer_fanout(run.valid, run.active, doubled), "customer_id", "copies", "payments",
                "extra_fact_rows")
     assert fan == [("c2", 2, 3, 3)]
 

@@ -34,7 +34,7 @@ def test_fact_rows_are_joined_payments(run):
 
 
 def test_fanout_explains_extra_fact_rows(run):
-    fan = facts.customer_fanout(run.joined, run.inputs.customers)
+    fan = facts.customer_fanout(run.valid, run.active, run.inputs.customers)
     extra = fan.groupBy().sum("extra_fact_rows").first()[0] or 0
     deduped = run.inputs.customers.dropDuplicates(["customer_id"])
     once = facts.join_customers(run.joined, deduped).count()
