@@ -49,10 +49,15 @@ class PaymentsRun:
         return resolve_rate(self.inputs.fx_responses, self.factor, self.fallback)
 
     @cached_property
-    def broadcast_dimensions(self) -> bool:
-        """True when orders and customers are small enough to broadcast (one counting job)."""
+    def dimension_rows(self) -> dict[str, int]:
+        """Row counts of the orders and customers inputs (one counting job)."""
         counts = row_counts({"orders": self.inputs.orders, "customers": self.inputs.customers})
-        return all(r["rows"] <= self.broadcast_rows for r in counts.collect())
+        return {r["table"]: int(r["rows"]) for r in counts.collect()}
+
+    @cached_property
+    def broadcast_dimensions(self) -> bool:
+        """True when orders and customers are small enough to broadcast."""
+        return all(n <= self.broadcast_rows for n in self.dimension_rows.values())
 
     @cached_property
     def hot_keys(self) -> tuple[list, list]:

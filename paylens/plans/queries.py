@@ -397,66 +397,82 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 # Each job streams the landed file(s) to exhaustion (availableNow), with its
 # checkpoint and sink in a fresh shared folder, and returns the sink's content.
 
-def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str, str]:
     from paylens.session import new_run_dir
     base = new_run_dir(spark, purpose)
-    return f"{base}/sink", f"{base}/checkpoint"
+    return f"{base}/sink", f"{base}/checkpoint", base
 
 
 def stream_valid_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     from paylens.streaming import jobs
-    sink, checkpoint = _stream_dirs(spark, "stream_valid_payments")
+    sink, checkpoint, _ = _stream_dirs(spark, "stream_valid_payments")
     payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
     jobs.valid_payments_stream(payments, f"{sink}/clean", f"{sink}/quarantine", checkpoint).awaitTermination()
     return jobs.read_batches(spark, f"{sink}/clean", payments.columns)
 
 
-def _fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def _stream_lookups(spark: SparkSession, run: PaymentsRun, base: str, critical: bool = False):
+    """Orders and customers for stream joins: as read when broadcast, else bucketed lookups."""
+    from paylens.streaming import jobs
+    orders = run.active
+    if critical:
+        orders = orders.filter(F.col("order_status").isin(*quality.CRITICAL_STATUSES))
+    if run.broadcast_dimensions:
+        return orders, run.inputs.customers
+    buckets = jobs.lookup_buckets(max(run.dimension_rows.values()))
+    orders = jobs.bucketed_lookup(spark, orders.select("order_id", "customer_id", "order_status"),
+                                  "order_id", f"{base}/lookup/orders", buckets)
+    customers = jobs.bucketed_lookup(spark, run.inputs.customers.select("customer_id", "customer_state"),
+                                     "customer_id", f"{base}/lookup/customers", buckets)
+    return orders, customers
+
+
+def _fact_stream(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
     from paylens.streaming import jobs
     run = _run(spark, source_dir)
     payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
-    return jobs.fact_stream(payments, run.inputs.orders, run.inputs.customers, run.rate,
-                            run.broadcast_dimensions, *run.hot_keys)
+    orders, customers = _stream_lookups(spark, run, base)
+    return jobs.fact_stream(payments, orders, customers, run.rate, run.broadcast_dimensions)
 
 
 def stream_payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     from paylens.streaming import jobs
-    sink, checkpoint = _stream_dirs(spark, "stream_payments_fact")
-    jobs.append_to_files(_fact_stream(spark, source_dir), sink, checkpoint).awaitTermination()
+    sink, checkpoint, base = _stream_dirs(spark, "stream_payments_fact")
+    jobs.append_to_files(_fact_stream(spark, source_dir, base), sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
 
 
 def stream_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     from paylens.streaming import jobs
-    sink, checkpoint = _stream_dirs(spark, "stream_revenue_by_state")
-    report = jobs.revenue_by_key_stream(_fact_stream(spark, source_dir), "customer_state")
+    sink, checkpoint, base = _stream_dirs(spark, "stream_revenue_by_state")
+    report = jobs.revenue_by_key_stream(_fact_stream(spark, source_dir, base), "customer_state")
     jobs.replace_result(report, sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
 
 
 def stream_revenue_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
     from paylens.streaming import jobs
-    sink, checkpoint = _stream_dirs(spark, "stream_revenue_by_method")
-    report = jobs.revenue_by_key_stream(_fact_stream(spark, source_dir), "payment_type")
+    sink, checkpoint, base = _stream_dirs(spark, "stream_revenue_by_method")
+    report = jobs.revenue_by_key_stream(_fact_stream(spark, source_dir, base), "payment_type")
     jobs.replace_result(report, sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
 
 
 def stream_critical_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     from paylens.streaming import jobs
-    sink, checkpoint = _stream_dirs(spark, "stream_critical_orders")
+    sink, checkpoint, base = _stream_dirs(spark, "stream_critical_orders")
     run = _run(spark, source_dir)
     payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
-    report = jobs.critical_orders_stream(payments, run.inputs.orders, run.inputs.customers, run.rate,
-                                         broadcast=run.broadcast_dimensions, hot_orders=run.hot_keys[0],
-                                         hot_customers=run.hot_keys[1])
+    orders, customers = _stream_lookups(spark, run, base, critical=True)
+    report = jobs.critical_orders_stream(payments, orders, customers, run.rate,
+                                         broadcast=run.broadcast_dimensions)
     jobs.append_to_files(report, sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
 
 
 def stream_fx_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     from paylens.streaming import jobs
-    sink, checkpoint = _stream_dirs(spark, "stream_fx_rate")
+    sink, checkpoint, _ = _stream_dirs(spark, "stream_fx_rate")
     fx = jobs.read_stream(spark, tables.table_path(source_dir, tables.FX_RESPONSES), tables.FX_RESPONSES)
     jobs.replace_result(jobs.fx_rate_stream(fx), sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
@@ -464,7 +480,7 @@ def stream_fx_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_contract_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     from paylens.streaming import jobs
-    sink, checkpoint = _stream_dirs(spark, "stream_contract_monitor")
+    sink, checkpoint, _ = _stream_dirs(spark, "stream_contract_monitor")
     payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
     jobs.replace_result(jobs.contract_monitor_stream(payments), sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink).select(

@@ -11,12 +11,17 @@ exactly-once across stops and restarts:
   results in complete mode, replace the whole result.
 
 Orders, customers and the BRL to CLP rate are fixed when a job starts; each
-micro-batch of payments joins them as static DataFrames.
+micro-batch of payments joins them as static DataFrames. Small dimensions
+are broadcast; large ones are first written once as lookup tables bucketed
+by their join key, so a micro-batch shuffles only its own rows and reads
+each bucket of the lookup in place.
 """
 
 from __future__ import annotations
 
+import math
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +87,26 @@ def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 # ------------------------------------------------------------------ fact and reports
 
+# Rows per bucket of a lookup table, and the bucket-count bounds.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 8192
+
+
+def lookup_buckets(rows: int) -> int:
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
+
+
+def bucketed_lookup(spark: SparkSession, df: DataFrame, key: str, location: str, buckets: int) -> DataFrame:
+    """Write ``df`` once as a table bucketed and sorted by ``key`` at ``location``; return it.
+
+    Joins on ``key`` then read the table bucket by bucket, without shuffling it.
+    """
+    name = f"paylens_lookup_{key}_{uuid.uuid4().hex[:12]}"
+    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+     .option("path", location).saveAsTable(name))
+    return spark.table(name)
+
+
 def fact_stream(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate: float,
                 broadcast: bool = False, hot_orders: list | None = None,
                 hot_customers: list | None = None) -> DataFrame:
