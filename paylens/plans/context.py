@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,17 @@ class PaymentsRun:
         self._rate = rate
         self.inputs = inputs or Inputs.from_dir(spark, source_dir)
 
+    def prepare(self) -> "PaymentsRun":
+        """Resolve the rate and the dimension sizes as concurrent jobs (each at most once)."""
+        pending = [f for f, name in ((lambda: self.rate, "rate"),
+                                     (lambda: self.dimension_rows, "dimension_rows"))
+                   if name not in self.__dict__]
+        if len(pending) > 1:
+            with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+                for job in [pool.submit(f) for f in pending]:
+                    job.result()
+        return self
+
     @cached_property
     def rate(self) -> float:
         if self._rate is not None:
@@ -90,22 +102,26 @@ class PaymentsRun:
 
     @cached_property
     def joined(self) -> DataFrame:
+        self.prepare()
         return facts.join_payments_orders(self.valid, self.active, self.broadcast_dimensions,
                                           self.hot_keys[0])
 
     @cached_property
     def fact(self) -> DataFrame:
+        self.prepare()
         return facts.payments_fact(self.valid, self.active, self.inputs.customers, self.rate,
                                    self.broadcast_dimensions, *self.hot_keys)
 
     @cached_property
     def totals(self) -> DataFrame:
+        self.prepare()
         return facts.state_method_totals(self.valid, self.active, self.inputs.customers, self.rate,
                                          method_source=self.inputs.payments,
                                          broadcast=self.broadcast_dimensions)
 
     @cached_property
     def order_level(self) -> DataFrame:
+        self.prepare()
         return facts.order_level_fact(self.valid, self.active, self.inputs.customers,
                                       self.broadcast_dimensions, self.hot_keys[1])
 
@@ -127,6 +143,7 @@ class PaymentsRun:
 
     def critical_fact(self, statuses=quality.CRITICAL_STATUSES, orders: DataFrame | None = None) -> DataFrame:
         """The fact restricted to critical statuses, filtered on the orders before joining."""
+        self.prepare()
         source_orders = self.active if orders is None else orders
         crit = source_orders.filter(source_orders["order_status"].isin(*statuses))
         return facts.critical_rows(self.valid, crit, self.inputs.customers, self.rate,

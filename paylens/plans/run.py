@@ -9,6 +9,7 @@ earlier run is detected first and nothing is read or written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -38,14 +39,29 @@ class CleaningResult:
                 ("orders", self.orders_read, self.orders_kept)]
 
 
-def clean_and_validate(run: PaymentsRun, quarantine_path: str | None = None) -> CleaningResult:
+def _payment_pass(payments: DataFrame, quarantine_path: str | None) -> dict:
+    valid = is_valid_payment(F.col("payment_value"), F.col("payment_installments"))
+    metrics = [F.count(F.lit(1)).alias("read"), F.count_if(valid).alias("kept"),
+               F.count_if(valid & ~non_negative_ok(F.col("payment_value"))).alias("non_negative"),
+               F.count_if(valid & ~min_installments_ok(F.col("payment_installments"))).alias("min_inst")]
+    if quarantine_path:
+        obs = Observation("payment_cleaning")
+        payments.observe(obs, *metrics).filter(~valid).write.mode("overwrite").parquet(quarantine_path)
+        return obs.get
+    return payments.agg(*metrics).first().asDict()
+
+
+def clean_and_validate(run: PaymentsRun, quarantine_path: str | None = None,
+                       prefetch: tuple = ()) -> CleaningResult:
     """Clean both inputs and enforce the payment and order contracts, in order.
 
     Column and type rules are checked from the schemas first. One pass over
     the payments counts rows read and kept and evaluates the row rules on
     the kept rows (observed metrics on the quarantine write, or a single
-    aggregate without a quarantine). One pass over the orders counts them;
-    one more aggregates the kept ids. The first failed rule raises
+    aggregate without a quarantine); one aggregate over the orders counts
+    them and their repeated kept ids. The two passes (and any ``prefetch``
+    callables, such as resolving the rate) run as concurrent jobs; the rules
+    are then enforced in order and the first failed one raises
     ``ContractViolation``.
     """
     payments, orders = run.inputs.payments, run.inputs.orders
@@ -54,26 +70,23 @@ def clean_and_validate(run: PaymentsRun, quarantine_path: str | None = None) ->
         raise quality.ContractViolation("payment_columns", len(missing), f"missing {missing}")
     if not quality.amount_is_numeric(payments):
         raise quality.ContractViolation("numeric_amount", 1, "payment_value is not numeric")
+    missing_orders = quality.missing_columns(orders, quality.ORDER_COLUMNS)
+
+    with ThreadPoolExecutor(max_workers=2 + len(prefetch)) as pool:
+        payment_job = pool.submit(_payment_pass, payments, quarantine_path)
+        order_job = None if missing_orders else pool.submit(lambda: quality.order_counts_by_id(orders).first())
+        extra = [pool.submit(f) for f in prefetch]
+        m = payment_job.result()
+        counts = order_job.result() if order_job else None
+        for job in extra:
+            job.result()
 
-    valid = is_valid_payment(F.col("payment_value"), F.col("payment_installments"))
-    metrics = [F.count(F.lit(1)).alias("read"), F.count_if(valid).alias("kept"),
-               F.count_if(valid & ~non_negative_ok(F.col("payment_value"))).alias("non_negative"),
-               F.count_if(valid & ~min_installments_ok(F.col("payment_installments"))).alias("min_inst")]
-    if quarantine_path:
-        obs = Observation("payment_cleaning")
-        payments.observe(obs, *metrics).filter(~valid).write.mode("overwrite").parquet(quarantine_path)
-        m = obs.get
-    else:
-        m = payments.agg(*metrics).first().asDict()
     quality.enforce([{"rule": "non_negative_amount", "violations": m["non_negative"],
                       "passed": m["non_negative"] == 0},
                      {"rule": "min_installments", "violations": m["min_inst"],
                       "passed": m["min_inst"] == 0}])
-
-    missing = quality.missing_columns(orders, quality.ORDER_COLUMNS)
-    if missing:
-        raise quality.ContractViolation("order_columns", len(missing), f"missing {missing}")
-    counts = quality.order_counts_by_id(orders).first()
+    if missing_orders:
+        raise quality.ContractViolation("order_columns", len(missing_orders), f"missing {missing_orders}")
     quality.enforce([{"rule": "unique_order_id", "violations": counts["kept_repeats"],
                       "passed": counts["kept_repeats"] == 0}])
     return CleaningResult(int(m["read"]), int(m["kept"]), int(counts["orders_read"]),
@@ -96,16 +109,23 @@ def report_frames(run: PaymentsRun) -> dict[str, DataFrame]:
 
 def publish_reports(spark: SparkSession, frames: dict[str, DataFrame], output_dir: str,
                     tables: bool = True, csv: bool = True) -> dict[str, DataFrame]:
-    """Store each report as a table and write its CSV folder from the stored copy."""
+    """Store each report as a table and write its CSV folder from the stored copy.
+
+    The reports are independent, so their jobs are submitted from parallel
+    threads and the scheduler runs them side by side; any failure is raised.
+    """
     store = publish.ReportStore(spark, f"{output_dir}/tables")
-    written = {}
-    for name, df in frames.items():
+
+    def one(name: str, df: DataFrame) -> DataFrame:
         stored = store.write(name, df) if tables else df
         if csv:
             publish.write_csv(stored, f"{output_dir}/csv/{name}",
                               single_file=name != "critical_orders")
-        written[name] = stored
-    return written
+        return stored
+
+    with ThreadPoolExecutor(max_workers=len(frames) or 1) as pool:
+        futures = {name: pool.submit(one, name, df) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def query_stored_method_report(spark: SparkSession, store: publish.ReportStore) -> DataFrame:
@@ -154,7 +174,8 @@ def run_analysis(spark: SparkSession, source_dir: str, output_dir: str, if_exist
     run_id = publish.new_run_id()
     publish.write_state(spark, output_dir, publish.STATE_IN_PROGRESS, run_id)
     run = PaymentsRun(spark, source_dir, rate=rate)
-    clean_and_validate(run, quarantine_path=f"{output_dir}/quarantine/rejected_payments")
+    clean_and_validate(run, quarantine_path=f"{output_dir}/quarantine/rejected_payments",
+                       prefetch=(lambda: run.rate, lambda: run.broadcast_dimensions))
     stored = publish_reports(spark, report_frames(run), output_dir)
     publish.write_state(spark, output_dir, publish.STATE_COMPLETE, run_id)
     return "published", method_audit_from(stored[AUDIT_TABLE], spark)
