@@ -144,13 +144,14 @@ def customer_fanout(payments: DataFrame, orders: DataFrame, customers: DataFrame
 
 # ------------------------------------------------------- pre-aggregated totals
 
-def discover_methods(payments: DataFrame, limit: int = MAX_METHOD_COLUMNS) -> list | None:
+def discover_methods(payments: DataFrame, limit: int | None = None) -> list | None:
     """Distinct payment_type values (NULL included), or None when more than ``limit``.
 
     Pass the raw payments: the scan then reads the payment_type column only
     (methods seen only on invalid rows just add empty columns). The distinct
     runs as a partial aggregate; at most ``limit + 1`` values reach the driver.
     """
+    limit = MAX_METHOD_COLUMNS if limit is None else limit
     rows = payments.select("payment_type").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
         return None

@@ -98,3 +98,13 @@ def test_published_csv_rows_match_reports(spark, sf_small):
                 "state_method_matrix": agg.state_method_matrix(run.totals, agg.KNOWN_METHODS).count(),
                 "critical_orders": run.critical_orders().count()}
     assert written == expected and stored == expected
+
+
+def test_many_methods_use_one_row_per_order_and_method(spark, sf_small, monkeypatch):
+    run = PaymentsRun(spark, sf_small, broadcast_rows=0)
+    wide = run.totals.collect()
+    monkeypatch.setattr(facts, "MAX_METHOD_COLUMNS", 2)
+    narrow = facts.state_method_totals(run.valid, run.active, run.inputs.customers, run.rate,
+                                       method_source=run.inputs.payments).collect()
+    ok, why = same_rows(narrow, wide)
+    assert ok, why
