@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions.calendar import utc_date, utc_month
 from paylens.functions.validity import is_not_canceled
 from paylens.operators.currency import as_rate
 from paylens.operators.skew import salted_join
@@ -295,3 +296,56 @@ def critical_rows(payments: DataFrame, critical_orders: DataFrame, customers: Da
         joined = salted_join(salted_join(p, o, "order_id", hot_orders), c, "customer_id", hot_customers)
     return joined.select("order_id", "customer_id", "order_status", "payment_value",
                          (F.col("payment_value") * as_rate(rate)).alias("payment_value_clp"))
+
+
+def method_revenue_by_month(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate,
+                            broadcast: bool = False, hot_customers: list | None = None) -> DataFrame:
+    """CLP and BRL revenue and payment count per purchase month (UTC) and method, over the fact.
+
+    Payments are summed per (order, method) before the joins; the order
+    supplies the purchase month; a customer row only has to exist (repeats
+    multiply, as in the fact).
+    """
+    r = as_rate(rate)
+    per_order = payments.groupBy("order_id", "payment_type").agg(
+        F.sum("payment_value").alias("brl"), F.sum(F.col("payment_value") * r).alias("clp"),
+        F.count(F.lit(1)).alias("n"))
+    o = orders.select("order_id", "customer_id",
+                      utc_month(F.col("order_purchase_timestamp"), orders.sparkSession).alias("purchase_month"))
+    c = customers.select("customer_id")
+    if broadcast:
+        joined = per_order.join(F.broadcast(o), "order_id").join(F.broadcast(c), "customer_id")
+    else:
+        joined = salted_join(per_order.join(o, "order_id"), c, "customer_id", hot_customers)
+    return (joined.filter(F.col("payment_type").isNotNull())
+            .groupBy("purchase_month", "payment_type")
+            .agg(F.sum("brl").cast("double").alias("revenue_brl"),
+                 F.sum("clp").cast("double").alias("revenue_clp"),
+                 F.sum("n").cast("bigint").alias("transactions")))
+
+
+def delivery_delay_by_state(orders: DataFrame, customers: DataFrame, broadcast: bool = False,
+                            hot_customers: list | None = None) -> DataFrame:
+    """Delivered orders per customer state: count, mean days to deliver, and late deliveries.
+
+    Active order rows with status exactly 'delivered' and a delivery time,
+    joined to customers on exactly equal customer_id (NULL never matches,
+    repeated customer rows multiply); per non-NULL state: delivered_orders,
+    avg_delivery_days (purchase to delivery, in days, unrounded) and
+    late_orders (delivered on a later UTC calendar day than promised).
+    """
+    delivered = (orders.filter((F.col("order_status") == "delivered")
+                               & F.col("order_delivered_customer_date").isNotNull())
+                 .select("customer_id",
+                         ((F.col("order_delivered_customer_date").cast("double")
+                           - F.col("order_purchase_timestamp").cast("double")) / 86400.0).alias("days"),
+                         (utc_date(F.col("order_delivered_customer_date"), orders.sparkSession)
+                          > utc_date(F.col("order_estimated_delivery_date"), orders.sparkSession))
+                         .alias("late")))
+    c = customers.select("customer_id", "customer_state")
+    joined = (delivered.join(F.broadcast(c), "customer_id") if broadcast
+              else salted_join(delivered, c, "customer_id", hot_customers))
+    return (joined.filter(F.col("customer_state").isNotNull()).groupBy("customer_state")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),
+                 F.avg("days").cast("double").alias("avg_delivery_days"),
+                 F.count_if(F.col("late")).cast("bigint").alias("late_orders")))

@@ -214,3 +214,14 @@ def repeated_payment_rows(payments: DataFrame) -> DataFrame:
                  F.max("loaded_at").alias("last_loaded_at"))
             .filter(F.col("copies") > 1)
             .withColumn("extra_value", (F.col("payment_value") * (F.col("copies") - 1)).cast("double")))
+
+
+def first_landings(payments: DataFrame) -> DataFrame:
+    """Each payment once: of rows equal in every payment column, the earliest landing.
+
+    A grouped ``min_by`` keeps one row per payment identity (NULLs equal);
+    the grouping spreads a bulk order's payments over many groups.
+    """
+    return (payments.groupBy(*PAYMENT_IDENTITY)
+            .agg(F.min("loaded_at").alias("loaded_at"))
+            .select(*PAYMENT_IDENTITY, "loaded_at"))

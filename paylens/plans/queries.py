@@ -527,3 +527,27 @@ def landing_lag_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
     return facts.landing_lag_by_method(run.valid, run.active, broadcast=run.broadcast_dimensions,
                                        hot_orders=run.hot_keys[0])
+
+
+def method_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per purchase month and payment method, to follow seasonal peaks."""
+    run = _run(spark, source_dir).prepare()
+    return facts.method_revenue_by_month(run.valid, run.active, run.inputs.customers, run.rate,
+                                         run.broadcast_dimensions, run.hot_keys[1])
+
+
+def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders per state, mean days from purchase to delivery, and late deliveries."""
+    run = _run(spark, source_dir).prepare()
+    return facts.delivery_delay_by_state(run.active, run.inputs.customers, run.broadcast_dimensions,
+                                         run.hot_keys[1])
+
+
+def deduplicated_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by state counting a payment landed more than once only once."""
+    run = _run(spark, source_dir).prepare()
+    once = quality.valid_payments(quality.first_landings(run.inputs.payments))
+    totals = facts.state_method_totals(once, run.active, run.inputs.customers, run.rate,
+                                       method_source=run.inputs.payments,
+                                       broadcast=run.broadcast_dimensions)
+    return agg.revenue_by_state(totals)

@@ -353,6 +353,37 @@ SELECT payment_type, COUNT(*) AS payments, COUNT(*) FILTER (WHERE lag > 30 * 864
        COUNT(*) FILTER (WHERE lag < 0) AS early_payments
 FROM j GROUP BY payment_type"""
 
+METHOD_REVENUE_BY_MONTH_SQL = f"""WITH {RATE_CTE.strip()}, {VALID_CTE.strip()}
+SELECT CAST(date_trunc('month', o.order_purchase_timestamp AT TIME ZONE 'UTC') AS DATE) AS purchase_month,
+       p.payment_type,
+       SUM(p.payment_value) AS revenue_brl,
+       SUM(p.payment_value * (SELECT rate FROM run_rate)) AS revenue_clp, COUNT(*) AS transactions
+FROM valid p JOIN active o ON p.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+WHERE p.payment_type IS NOT NULL
+GROUP BY 1, 2"""
+
+DELIVERY_DELAY_BY_STATE_SQL = f"""WITH {VALID_CTE.strip()}
+SELECT c.customer_state, COUNT(*) AS delivered_orders,
+       AVG((epoch(o.order_delivered_customer_date) - epoch(o.order_purchase_timestamp)) / 86400.0)
+         AS avg_delivery_days,
+       COUNT(*) FILTER (WHERE CAST(o.order_delivered_customer_date AT TIME ZONE 'UTC' AS DATE)
+                              > CAST(o.order_estimated_delivery_date AT TIME ZONE 'UTC' AS DATE)) AS late_orders
+FROM active o JOIN shop_customers c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+  AND c.customer_state IS NOT NULL
+GROUP BY c.customer_state"""
+
+DEDUPLICATED_REVENUE_BY_STATE_SQL = f"""WITH {RATE_CTE.strip()},
+once AS (SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value
+         FROM order_payments),
+valid AS (SELECT * FROM once WHERE payment_value IS NOT NULL AND NOT isnan(payment_value)
+            AND NOT isinf(payment_value) AND payment_value > 0 AND payment_installments >= 1),
+active AS (SELECT * FROM shop_orders WHERE order_status IS DISTINCT FROM 'canceled')
+SELECT c.customer_state, SUM(p.payment_value) AS revenue_brl,
+       SUM(p.payment_value * (SELECT rate FROM run_rate)) AS revenue_clp, COUNT(*) AS transactions
+FROM valid p JOIN active o ON p.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+WHERE c.customer_state IS NOT NULL GROUP BY c.customer_state"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "load_sources": LOAD_SOURCES_SQL,
@@ -413,6 +444,9 @@ BY_QUERY = {
     "revenue_by_region": REVENUE_BY_REGION_SQL,
     "repeated_payment_rows": REPEATED_PAYMENT_ROWS_SQL,
     "landing_lag_by_method": LANDING_LAG_BY_METHOD_SQL,
+    "method_revenue_by_month": METHOD_REVENUE_BY_MONTH_SQL,
+    "delivery_delay_by_state": DELIVERY_DELAY_BY_STATE_SQL,
+    "deduplicated_revenue_by_state": DEDUPLICATED_REVENUE_BY_STATE_SQL,
 }
 
 # Queries whose checks reject some inputs: the reference SQL applies only

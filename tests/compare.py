@@ -27,6 +27,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return v.isoformat()
     if isinstance(v, bool) or v is None or isinstance(v, str):
         return v
     if isinstance(v, int):

@@ -108,3 +108,16 @@ def test_many_methods_use_one_row_per_order_and_method(spark, sf_small, monkeypa
                                        method_source=run.inputs.payments).collect()
     ok, why = same_rows(narrow, wide)
     assert ok, why
+
+
+@pytest.mark.parametrize("zone", ["America/Santiago", "Asia/Tokyo"])
+def test_calendar_fields_do_not_follow_the_session_time_zone(spark, sf_small, zone):
+    base = {name: getattr(queries, name)(spark, sf_small).collect()
+            for name in ("method_revenue_by_month", "delivery_delay_by_state")}
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for name, rows in base.items():
+            ok, why = same_rows(getattr(queries, name)(spark, sf_small).collect(), rows)
+            assert ok, (name, why)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
