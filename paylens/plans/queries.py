@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from paylens.operators import aggregates as agg
 from paylens.operators import currency, facts, quality, reports
+from paylens.plans import publish
+from paylens.plans import run as runs
 from paylens.plans.context import PaymentsRun
-from paylens.sources import tables
+from paylens.session import new_run_dir
+from paylens.sources import landed_csv, tables
+from paylens.streaming import jobs
 
 
 def _run(spark: SparkSession, source_dir: str) -> PaymentsRun:
@@ -33,7 +37,6 @@ def valid_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rejected_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the rejected payments to a quarantine table and returns what it holds."""
-    from paylens.session import new_run_dir
     path = f"{new_run_dir(spark, 'rejected_payments')}/quarantine"
     quality.rejected_payments(_run(spark, source_dir).inputs.payments).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -295,8 +298,6 @@ def matrix_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # by spark.checkpoint.dir and return what they read back from it.
 
 def clean_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.plans import run as runs
-    from paylens.session import new_run_dir
     out = new_run_dir(spark, "clean_and_validate")
     result = runs.clean_and_validate(_run(spark, source_dir), f"{out}/quarantine/rejected_payments")
     return spark.createDataFrame(result.as_rows(), "table string, rows_read bigint, rows_kept bigint")
@@ -304,8 +305,6 @@ def clean_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def analyze_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and publishes the four reports, then returns the payment fact."""
-    from paylens.plans import run as runs
-    from paylens.session import new_run_dir
     run = _run(spark, source_dir)
     runs.clean_and_validate(run)
     runs.publish_reports(spark, runs.report_frames(run), new_run_dir(spark, "analyze_payments"))
@@ -313,9 +312,6 @@ def analyze_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.plans import publish
-    from paylens.plans import run as runs
-    from paylens.session import new_run_dir
     out = new_run_dir(spark, "publish_report_csv")
     frames = runs.report_frames(_run(spark, source_dir))
     runs.publish_reports(spark, frames, out, tables=False)
@@ -326,8 +322,6 @@ def publish_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.plans import run as runs
-    from paylens.session import new_run_dir
     out = new_run_dir(spark, "publish_report_tables")
     frames = runs.report_frames(_run(spark, source_dir))
     runs.publish_reports(spark, frames, out, csv=False)
@@ -337,9 +331,6 @@ def publish_report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _published_store(spark: SparkSession, source_dir: str, purpose: str):
-    from paylens.plans import publish
-    from paylens.plans import run as runs
-    from paylens.session import new_run_dir
     out = new_run_dir(spark, purpose)
     runs.publish_reports(spark, runs.report_frames(_run(spark, source_dir)), out, csv=False)
     return publish.ReportStore(spark, f"{out}/tables")
@@ -347,39 +338,30 @@ def _published_store(spark: SparkSession, source_dir: str, purpose: str):
 
 def table_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the reports, then queries the stored method report with SQL."""
-    from paylens.plans import run as runs
     return runs.query_stored_method_report(spark, _published_store(spark, source_dir, "table_query"))
 
 
 def method_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.plans import run as runs
     store = _published_store(spark, source_dir, "method_audit")
     return runs.method_audit_from(store.table(runs.AUDIT_TABLE), spark)
 
 
 def stored_vs_computed_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.plans import run as runs
     store = _published_store(spark, source_dir, "stored_vs_computed_check")
     return runs.stored_vs_computed(spark, store, _run(spark, source_dir))
 
 
 def payments_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.plans import run as runs
-    from paylens.session import new_run_dir
     _, audit = runs.run_analysis(spark, source_dir, new_run_dir(spark, "payments_analysis_run"))
     return audit
 
 
 def publish_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.plans import run as runs
-    from paylens.session import new_run_dir
     action, _ = runs.run_analysis(spark, source_dir, new_run_dir(spark, "publish_once"), "skip")
     return spark.createDataFrame([(action,)], "action string")
 
 
 def republish_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.plans import run as runs
-    from paylens.session import new_run_dir
     action, _ = runs.run_analysis(spark, source_dir, new_run_dir(spark, "republish_overwrite"),
                                   "overwrite")
     return spark.createDataFrame([(action,)], "action string")
@@ -398,13 +380,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 # checkpoint and sink in a fresh shared folder, and returns the sink's content.
 
 def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str, str]:
-    from paylens.session import new_run_dir
     base = new_run_dir(spark, purpose)
     return f"{base}/sink", f"{base}/checkpoint", base
 
 
 def stream_valid_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.streaming import jobs
     sink, checkpoint, _ = _stream_dirs(spark, "stream_valid_payments")
     payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
     jobs.valid_payments_stream(payments, f"{sink}/clean", f"{sink}/quarantine", checkpoint).awaitTermination()
@@ -413,7 +393,6 @@ def stream_valid_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stream_lookups(spark: SparkSession, run: PaymentsRun, base: str, critical: bool = False):
     """Orders and customers for stream joins: as read when broadcast, else bucketed lookups."""
-    from paylens.streaming import jobs
     orders = run.active
     if critical:
         orders = orders.filter(F.col("order_status").isin(*quality.CRITICAL_STATUSES))
@@ -428,7 +407,6 @@ def _stream_lookups(spark: SparkSession, run: PaymentsRun, base: str, critical:
 
 
 def _fact_stream(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
-    from paylens.streaming import jobs
     run = _run(spark, source_dir)
     payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
     orders, customers = _stream_lookups(spark, run, base)
@@ -436,14 +414,12 @@ def _fact_stream(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
 
 
 def stream_payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.streaming import jobs
     sink, checkpoint, base = _stream_dirs(spark, "stream_payments_fact")
     jobs.append_to_files(_fact_stream(spark, source_dir, base), sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
 
 
 def stream_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.streaming import jobs
     sink, checkpoint, base = _stream_dirs(spark, "stream_revenue_by_state")
     report = jobs.revenue_by_key_stream(_fact_stream(spark, source_dir, base), "customer_state")
     jobs.replace_result(report, sink, checkpoint).awaitTermination()
@@ -451,7 +427,6 @@ def stream_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_revenue_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.streaming import jobs
     sink, checkpoint, base = _stream_dirs(spark, "stream_revenue_by_method")
     report = jobs.revenue_by_key_stream(_fact_stream(spark, source_dir, base), "payment_type")
     jobs.replace_result(report, sink, checkpoint).awaitTermination()
@@ -459,7 +434,6 @@ def stream_revenue_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_critical_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.streaming import jobs
     sink, checkpoint, base = _stream_dirs(spark, "stream_critical_orders")
     run = _run(spark, source_dir)
     payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
@@ -471,7 +445,6 @@ def stream_critical_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_fx_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.streaming import jobs
     sink, checkpoint, _ = _stream_dirs(spark, "stream_fx_rate")
     fx = jobs.read_stream(spark, tables.table_path(source_dir, tables.FX_RESPONSES), tables.FX_RESPONSES)
     jobs.replace_result(jobs.fx_rate_stream(fx), sink, checkpoint).awaitTermination()
@@ -479,7 +452,6 @@ def stream_fx_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_contract_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paylens.streaming import jobs
     sink, checkpoint, _ = _stream_dirs(spark, "stream_contract_monitor")
     payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
     jobs.replace_result(jobs.contract_monitor_stream(payments), sink, checkpoint).awaitTermination()
@@ -491,8 +463,6 @@ def stream_contract_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parses landed payment CSV lines; unparsable lines go to a quarantine folder."""
-    from paylens.session import new_run_dir
-    from paylens.sources import landed_csv
     lines = tables.read_table(spark, source_dir, tables.CSV_LINES)
     parsed, quarantine = landed_csv.scan_payment_lines(lines)
     quarantine.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'csv_scan')}/quarantine")
@@ -501,8 +471,6 @@ def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parses landed customer CSV lines; lines with the wrong field count are quarantined."""
-    from paylens.session import new_run_dir
-    from paylens.sources import landed_csv
     lines = tables.read_table(spark, source_dir, tables.CSV_LINES)
     parsed, quarantine = landed_csv.scan_customer_lines(lines)
     quarantine.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'customer_csv_scan')}/quarantine")
