@@ -27,23 +27,48 @@ SAMPLED_ROWS_AT_THRESHOLD = 200
 SALT_BUCKETS = 64
 
 
+# Hot-key detection reads at least this many input files, and otherwise a
+# share of them equal to the row-sampling fraction times this factor.
+MIN_SAMPLED_FILES = 8
+FILE_SAMPLING_FACTOR = 10
+
+
 def sample_fraction(min_rows: int) -> float:
     return min(1.0, SAMPLED_ROWS_AT_THRESHOLD / max(min_rows, 1))
 
 
+def file_sample(df: DataFrame, fraction: float) -> tuple[DataFrame, float]:
+    """``df``'s rows from an evenly spread subset of its input files, and the share of files read.
+
+    Reading whole files keeps the cost of a small sample small (a row
+    sample still reads every file). ``df`` must be a plain file scan.
+    """
+    files = sorted(df.inputFiles())
+    want = max(MIN_SAMPLED_FILES, math.ceil(len(files) * min(1.0, fraction * FILE_SAMPLING_FACTOR)))
+    if not files or want >= len(files):
+        return df, 1.0
+    step = len(files) / want
+    chosen = [files[int(i * step)] for i in range(want)]
+    return df.sparkSession.read.schema(df.schema).parquet(*chosen), want / len(files)
+
+
 def heavy_hitters(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS,
-                  max_keys: int = MAX_HOT_KEYS, seed: int = 17) -> list:
+                  max_keys: int = MAX_HOT_KEYS, seed: int = 17, from_files: bool = False) -> list:
     """Values of ``key`` estimated to hold at least ``min_rows`` rows of ``df``.
 
-    One job over a Bernoulli sample of the key column (the sample only
-    chooses which keys to salt; results never depend on it). At most
-    ``max_keys`` values, the heaviest first, reach the driver.
+    One job over a sample of the key column (the sample only chooses which
+    keys to salt; results never depend on it). With ``from_files`` (``df`` a
+    plain Parquet scan) only a spread-out subset of the files is read, then
+    rows are sampled from it. At most ``max_keys`` values, the heaviest
+    first, reach the driver.
     """
     fraction = sample_fraction(min_rows)
-    keys = df.select(key).filter(F.col(key).isNotNull())
-    if fraction < 1.0:
-        keys = keys.sample(fraction=fraction, seed=seed)
-    need = max(1, math.floor(fraction * min_rows * 0.5))
+    source, file_share = file_sample(df, fraction) if from_files else (df, 1.0)
+    row_fraction = min(1.0, fraction / file_share)
+    keys = source.select(key).filter(F.col(key).isNotNull())
+    if row_fraction < 1.0:
+        keys = keys.sample(fraction=row_fraction, seed=seed)
+    need = max(1, math.floor(file_share * row_fraction * min_rows * 0.5))
     rows = (keys.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= need)
             .orderBy(F.col("n").desc()).limit(max_keys).select(key).collect())
     return [r[key] for r in rows]

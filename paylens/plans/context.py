@@ -81,8 +81,9 @@ class PaymentsRun:
         """
         if self.broadcast_dimensions:
             return [], []
-        orders = skew.heavy_hitters(self.inputs.payments, "order_id", self.hot_key_rows)
-        customers = set(skew.heavy_hitters(self.inputs.orders, "customer_id", self.hot_key_rows))
+        orders = skew.heavy_hitters(self.inputs.payments, "order_id", self.hot_key_rows, from_files=True)
+        customers = set(skew.heavy_hitters(self.inputs.orders, "customer_id", self.hot_key_rows,
+                                           from_files=True))
         customers |= set(facts.customers_of(self.inputs.orders, orders, skew.MAX_HOT_KEYS))
         return orders, sorted(customers)
 

@@ -141,3 +141,16 @@ def test_salted_join_equals_plain_join(spark):
         plain = sorted(big.join(small, "k", how).collect(), key=str)
         salted = sorted(salted_join(big, small, "k", ["hot"], buckets=7, how=how).collect(), key=str)
         assert salted == plain
+
+
+def test_hot_keys_found_from_a_subset_of_files(spark, tmp_path):
+    from paylens.operators import skew
+    # Made-up rows: 40 files, one key in every file with 30 rows each, others spread thin.
+    rows = [(f"f{f}", "hot") for f in range(40) for _ in range(30)]
+    rows += [(f"f{f}", f"k{f}-{i}") for f in range(40) for i in range(5)]
+    df = spark.createDataFrame(rows, "f string, k string")
+    df.write.partitionBy("f").parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    sampled, share = skew.file_sample(table, 0.01)
+    assert share < 1.0 and len(sampled.inputFiles()) == skew.MIN_SAMPLED_FILES
+    assert skew.heavy_hitters(table, "k", min_rows=200, from_files=True) == ["hot"]
