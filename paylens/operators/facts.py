@@ -349,3 +349,34 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame, broadcast:
             .agg(F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),
                  F.avg("days").cast("double").alias("avg_delivery_days"),
                  F.count_if(F.col("late")).cast("bigint").alias("late_orders")))
+
+
+def installments_profile_by_method(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate,
+                                   broadcast: bool = False, hot_customers: list | None = None) -> DataFrame:
+    """Per non-NULL method over the fact: payments, mean and largest installment count, and the
+    share of CLP revenue paid in more than one installment (percent, unrounded).
+
+    Payments are summed per (order, method) before the joins, as for the
+    revenue reports; repeated order and customer rows multiply as in the fact.
+    """
+    r = as_rate(rate)
+    clp = F.col("payment_value") * r
+    per_order = payments.filter(F.col("payment_type").isNotNull()).groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("payment_installments").alias("inst"),
+        F.max("payment_installments").alias("max_inst"), F.sum(clp).alias("clp"),
+        F.sum(F.when(F.col("payment_installments") > 1, clp).otherwise(0.0)).alias("multi_clp"))
+    o = orders.select("order_id", "customer_id")
+    c = customers.select("customer_id")
+    if broadcast:
+        joined = per_order.join(F.broadcast(o), "order_id").join(F.broadcast(c), "customer_id")
+    else:
+        joined = salted_join(per_order.join(o, "order_id"), c, "customer_id", hot_customers)
+    sums = joined.groupBy("payment_type").agg(
+        F.sum("n").alias("n"), F.sum("inst").alias("inst"), F.max("max_inst").alias("max_inst"),
+        F.sum("clp").alias("clp"), F.sum("multi_clp").alias("multi_clp"))
+    return sums.select(
+        "payment_type", F.col("n").cast("bigint").alias("payments"),
+        (F.col("inst") / F.col("n")).cast("double").alias("avg_installments"),
+        F.col("max_inst").cast("bigint").alias("max_installments"),
+        F.when(F.col("clp") != 0, F.col("multi_clp") * 100.0 / F.col("clp")).cast("double")
+        .alias("multi_installment_share"))

@@ -519,3 +519,15 @@ def deduplicated_revenue_by_state(spark: SparkSession, source_dir: str) -> DataF
                                        method_source=run.inputs.payments,
                                        broadcast=run.broadcast_dimensions)
     return agg.revenue_by_state(totals)
+
+
+def installments_profile_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment method: mean and largest installment count and the revenue share paid in installments."""
+    run = _run(spark, source_dir).prepare()
+    return facts.installments_profile_by_method(run.valid, run.active, run.inputs.customers, run.rate,
+                                                run.broadcast_dimensions, run.hot_keys[1])
+
+
+def payment_file_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed payment CSV file: lines that do not parse, and parsed payments valid or rejected."""
+    return landed_csv.payment_file_quality(tables.read_table(spark, source_dir, tables.CSV_LINES))

@@ -384,6 +384,14 @@ SELECT c.customer_state, SUM(p.payment_value) AS revenue_brl,
 FROM valid p JOIN active o ON p.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
 WHERE c.customer_state IS NOT NULL GROUP BY c.customer_state"""
 
+INSTALLMENTS_PROFILE_BY_METHOD_SQL = f"""{FACT_CTE}
+SELECT payment_type, COUNT(*) AS payments, AVG(payment_installments) AS avg_installments,
+       MAX(payment_installments) AS max_installments,
+       CASE WHEN SUM(payment_value_clp) <> 0
+            THEN SUM(CASE WHEN payment_installments > 1 THEN payment_value_clp ELSE 0 END) * 100.0
+                 / SUM(payment_value_clp) END AS multi_installment_share
+FROM fact WHERE payment_type IS NOT NULL GROUP BY payment_type"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "load_sources": LOAD_SOURCES_SQL,
@@ -447,6 +455,7 @@ BY_QUERY = {
     "method_revenue_by_month": METHOD_REVENUE_BY_MONTH_SQL,
     "delivery_delay_by_state": DELIVERY_DELAY_BY_STATE_SQL,
     "deduplicated_revenue_by_state": DEDUPLICATED_REVENUE_BY_STATE_SQL,
+    "installments_profile_by_method": INSTALLMENTS_PROFILE_BY_METHOD_SQL,
 }
 
 # Queries whose checks reject some inputs: the reference SQL applies only

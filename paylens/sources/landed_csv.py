@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions.validity import is_valid_payment
+
 PAYMENT_FILES = "landing/order_payments/"
 CUSTOMER_FILES = "landing/customers/"
 MISSING_TOKENS = ("NA", "N/A", "NULL", "NaN", "null", "")
@@ -103,3 +105,22 @@ def scan_payment_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def scan_customer_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Customer rows (all text) and the quarantined lines of landed customer files."""
     return _parse(lines, CUSTOMER_FILES, CUSTOMER_FIELDS)
+
+
+def payment_file_quality(lines: DataFrame) -> DataFrame:
+    """Per landed payment file: data lines, lines quarantined, and parsed rows valid or rejected.
+
+    One aggregate over the parsed rows and the quarantine of
+    ``scan_payment_lines``, grouped by file; a file whose lines all fail
+    still appears.
+    """
+    parsed, quarantine = scan_payment_lines(lines)
+    valid = is_valid_payment(F.col("payment_value"), F.col("payment_installments"))
+    rows = (parsed.select("file_name", F.lit(False).alias("bad"), valid.alias("valid"))
+            .unionByName(quarantine.select("file_name", F.lit(True).alias("bad"),
+                                           F.lit(False).alias("valid"))))
+    return (rows.groupBy("file_name")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("data_lines"),
+                 F.count_if("bad").cast("bigint").alias("unparsable_lines"),
+                 F.count_if(~F.col("bad") & F.col("valid")).cast("bigint").alias("valid_payments"),
+                 F.count_if(~F.col("bad") & ~F.col("valid")).cast("bigint").alias("rejected_payments")))

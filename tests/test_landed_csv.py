@@ -103,3 +103,25 @@ def test_csv_files_read_by_header_name(spark, tmp_path):
     assert rows["o3"]["payment_value"] == -10.0 and rows["o3"]["payment_type"] == 'say "hi"'
     assert rows["o3"]["payment_installments"] is None
     assert [r["order_id"] for r in quality.valid_payments(df).collect()] == ["o1"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payment_file_quality_matches_python_csv(spark, data_dir, folder):
+    source = f"{data_dir}/{folder}"
+    raw = pd.read_parquet(f"{source}/landed_csv_lines.parquet")
+    parsed, bad = brute_force(raw, landed_csv.PAYMENT_FILES, landed_csv.PAYMENT_FIELDS)
+    expected = {}
+    for (file_name, _), row in parsed.items():
+        v, n = row["payment_value"], row["payment_installments"]
+        ok = v is not None and v == v and abs(v) != float("inf") and v > 0 and n is not None and n >= 1
+        e = expected.setdefault(file_name, [0, 0, 0, 0])
+        e[0] += 1
+        e[2 if ok else 3] += 1
+    for file_name, _ in bad:
+        e = expected.setdefault(file_name, [0, 0, 0, 0])
+        e[0] += 1
+        e[1] += 1
+    lines = read_table(spark, source, CSV_LINES)
+    got = {r["file_name"]: [r["data_lines"], r["unparsable_lines"], r["valid_payments"], r["rejected_payments"]]
+           for r in landed_csv.payment_file_quality(lines).collect()}
+    assert got == expected
