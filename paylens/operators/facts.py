@@ -33,7 +33,7 @@ FACT_COLUMNS = PAYMENT_FACT_COLUMNS + ["customer_id", "order_status", "customer_
 
 # Above this many distinct methods the per-order pre-aggregate keeps one row
 # per (order, method) instead of one column per method.
-MAX_METHOD_COLUMNS = 64
+MAX_METHOD_COLUMNS = 16
 
 
 # Orders and customers up to this many rows each are broadcast to the payments.
