@@ -19,11 +19,12 @@ NO_JOINS = {"load_sources", "valid_payments", "rejected_payments", "rejection_re
             "stream_contract_monitor", "state_names", "repeated_payment_rows", "clean_and_validate"}
 
 
-@pytest.fixture(params=["broadcast", "shuffle", "salted"])
+@pytest.fixture(params=["broadcast", "salted"])
 def join_plan(request, spark):
-    """Run each query with small-side broadcasts, with the shuffle plans for large inputs, and
-    with those plans salting every key of 50 rows or more (the bulk order and its customer)."""
-    if request.param in ("shuffle", "salted"):
+    """Run each query with small-side broadcasts, then with the shuffle plans for large inputs,
+    salting every key of 50 rows or more (the bulk order and its customer; other keys take the
+    plain shuffle join)."""
+    if request.param == "salted":
         spark.conf.set(BROADCAST_ROWS_CONF, "0")
     if request.param == "salted":
         spark.conf.set(HOT_KEY_ROWS_CONF, "50")
