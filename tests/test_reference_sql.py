@@ -26,7 +26,6 @@ def join_plan(request, spark):
     plain shuffle join)."""
     if request.param == "salted":
         spark.conf.set(BROADCAST_ROWS_CONF, "0")
-    if request.param == "salted":
         spark.conf.set(HOT_KEY_ROWS_CONF, "50")
     yield request.param
     spark.conf.unset(BROADCAST_ROWS_CONF)
