@@ -167,3 +167,21 @@ def revenue_by_region(totals: DataFrame, state_codes: DataFrame) -> DataFrame:
                  F.sum("revenue_clp").cast("double").alias("revenue_clp"),
                  F.sum("transactions").cast("bigint").alias("transactions"),
                  F.count(F.lit(1)).cast("bigint").alias("states")))
+
+
+def state_code_variants(totals: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """State codes that match a known code only after trimming and upper-casing.
+
+    One row per such variant ('sp', ' SP'): the variant, the known code it
+    stands for, its revenue and payment count, and the percentage of that
+    state's CLP revenue (known code plus all its variants) it splits off.
+    """
+    codes = state_codes.select(F.col("state_code").alias("known_code"))
+    by_state = revenue_by_state(totals).withColumn("known_code", F.upper(F.trim("customer_state")))
+    matched = by_state.join(F.broadcast(codes), "known_code")
+    whole = matched.groupBy("known_code").agg(F.sum("revenue_clp").alias("state_clp"))
+    variants = matched.filter(F.col("customer_state") != F.col("known_code"))
+    return (variants.join(whole, "known_code")
+            .select("customer_state", "known_code", "revenue_brl", "revenue_clp", "transactions",
+                    F.when(F.col("state_clp") != 0, F.col("revenue_clp") * 100.0 / F.col("state_clp"))
+                    .cast("double").alias("share_of_state")))

@@ -531,3 +531,9 @@ def installments_profile_by_method(spark: SparkSession, source_dir: str) -> Data
 def payment_file_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landed payment CSV file: lines that do not parse, and parsed payments valid or rejected."""
     return landed_csv.payment_file_quality(tables.read_table(spark, source_dir, tables.CSV_LINES))
+
+
+def state_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mis-cased or padded state codes and the share of their state's revenue they split off."""
+    run = _run(spark, source_dir)
+    return agg.state_code_variants(run.totals, run.state_codes)

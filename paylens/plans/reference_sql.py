@@ -392,6 +392,15 @@ SELECT payment_type, COUNT(*) AS payments, AVG(payment_installments) AS avg_inst
                  / SUM(payment_value_clp) END AS multi_installment_share
 FROM fact WHERE payment_type IS NOT NULL GROUP BY payment_type"""
 
+STATE_CODE_VARIANTS_SQL = f"""WITH s AS ({REVENUE_BY_STATE_SQL}),
+m AS (SELECT s.*, sc.state_code AS known_code FROM s JOIN state_codes sc
+      ON sc.state_code = upper(trim(s.customer_state))),
+w AS (SELECT known_code, SUM(revenue_clp) AS state_clp FROM m GROUP BY known_code)
+SELECT m.customer_state, m.known_code, m.revenue_brl, m.revenue_clp, m.transactions,
+       CASE WHEN w.state_clp <> 0 THEN m.revenue_clp * 100.0 / w.state_clp END AS share_of_state
+FROM m JOIN w ON m.known_code = w.known_code
+WHERE m.customer_state <> m.known_code"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "load_sources": LOAD_SOURCES_SQL,
@@ -456,6 +465,7 @@ BY_QUERY = {
     "delivery_delay_by_state": DELIVERY_DELAY_BY_STATE_SQL,
     "deduplicated_revenue_by_state": DEDUPLICATED_REVENUE_BY_STATE_SQL,
     "installments_profile_by_method": INSTALLMENTS_PROFILE_BY_METHOD_SQL,
+    "state_code_variants": STATE_CODE_VARIANTS_SQL,
 }
 
 # Queries whose checks reject some inputs: the reference SQL applies only
