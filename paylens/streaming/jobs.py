@@ -20,7 +20,6 @@ each bucket of the lookup in place.
 from __future__ import annotations
 
 import math
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +35,21 @@ from paylens.sources.tables import with_declared_types
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a landing folder, or a single file)."""
-    schema = with_declared_types(spark.read.parquet(path), name).schema
+    """Stream the Parquet files at ``path`` (a landing folder, or a single file).
+
+    A streaming file source watches a folder, so a single file is streamed
+    from its folder with a file-name filter. Whether ``path`` is one file is
+    read from Spark's own listing, which works on any file system.
+    """
+    static = spark.read.parquet(path)
+    schema = with_declared_types(static, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, file_name = os.path.split(path.rstrip("/"))
+    trimmed = path.rstrip("/")
+    files = static.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(trimmed.split("://")[-1]):
+        folder, file_name = trimmed.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
 
