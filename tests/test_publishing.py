@@ -103,3 +103,12 @@ def test_audit_of_missing_store_is_empty(spark):
     audit = runs.method_audit_from(publish.ReportStore(spark, scratch()).table("revenue_by_method"), spark)
     assert audit.count() == 0
     assert audit.columns == ["payment_type", "transactions", "revenue_clp", "share", "share_label", "rank"]
+
+
+def test_command_line_runs_then_skips(spark, sf_small, capsys):
+    from paylens.__main__ import main
+    out = scratch()
+    assert main(["--source", sf_small, "--out", out]) == "published"
+    assert main(["--source", sf_small, "--out", out]) == "skipped"
+    assert main(["--source", sf_small, "--out", out, "--overwrite"]) == "published"
+    assert "credit_card" in capsys.readouterr().out
