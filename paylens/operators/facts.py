@@ -380,3 +380,33 @@ def installments_profile_by_method(payments: DataFrame, orders: DataFrame, custo
         F.col("max_inst").cast("bigint").alias("max_installments"),
         F.when(F.col("clp") != 0, F.col("multi_clp") * 100.0 / F.col("clp")).cast("double")
         .alias("multi_installment_share"))
+
+
+def large_payments_by_method(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate,
+                             min_value: float = 10_000.0, broadcast: bool = False,
+                             hot_customers: list | None = None) -> DataFrame:
+    """Per non-NULL method over the fact: payments, those of at least ``min_value`` BRL, their
+    CLP revenue and their percentage of the method's CLP revenue (unrounded).
+
+    A few very large amounts can dominate the revenue sums; this shows how
+    much. Payments are summed per (order, method) before the joins.
+    """
+    r = as_rate(rate)
+    clp = F.col("payment_value") * r
+    large = F.col("payment_value") >= F.lit(float(min_value))
+    per_order = payments.filter(F.col("payment_type").isNotNull()).groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(large).alias("large_n"), F.sum(clp).alias("clp"),
+        F.sum(F.when(large, clp).otherwise(0.0)).alias("large_clp"))
+    o = orders.select("order_id", "customer_id")
+    c = customers.select("customer_id")
+    if broadcast:
+        joined = per_order.join(F.broadcast(o), "order_id").join(F.broadcast(c), "customer_id")
+    else:
+        joined = salted_join(per_order.join(o, "order_id"), c, "customer_id", hot_customers)
+    sums = joined.groupBy("payment_type").agg(*[F.sum(x).alias(x) for x in ("n", "large_n", "clp", "large_clp")])
+    return sums.select(
+        "payment_type", F.col("n").cast("bigint").alias("payments"),
+        F.col("large_n").cast("bigint").alias("large_payments"),
+        F.col("large_clp").cast("double").alias("large_revenue_clp"),
+        F.when(F.col("clp") != 0, F.col("large_clp") * 100.0 / F.col("clp")).cast("double")
+        .alias("large_share"))

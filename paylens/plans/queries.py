@@ -537,3 +537,10 @@ def state_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mis-cased or padded state codes and the share of their state's revenue they split off."""
     run = _run(spark, source_dir)
     return agg.state_code_variants(run.totals, run.state_codes)
+
+
+def large_payments_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment method: payments of at least 10,000 BRL and their share of the method's revenue."""
+    run = _run(spark, source_dir).prepare()
+    return facts.large_payments_by_method(run.valid, run.active, run.inputs.customers, run.rate,
+                                          broadcast=run.broadcast_dimensions, hot_customers=run.hot_keys[1])

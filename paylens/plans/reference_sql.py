@@ -401,6 +401,15 @@ SELECT m.customer_state, m.known_code, m.revenue_brl, m.revenue_clp, m.transacti
 FROM m JOIN w ON m.known_code = w.known_code
 WHERE m.customer_state <> m.known_code"""
 
+LARGE_PAYMENTS_BY_METHOD_SQL = f"""{FACT_CTE}
+SELECT payment_type, COUNT(*) AS payments,
+       COUNT(*) FILTER (WHERE payment_value >= 10000.0) AS large_payments,
+       COALESCE(SUM(payment_value_clp) FILTER (WHERE payment_value >= 10000.0), 0.0) AS large_revenue_clp,
+       CASE WHEN SUM(payment_value_clp) <> 0
+            THEN COALESCE(SUM(payment_value_clp) FILTER (WHERE payment_value >= 10000.0), 0.0) * 100.0
+                 / SUM(payment_value_clp) END AS large_share
+FROM fact WHERE payment_type IS NOT NULL GROUP BY payment_type"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "load_sources": LOAD_SOURCES_SQL,
@@ -466,6 +475,7 @@ BY_QUERY = {
     "deduplicated_revenue_by_state": DEDUPLICATED_REVENUE_BY_STATE_SQL,
     "installments_profile_by_method": INSTALLMENTS_PROFILE_BY_METHOD_SQL,
     "state_code_variants": STATE_CODE_VARIANTS_SQL,
+    "large_payments_by_method": LARGE_PAYMENTS_BY_METHOD_SQL,
 }
 
 # Queries whose checks reject some inputs: the reference SQL applies only
