@@ -82,13 +82,14 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     The text of a document with very many pairs is copied, so its pairs spread
     over tasks.
     """
-    copies = pairs.groupBy("b").agg(F.ceil(F.count("*") / LINKS_PER_COPY).alias("copies"))
-    spread = pairs.join(copies, "b").withColumn("copy", F.pmod(F.xxhash64("a"), "copies"))
+    copies = written(pairs.groupBy("b").agg(F.ceil(F.count("*") / LINKS_PER_COPY).alias("copies")), "near-duplicates")
+    spread = written(pairs.join(copies, "b").select("a", "b", F.pmod(F.xxhash64("a"), "copies").alias("copy")),
+                     "near-duplicates")
     texts = docs.select("doc_id", "text")
-    right = texts.join(copies, texts["doc_id"] == copies["b"]) \
-        .select("b", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("text").alias("text_b"))
-    both = spread.join(texts.withColumnRenamed("doc_id", "a"), "a").join(right, ["b", "copy"]) \
-        .select("a", "b", "text", "text_b")
+    left = spread.join(texts, F.col("a") == F.col("doc_id")).select("a", "b", "copy", "text")
+    right = copies.join(texts, F.col("b") == F.col("doc_id")).select(
+        "b", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("text").alias("text_b"))
+    both = left.join(right, ["b", "copy"]).select("a", "b", "text", "text_b")
 
     def compare(batches):
         for batch in batches:
@@ -120,37 +121,47 @@ def _groups(batches, keys: int):
         yield rest
 
 
-def _likely_pairs(frame, least_equal: float, percent: int):
-    """Pairs of a block whose sketches agree often enough, between different components only."""
+def _likely_pairs(frame, least_equal: float, percent: int, spanning: bool):
+    """Pairs of a block whose sketches agree often enough, between different components only.
+
+    With ``spanning``, components that earlier pairs join count as one.
+    """
     order = frame.sort_values("root", kind="stable")
     ids, roots = order["node"].to_numpy(), order["root"].to_numpy()
     sizes = order["n_shingles"].to_numpy()
+    group = np.unique(roots, return_inverse=True)[1]
     sketch = np.frombuffer(b"".join(order["sketch"]), dtype=np.uint8).reshape(len(order), -1)
     for i in range(len(ids)):
         later = np.searchsorted(roots, roots[i], side="right")
         if later == len(ids):
             break
-        equal = (sketch[later:] == sketch[i]).mean(axis=1) >= least_equal
-        fits = 100 * np.minimum(sizes[later:], sizes[i]) >= percent * np.maximum(sizes[later:], sizes[i])
-        for j in np.flatnonzero(equal & fits):
-            yield max(ids[i], ids[later + j]), min(ids[i], ids[later + j])
-
-
-def remaining_pairs(bands: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+        other = later + np.flatnonzero(group[later:] != group[i])
+        fits = 100 * np.minimum(sizes[other], sizes[i]) >= percent * np.maximum(sizes[other], sizes[i])
+        other = other[fits]
+        for j in other[(sketch[other] == sketch[i]).mean(axis=1) >= least_equal]:
+            if spanning:
+                if group[i] == group[j]:
+                    continue
+                group[group == group[j]] = group[i]
+            yield max(ids[i], ids[j]), min(ids[i], ids[j])
+
+
+def remaining_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """Likely pairs in buckets that still hold several components.
 
     A bucket of any size is cut into blocks, and every two blocks meet in one
     bounded task. Sketches sort out pairs more than five standard errors below
-    the threshold before any text is read.
+    the threshold before any text is read. ``spanning`` gives only pairs two
+    errors above it, and no more than join the components of a block.
     """
     share = percent / 100
-    least_equal = share - 5 * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5
-    members = bands.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = members.select("node", "root", "n_shingles", "sketch", F.explode("bands").alias("band"))
+    least_equal = share + (2 if spanning else -5) * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5
+    members = members.select("node", "band").join(roots, "node", "left") \
+        .withColumn("root", F.coalesce("root", "node"))
     open_buckets = members.groupBy("band").agg(
         F.min("root").alias("low"), F.max("root").alias("high"),
         F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).filter("low < high").select("band", "blocks")
-    blocks = members.join(open_buckets, "band") \
+    blocks = written(members.join(open_buckets, "band"), "near-duplicates").join(sketches, "node") \
         .withColumn("own", F.pmod(F.xxhash64("node"), "blocks")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("band", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"),
@@ -158,7 +169,7 @@ def remaining_pairs(bands: DataFrame, roots: DataFrame, percent: int) -> DataFra
 
     def compare(batches):
         for group in _groups(batches, 3):
-            pairs = set(_likely_pairs(group, least_equal, percent))
+            pairs = set(_likely_pairs(group, least_equal, percent, spanning))
             if pairs:
                 a, b = zip(*pairs)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -189,17 +200,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .select("node", "n_shingles", "sketch", "bands").dropDuplicates(["node", "n_shingles", "sketch"])
     bands = written(bands, "near-duplicates")
 
+    sketches = bands.select("node", "n_shingles", "sketch")
     members = bands.select("node", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")) \
-        .filter("b < last").select("band", "b")
-    first = written(members.join(leaders, "band").filter("node <> b")
-                    .select(F.col("node").alias("a"), "b").distinct(), "near-duplicates")
-    links = written(confirmed(first, docs, words, percent), "near-duplicates")
+    leaders = members.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")) \
+        .filter("leader < last").select("band", "leader")
+    members = written(members.join(leaders, "band"), "near-duplicates")
+    tested = written(members.filter("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+                     .distinct(), "near-duplicates")
+    links = written(confirmed(tested, docs, words, percent), "near-duplicates")
     roots = connected_components(links)
-    rest = written(remaining_pairs(bands, roots, percent).join(first, ["a", "b"], "left_anti"), "near-duplicates")
-    if not rest.isEmpty():
-        links = links.union(written(confirmed(rest, docs, words, percent), "near-duplicates"))
-        roots = connected_components(links)
+    for spanning in (True, False):
+        pairs = written(remaining_pairs(members, sketches, roots, percent, spanning)
+                        .join(tested, ["a", "b"], "left_anti"),
+                        "near-duplicates")
+        if not pairs.isEmpty():
+            links = links.union(written(confirmed(pairs, docs, words, percent), "near-duplicates"))
+            tested = tested.union(pairs)
+            roots = connected_components(links)
 
     groups = classes.join(roots, "node", "left") \
         .select("digest", F.coalesce("root", "node").alias("root"))
