@@ -15,6 +15,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of a word hashed eight at a time; longer words go through xxhash.
 _VECTOR_BYTES = 256
+# Text hashed at a time.
+SLICE_BYTES = 1 << 21
 _KEEP_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
 
@@ -23,12 +25,15 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def _offsets(texts: pa.Array) -> np.ndarray:
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    return np.frombuffer(texts.buffers()[1], dtype=width)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+
+
 def text_buffer(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The lower-cased bytes of a string array and each text's start in them (null: empty)."""
     texts = texts.fill_null("") if texts.null_count else texts
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-    offsets = np.frombuffer(texts.buffers()[1], dtype=width)[texts.offset:texts.offset + len(texts) + 1]
-    offsets = offsets.astype(np.int64)
+    offsets = _offsets(texts)
     data = texts.buffers()[2]
     raw = memoryview(data)[offsets[0]:offsets[-1]].tobytes().lower() if data is not None else b""
     return raw, offsets - offsets[0]
@@ -66,12 +71,27 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(begins, offsets)
 
 
+def _slices(texts: pa.Array):
+    """The array in slices of about ``SLICE_BYTES`` each, so memory doesn't follow the batch."""
+    offsets = _offsets(texts)
+    begin = 0
+    while begin < len(texts):
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, side="right")) - 1)
+        yield texts.slice(begin, end - begin)
+        begin = end
+
+
 def shingle_sets(texts: pa.Array, words: int):
     """Yield each text's sorted distinct shingles of ``words`` words, as 64-bit hashes.
 
     A text with fewer words has one shingle, its whole sequence; one without
     words has none.
     """
+    for part in _slices(texts):
+        yield from _shingle_sets(part, words)
+
+
+def _shingle_sets(texts: pa.Array, words: int):
     hashes, starts = word_hashes(texts)
     joined = np.zeros(len(hashes), dtype=np.uint64)
     for j in range(words):
