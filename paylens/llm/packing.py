@@ -35,8 +35,12 @@ _ARROW = pa.schema([(name, pa.int64()) for name in
                    + [("closed", pa.bool_())])
 
 
-def encoded_texts(texts, known: dict[str, bytes], encode_words):
-    """Yield the joined codes of each text's words, split at blanks and line ends.
+def _blank_separated(text: str) -> list[str]:
+    return text.replace("\n", " ").split(" ")
+
+
+def encoded_texts(texts, known: dict[str, bytes], encode_words, split=_blank_separated):
+    """Yield the joined codes of each text's words, by default what blanks and line ends part.
 
     Equal words have equal codes: ``encode_words`` gives those of new words,
     and ``known`` remembers a bounded number of them.
@@ -63,7 +67,7 @@ def encoded_texts(texts, known: dict[str, bytes], encode_words):
         while True:
             cut = text.find(" ", start + GROUP_CHARACTERS) if len(text) > start + GROUP_CHARACTERS else -1
             part = text[start:cut] if cut >= 0 else text[start:] if start else text
-            group.append(part.replace("\n", " ").split(" "))
+            group.append(split(part))
             ends.append(cut < 0)
             size += len(part)
             if size >= GROUP_CHARACTERS:

@@ -7,8 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import near_duplicates, packing, quality_cascade, secret_scan, toxicity
+from paylens.llm import (language_id, near_duplicates, packing, piece_codec, quality_cascade, secret_scan, toxicity,
+                         url_rules, vector_search, warc)
+from paylens.session import new_run_dir
 
+URL_RULES = [url_rules.UrlRule(*rule) for rule in (
+    ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"), ("block", "net", "/fr/"))]
 TOXIC_SCORE = 0.7
 
 
@@ -67,3 +72,39 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents packed into training sequences of 4,096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(table(spark, source_dir, "documents"), tokenizer, end_id=2)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives written for it."""
+    folder = new_run_dir(spark, "archives")
+    manifest = warc.write_archives(table(spark, source_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, manifest).drop("url", "payload")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, by filters that leave a quarter of the documents for measuring them."""
+    docs = table(spark, source_dir, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    filters = language_id.fit_languages(docs.filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), filters).alias("found")) \
+        .select("doc_id", "held_out", "found.*")
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verdict on every page's URL."""
+    return url_rules.judge_urls(table(spark, source_dir, "pages"), URL_RULES)
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = table(spark, source_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = piece_codec.encode_and_decode(table(spark, source_dir, "documents"), model)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
