@@ -16,22 +16,28 @@ DEFAULT_FALLBACK = 180.0   # BRL to CLP rate used when no quote can be read
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
+def _parsed(body: Column) -> Column:
+    """The body inside an array: one element means that it is one complete JSON document."""
+    return F.call_function("try_parse_json", F.concat(F.lit("["), body, F.lit("]")))
+
+
 def quote_outcome(status: Column, body: Column) -> Column:
     """Why a quote can or cannot be read from one response.
 
     One of no_response, http_error, not_json, no_serie, empty_serie,
     bad_first_quote or quote; the first that applies wins.
     """
-    parsed = F.call_function("try_parse_json", body)
-    doc_type = F.call_function("schema_of_variant", parsed)
-    serie = F.call_function("variant_get", parsed, F.lit("$.serie"))
+    parsed = _parsed(body)
+    documents = F.size(F.call_function("try_variant_get", parsed, F.lit("$"), F.lit("array<variant>")))
+    doc_type = F.call_function("schema_of_variant", F.call_function("variant_get", parsed, F.lit("$[0]")))
+    serie = F.call_function("variant_get", parsed, F.lit("$[0].serie"))
     serie_type = F.call_function("schema_of_variant", serie)
-    serie_len = F.size(F.call_function("try_variant_get", parsed, F.lit("$.serie"), F.lit("array<variant>")))
+    serie_len = F.size(F.call_function("try_variant_get", parsed, F.lit("$[0].serie"), F.lit("array<variant>")))
     first_type = F.call_function("schema_of_variant",
-                                 F.call_function("variant_get", parsed, F.lit("$.serie[0]")))
+                                 F.call_function("variant_get", parsed, F.lit("$[0].serie[0]")))
     valor_type = F.call_function("schema_of_variant",
-                                 F.call_function("variant_get", parsed, F.lit("$.serie[0].valor")))
-    is_object = doc_type.startswith("OBJECT") & F.rtrim(body).endswith("}")
+                                 F.call_function("variant_get", parsed, F.lit("$[0].serie[0].valor")))
+    is_object = doc_type.startswith("OBJECT") & (documents == 1)
     return (F.when(status.isNull(), F.lit("no_response"))
             .when((status < 200) | (status > 299), F.lit("http_error"))
             .when(body.isNull() | parsed.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
@@ -44,8 +50,8 @@ def quote_outcome(status: Column, body: Column) -> Column:
 
 def first_quote(status: Column, body: Column) -> Column:
     """The ``valor`` of the first ``serie`` element as DOUBLE, else NULL."""
-    parsed = F.call_function("try_parse_json", body)
-    value = F.call_function("try_variant_get", parsed, F.lit("$.serie[0].valor"), F.lit("double"))
+    parsed = _parsed(body)
+    value = F.call_function("try_variant_get", parsed, F.lit("$[0].serie[0].valor"), F.lit("double"))
     return F.when(quote_outcome(status, body) == "quote", value).cast("double")
 
 

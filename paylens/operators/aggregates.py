@@ -43,10 +43,10 @@ def _matrix_positional(totals: DataFrame, methods) -> tuple[DataFrame, list]:
     case, so 'credit_card' and 'Credit_Card' would clash; positional names
     keep them apart until the final rename.
     """
-    cells = totals.filter(F.col("customer_state").isNotNull() & F.col("payment_type").isNotNull())
+    cells = totals.filter(F.col("customer_state").isNotNull())
     if methods is None:
-        methods = sorted(r["payment_type"] for r in
-                         cells.select("payment_type").distinct().collect())
+        methods = sorted(r["payment_type"] for r in cells.filter(F.col("payment_type").isNotNull())
+                         .select("payment_type").distinct().collect())
     methods = list(methods)
     sums = [F.coalesce(F.sum(F.when(F.col("payment_type") == F.lit(m), F.col("revenue_clp"))),
                        F.lit(0.0)).cast("double").alias(f"m{i}") for i, m in enumerate(methods)]
@@ -55,22 +55,39 @@ def _matrix_positional(totals: DataFrame, methods) -> tuple[DataFrame, list]:
     return cells.groupBy("customer_state").agg(*sums), methods
 
 
+def column_names(methods) -> list[str]:
+    """A column name per method, distinct even when case is ignored.
+
+    A method whose name is taken gets the next free number: ``credit_card_2``.
+    """
+    taken, names = {"customer_state"}, []
+    for method in methods:
+        name, n = method, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{method}_{n}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def state_method_matrix(totals: DataFrame, methods=None) -> DataFrame:
     """CLP revenue per state, one column per method, empty cells 0.0.
 
     Without ``methods`` the columns are the methods found on rows that have
     a state, in sorted order (a small distinct over ``totals``). Giving the
     list fixes the schema, keeps a column of zeros for a method with no rows
-    and ignores other methods. Every state with a non-NULL method gets a row.
+    and ignores other methods. Every non-NULL state gets a row.
     """
     wide, methods = _matrix_positional(totals, methods)
-    return wide.select("customer_state", *[F.col(f"m{i}").alias(m) for i, m in enumerate(methods)])
+    return wide.select("customer_state", *[F.col(f"m{i}").alias(name)
+                                           for i, name in enumerate(column_names(methods))])
 
 
 def state_method_cells(totals: DataFrame) -> DataFrame:
     """Every (state, method) pair of the discovered matrix, zero-filled.
 
-    States and methods are those found together on rows with both keys; the
+    Every non-NULL state meets every method found on rows with a state; the
     per-state wide row is unpivoted, which yields the full grid without a
     cross join.
     """
@@ -125,23 +142,26 @@ def critical_orders(fact: DataFrame, statuses=CRITICAL_STATUSES) -> DataFrame:
     return critical_payments(fact, statuses).distinct()
 
 
-def revenue_reconciliation(fact_totals: DataFrame) -> DataFrame:
-    """One row checking that the state, method and matrix reports cover the fact's CLP."""
-    s, m = F.col("customer_state"), F.col("payment_type")
-    clp = F.col("revenue_clp")
-
-    def total(cond=None):
-        e = clp if cond is None else F.when(cond, clp)
-        return F.coalesce(F.sum(e), F.lit(0.0)).cast("double")
+def revenue_reconciliation(fact: DataFrame, by_state: DataFrame, by_method: DataFrame,
+                           cells: DataFrame) -> DataFrame:
+    """One row checking that the state, method and matrix reports cover the fact's CLP.
 
-    sums = fact_totals.agg(
-        total().alias("fact_clp"),
-        total(s.isNotNull()).alias("by_state_clp"),
-        total(m.isNotNull()).alias("by_method_clp"),
-        total(s.isNotNull() & m.isNotNull()).alias("matrix_clp"),
-        total(s.isNull()).alias("null_state_clp"),
-        total(m.isNull()).alias("null_method_clp"),
-        total(s.isNotNull() & m.isNull()).alias("state_null_method_clp"))
+    ``fact`` has ``customer_state``, ``payment_type`` and ``payment_value_clp``
+    per payment; the reports are summed as they are, so a row missing from one
+    makes ``consistent`` false.
+    """
+    s, m, clp = F.col("customer_state"), F.col("payment_type"), F.col("payment_value_clp")
+    names = ["fact_clp", "by_state_clp", "by_method_clp", "matrix_clp", "null_state_clp", "null_method_clp",
+             "state_null_method_clp"]
+    parts = [fact.agg(F.sum(clp).alias("fact_clp"), F.sum(F.when(s.isNull(), clp)).alias("null_state_clp"),
+                      F.sum(F.when(m.isNull(), clp)).alias("null_method_clp"),
+                      F.sum(F.when(s.isNotNull() & m.isNull(), clp)).alias("state_null_method_clp"))]
+    parts += [report.agg(F.sum("revenue_clp").alias(name)) for report, name in
+              ((by_state, "by_state_clp"), (by_method, "by_method_clp"), (cells, "matrix_clp"))]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part, allowMissingColumns=True)
+    sums = merged.agg(*[F.coalesce(F.max(name), F.lit(0.0)).cast("double").alias(name) for name in names])
 
     def close(a, b):
         return F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b), F.lit(1e-300))

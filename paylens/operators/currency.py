@@ -46,9 +46,13 @@ def fx_payload_quality(fx: DataFrame) -> DataFrame:
 
 
 def latest_response_key(fx: DataFrame):
-    """(requested_at, response_id) of the latest response, or None; reads two small columns."""
-    row = fx.agg(F.max(F.struct("requested_at", "response_id")).alias("k")).first()["k"]
-    return None if row is None else (row["requested_at"], row["response_id"])
+    """(microseconds of requested_at, response_id) of the latest response, or None; reads two small columns.
+
+    A number, unlike a local time, stays unambiguous when clocks are set back.
+    """
+    at = F.unix_micros("requested_at").alias("at")
+    row = fx.agg(F.max(F.struct(at, "response_id")).alias("k")).first()["k"]
+    return None if row is None else (row["at"], row["response_id"])
 
 
 def fx_rate_for_run(fx: DataFrame, factor: float = DEFAULT_FACTOR,
@@ -62,7 +66,7 @@ def fx_rate_for_run(fx: DataFrame, factor: float = DEFAULT_FACTOR,
     """
     key = latest_response_key(fx)
     if key is not None:
-        fx = fx.filter((F.col("response_id") == F.lit(key[1])) & (F.col("requested_at") == F.lit(key[0])))
+        fx = fx.filter((F.col("response_id") == F.lit(key[1])) & (F.col("requested_at") == F.timestamp_micros(F.lit(key[0]))))
     latest = fx.agg(F.max(F.struct("requested_at", "response_id", "http_status", "body")).alias("l"))
     quote = first_quote(F.col("l.http_status"), F.col("l.body"))
     return (latest

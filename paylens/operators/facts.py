@@ -268,13 +268,14 @@ def landing_lag_by_method(payments: DataFrame, orders: DataFrame, late_days: int
     o = orders.select("order_id", "order_purchase_timestamp")
     p = payments.select("order_id", "payment_type", "loaded_at")
     joined = p.join(F.broadcast(o), "order_id") if broadcast else salted_join(p, o, "order_id", hot_orders)
-    lag_seconds = F.col("loaded_at").cast("long") - F.col("order_purchase_timestamp").cast("long")
+    lag = F.unix_micros("loaded_at") - F.unix_micros("order_purchase_timestamp")
+    day = 86_400_000_000
     return (joined.filter(F.col("payment_type").isNotNull())
-            .withColumn("lag", lag_seconds)
+            .withColumn("lag", lag)
             .groupBy("payment_type")
             .agg(F.count(F.lit(1)).cast("bigint").alias("payments"),
-                 F.count_if(F.col("lag") > late_days * 86400).cast("bigint").alias("late_payments"),
-                 F.floor(F.max("lag") / 86400).cast("bigint").alias("max_lag_days"),
+                 F.count_if(F.col("lag") > late_days * day).cast("bigint").alias("late_payments"),
+                 F.floor(F.max("lag") / day).cast("bigint").alias("max_lag_days"),
                  F.count_if(F.col("lag") < 0).cast("bigint").alias("early_payments")))
 
 

@@ -40,7 +40,9 @@ def _valid_flag(payments: DataFrame):
 
 def valid_payments(payments: DataFrame) -> DataFrame:
     """Payments with a positive finite amount and at least one installment."""
-    return payments.filter(_valid_flag(payments))
+    value = F.col("payment_value")
+    # Bare comparisons reach the Parquet scan; NaN sorts above infinity and a NULL keeps no row.
+    return payments.filter((value > 0) & (value < float("inf")) & (F.col("payment_installments") >= 1))
 
 
 def rejected_payments(payments: DataFrame) -> DataFrame:
@@ -203,7 +205,7 @@ def repeated_payment_rows(payments: DataFrame) -> DataFrame:
     One row per repeated payment: its identity columns, copies (rows
     landed), exact_copies (rows also equal in loaded_at, beyond the first),
     the first and last landing time, and extra_value, the amount the copies
-    add when summed. Grouping by all identity columns spreads a bulk order's
+    add to revenue (0 for a payment that is not valid). Grouping by all identity columns spreads a bulk order's
     payments over many groups.
     """
     per_landing = payments.groupBy(*PAYMENT_IDENTITY, "loaded_at").agg(F.count(F.lit(1)).alias("n"))
@@ -213,7 +215,8 @@ def repeated_payment_rows(payments: DataFrame) -> DataFrame:
                  F.min("loaded_at").alias("first_loaded_at"),
                  F.max("loaded_at").alias("last_loaded_at"))
             .filter(F.col("copies") > 1)
-            .withColumn("extra_value", (F.col("payment_value") * (F.col("copies") - 1)).cast("double")))
+            .withColumn("extra_value", F.when(_valid_flag(payments), F.col("payment_value") * (F.col("copies") - 1))
+                        .otherwise(0.0).cast("double")))
 
 
 def first_landings(payments: DataFrame) -> DataFrame:

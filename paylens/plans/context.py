@@ -11,6 +11,7 @@ from paylens.functions.fx import DEFAULT_FACTOR, DEFAULT_FALLBACK
 from paylens.operators import aggregates as agg
 from paylens.operators import facts, quality, skew
 from paylens.operators.currency import resolve_rate
+from paylens.session import ensure_checkpoint_dir
 from paylens.sources.tables import STATE_CODES, Inputs, read_table, row_counts
 
 
@@ -120,19 +121,30 @@ class PaymentsRun:
                                          method_source=self.inputs.payments,
                                          broadcast=self.broadcast_dimensions)
 
+    @cached_property
+    def settled_totals(self) -> DataFrame:
+        """The totals, computed once and kept in the shared folder, for jobs that use them several times."""
+        ensure_checkpoint_dir(self.spark)
+        return self.totals.checkpoint(eager=True)
+
     @cached_property
     def order_level(self) -> DataFrame:
         self.prepare()
         return facts.order_level_fact(self.valid, self.active, self.inputs.customers,
                                       self.broadcast_dimensions, self.hot_keys[1])
 
+    @property
+    def _totals_now(self) -> DataFrame:
+        """The settled totals if this run has them, else the plan."""
+        return self.__dict__.get("settled_totals", self.totals)
+
     @cached_property
     def by_state(self) -> DataFrame:
-        return agg.revenue_by_state(self.totals)
+        return agg.revenue_by_state(self._totals_now)
 
     @cached_property
     def by_method(self) -> DataFrame:
-        return agg.revenue_by_method(self.totals)
+        return agg.revenue_by_method(self._totals_now)
 
     @cached_property
     def states_ranked(self) -> DataFrame:

@@ -157,7 +157,7 @@ def revenue_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def state_method_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return agg.state_method_matrix(_run(spark, source_dir).totals)
+    return agg.state_method_matrix(_run(spark, source_dir).settled_totals)
 
 
 def state_method_matrix_given_methods(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def state_method_matrix_given_methods(spark: SparkSession, source_dir: str) -> D
 
 
 def state_method_cells(spark: SparkSession, source_dir: str) -> DataFrame:
-    return agg.state_method_cells(_run(spark, source_dir).totals)
+    return agg.state_method_cells(_run(spark, source_dir).settled_totals)
 
 
 def critical_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,7 +186,10 @@ def method_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return agg.revenue_reconciliation(_run(spark, source_dir).totals)
+    run = _run(spark, source_dir)
+    return agg.revenue_reconciliation(run.fact, agg.revenue_by_state(run.settled_totals),
+                                      agg.revenue_by_method(run.settled_totals),
+                                      agg.state_method_cells(run.settled_totals))
 
 
 def distinct_orders_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,10 +259,11 @@ def credit_card_dominance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def business_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
+    totals = run.settled_totals
     return reports.business_findings(
         reports.top_state(run.states_ranked, run.state_codes),
         reports.top_method(run.methods_ranked),
-        agg.credit_card_dominance(run.totals, run.states_ranked))
+        agg.credit_card_dominance(totals, run.states_ranked))
 
 
 # ------------------------------------------------------------ presentation
@@ -330,9 +334,9 @@ def publish_report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def _published_store(spark: SparkSession, source_dir: str, purpose: str):
+def _published_store(spark: SparkSession, source_dir: str, purpose: str, methods=None):
     out = new_run_dir(spark, purpose)
-    runs.publish_reports(spark, runs.report_frames(_run(spark, source_dir)), out, csv=False)
+    runs.publish_reports(spark, runs.report_frames(_run(spark, source_dir), methods), out, csv=False)
     return publish.ReportStore(spark, f"{out}/tables")
 
 
@@ -347,7 +351,7 @@ def method_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stored_vs_computed_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = _published_store(spark, source_dir, "stored_vs_computed_check")
+    store = _published_store(spark, source_dir, "stored_vs_computed_check", agg.KNOWN_METHODS)
     return runs.stored_vs_computed(spark, store, _run(spark, source_dir))
 
 
@@ -536,7 +540,7 @@ def payment_file_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def state_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mis-cased or padded state codes and the share of their state's revenue they split off."""
     run = _run(spark, source_dir)
-    return agg.state_code_variants(run.totals, run.state_codes)
+    return agg.state_code_variants(run.settled_totals, run.state_codes)
 
 
 def large_payments_by_method(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -175,12 +175,12 @@ SELECT customer_state,
        COALESCE(SUM(payment_value_clp) FILTER (WHERE payment_type = 'credit_card'), 0.0) AS credit_card,
        COALESCE(SUM(payment_value_clp) FILTER (WHERE payment_type = 'debit_card'), 0.0) AS debit_card,
        COALESCE(SUM(payment_value_clp) FILTER (WHERE payment_type = 'voucher'), 0.0) AS voucher
-FROM fact WHERE customer_state IS NOT NULL AND payment_type IS NOT NULL GROUP BY customer_state"""
+FROM fact WHERE customer_state IS NOT NULL GROUP BY customer_state"""
 
 STATE_METHOD_CELLS_SQL = f"""{FACT_CTE},
-cells AS (SELECT * FROM fact WHERE customer_state IS NOT NULL AND payment_type IS NOT NULL),
+cells AS (SELECT * FROM fact WHERE customer_state IS NOT NULL),
 s AS (SELECT DISTINCT customer_state FROM cells),
-m AS (SELECT DISTINCT payment_type FROM cells),
+m AS (SELECT DISTINCT payment_type FROM cells WHERE payment_type IS NOT NULL),
 grid AS (SELECT s.customer_state, m.payment_type FROM s, m)
 SELECT g.customer_state, g.payment_type, COALESCE(SUM(c.payment_value_clp), 0.0) AS revenue_clp
 FROM grid g LEFT JOIN cells c ON g.customer_state = c.customer_state AND g.payment_type = c.payment_type

@@ -21,7 +21,6 @@ from paylens.operators import quality
 from paylens.functions.text import percent_label
 from paylens.plans import publish
 from paylens.plans.context import PaymentsRun
-from paylens.session import ensure_checkpoint_dir
 
 REPORT_NAMES = ("revenue_by_state", "revenue_by_method", "state_method_matrix", "critical_orders")
 AUDIT_TABLE = "revenue_by_method"
@@ -93,16 +92,13 @@ def clean_and_validate(run: PaymentsRun, quarantine_path: str | None = None,
                           int(counts["orders_kept"]))
 
 
-def report_frames(run: PaymentsRun) -> dict[str, DataFrame]:
-    """The four published reports; the matrix has one column per known method."""
-    ensure_checkpoint_dir(run.spark)
-    # The per-(state, method) totals feed three reports: materialise them once
-    # in the shared checkpoint folder so the joins run a single time.
-    totals = run.totals.checkpoint(eager=True)
+def report_frames(run: PaymentsRun, methods=None) -> dict[str, DataFrame]:
+    """The four published reports; the matrix has a column per method found, or per given method."""
+    totals = run.settled_totals
     return {
         "revenue_by_state": agg.revenue_by_state(totals),
         "revenue_by_method": agg.revenue_by_method(totals),
-        "state_method_matrix": agg.state_method_matrix(totals, agg.KNOWN_METHODS),
+        "state_method_matrix": agg.state_method_matrix(totals, methods),
         "critical_orders": run.critical_orders(),
     }
 
@@ -184,11 +180,11 @@ def run_analysis(spark: SparkSession, source_dir: str, output_dir: str, if_exist
 def stored_vs_computed(spark: SparkSession, store: publish.ReportStore, run: PaymentsRun) -> DataFrame:
     """Per report: stored rows, freshly computed rows and rows differing as multisets.
 
-    Amounts are compared after rounding to 9 significant digits on both
-    sides, then the two sides are counted per distinct row and joined.
+    Rows pair up by the report's key and their place among rows with that key;
+    amounts then have to agree within a relative 1e-9. A changed row counts on
+    both sides. The matrix is compared for the known methods.
     """
-    ensure_checkpoint_dir(spark)
-    computed = report_frames(run)
+    computed = report_frames(run, agg.KNOWN_METHODS)
     parts = []
     for name, fresh in computed.items():
         stored = store.table(name)
@@ -201,32 +197,34 @@ def stored_vs_computed(spark: SparkSession, store: publish.ReportStore, run: Pay
     return out
 
 
-def _rounded(df: DataFrame) -> DataFrame:
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if f.dataType.typeName() in ("double", "float"):
-            # 9 significant digits: scale by the magnitude, round, scale back.
-            mag = F.when(c == 0, F.lit(0)).otherwise(F.floor(F.log10(F.abs(c))))
-            c = F.when(c.isNull() | F.isnan(c), c).otherwise(
-                F.round(c / F.pow(F.lit(10.0), mag - 8), 0) * F.pow(F.lit(10.0), mag - 8))
-        cols.append(c.alias(f"c{len(cols)}"))
-    return df.select(*cols)
+# What identifies a row of each report; the other columns are amounts and counts.
+REPORT_KEYS = {"revenue_by_state": ["customer_state"], "revenue_by_method": ["payment_type"],
+               "state_method_matrix": ["customer_state"],
+               "critical_orders": ["order_id", "customer_id", "order_status", "place"]}
 
 
 def _diff_counts(name: str, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    keys = [f"c{i}" for i in range(len(fresh.columns))]
-    s = _rounded(stored).groupBy(*keys).agg(F.count(F.lit(1)).alias("ns"))
-    c = _rounded(fresh).groupBy(*keys).agg(F.count(F.lit(1)).alias("nc"))
-    cond = [s[k].eqNullSafe(c[k]) for k in keys]
-    joined = s.join(c, cond, "full_outer")
-    ns, nc = F.coalesce(F.col("ns"), F.lit(0)), F.coalesce(F.col("nc"), F.lit(0))
-    return joined.agg(
-        F.sum(ns).cast("bigint").alias("rows_stored"),
-        F.sum(nc).cast("bigint").alias("rows_computed"),
-        F.sum(F.abs(ns - nc)).cast("bigint").alias("rows_differing"),
-    ).select(F.lit(name).alias("report"),
-             F.coalesce("rows_stored", F.lit(0).cast("bigint")).alias("rows_stored"),
-             F.coalesce("rows_computed", F.lit(0).cast("bigint")).alias("rows_computed"),
-             F.coalesce("rows_differing", F.lit(0).cast("bigint")).alias("rows_differing")
-             ).withColumn("passed", F.col("rows_differing") == 0)
+    keys = REPORT_KEYS[name]
+    values = [c for c in fresh.columns if c not in keys]
+
+    def side(df: DataFrame, label: str) -> DataFrame:
+        if "place" in keys:
+            order = Window.partitionBy(*[k for k in keys if k != "place"]).orderBy(*values)
+            df = df.withColumn("place", F.row_number().over(order))
+        return df.select(*[F.col(k).alias(f"{label}_{k}") for k in keys], F.struct(*values).alias(label))
+
+    left, right = side(stored, "stored"), side(fresh, "fresh")
+    both = left.join(right, [left[f"stored_{k}"].eqNullSafe(right[f"fresh_{k}"]) for k in keys], "full_outer")
+    equal = F.lit(True)
+    for value in values:
+        a, b = F.col("stored")[value], F.col("fresh")[value]
+        near = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
+        equal = equal & (a.eqNullSafe(b) | F.coalesce(near, F.lit(False)))
+    n_stored, n_fresh = F.col("stored").isNotNull().cast("bigint"), F.col("fresh").isNotNull().cast("bigint")
+    paired = F.col("stored").isNotNull() & F.col("fresh").isNotNull()
+    differing = F.when(paired & equal, 0).otherwise(n_stored + n_fresh)
+    zero = F.lit(0).cast("bigint")
+    return both.agg(F.coalesce(F.sum(n_stored), zero).alias("rows_stored"),
+                    F.coalesce(F.sum(n_fresh), zero).alias("rows_computed"),
+                    F.coalesce(F.sum(differing), zero).alias("rows_differing")) \
+        .select(F.lit(name).alias("report"), "*", (F.col("rows_differing") == 0).alias("passed"))

@@ -26,22 +26,18 @@ CUSTOMER_FIELDS = {"customer_id": "string", "customer_unique_id": "string",
                    "customer_zip_code_prefix": "string", "customer_city": "string",
                    "customer_state": "string"}
 
-# One field: a quoted run (doubled quotes allowed) or unquoted text, each
-# starting the line or following a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One field of a line that has a comma put before it: text and quoted runs, without giving back
+# what they matched, so that fields of any length are safe.
+_FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
-# Headers below this many files are broadcast to their lines; above it the
-# header join is a regular shuffle join.
-MAX_BROADCAST_FILES = 200_000
-
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line, unquoted, as an array of strings."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
@@ -57,9 +53,6 @@ def _with_headers(lines: DataFrame, prefix: str) -> DataFrame:
                .select("file_name",
                        F.transform(split_fields(F.regexp_replace("line", "^﻿", "")),
                                    lambda h: F.trim(h)).alias("header")))
-    n_files = headers.count()
-    if n_files <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
     data = files.filter(F.col("line_no") > 1).withColumn("fields", split_fields(F.col("line")))
     return data.join(headers, "file_name", "left")
 
@@ -80,9 +73,8 @@ def _parse(lines: DataFrame, prefix: str, fields: dict[str, str]) -> tuple[DataF
             value = F.when(text.rlike(_INTEGER), text).try_cast("bigint")
             problems.append(~ok | (raw.isNotNull() & value.isNull()))
         elif kind == "double":
-            text = F.trim(raw)
-            ok = raw.isNull() | text.rlike(_DECIMAL)
-            value = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+            ok = raw.isNull() | raw.rlike(_DECIMAL)
+            value = F.when(raw.rlike(_DECIMAL), raw).try_cast("double")
             problems.append(~ok)
         else:
             value = raw

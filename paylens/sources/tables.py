@@ -55,17 +55,20 @@ def with_declared_types(df: DataFrame, name: str) -> DataFrame:
     """Cast the known columns of ``df`` to their declared types, by name.
 
     A cast is only added where the stored type differs, so scans of correctly
-    typed files keep their plain column references (and their pushdown).
+    typed files keep their plain column references (and their pushdown). An
+    amount stored as text stays text, so that the contract on its type can fail.
     """
     declared = DECLARED_TYPES.get(name, {})
     fields = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for col_name in df.columns:
         want = declared.get(col_name)
-        if want is not None and fields[col_name] != want:
-            cols.append(F.col(col_name).cast(want).alias(col_name))
+        column = F.col("`" + col_name.replace("`", "``") + "`")
+        stored_text = col_name == "payment_value" and fields[col_name].typeName() == "string"
+        if want is not None and fields[col_name] != want and not stored_text:
+            cols.append(column.cast(want).alias(col_name))
         else:
-            cols.append(F.col(col_name))
+            cols.append(column)
     return df.select(*cols)
 
 

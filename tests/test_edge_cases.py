@@ -96,7 +96,7 @@ def test_display_and_findings(run):
 
 
 def test_reconciliation_explains_gaps(run):
-    r = agg.revenue_reconciliation(run.totals).first()
+    r = agg.revenue_reconciliation(run.fact, run.by_state, run.by_method, agg.state_method_cells(run.totals)).first()
     assert r["consistent"] is True
     assert r["null_state_clp"] == 60.0 * 180 and r["state_null_method_clp"] == 5.0 * 180
 
@@ -119,9 +119,26 @@ def test_empty_input_gives_empty_reports(spark):
     assert agg.revenue_by_state(totals).count() == 0
     ranked = agg.rank_by(agg.revenue_by_state(totals), "customer_state")
     assert reports.top_state(ranked, run.state_codes).count() == 0
-    assert agg.revenue_reconciliation(totals).first()["fact_clp"] == 0.0
+    fact = run.fact.limit(0)
+    assert agg.revenue_reconciliation(fact, totals, totals, totals).first()["fact_clp"] == 0.0
 
 
+def test_reconciliation_misses_a_lost_row(run):
+    short = run.by_state.filter("customer_state <> 'RJ'")
+    found = agg.revenue_reconciliation(run.fact, short, run.by_method, agg.state_method_cells(run.totals)).first()
+    assert found["consistent"] is False
+
+
+def test_matrix_keeps_every_state_and_spelling(spark, tmp_path):
+    totals = spark.createDataFrame(
+        [("SP", "credit_card", 1.0), ("SP", "Credit_Card", 2.0), ("AC", None, 4.0), (None, "boleto", 8.0)],
+        "customer_state string, payment_type string, revenue_clp double")
+    agg.state_method_matrix(totals).write.parquet(f"{tmp_path}/matrix")
+    stored = spark.read.parquet(f"{tmp_path}/matrix")
+    assert stored.columns == ["customer_state", "Credit_Card", "credit_card_2"]
+    assert rows(stored, *stored.columns) == [("AC", 0.0, 0.0), ("SP", 2.0, 1.0)]
+    assert agg.state_method_cells(totals).count() == 4
+
 def test_convert_currency_keeps_rows(run):
     converted = currency.convert_currency(run.valid, 175.123)
     assert converted.count() == 11

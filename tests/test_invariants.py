@@ -42,7 +42,8 @@ def test_fanout_explains_extra_fact_rows(run):
 
 
 def test_reports_reconcile_and_shares_sum_to_100(run):
-    assert agg.revenue_reconciliation(run.totals).first()["consistent"]
+    assert agg.revenue_reconciliation(run.fact, run.by_state, run.by_method,
+                                      agg.state_method_cells(run.totals)).first()["consistent"]
     shares = [r["share"] for r in agg.method_share(run.by_method).collect()]
     assert abs(sum(shares) - 100) <= 0.005 * len(shares)
     buyers = queries.buyers_by_state(run.spark, run.source_dir).collect()

@@ -32,8 +32,8 @@ def brute_force(lines: pd.DataFrame, prefix: str, fields: dict):
                 ok &= bool(re.fullmatch(r"-?[0-9]+", v.strip()))
                 v = int(v.strip()) if ok else None
             elif v is not None and kind == "double":
-                ok &= bool(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v.strip()))
-                v = float(v.strip()) if ok else None
+                ok &= bool(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v))
+                v = float(v) if ok else None
             row[name] = v
         if ok:
             parsed[(r.file_name, r.line_no)] = row
