@@ -58,17 +58,18 @@ def _matrix_positional(totals: DataFrame, methods) -> tuple[DataFrame, list]:
 def column_names(methods) -> list[str]:
     """A column name per method, distinct even when case is ignored.
 
-    A method whose name is taken gets the next free number: ``credit_card_2``.
+    Lower-case spellings keep their names; another one whose name is taken gets
+    the next free number, as in ``Credit_Card_2``.
     """
-    taken, names = {"customer_state"}, []
-    for method in methods:
+    taken, names = {"customer_state"}, {}
+    for method in sorted(methods, key=lambda m: (m != m.lower(), m)):
         name, n = method, 1
         while name.lower() in taken:
             n += 1
             name = f"{method}_{n}"
         taken.add(name.lower())
-        names.append(name)
-    return names
+        names[method] = name
+    return [names[method] for method in methods]
 
 
 def state_method_matrix(totals: DataFrame, methods=None) -> DataFrame:

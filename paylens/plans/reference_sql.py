@@ -338,18 +338,20 @@ WITH per_landing AS (
   GROUP BY order_id, payment_sequential, payment_type, payment_installments, payment_value, loaded_at)
 SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value,
        SUM(n) AS copies, SUM(n - 1) AS exact_copies, MIN(loaded_at) AS first_loaded_at,
-       MAX(loaded_at) AS last_loaded_at, payment_value * (SUM(n) - 1) AS extra_value
+       MAX(loaded_at) AS last_loaded_at,
+       CASE WHEN payment_value > 0 AND payment_value < CAST('inf' AS DOUBLE) AND payment_installments >= 1
+            THEN payment_value * (SUM(n) - 1) ELSE 0.0 END AS extra_value
 FROM per_landing
 GROUP BY order_id, payment_sequential, payment_type, payment_installments, payment_value
 HAVING SUM(n) > 1"""
 
 LANDING_LAG_BY_METHOD_SQL = f"""WITH {VALID_CTE.strip()},
 j AS (SELECT p.payment_type,
-             epoch(p.loaded_at) - epoch(o.order_purchase_timestamp) AS lag
+             epoch_us(p.loaded_at) - epoch_us(o.order_purchase_timestamp) AS lag
       FROM valid p JOIN active o ON p.order_id = o.order_id
       WHERE p.payment_type IS NOT NULL)
-SELECT payment_type, COUNT(*) AS payments, COUNT(*) FILTER (WHERE lag > 30 * 86400) AS late_payments,
-       CAST(floor(MAX(lag) / 86400) AS BIGINT) AS max_lag_days,
+SELECT payment_type, COUNT(*) AS payments, COUNT(*) FILTER (WHERE lag > 30 * 86400000000) AS late_payments,
+       CAST(floor(MAX(lag) / 86400000000) AS BIGINT) AS max_lag_days,
        COUNT(*) FILTER (WHERE lag < 0) AS early_payments
 FROM j GROUP BY payment_type"""
 

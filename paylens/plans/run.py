@@ -190,7 +190,9 @@ def stored_vs_computed(spark: SparkSession, store: publish.ReportStore, run: Pay
         stored = store.table(name)
         if stored is None:
             stored = fresh.limit(0)
-        parts.append(_diff_counts(name, stored.select(*fresh.columns), fresh))
+        # A method that no payment had when the matrix was stored has no column there.
+        stored = stored.select(*[F.col(c) if c in stored.columns else F.lit(0.0).alias(c) for c in fresh.columns])
+        parts.append(_diff_counts(name, stored, fresh))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -135,7 +135,7 @@ def test_matrix_keeps_every_state_and_spelling(spark, tmp_path):
         "customer_state string, payment_type string, revenue_clp double")
     agg.state_method_matrix(totals).write.parquet(f"{tmp_path}/matrix")
     stored = spark.read.parquet(f"{tmp_path}/matrix")
-    assert stored.columns == ["customer_state", "Credit_Card", "credit_card_2"]
+    assert stored.columns == ["customer_state", "Credit_Card_2", "credit_card"]
     assert rows(stored, *stored.columns) == [("AC", 0.0, 0.0), ("SP", 2.0, 1.0)]
     assert agg.state_method_cells(totals).count() == 4
 

@@ -83,10 +83,10 @@ def test_results_do_not_depend_on_partition_count(spark, sf_small, partitions):
 
 def test_discovered_matrix_holds_exactly_the_cells(spark, sf_small):
     matrix = queries.state_method_matrix(spark, sf_small)
-    methods = matrix.columns[1:]
-    assert methods == sorted(methods)
-    flattened = [(r["customer_state"], m, r[i + 1]) for r in matrix.collect() for i, m in enumerate(methods)]
     cells = queries.state_method_cells(spark, sf_small).collect()
+    methods = sorted({r["payment_type"] for r in cells})
+    assert matrix.columns[1:] == agg.column_names(methods)
+    flattened = [(r["customer_state"], m, r[i + 1]) for r in matrix.collect() for i, m in enumerate(methods)]
     ok, why = same_rows(flattened, cells)
     assert ok, why
 
