@@ -121,41 +121,58 @@ def _groups(batches, keys: int):
         yield rest
 
 
-def _likely_pairs(frame, least_equal: float, percent: int, spanning: bool):
-    """Pairs of a block whose sketches agree often enough, between different components only.
-
-    With ``spanning``, components that earlier pairs join count as one.
-    """
+def _likely_families(frame, least_equal: float, percent: int):
+    """Rows of a block that look similar to a row of another component, each with the first row of its family."""
     order = frame.sort_values("root", kind="stable")
-    ids, roots = order["node"].to_numpy(), order["root"].to_numpy()
-    sizes = order["n_shingles"].to_numpy()
-    group = np.unique(roots, return_inverse=True)[1]
+    ids, roots, sizes = (order[name].to_numpy() for name in ("node", "root", "n_shingles"))
     sketch = np.frombuffer(b"".join(order["sketch"]), dtype=np.uint8).reshape(len(order), -1)
+    family, alike = np.arange(len(ids)), np.zeros(len(ids), dtype=bool)
     for i in range(len(ids)):
-        later = np.searchsorted(roots, roots[i], side="right")
-        if later == len(ids):
-            break
-        other = later + np.flatnonzero(group[later:] != group[i])
-        fits = 100 * np.minimum(sizes[other], sizes[i]) >= percent * np.maximum(sizes[other], sizes[i])
-        other = other[fits]
-        for j in other[(sketch[other] == sketch[i]).mean(axis=1) >= least_equal]:
-            if spanning:
-                if group[i] == group[j]:
-                    continue
+        later = np.arange(np.searchsorted(roots, roots[i], side="right"), len(ids))
+        later = later[100 * np.minimum(sizes[later], sizes[i]) >= percent * np.maximum(sizes[later], sizes[i])]
+        later = later[(sketch[later] == sketch[i]).mean(axis=1) >= least_equal]
+        if len(later):
+            alike[i] = alike[later] = True
+            joined = np.unique(np.append(family[later], family[i]))
+            family[np.isin(family, joined)] = joined[0]
+    return ids[alike], ids[family[alike]]
+
+
+def _block_links(frame, words: int, percent: int):
+    """Links between the components of a block, by full sets; components already joined by one are skipped."""
+    sets = list(shingle_sets(pa.array(frame["text"], pa.string()), words))
+    ids, left = frame["node"].to_numpy(), frame["side"].to_numpy() == 0
+    group = np.unique(frame["root"], return_inverse=True)[1]
+    right = np.flatnonzero(~left)
+    sizes = np.array([len(s) for s in sets])
+    if not left.any() or not len(right):
+        return
+    vocabulary, code = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(code, np.cumsum(sizes)[:-1])
+    others, starts = np.concatenate([codes[j] for j in right]), np.append(0, np.cumsum(sizes[right])[:-1])
+    present = np.zeros(len(vocabulary), dtype=bool)
+    for i in np.flatnonzero(left):
+        present[codes[i]] = True
+        shared = np.add.reduceat(present[others], starts, dtype=np.int64)
+        present[codes[i]] = False
+        for j in right[100 * shared >= percent * (sizes[i] + sizes[right] - shared)]:
+            if group[i] != group[j]:
                 group[group == group[j]] = group[i]
-            yield max(ids[i], ids[j]), min(ids[i], ids[j])
+                yield ids[i], ids[j]
 
 
-def remaining_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    """Likely pairs in buckets that still hold several components.
+def remaining_links(members: DataFrame, sketches: DataFrame, roots: DataFrame, docs: DataFrame, words: int,
+                    percent: int) -> DataFrame:
+    """Links between different components that share a bucket.
 
-    A bucket of any size is cut into blocks, and every two blocks meet in one
-    bounded task. Sketches sort out pairs more than five standard errors below
-    the threshold before any text is read. ``spanning`` gives only pairs two
-    errors above it, and no more than join the components of a block.
+    Buckets of any size are cut into blocks, and every two blocks meet in one
+    bounded task. Sketches no more than five standard errors below the threshold
+    make families of likely links; their full texts are then compared, again in
+    blocks, those outside a family's largest component with all others. So no
+    list of pairs is made, and a large component is never compared with itself.
     """
     share = percent / 100
-    least_equal = share + (2 if spanning else -5) * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5
+    least_equal = share - 5 * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5
     members = members.select("node", "band").join(roots, "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))
     open_buckets = members.groupBy("band").agg(
@@ -167,15 +184,43 @@ def remaining_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame, p
         .select("band", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"),
                 "node", "root", "n_shingles", "sketch")
 
+    def sort_out(batches):
+        for group in _groups(batches, 3):
+            nodes, families = _likely_families(group, least_equal, percent)
+            if len(nodes):
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(families)], ["a", "b"])
+
+    likely = written(blocks.repartition("band", "row", "column").sortWithinPartitions("band", "row", "column")
+                     .mapInArrow(sort_out, "a long, b long").distinct(), "near-duplicates")
+    families = connected_components(likely).withColumnRenamed("root", "family")
+    people = written(families.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")),
+                     "near-duplicates")
+    sizes = people.groupBy("family", "root").agg(F.count("*").alias("rows")).groupBy("family").agg(
+        F.max_by("root", "rows").alias("largest"), F.ceil(F.sum("rows") / BLOCK_ROWS).alias("columns"),
+        F.ceil((F.sum("rows") - F.max("rows")) / BLOCK_ROWS).alias("rows"))
+    placed = people.join(sizes, "family").withColumn("hash", F.xxhash64("node"))
+
+    def spread(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    left = placed.filter("root <> largest").select(
+        "family", F.expr("pmod(hash, rows)").alias("row"), spread("columns").alias("column"), "node", "root",
+        F.lit(0).alias("side"))
+    right = placed.select("family", spread("rows").alias("row"), F.expr("pmod(hash, columns)").alias("column"), "node",
+                          "root", F.lit(1).alias("side"))
+    cells = written(left.union(right), "near-duplicates")
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+
     def compare(batches):
         for group in _groups(batches, 3):
-            pairs = set(_likely_pairs(group, least_equal, percent, spanning))
-            if pairs:
-                a, b = zip(*pairs)
+            links = list(_block_links(group, words, percent))
+            if links:
+                a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return blocks.repartition("band", "row", "column").sortWithinPartitions("band", "row", "column") \
-        .mapInArrow(compare, "a long, b long").distinct()
+    return cells.join(texts, "node").select("family", "row", "column", "node", "root", "side", "text") \
+        .repartition("family", "row", "column").sortWithinPartitions("family", "row", "column") \
+        .mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -209,14 +254,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                      .distinct(), "near-duplicates")
     links = written(confirmed(tested, docs, words, percent), "near-duplicates")
     roots = connected_components(links)
-    for spanning in (True, False):
-        pairs = written(remaining_pairs(members, sketches, roots, percent, spanning)
-                        .join(tested, ["a", "b"], "left_anti"),
-                        "near-duplicates")
-        if not pairs.isEmpty():
-            links = links.union(written(confirmed(pairs, docs, words, percent), "near-duplicates"))
-            tested = tested.union(pairs)
-            roots = connected_components(links)
+    rest = written(remaining_links(members, sketches, roots, docs, words, percent), "near-duplicates")
+    if not rest.isEmpty():
+        roots = connected_components(links.union(rest))
 
     groups = classes.join(roots, "node", "left") \
         .select("digest", F.coalesce("root", "node").alias("root"))
