@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,12 @@ class WordEncoder:
         return encoded_texts(texts, self.known, self._encode_words)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder that the tasks of one Python process share, with the words it knows."""
+    return WordEncoder(definition)
+
+
 class OpenSequences:
     """Sequences being filled, sorted by the room they have left."""
 
@@ -153,7 +160,7 @@ def _first_id() -> int:
 
 def _pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
     def pack(batches):
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         sequences = OpenSequences(capacity, OPEN_SEQUENCES, _first_id())
         end = np.array([end_id], dtype="<u4").tobytes()
         # Pieces wait here until their sequence closes.

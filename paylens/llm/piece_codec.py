@@ -8,6 +8,7 @@ no compatible piece leads on are marked and never entered again.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -95,6 +96,12 @@ class PieceEncoder:
         return encoded_texts(normal, self.known, lambda units: map(self._encode_unit, units), _UNIT.findall)
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(model: bytes) -> PieceEncoder:
+    """The encoder that the tasks of one Python process share, with the words it knows."""
+    return PieceEncoder(model)
+
+
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``ids`` (with the end id) and ``decoded`` text of every row.
 
@@ -105,7 +112,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def code(batches):
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         end = np.array([encoder.model.eos_id()], dtype="<u4").tobytes()
         for whole in batches:
             for i in range(0, len(whole), 500):
