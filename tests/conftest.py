@@ -9,11 +9,9 @@ from paylens.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="paylens-tests-")
-    extra = {"spark.sql.warehouse.dir": f"{scratch}/warehouse"}
+    extra = {"spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.checkpoint.dir": f"{scratch}/shared"}
     session = build_session("local[4]", "paylens-tests", shuffle_partitions=4, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
     yield session
     session.stop()
 
