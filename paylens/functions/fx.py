@@ -55,6 +55,30 @@ def first_quote(status: Column, body: Column) -> Column:
     return F.when(quote_outcome(status, body) == "quote", value).cast("double")
 
 
+def has_series(status: Column, body: Column) -> Column:
+    """True for a successful response whose body is one JSON object with a non-empty ``serie`` array."""
+    return quote_outcome(status, body).isin("quote", "bad_first_quote")
+
+
+def series_elements(body: Column) -> Column:
+    """The elements of ``serie``, as an array of variants."""
+    return F.call_function("try_variant_get", _parsed(body), F.lit("$[0].serie"), F.lit("array<variant>"))
+
+
+def element_quote(element: Column) -> Column:
+    """The ``valor`` of one element when it is a JSON number, else NULL."""
+    kind = F.call_function("schema_of_variant", F.call_function("variant_get", element, F.lit("$.valor")))
+    value = F.call_function("try_variant_get", element, F.lit("$.valor"), F.lit("double"))
+    return F.when(kind.rlike(_NUMBER_TYPES), value)
+
+
+def quote_day(element: Column) -> Column:
+    """The date that the ``fecha`` text of one element begins with, else NULL."""
+    kind = F.call_function("schema_of_variant", F.call_function("variant_get", element, F.lit("$.fecha")))
+    text = F.call_function("try_variant_get", element, F.lit("$.fecha"), F.lit("string"))
+    return F.when((kind == "STRING") & text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(text, 1, 10)).try_cast("date")
+
+
 def cross_rate(quote: Column, factor: float = DEFAULT_FACTOR) -> Column:
     """BRL to CLP rate: the USD to CLP quote times the BRL to USD factor."""
     return quote * F.lit(float(factor))

@@ -7,11 +7,12 @@ that response has no readable quote.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.fx import (
-    DEFAULT_FACTOR, DEFAULT_FALLBACK, cross_rate, first_quote, quote_outcome, rate_or_fallback)
+    DEFAULT_FACTOR, DEFAULT_FALLBACK, cross_rate, element_quote, first_quote, has_series, quote_day,
+    quote_outcome, rate_or_fallback, series_elements)
 
 
 def distinct_responses(fx: DataFrame) -> DataFrame:
@@ -92,3 +93,46 @@ def convert_currency(payments: DataFrame, rate, source: str = "payment_value",
                      target: str = "payment_value_clp") -> DataFrame:
     """Add ``target`` = ``source`` times the run's single rate, unrounded."""
     return payments.withColumn(target, F.col(source) * as_rate(rate))
+
+
+def fx_daily_quotes(fx: DataFrame) -> DataFrame:
+    """One USD to CLP quote per calendar day, from the whole series of every response.
+
+    A day's quote comes from the latest requested response that has one; when
+    its series holds the day more than once, the first element counts.
+    """
+    quotes = (distinct_responses(fx)
+              .filter(has_series(F.col("http_status"), F.col("body")))
+              .select("response_id", "requested_at", F.posexplode(series_elements(F.col("body"))).alias("place", "element"))
+              .select("response_id", "requested_at", "place", quote_day(F.col("element")).alias("quote_date"),
+                      element_quote(F.col("element")).alias("quote"))
+              .filter(F.col("quote_date").isNotNull() & (F.col("quote") > 0)))
+    per_response = quotes.groupBy("quote_date", "response_id").agg(
+        F.min_by("quote", "place").alias("quote"), F.max("requested_at").alias("requested_at"))
+    latest = F.max(F.struct("requested_at", "response_id", "quote"))
+    return (per_response.groupBy("quote_date")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("responses"), latest.alias("latest"))
+            .select("quote_date", "responses", "latest.response_id", "latest.quote"))
+
+
+def revenue_at_daily_rates(daily: DataFrame, quotes: DataFrame, rate, factor: float = DEFAULT_FACTOR,
+                           fallback: float = DEFAULT_FALLBACK) -> DataFrame:
+    """Monthly revenue with each purchase day valued at the latest quote up to that day.
+
+    ``daily`` has one row per purchase day and ``quotes`` one per quoted day,
+    so the ordered window sees calendar days, never payments.
+    """
+    days = daily.select(F.col("purchase_date").alias("day"), "payments", "revenue_brl")
+    both = days.unionByName(quotes.select(F.col("quote_date").alias("day"), "quote"), allowMissingColumns=True)
+    # Quotes of a day sort before its purchases.
+    so_far = Window.orderBy("day", F.col("quote").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    valued = (both.withColumn("quote", F.last("quote", ignorenulls=True).over(so_far))
+              .filter(F.col("payments").isNotNull())
+              .withColumn("daily_rate", rate_or_fallback(F.col("quote"), factor, fallback)))
+    return (valued.groupBy(F.trunc("day", "MM").alias("purchase_month"))
+            .agg(F.sum("payments").cast("bigint").alias("payments"),
+                 F.sum("revenue_brl").alias("revenue_brl"),
+                 F.sum(F.col("revenue_brl") * as_rate(rate)).alias("revenue_clp"),
+                 F.sum(F.col("revenue_brl") * F.col("daily_rate")).alias("revenue_clp_daily"),
+                 F.sum(F.when(F.col("quote").isNull(), F.col("payments")).otherwise(0)).cast("bigint")
+                 .alias("fallback_payments")))

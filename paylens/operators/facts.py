@@ -1,19 +1,13 @@
 """Joining payments to orders and customers.
 
-Orders and customers grow with the payments, so how they are joined depends
-on a size check (``broadcast``, decided by the caller from row counts):
-
-* below the bound both are broadcast: payments are joined where they lie,
-  without a shuffle, so a hot key (a bulk-account order can hold a large
-  share of all payments) costs nothing extra;
-* above it, ``payments_fact`` uses shuffle joins in which the few hot keys
-  (found from a sample) are salted, and ``state_method_totals`` never
-  shuffles raw payment rows by a join key: payments are first summed per
-  order (a map-side partial aggregate collapses a hot order to one row per
-  task), joined to orders, summed again per customer (collapsing a hot
-  customer), then joined to customers.
-
-Every revenue report derives from the small ``state_method_totals`` result.
+Payments, orders and customers all grow with the business, so every join is
+written plainly and Spark picks its form at run time: a side that turns out
+small is broadcast, and a key that holds very many rows (a bulk-account order
+can hold a large share of all payments) is split over several tasks.
+
+Revenue reports sum the payments per order before the joins, so a bulk order
+reaches them as a few rows. All of them derive from the small
+``state_method_totals`` result.
 """
 
 from __future__ import annotations
@@ -24,100 +18,64 @@ from pyspark.sql import functions as F
 from paylens.functions.calendar import utc_date, utc_month
 from paylens.functions.validity import is_not_canceled
 from paylens.operators.currency import as_rate
-from paylens.operators.skew import salted_join
 
 PAYMENT_FACT_COLUMNS = ["order_id", "payment_sequential", "payment_type",
                         "payment_installments", "payment_value"]
 FACT_COLUMNS = PAYMENT_FACT_COLUMNS + ["customer_id", "order_status", "customer_state",
                                        "payment_value_clp"]
 
-# Above this many distinct methods the per-order pre-aggregate keeps one row
-# per (order, method) instead of one column per method.
-MAX_METHOD_COLUMNS = 16
-
-
-# Orders and customers up to this many rows each are broadcast to the payments.
-BROADCAST_ROWS = 250_000
-
-
-def _maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
-    return F.broadcast(df) if broadcast else df
-
-
-def customers_of(orders: DataFrame, order_ids: list, limit: int) -> list:
-    """Customer ids of the given orders (a filtered scan; at most ``limit`` ids)."""
-    if not order_ids:
-        return []
-    rows = (orders.filter(F.col("order_id").isin(order_ids)).select("customer_id")
-            .filter(F.col("customer_id").isNotNull()).distinct().limit(limit).collect())
-    return [r["customer_id"] for r in rows]
-
-
 def _payment_columns(payments: DataFrame) -> list:
     """The fact's payment columns; payment_sequential is optional and NULL when absent."""
     return [F.col(c) if c in payments.columns or c != "payment_sequential"
             else F.lit(None).cast("bigint").alias(c) for c in PAYMENT_FACT_COLUMNS]
 
 
-def join_payments_orders(payments: DataFrame, orders: DataFrame, broadcast: bool = False,
-                         hot_orders: list | None = None) -> DataFrame:
-    """Inner join of payments to order rows on exactly equal order_id.
-
-    ``hot_orders`` (order ids holding very many payments) are salted when
-    the orders are not broadcast.
-    """
-    p = payments.select(*_payment_columns(payments))
-    o = orders.select("order_id", "customer_id", "order_status")
-    joined = (p.join(F.broadcast(o), "order_id", "inner") if broadcast
-              else salted_join(p, o, "order_id", hot_orders))
+def join_payments_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Inner join of payments to order rows on exactly equal order_id."""
+    joined = payments.select(*_payment_columns(payments)).join(
+        orders.select("order_id", "customer_id", "order_status"), "order_id")
     return joined.select(*PAYMENT_FACT_COLUMNS, "customer_id", "order_status")
 
 
-def join_customers(joined: DataFrame, customers: DataFrame, broadcast: bool = False,
-                   hot_customers: list | None = None) -> DataFrame:
+def join_customers(joined: DataFrame, customers: DataFrame) -> DataFrame:
     """Inner join on exactly equal customer_id; repeated customer rows multiply rows."""
-    c = customers.select("customer_id", "customer_state")
-    out = (joined.join(F.broadcast(c), "customer_id", "inner") if broadcast
-           else salted_join(joined, c, "customer_id", hot_customers))
+    out = joined.join(customers.select("customer_id", "customer_state"), "customer_id")
     return out.select(*joined.columns, "customer_state")
 
 
-def payments_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate,
-                  broadcast: bool = False, hot_orders: list | None = None,
-                  hot_customers: list | None = None) -> DataFrame:
+def payments_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate) -> DataFrame:
     """Valid payments joined to their active order and its customer, with CLP amounts."""
-    fact = join_customers(join_payments_orders(payments, orders, broadcast, hot_orders), customers,
-                          broadcast, hot_customers)
+    fact = join_customers(join_payments_orders(payments, orders), customers)
     return fact.select(*FACT_COLUMNS[:-1],
                        (F.col("payment_value") * as_rate(rate)).alias("payment_value_clp"))
 
 
-def unmatched_payments(payments: DataFrame, all_orders: DataFrame,
-                       canceled: str = "canceled", hot_orders: list | None = None) -> DataFrame:
+def unmatched_payments(payments: DataFrame, all_orders: DataFrame, canceled: str = "canceled") -> DataFrame:
     """Payments with no active order of the same id, with the reason they were lost.
 
-    The orders are summarised once per id (does any row survive the
-    cancellation filter?) and left-joined to the payments, so each payment
-    meets at most one summary row.
+    Payments without an id never enter a join. The others are compared with
+    order rows as landed, so Spark can split the payments of a bulk order.
     """
-    summary = (all_orders.filter(F.col("order_id").isNotNull())
-               .groupBy("order_id")
-               .agg(F.max(is_not_canceled(F.col("order_status"), canceled)).alias("_active")))
-    lost = (salted_join(payments, summary, "order_id", hot_orders, how="left")
-            .filter(~F.coalesce(F.col("_active"), F.lit(False))))
-    reason = (F.when(F.col("order_id").isNull(), F.lit("null_order_id"))
-              .when(F.col("_active").isNotNull(), F.lit("canceled_order"))
-              .otherwise(F.lit("unknown_order")))
-    return lost.select(*payments.columns, reason.alias("reason"))
+    known = payments.filter(F.col("order_id").isNotNull())
+    active = all_orders.filter(is_not_canceled(F.col("order_status"), canceled)).select("order_id")
+    ids = all_orders.select("order_id")
+
+    def lost(rows: DataFrame, reason: str) -> DataFrame:
+        return rows.select(*payments.columns, F.lit(reason).alias("reason"))
+
+    return (lost(payments.filter(F.col("order_id").isNull()), "null_order_id")
+            .unionByName(lost(known.join(active, "order_id", "left_anti").join(ids, "order_id", "left_semi"),
+                              "canceled_order"))
+            .unionByName(lost(known.join(ids, "order_id", "left_anti"), "unknown_order")))
 
 
 def unmatched_customers(joined: DataFrame, customers: DataFrame) -> DataFrame:
     """Joined payments whose customer_id matches no customer row, with the reason."""
-    ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    lost = joined.join(ids, "customer_id", "left_anti")
-    reason = F.when(F.col("customer_id").isNull(), F.lit("null_customer_id")).otherwise(
-        F.lit("unknown_customer"))
-    return lost.select(*joined.columns, reason.alias("reason"))
+    missing = joined.filter(F.col("customer_id").isNull())
+    lost = joined.filter(F.col("customer_id").isNotNull()).join(
+        customers.select("customer_id"), "customer_id", "left_anti")
+    return (missing.select(*joined.columns, F.lit("null_customer_id").alias("reason"))
+            .unionByName(lost.select(*joined.columns, F.lit("unknown_customer").alias("reason"))))
 
 
 def customer_fanout(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -145,119 +103,39 @@ def customer_fanout(payments: DataFrame, orders: DataFrame, customers: DataFrame
 
 # ------------------------------------------------------- pre-aggregated totals
 
-def discover_methods(payments: DataFrame, limit: int | None = None) -> list | None:
-    """Distinct payment_type values (NULL included), or None when more than ``limit``.
+def state_method_totals(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate) -> DataFrame:
+    """Revenue and payment count per (customer_state, payment_type) of the fact, NULL groups included.
 
-    Pass the raw payments: the scan then reads the payment_type column only
-    (methods seen only on invalid rows just add empty columns). The distinct
-    runs as a partial aggregate; at most ``limit + 1`` values reach the driver.
+    Inputs are the valid payments and the active orders. Equal to grouping
+    ``payments_fact``, but the payments are summed per order first.
     """
-    limit = MAX_METHOD_COLUMNS if limit is None else limit
-    rows = payments.select("payment_type").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted((r["payment_type"] for r in rows), key=lambda v: (v is None, v or ""))
-
-
-def _wide_totals(payments: DataFrame, orders: DataFrame, customers: DataFrame,
-                 rate, methods: list) -> DataFrame:
-    r = as_rate(rate)
-    value = F.col("payment_value")
-    measures = []
-    for i, m in enumerate(methods):
-        hit = F.col("payment_type").eqNullSafe(F.lit(m)) if m is not None else F.col("payment_type").isNull()
-        measures += [F.sum(F.when(hit, value)).alias(f"b{i}"),
-                     F.sum(F.when(hit, value * r)).alias(f"c{i}"),
-                     F.count_if(hit).alias(f"n{i}")]
-    names = [f"{k}{i}" for i in range(len(methods)) for k in ("b", "c", "n")]
-    per_order = payments.groupBy("order_id").agg(*measures)
-    with_customer = per_order.join(orders.select("order_id", "customer_id"), "order_id", "inner")
-    per_customer = with_customer.groupBy("customer_id").agg(*[F.sum(n).alias(n) for n in names])
-    with_state = per_customer.join(customers.select("customer_id", "customer_state"),
-                                   "customer_id", "inner")
-    per_state = with_state.groupBy("customer_state").agg(*[F.sum(n).alias(n) for n in names])
-    args = [x for i, m in enumerate(methods)
-            for x in (F.lit(m).cast("string"), F.col(f"b{i}"), F.col(f"c{i}"), F.col(f"n{i}"))]
-    long = per_state.select(
-        "customer_state",
-        F.stack(F.lit(len(methods)), *args).alias("payment_type", "revenue_brl", "revenue_clp",
-                                                   "transactions"))
-    return long.filter(F.col("transactions") > 0)
-
-
-def _narrow_totals(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate) -> DataFrame:
-    r = as_rate(rate)
     per_order = payments.groupBy("order_id", "payment_type").agg(
         F.sum("payment_value").alias("revenue_brl"),
-        F.sum(F.col("payment_value") * r).alias("revenue_clp"),
+        F.sum(F.col("payment_value") * as_rate(rate)).alias("revenue_clp"),
         F.count(F.lit(1)).alias("transactions"))
-    with_customer = per_order.join(orders.select("order_id", "customer_id"), "order_id", "inner")
-    per_customer = with_customer.groupBy("customer_id", "payment_type").agg(
-        *[F.sum(c).alias(c) for c in ("revenue_brl", "revenue_clp", "transactions")])
-    with_state = per_customer.join(customers.select("customer_id", "customer_state"),
-                                   "customer_id", "inner")
-    return with_state.groupBy("customer_state", "payment_type").agg(
-        *[F.sum(c).alias(c) for c in ("revenue_brl", "revenue_clp", "transactions")])
-
-
-def _broadcast_totals(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate) -> DataFrame:
-    fact = payments_fact(payments, orders, customers, rate, broadcast=True)
-    return fact.groupBy("customer_state", "payment_type").agg(
-        F.sum("payment_value").alias("revenue_brl"),
-        F.sum("payment_value_clp").alias("revenue_clp"),
-        F.count(F.lit(1)).alias("transactions"))
-
-
-def state_method_totals(payments: DataFrame, orders: DataFrame, customers: DataFrame,
-                        rate, method_source: DataFrame | None = None,
-                        broadcast: bool = False) -> DataFrame:
-    """Revenue and payment count per (customer_state, payment_type) of the fact.
-
-    Equal to grouping ``payments_fact`` by state and method, NULL groups
-    included, but computed from per-order and per-customer partial sums so
-    no join ever sees a hot key's raw rows. Inputs are the valid payments and the active orders. The methods present
-    are discovered first (a small distinct over ``method_source``, by default
-    the payments); with many distinct methods one row per (order, method) is
-    kept instead of one column per method. With ``broadcast`` (small orders
-    and customers) the fact is joined map-side and grouped once.
-    """
-    if broadcast:
-        totals = _broadcast_totals(payments, orders, customers, rate)
-        return totals.select(
-            "customer_state", "payment_type",
-            F.col("revenue_brl").cast("double"), F.col("revenue_clp").cast("double"),
-            F.col("transactions").cast("bigint"))
-    methods = discover_methods(payments if method_source is None else method_source)
-    if not methods:
-        totals = _narrow_totals(payments, orders, customers, rate)
-    else:
-        totals = _wide_totals(payments, orders, customers, rate, methods)
-    return totals.select(
-        "customer_state", "payment_type",
-        F.col("revenue_brl").cast("double"), F.col("revenue_clp").cast("double"),
-        F.col("transactions").cast("bigint"))
+    joined = (per_order.join(orders.select("order_id", "customer_id"), "order_id")
+              .join(customers.select("customer_id", "customer_state"), "customer_id"))
+    return joined.groupBy("customer_state", "payment_type").agg(
+        F.sum("revenue_brl").cast("double").alias("revenue_brl"),
+        F.sum("revenue_clp").cast("double").alias("revenue_clp"),
+        F.sum("transactions").cast("bigint").alias("transactions"))
 
 
 def order_level_fact(payments: DataFrame, orders: DataFrame, customers: DataFrame,
-                     broadcast: bool = False, hot_customers: list | None = None) -> DataFrame:
-    """Payment counts per (order, method), joined to orders and customers.
+                     keys: tuple = ("order_id",)) -> DataFrame:
+    """Payment counts and BRL sums per ``keys`` (the order, or order and method), joined to orders and customers.
 
-    One row per matching (order row, customer row) and payment method, with
-    ``payments`` = the number of fact rows it stands for. Counting payments
-    per order before the joins collapses a bulk order to one row per method.
+    One row per matching (order row, customer row); ``payments`` is the
+    number of fact rows that it stands for.
     """
-    per_order = payments.groupBy("order_id", "payment_type").agg(
-        F.count(F.lit(1)).alias("payments"))
-    o = _maybe_broadcast(orders.select("order_id", "customer_id"), broadcast)
-    with_order = per_order.join(o, "order_id", "inner")
-    cust = customers.select("customer_id", "customer_unique_id", "customer_state")
-    if broadcast:
-        return with_order.join(F.broadcast(cust), "customer_id", "inner")
-    return salted_join(with_order, cust, "customer_id", hot_customers)
+    per_order = payments.groupBy(*keys).agg(F.count(F.lit(1)).alias("payments"),
+                                            F.sum("payment_value").alias("revenue_brl"))
+    purchases = orders.select("order_id", "customer_id", *[c for c in ["order_purchase_timestamp"] if c in orders.columns])
+    return (per_order.join(purchases, "order_id")
+            .join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id"))
 
 
-def landing_lag_by_method(payments: DataFrame, orders: DataFrame, late_days: int = 30,
-                          broadcast: bool = False, hot_orders: list | None = None) -> DataFrame:
+def landing_lag_by_method(payments: DataFrame, orders: DataFrame, late_days: int = 30) -> DataFrame:
     """How long after the purchase each method's payments land.
 
     Valid payments joined to their active orders; per non-NULL method:
@@ -267,7 +145,7 @@ def landing_lag_by_method(payments: DataFrame, orders: DataFrame, late_days: int
     """
     o = orders.select("order_id", "order_purchase_timestamp")
     p = payments.select("order_id", "payment_type", "loaded_at")
-    joined = p.join(F.broadcast(o), "order_id") if broadcast else salted_join(p, o, "order_id", hot_orders)
+    joined = p.join(o, "order_id")
     lag = F.unix_micros("loaded_at") - F.unix_micros("order_purchase_timestamp")
     day = 86_400_000_000
     return (joined.filter(F.col("payment_type").isNotNull())
@@ -279,9 +157,7 @@ def landing_lag_by_method(payments: DataFrame, orders: DataFrame, late_days: int
                  F.count_if(F.col("lag") < 0).cast("bigint").alias("early_payments")))
 
 
-def critical_rows(payments: DataFrame, critical_orders: DataFrame, customers: DataFrame, rate,
-                  broadcast: bool = False, hot_orders: list | None = None,
-                  hot_customers: list | None = None) -> DataFrame:
+def critical_rows(payments: DataFrame, critical_orders: DataFrame, customers: DataFrame, rate) -> DataFrame:
     """Fact rows of already filtered (critical) orders, with only the report's five columns.
 
     Joining narrow projections keeps the payment scan to order_id, the
@@ -291,16 +167,12 @@ def critical_rows(payments: DataFrame, critical_orders: DataFrame, customers: Da
     p = payments.select("order_id", "payment_value")
     o = critical_orders.select("order_id", "customer_id", "order_status")
     c = customers.select("customer_id")
-    if broadcast:
-        joined = p.join(F.broadcast(o), "order_id").join(F.broadcast(c), "customer_id")
-    else:
-        joined = salted_join(salted_join(p, o, "order_id", hot_orders), c, "customer_id", hot_customers)
+    joined = p.join(o, "order_id").join(c, "customer_id")
     return joined.select("order_id", "customer_id", "order_status", "payment_value",
                          (F.col("payment_value") * as_rate(rate)).alias("payment_value_clp"))
 
 
-def method_revenue_by_month(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate,
-                            broadcast: bool = False, hot_customers: list | None = None) -> DataFrame:
+def method_revenue_by_month(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate) -> DataFrame:
     """CLP and BRL revenue and payment count per purchase month (UTC) and method, over the fact.
 
     Payments are summed per (order, method) before the joins; the order
@@ -314,10 +186,7 @@ def method_revenue_by_month(payments: DataFrame, orders: DataFrame, customers: D
     o = orders.select("order_id", "customer_id",
                       utc_month(F.col("order_purchase_timestamp"), orders.sparkSession).alias("purchase_month"))
     c = customers.select("customer_id")
-    if broadcast:
-        joined = per_order.join(F.broadcast(o), "order_id").join(F.broadcast(c), "customer_id")
-    else:
-        joined = salted_join(per_order.join(o, "order_id"), c, "customer_id", hot_customers)
+    joined = per_order.join(o, "order_id").join(c, "customer_id")
     return (joined.filter(F.col("payment_type").isNotNull())
             .groupBy("purchase_month", "payment_type")
             .agg(F.sum("brl").cast("double").alias("revenue_brl"),
@@ -325,8 +194,7 @@ def method_revenue_by_month(payments: DataFrame, orders: DataFrame, customers: D
                  F.sum("n").cast("bigint").alias("transactions")))
 
 
-def delivery_delay_by_state(orders: DataFrame, customers: DataFrame, broadcast: bool = False,
-                            hot_customers: list | None = None) -> DataFrame:
+def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered orders per customer state: count, mean days to deliver, and late deliveries.
 
     Active order rows with status exactly 'delivered' and a delivery time,
@@ -344,16 +212,14 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame, broadcast:
                           > utc_date(F.col("order_estimated_delivery_date"), orders.sparkSession))
                          .alias("late")))
     c = customers.select("customer_id", "customer_state")
-    joined = (delivered.join(F.broadcast(c), "customer_id") if broadcast
-              else salted_join(delivered, c, "customer_id", hot_customers))
+    joined = delivered.join(c, "customer_id")
     return (joined.filter(F.col("customer_state").isNotNull()).groupBy("customer_state")
             .agg(F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),
                  F.avg("days").cast("double").alias("avg_delivery_days"),
                  F.count_if(F.col("late")).cast("bigint").alias("late_orders")))
 
 
-def installments_profile_by_method(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate,
-                                   broadcast: bool = False, hot_customers: list | None = None) -> DataFrame:
+def installments_profile_by_method(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate) -> DataFrame:
     """Per non-NULL method over the fact: payments, mean and largest installment count, and the
     share of CLP revenue paid in more than one installment (percent, unrounded).
 
@@ -368,10 +234,7 @@ def installments_profile_by_method(payments: DataFrame, orders: DataFrame, custo
         F.sum(F.when(F.col("payment_installments") > 1, clp).otherwise(0.0)).alias("multi_clp"))
     o = orders.select("order_id", "customer_id")
     c = customers.select("customer_id")
-    if broadcast:
-        joined = per_order.join(F.broadcast(o), "order_id").join(F.broadcast(c), "customer_id")
-    else:
-        joined = salted_join(per_order.join(o, "order_id"), c, "customer_id", hot_customers)
+    joined = per_order.join(o, "order_id").join(c, "customer_id")
     sums = joined.groupBy("payment_type").agg(
         F.sum("n").alias("n"), F.sum("inst").alias("inst"), F.max("max_inst").alias("max_inst"),
         F.sum("clp").alias("clp"), F.sum("multi_clp").alias("multi_clp"))
@@ -384,8 +247,7 @@ def installments_profile_by_method(payments: DataFrame, orders: DataFrame, custo
 
 
 def large_payments_by_method(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate,
-                             min_value: float = 10_000.0, broadcast: bool = False,
-                             hot_customers: list | None = None) -> DataFrame:
+                             min_value: float = 10_000.0) -> DataFrame:
     """Per non-NULL method over the fact: payments, those of at least ``min_value`` BRL, their
     CLP revenue and their percentage of the method's CLP revenue (unrounded).
 
@@ -400,10 +262,7 @@ def large_payments_by_method(payments: DataFrame, orders: DataFrame, customers:
         F.sum(F.when(large, clp).otherwise(0.0)).alias("large_clp"))
     o = orders.select("order_id", "customer_id")
     c = customers.select("customer_id")
-    if broadcast:
-        joined = per_order.join(F.broadcast(o), "order_id").join(F.broadcast(c), "customer_id")
-    else:
-        joined = salted_join(per_order.join(o, "order_id"), c, "customer_id", hot_customers)
+    joined = per_order.join(o, "order_id").join(c, "customer_id")
     sums = joined.groupBy("payment_type").agg(*[F.sum(x).alias(x) for x in ("n", "large_n", "clp", "large_clp")])
     return sums.select(
         "payment_type", F.col("n").cast("bigint").alias("payments"),
@@ -411,3 +270,13 @@ def large_payments_by_method(payments: DataFrame, orders: DataFrame, customers:
         F.col("large_clp").cast("double").alias("large_revenue_clp"),
         F.when(F.col("clp") != 0, F.col("large_clp") * 100.0 / F.col("clp")).cast("double")
         .alias("large_share"))
+
+
+def revenue_by_day(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """BRL revenue and payment count of the fact per UTC day of purchase."""
+    per_order = payments.groupBy("order_id").agg(F.sum("payment_value").alias("brl"), F.count(F.lit(1)).alias("n"))
+    days = orders.select("order_id", "customer_id",
+                         utc_date(F.col("order_purchase_timestamp"), orders.sparkSession).alias("purchase_date"))
+    return (per_order.join(days, "order_id").join(customers.select("customer_id"), "customer_id")
+            .groupBy("purchase_date")
+            .agg(F.sum("n").cast("bigint").alias("payments"), F.sum("brl").cast("double").alias("revenue_brl")))

@@ -1,90 +1,32 @@
-"""Keeping joins balanced when a few keys hold a large share of the rows.
+"""Joins of streams in which a few keys hold a large share of the rows.
 
-A bulk-account order (and its customer) can hold a third of all payments.
-In a shuffle join every row of one key lands in one task, so such keys are
-found first from a small sample and only they are salted: their rows on the
-large side get one of ``buckets`` salt values (a hash of the row, so a
-recomputed task assigns the same salt), and the few rows of those keys on
-the other side are copied once per salt value. Every other key joins as
-usual, and the result is exactly the plain join's.
+Micro-batches run without the splitting of heavy keys that Spark does for
+batch queries, so all payments of a bulk-account order would meet in one
+task. Such keys are few by definition (each holds at least ``HEAVY_SHARE`` of
+the rows), so their lookup rows are broadcast and their payments joined where
+they lie; all other keys join by a shuffle. The result is the plain join's.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
-
-# A key is treated as hot from this many rows (about one task's worth).
-HOT_KEY_MIN_ROWS = 2_000_000
-# At most this many hot keys are salted; lighter keys join as usual.
-MAX_HOT_KEYS = 10_000
-# Expected sampled rows of a key at the hot threshold.
-SAMPLED_ROWS_AT_THRESHOLD = 200
-SALT_BUCKETS = 64
-
-
-# Hot-key detection reads at least this many input files, and otherwise a
-# share of them equal to the row-sampling fraction times this factor.
-MIN_SAMPLED_FILES = 8
-FILE_SAMPLING_FACTOR = 10
-
-
-def sample_fraction(min_rows: int) -> float:
-    return min(1.0, SAMPLED_ROWS_AT_THRESHOLD / max(min_rows, 1))
-
-
-def file_sample(df: DataFrame, fraction: float) -> tuple[DataFrame, float]:
-    """``df``'s rows from an evenly spread subset of its input files, and the share of files read.
-
-    Reading whole files keeps the cost of a small sample small (a row
-    sample still reads every file). ``df`` must be a plain file scan.
-    """
-    files = sorted(df.inputFiles())
-    want = max(MIN_SAMPLED_FILES, math.ceil(len(files) * min(1.0, fraction * FILE_SAMPLING_FACTOR)))
-    if not files or want >= len(files):
-        return df, 1.0
-    step = len(files) / want
-    chosen = [files[int(i * step)] for i in range(want)]
-    return df.sparkSession.read.schema(df.schema).parquet(*chosen), want / len(files)
-
-
-def heavy_hitters(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS,
-                  max_keys: int = MAX_HOT_KEYS, seed: int = 17, from_files: bool = False) -> list:
-    """Values of ``key`` estimated to hold at least ``min_rows`` rows of ``df``.
+HEAVY_SHARE = 0.001
 
-    One job over a sample of the key column (the sample only chooses which
-    keys to salt; results never depend on it). With ``from_files`` (``df`` a
-    plain Parquet scan) only a spread-out subset of the files is read, then
-    rows are sampled from it. At most ``max_keys`` values, the heaviest
-    first, reach the driver.
-    """
-    fraction = sample_fraction(min_rows)
-    source, file_share = file_sample(df, fraction) if from_files else (df, 1.0)
-    row_fraction = min(1.0, fraction / file_share)
-    keys = source.select(key).filter(F.col(key).isNotNull())
-    if row_fraction < 1.0:
-        keys = keys.sample(fraction=row_fraction, seed=seed)
-    need = max(1, math.floor(file_share * row_fraction * min_rows * 0.5))
-    rows = (keys.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= need)
-            .orderBy(F.col("n").desc()).limit(max_keys).select(key).collect())
-    return [r[key] for r in rows]
 
+def heavy_keys(df: DataFrame, key: str, share: float = HEAVY_SHARE) -> list:
+    """Non-NULL values of ``key`` that hold at least ``share`` of all rows: at most 1 / share values."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    least = df.count() * share
+    rows = counts.filter(F.col(key).isNotNull() & (F.col("n") >= least)).select(key).collect()
+    return sorted(r[key] for r in rows)
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, hot: list | None,
-                buckets: int = SALT_BUCKETS, how: str = "inner") -> DataFrame:
-    """``big.join(small, key, how)`` with the rows of ``hot`` keys spread over ``buckets`` tasks.
 
-    ``how`` is 'inner' or 'left' (``big`` is the preserved side).
-    """
-    if not hot:
-        return big.join(small, key, how)
-    hashed = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
-    salt = F.when(F.col(key).isin(hot), F.pmod(hashed, F.lit(buckets))).otherwise(F.lit(0))
-    b = big.withColumn(SALT, salt.cast("int"))
-    copies = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    s = small.withColumn(SALT, F.explode(copies))
-    return b.join(s, [key, SALT], how).drop(SALT)
+def split_join(rows: DataFrame, lookup: DataFrame, key: str, heavy: list) -> DataFrame:
+    """``rows.join(lookup, key)`` with the ``heavy`` keys joined by broadcast."""
+    if not heavy:
+        return rows.join(lookup, key)
+    is_heavy = F.col(key).isin(heavy)
+    return (rows.filter(~is_heavy).join(lookup.filter(~is_heavy), key)
+            .unionByName(rows.filter(is_heavy).join(F.broadcast(lookup.filter(is_heavy)), key)))

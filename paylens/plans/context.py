@@ -2,92 +2,43 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.functions.fx import DEFAULT_FACTOR, DEFAULT_FALLBACK
 from paylens.operators import aggregates as agg
-from paylens.operators import facts, quality, skew
+from paylens.operators import facts, quality
 from paylens.operators.currency import resolve_rate
 from paylens.session import ensure_checkpoint_dir
-from paylens.sources.tables import STATE_CODES, Inputs, read_table, row_counts
-
-
-# Session setting: orders and customers up to this many rows each are broadcast.
-BROADCAST_ROWS_CONF = "paylens.join.broadcastMaxRows"
-# Session setting: a join key with at least this many rows is salted.
-HOT_KEY_ROWS_CONF = "paylens.join.hotKeyMinRows"
+from paylens.sources.tables import STATE_CODES, Inputs, read_table
 
 
 class PaymentsRun:
     """Inputs, cleaned tables, the run's rate and the fact for one source folder.
 
-    Properties are DataFrames (lazy plans); only ``rate`` and the method
-    discovery inside ``totals`` run small Spark jobs when first used.
+    Properties are DataFrames (lazy plans); only ``rate`` runs a small Spark
+    job when first used.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, factor: float = DEFAULT_FACTOR,
                  fallback: float = DEFAULT_FALLBACK, rate: float | None = None,
-                 inputs: Inputs | None = None, broadcast_rows: int | None = None,
+                 inputs: Inputs | None = None,
                  state_codes: DataFrame | None = None):
         self.spark = spark
         self._state_codes = state_codes
-        if broadcast_rows is None:
-            broadcast_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(facts.BROADCAST_ROWS)))
-        self.broadcast_rows = broadcast_rows
-        self.hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(skew.HOT_KEY_MIN_ROWS)))
         self.source_dir = source_dir
         self.factor = factor
         self.fallback = fallback
         self._rate = rate
         self.inputs = inputs or Inputs.from_dir(spark, source_dir)
 
-    def prepare(self) -> "PaymentsRun":
-        """Resolve the rate and the dimension sizes as concurrent jobs (each at most once)."""
-        pending = [f for f, name in ((lambda: self.rate, "rate"),
-                                     (lambda: self.dimension_rows, "dimension_rows"))
-                   if name not in self.__dict__]
-        if len(pending) > 1:
-            with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-                for job in [pool.submit(f) for f in pending]:
-                    job.result()
-        return self
-
     @cached_property
     def rate(self) -> float:
         if self._rate is not None:
             return float(self._rate)
         return resolve_rate(self.inputs.fx_responses, self.factor, self.fallback)
 
-    @cached_property
-    def dimension_rows(self) -> dict[str, int]:
-        """Row counts of the orders and customers inputs (one counting job)."""
-        counts = row_counts({"orders": self.inputs.orders, "customers": self.inputs.customers})
-        return {r["table"]: int(r["rows"]) for r in counts.collect()}
-
-    @cached_property
-    def broadcast_dimensions(self) -> bool:
-        """True when orders and customers are small enough to broadcast."""
-        return all(n <= self.broadcast_rows for n in self.dimension_rows.values())
-
-    @cached_property
-    def hot_keys(self) -> tuple[list, list]:
-        """Order ids and customer ids to salt in shuffle joins (none when broadcasting).
-
-        Hot orders come from a sample of the payments; hot customers are the
-        customers of hot orders and those with very many orders (a sample of
-        the orders).
-        """
-        if self.broadcast_dimensions:
-            return [], []
-        orders = skew.heavy_hitters(self.inputs.payments, "order_id", self.hot_key_rows, from_files=True)
-        customers = set(skew.heavy_hitters(self.inputs.orders, "customer_id", self.hot_key_rows,
-                                           from_files=True))
-        customers |= set(facts.customers_of(self.inputs.orders, orders, skew.MAX_HOT_KEYS))
-        return orders, sorted(customers)
-
     @cached_property
     def state_codes(self) -> DataFrame:
         if self._state_codes is not None:
@@ -104,22 +55,15 @@ class PaymentsRun:
 
     @cached_property
     def joined(self) -> DataFrame:
-        self.prepare()
-        return facts.join_payments_orders(self.valid, self.active, self.broadcast_dimensions,
-                                          self.hot_keys[0])
+        return facts.join_payments_orders(self.valid, self.active)
 
     @cached_property
     def fact(self) -> DataFrame:
-        self.prepare()
-        return facts.payments_fact(self.valid, self.active, self.inputs.customers, self.rate,
-                                   self.broadcast_dimensions, *self.hot_keys)
+        return facts.payments_fact(self.valid, self.active, self.inputs.customers, self.rate)
 
     @cached_property
     def totals(self) -> DataFrame:
-        self.prepare()
-        return facts.state_method_totals(self.valid, self.active, self.inputs.customers, self.rate,
-                                         method_source=self.inputs.payments,
-                                         broadcast=self.broadcast_dimensions)
+        return facts.state_method_totals(self.valid, self.active, self.inputs.customers, self.rate)
 
     @cached_property
     def settled_totals(self) -> DataFrame:
@@ -129,9 +73,11 @@ class PaymentsRun:
 
     @cached_property
     def order_level(self) -> DataFrame:
-        self.prepare()
-        return facts.order_level_fact(self.valid, self.active, self.inputs.customers,
-                                      self.broadcast_dimensions, self.hot_keys[1])
+        return facts.order_level_fact(self.valid, self.active, self.inputs.customers)
+
+    @cached_property
+    def order_method_level(self) -> DataFrame:
+        return facts.order_level_fact(self.valid, self.active, self.inputs.customers, ("order_id", "payment_type"))
 
     @property
     def _totals_now(self) -> DataFrame:
@@ -156,11 +102,9 @@ class PaymentsRun:
 
     def critical_fact(self, statuses=quality.CRITICAL_STATUSES, orders: DataFrame | None = None) -> DataFrame:
         """The fact restricted to critical statuses, filtered on the orders before joining."""
-        self.prepare()
         source_orders = self.active if orders is None else orders
         crit = source_orders.filter(source_orders["order_status"].isin(*statuses))
-        return facts.critical_rows(self.valid, crit, self.inputs.customers, self.rate,
-                                   self.broadcast_dimensions, *self.hot_keys)
+        return facts.critical_rows(self.valid, crit, self.inputs.customers, self.rate)
 
     def critical_orders(self) -> DataFrame:
         return agg.critical_orders(self.critical_fact())

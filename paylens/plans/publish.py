@@ -82,6 +82,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     empty string, mirroring how ``write_csv`` writes them.
     """
     raw = (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001").option("emptyValue", "")
+           .option("multiLine", "true").option("lineSep", "\n")
            .option("inferSchema", "false").option("enforceSchema", "false").csv(path))
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -116,6 +117,12 @@ class ReportStore:
         self._register(name, df.schema)
         return self.spark.table(name)
 
+    def read(self, name: str) -> DataFrame | None:
+        """A stored table read from its folder, leaving the catalog as it is."""
+        if not path_exists(self.spark, self.location(name)):
+            return None
+        return self.spark.read.parquet(self.location(name))
+
     def table(self, name: str) -> DataFrame | None:
         if not path_exists(self.spark, self.location(name)):
             return None

@@ -2,21 +2,23 @@
 
 ``source_dir`` holds the landed input tables as Parquet (order_payments,
 shop_orders, shop_customers, fx_responses, landed_csv_lines, state_codes).
-Every function returns a lazy DataFrame; small helper jobs (the run's rate,
-the list of payment methods) run while the plan is built.
+Every function returns a lazy DataFrame; small helper jobs (such as the run's
+rate) run while the plan is built.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import aggregates as agg
-from paylens.operators import currency, facts, quality, reports
-from paylens.plans import publish
+from paylens.operators import buyers, currency, distribution, facts, profile, quality, reports
+from paylens.plans import incremental, publish
 from paylens.plans import run as runs
 from paylens.plans.context import PaymentsRun
-from paylens.session import new_run_dir
+from paylens.session import ensure_checkpoint_dir, new_run_dir
 from paylens.sources import landed_csv, tables
 from paylens.streaming import jobs
 
@@ -123,8 +125,7 @@ def join_payments_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    return facts.join_customers(run.joined, run.inputs.customers, run.broadcast_dimensions,
-                                run.hot_keys[1])
+    return facts.join_customers(run.joined, run.inputs.customers)
 
 
 def payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    return facts.unmatched_payments(run.valid, run.inputs.orders, hot_orders=run.hot_keys[0])
+    return facts.unmatched_payments(run.valid, run.inputs.orders)
 
 
 def unmatched_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,7 +195,7 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_orders_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    olf = run.order_level
+    olf = run.order_method_level
     return (olf.filter(F.col("payment_type").isNotNull()).groupBy("payment_type")
             .agg(F.count_distinct("order_id").cast("bigint").alias("orders"),
                  F.sum("payments").cast("bigint").alias("transactions")))
@@ -219,7 +220,7 @@ def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> Dat
 
 def approx_distinct_orders_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    olf = run.order_level
+    olf = run.order_method_level
     return (olf.filter(F.col("payment_type").isNotNull()).groupBy("payment_type")
             .agg(F.approx_count_distinct("order_id", 0.01).cast("bigint").alias("orders_estimate")))
 
@@ -388,33 +389,21 @@ def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str, str]:
     return f"{base}/sink", f"{base}/checkpoint", base
 
 
+def _landed_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return jobs.read_stream(spark, tables.table_path(source_dir, name), name, jobs.FILES_PER_BATCH)
+
+
 def stream_valid_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     sink, checkpoint, _ = _stream_dirs(spark, "stream_valid_payments")
-    payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
+    payments = _landed_stream(spark, source_dir, tables.PAYMENTS)
     jobs.valid_payments_stream(payments, f"{sink}/clean", f"{sink}/quarantine", checkpoint).awaitTermination()
     return jobs.read_batches(spark, f"{sink}/clean", payments.columns)
 
 
-def _stream_lookups(spark: SparkSession, run: PaymentsRun, base: str, critical: bool = False):
-    """Orders and customers for stream joins: as read when broadcast, else bucketed lookups."""
-    orders = run.active
-    if critical:
-        orders = orders.filter(F.col("order_status").isin(*quality.CRITICAL_STATUSES))
-    if run.broadcast_dimensions:
-        return orders, run.inputs.customers
-    buckets = jobs.lookup_buckets(max(run.dimension_rows.values()))
-    orders = jobs.bucketed_lookup(spark, orders.select("order_id", "customer_id", "order_status"),
-                                  "order_id", f"{base}/lookup/orders", buckets)
-    customers = jobs.bucketed_lookup(spark, run.inputs.customers.select("customer_id", "customer_state"),
-                                     "customer_id", f"{base}/lookup/customers", buckets)
-    return orders, customers
-
-
 def _fact_stream(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
     run = _run(spark, source_dir)
-    payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
-    orders, customers = _stream_lookups(spark, run, base)
-    return jobs.fact_stream(payments, orders, customers, run.rate, run.broadcast_dimensions)
+    lookups = jobs.write_lookups(run.inputs.payments, run.active, run.inputs.customers, f"{base}/lookup")
+    return jobs.fact_stream(_landed_stream(spark, source_dir, tables.PAYMENTS), lookups, run.rate)
 
 
 def stream_payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -440,24 +429,23 @@ def stream_revenue_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_critical_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     sink, checkpoint, base = _stream_dirs(spark, "stream_critical_orders")
     run = _run(spark, source_dir)
-    payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
-    orders, customers = _stream_lookups(spark, run, base, critical=True)
-    report = jobs.critical_orders_stream(payments, orders, customers, run.rate,
-                                         broadcast=run.broadcast_dimensions)
+    critical = run.active.filter(F.col("order_status").isin(*quality.CRITICAL_STATUSES))
+    lookups = jobs.write_lookups(run.inputs.payments, critical, run.inputs.customers, f"{base}/lookup")
+    report = jobs.critical_orders_stream(_landed_stream(spark, source_dir, tables.PAYMENTS), lookups, run.rate)
     jobs.append_to_files(report, sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
 
 
 def stream_fx_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     sink, checkpoint, _ = _stream_dirs(spark, "stream_fx_rate")
-    fx = jobs.read_stream(spark, tables.table_path(source_dir, tables.FX_RESPONSES), tables.FX_RESPONSES)
+    fx = _landed_stream(spark, source_dir, tables.FX_RESPONSES)
     jobs.replace_result(jobs.fx_rate_stream(fx), sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
 
 
 def stream_contract_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     sink, checkpoint, _ = _stream_dirs(spark, "stream_contract_monitor")
-    payments = jobs.read_stream(spark, tables.table_path(source_dir, tables.PAYMENTS), tables.PAYMENTS)
+    payments = _landed_stream(spark, source_dir, tables.PAYMENTS)
     jobs.replace_result(jobs.contract_monitor_stream(payments), sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink).select(
         "rule", F.col("violations").cast("bigint"), (F.col("violations") == 0).alias("passed"))
@@ -468,17 +456,14 @@ def stream_contract_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parses landed payment CSV lines; unparsable lines go to a quarantine folder."""
     lines = tables.read_table(spark, source_dir, tables.CSV_LINES)
-    parsed, quarantine = landed_csv.scan_payment_lines(lines)
-    quarantine.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'csv_scan')}/quarantine")
-    return parsed
+    return landed_csv.store_checked(landed_csv.check_payment_lines(lines), new_run_dir(spark, "csv_scan"))[0]
 
 
 def customer_csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parses landed customer CSV lines; lines with the wrong field count are quarantined."""
     lines = tables.read_table(spark, source_dir, tables.CSV_LINES)
-    parsed, quarantine = landed_csv.scan_customer_lines(lines)
-    quarantine.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'customer_csv_scan')}/quarantine")
-    return parsed
+    return landed_csv.store_checked(landed_csv.check_customer_lines(lines),
+                                    new_run_dir(spark, "customer_csv_scan"))[0]
 
 
 # ------------------------------------------------------------ further payments reports
@@ -497,39 +482,33 @@ def repeated_payment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def landing_lag_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per method, payments landing more than 30 days after the purchase, and the longest lag."""
     run = _run(spark, source_dir)
-    return facts.landing_lag_by_method(run.valid, run.active, broadcast=run.broadcast_dimensions,
-                                       hot_orders=run.hot_keys[0])
+    return facts.landing_lag_by_method(run.valid, run.active)
 
 
 def method_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per purchase month and payment method, to follow seasonal peaks."""
-    run = _run(spark, source_dir).prepare()
-    return facts.method_revenue_by_month(run.valid, run.active, run.inputs.customers, run.rate,
-                                         run.broadcast_dimensions, run.hot_keys[1])
+    run = _run(spark, source_dir)
+    return facts.method_revenue_by_month(run.valid, run.active, run.inputs.customers, run.rate)
 
 
 def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered orders per state, mean days from purchase to delivery, and late deliveries."""
-    run = _run(spark, source_dir).prepare()
-    return facts.delivery_delay_by_state(run.active, run.inputs.customers, run.broadcast_dimensions,
-                                         run.hot_keys[1])
+    run = _run(spark, source_dir)
+    return facts.delivery_delay_by_state(run.active, run.inputs.customers)
 
 
 def deduplicated_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue by state counting a payment landed more than once only once."""
-    run = _run(spark, source_dir).prepare()
+    run = _run(spark, source_dir)
     once = quality.valid_payments(quality.first_landings(run.inputs.payments))
-    totals = facts.state_method_totals(once, run.active, run.inputs.customers, run.rate,
-                                       method_source=run.inputs.payments,
-                                       broadcast=run.broadcast_dimensions)
+    totals = facts.state_method_totals(once, run.active, run.inputs.customers, run.rate)
     return agg.revenue_by_state(totals)
 
 
 def installments_profile_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per payment method: mean and largest installment count and the revenue share paid in installments."""
-    run = _run(spark, source_dir).prepare()
-    return facts.installments_profile_by_method(run.valid, run.active, run.inputs.customers, run.rate,
-                                                run.broadcast_dimensions, run.hot_keys[1])
+    run = _run(spark, source_dir)
+    return facts.installments_profile_by_method(run.valid, run.active, run.inputs.customers, run.rate)
 
 
 def payment_file_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -545,6 +524,56 @@ def state_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def large_payments_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per payment method: payments of at least 10,000 BRL and their share of the method's revenue."""
-    run = _run(spark, source_dir).prepare()
-    return facts.large_payments_by_method(run.valid, run.active, run.inputs.customers, run.rate,
-                                          broadcast=run.broadcast_dimensions, hot_customers=run.hot_keys[1])
+    run = _run(spark, source_dir)
+    return facts.large_payments_by_method(run.valid, run.active, run.inputs.customers, run.rate)
+
+
+def fx_daily_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One USD to CLP quote per calendar day, from the whole series of every landed response."""
+    return currency.fx_daily_quotes(_run(spark, source_dir).inputs.fx_responses)
+
+
+def revenue_at_daily_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue at the rate of each purchase day, next to the figures at the run's single rate."""
+    run = _run(spark, source_dir)
+    daily = facts.revenue_by_day(run.valid, run.active, run.inputs.customers)
+    return currency.revenue_at_daily_rates(daily, currency.fx_daily_quotes(run.inputs.fx_responses), run.rate)
+
+
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, distinct and most frequent values of every column of the three landed sources."""
+    inputs = _run(spark, source_dir).inputs
+    return _union([profile.profile_columns(name, df) for name, df in (
+        (tables.PAYMENTS, inputs.payments), (tables.ORDERS, inputs.orders), (tables.CUSTOMERS, inputs.customers))])
+
+
+def payment_value_outliers_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments of more than ten times their own method's median amount, and their share of revenue."""
+    ensure_checkpoint_dir(spark)
+    return distribution.outliers_by_method(_run(spark, source_dir).fact)
+
+
+def revenue_concentration_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each state's revenue depends on few buyers."""
+    ensure_checkpoint_dir(spark)
+    return distribution.revenue_concentration(_run(spark, source_dir).order_level)
+
+
+def buyer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers by the month of their first purchase: how many buy again later, and what they spend."""
+    return buyers.buyer_cohorts(_run(spark, source_dir).order_level)
+
+
+def payment_method_combinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which payment methods are combined within one order, how often, and what those orders bring in."""
+    run = _run(spark, source_dir)
+    return buyers.payment_method_combinations(run.valid, run.active, run.inputs.customers)
+
+
+def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored fact after runs at two dates and one that takes everything landed since."""
+    run = _run(spark, source_dir)
+    store = incremental.FactStore(spark, new_run_dir(spark, "incremental_fact_load"))
+    for until in (dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), None):
+        store.load(run.inputs.payments, run.inputs.orders, run.inputs.customers, until)
+    return store.runs()

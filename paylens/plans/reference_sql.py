@@ -412,6 +412,114 @@ SELECT payment_type, COUNT(*) AS payments,
                  / SUM(payment_value_clp) END AS large_share
 FROM fact WHERE payment_type IS NOT NULL GROUP BY payment_type"""
 
+PURCHASES_CTE = f"""WITH {RATE_CTE.strip()},
+{VALID_CTE.strip()},
+purchases AS (
+  SELECT p.order_id, p.payment_type, p.payment_value, c.customer_state, c.customer_unique_id,
+         CAST(o.order_purchase_timestamp AS DATE) AS purchase_date,
+         CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS purchase_month
+  FROM valid p JOIN active o ON p.order_id = o.order_id
+  JOIN shop_customers c ON o.customer_id = c.customer_id
+)"""
+
+QUOTES_CTE = """
+series AS (
+  SELECT response_id, requested_at, CASE WHEN json_type(body, '$.serie') = 'ARRAY'
+         THEN json_extract(body, '$.serie[*]') END AS elements
+  FROM (SELECT DISTINCT response_id, requested_at, http_status, body FROM fx_responses) r
+  WHERE http_status BETWEEN 200 AND 299 AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+elements AS (
+  SELECT response_id, requested_at, unnest(elements) AS element,
+         generate_subscripts(elements, 1) AS place FROM series
+),
+quotes AS (
+  SELECT response_id, requested_at, place, CAST(json_extract(element, '$.valor') AS DOUBLE) AS quote,
+         TRY_CAST(substr(json_extract_string(element, '$.fecha'), 1, 10) AS DATE) AS quote_date
+  FROM elements
+  WHERE json_type(element, '$.valor') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')
+    AND json_type(element, '$.fecha') = 'VARCHAR'
+),
+daily_quotes AS (
+  SELECT quote_date, COUNT(DISTINCT response_id) AS responses,
+         arg_max(response_id, (requested_at, response_id, -place)) AS response_id,
+         arg_max(quote, (requested_at, response_id, -place)) AS quote
+  FROM quotes WHERE quote > 0 AND quote_date IS NOT NULL GROUP BY quote_date
+)"""
+
+FX_DAILY_QUOTES_SQL = f"WITH {QUOTES_CTE.strip()} SELECT * FROM daily_quotes"
+
+REVENUE_AT_DAILY_RATES_SQL = f"""{PURCHASES_CTE}, {QUOTES_CTE.strip()},
+valued AS (
+  SELECT p.*, (SELECT rate FROM run_rate) AS rate, q.quote
+  FROM purchases p ASOF LEFT JOIN daily_quotes q ON p.purchase_date >= q.quote_date
+)
+SELECT purchase_month, COUNT(*) AS payments, SUM(payment_value) AS revenue_brl,
+       SUM(payment_value * rate) AS revenue_clp,
+       SUM(payment_value * COALESCE(quote * 0.19, 180.0)) AS revenue_clp_daily,
+       COUNT(*) FILTER (WHERE quote IS NULL) AS fallback_payments
+FROM valued GROUP BY purchase_month"""
+
+PAYMENT_VALUE_OUTLIERS_BY_METHOD_SQL = f"""{FACT_CTE},
+medians AS (SELECT payment_type, median(payment_value) AS median_value FROM fact
+            WHERE payment_type IS NOT NULL GROUP BY payment_type),
+marked AS (SELECT f.*, median_value, payment_value > 10 * median_value * (1 + 1e-9) AS far
+           FROM fact f JOIN medians m USING (payment_type))
+SELECT payment_type, COUNT(*) AS payments, any_value(median_value) AS median_value,
+       COUNT(*) FILTER (WHERE far) AS outliers,
+       COALESCE(SUM(payment_value) FILTER (WHERE far), 0.0) AS outlier_brl,
+       COALESCE(SUM(payment_value) FILTER (WHERE far), 0.0) * 100 / SUM(payment_value) AS outlier_share
+FROM marked GROUP BY payment_type"""
+
+BUYER_COHORTS_SQL = f"""{PURCHASES_CTE},
+cohorts AS (SELECT customer_unique_id, MIN(purchase_month) AS cohort_month FROM purchases GROUP BY 1),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_buyers FROM cohorts GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, purchase_month) AS months_since,
+       any_value(cohort_buyers) AS cohort_buyers, COUNT(DISTINCT customer_unique_id) AS buyers,
+       COUNT(DISTINCT customer_unique_id) * 100.0 / any_value(cohort_buyers) AS retention,
+       SUM(payment_value) AS revenue_brl
+FROM purchases JOIN cohorts USING (customer_unique_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, purchase_month"""
+
+REVENUE_CONCENTRATION_BY_STATE_SQL = f"""{PURCHASES_CTE},
+spent AS (SELECT customer_state, customer_unique_id, SUM(payment_value) AS brl FROM purchases
+          WHERE customer_state IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, SUM(brl) OVER (PARTITION BY customer_state ORDER BY brl DESC, customer_unique_id
+                                    ROWS UNBOUNDED PRECEDING) AS so_far,
+                  ROW_NUMBER() OVER (PARTITION BY customer_state ORDER BY brl DESC, customer_unique_id) AS place,
+                  SUM(brl) OVER (PARTITION BY customer_state) AS total
+           FROM spent)
+SELECT customer_state, COUNT(*) AS buyers, any_value(total) AS revenue_brl,
+       MAX(brl) * 100 / any_value(total) AS top_buyer_share,
+       MIN(place) FILTER (WHERE so_far >= total / 2 * (1 - 1e-9)) AS buyers_for_half
+FROM ranked GROUP BY customer_state"""
+
+PAYMENT_METHOD_COMBINATIONS_SQL = f"""{FACT_CTE},
+orders_paid AS (SELECT order_id, string_agg(DISTINCT payment_type, '+' ORDER BY payment_type) AS methods,
+                       COUNT(*) AS n, SUM(payment_value) AS brl FROM fact GROUP BY order_id)
+SELECT methods, COUNT(*) AS orders, SUM(n)::BIGINT AS payments, SUM(brl) AS revenue_brl
+FROM orders_paid GROUP BY methods"""
+
+INCREMENTAL_FACT_LOAD_SQL = f"""WITH {VALID_CTE.strip()},
+periods AS (
+  SELECT * FROM (VALUES (1, TIMESTAMPTZ '1900-01-01 00:00:00+00', TIMESTAMPTZ '2025-06-01 00:00:00+00'),
+                        (2, TIMESTAMPTZ '2025-06-01 00:00:00+00', TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+                        (3, TIMESTAMPTZ '2026-01-01 00:00:00+00', TIMESTAMPTZ '9999-01-01 00:00:00+00')
+                ) t(run, since, until)
+),
+fact AS (
+  SELECT p.payment_value, p.loaded_at AS paid, greatest(p.loaded_at, o.loaded_at) AS entered
+  FROM valid p JOIN active o ON p.order_id = o.order_id
+  JOIN shop_customers c ON o.customer_id = c.customer_id
+)
+SELECT run, (SELECT COUNT(*) FROM order_payments WHERE loaded_at >= since AND loaded_at < until) AS payments_taken,
+       (SELECT COUNT(*) FROM shop_orders WHERE loaded_at >= since AND loaded_at < until) AS orders_taken,
+       (SELECT COUNT(*) FROM fact WHERE entered >= since AND entered < until) AS fact_rows_added,
+       (SELECT COUNT(*) FROM fact WHERE entered >= since AND entered < until AND paid < since) AS late_matches,
+       (SELECT COUNT(*) FROM fact WHERE entered < until) AS fact_rows,
+       (SELECT COALESCE(SUM(payment_value), 0) FROM fact WHERE entered < until) AS revenue_brl
+FROM periods"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "load_sources": LOAD_SOURCES_SQL,
@@ -478,6 +586,13 @@ BY_QUERY = {
     "installments_profile_by_method": INSTALLMENTS_PROFILE_BY_METHOD_SQL,
     "state_code_variants": STATE_CODE_VARIANTS_SQL,
     "large_payments_by_method": LARGE_PAYMENTS_BY_METHOD_SQL,
+    "fx_daily_quotes": FX_DAILY_QUOTES_SQL,
+    "revenue_at_daily_rates": REVENUE_AT_DAILY_RATES_SQL,
+    "payment_value_outliers_by_method": PAYMENT_VALUE_OUTLIERS_BY_METHOD_SQL,
+    "buyer_cohorts": BUYER_COHORTS_SQL,
+    "revenue_concentration_by_state": REVENUE_CONCENTRATION_BY_STATE_SQL,
+    "payment_method_combinations": PAYMENT_METHOD_COMBINATIONS_SQL,
+    "incremental_fact_load": INCREMENTAL_FACT_LOAD_SQL,
 }
 
 # Queries whose checks reject some inputs: the reference SQL applies only

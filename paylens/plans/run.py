@@ -163,7 +163,7 @@ def run_analysis(spark: SparkSession, source_dir: str, output_dir: str, if_exist
     output_dir = output_dir.rstrip("/")
     store = publish.ReportStore(spark, f"{output_dir}/tables")
     if if_exists == "skip" and publish.read_state(spark, output_dir) == publish.STATE_COMPLETE:
-        return "skipped", method_audit_from(store.table(AUDIT_TABLE), spark)
+        return "skipped", method_audit_from(store.read(AUDIT_TABLE), spark)
     if if_exists not in ("skip", "overwrite"):
         raise ValueError("if_exists must be 'skip' or 'overwrite'")
 
@@ -171,7 +171,7 @@ def run_analysis(spark: SparkSession, source_dir: str, output_dir: str, if_exist
     publish.write_state(spark, output_dir, publish.STATE_IN_PROGRESS, run_id)
     run = PaymentsRun(spark, source_dir, rate=rate)
     clean_and_validate(run, quarantine_path=f"{output_dir}/quarantine/rejected_payments",
-                       prefetch=(lambda: run.rate, lambda: run.broadcast_dimensions))
+                       prefetch=(lambda: run.rate,))
     stored = publish_reports(spark, report_frames(run), output_dir)
     publish.write_state(spark, output_dir, publish.STATE_COMPLETE, run_id)
     return "published", method_audit_from(stored[AUDIT_TABLE], spark)
@@ -187,7 +187,7 @@ def stored_vs_computed(spark: SparkSession, store: publish.ReportStore, run: Pay
     computed = report_frames(run, agg.KNOWN_METHODS)
     parts = []
     for name, fresh in computed.items():
-        stored = store.table(name)
+        stored = store.read(name)
         if stored is None:
             stored = fresh.limit(0)
         # A method that no payment had when the matrix was stored has no column there.

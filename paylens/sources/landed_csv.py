@@ -32,6 +32,7 @@ _FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
+PARSES = "parses"
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
@@ -62,7 +63,7 @@ def _field(name: str) -> Column:
     return null_if_missing(F.get(F.col("fields"), (pos - 1).cast("int")))
 
 
-def _parse(lines: DataFrame, prefix: str, fields: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+def _check(lines: DataFrame, prefix: str, fields: dict[str, str]) -> DataFrame:
     bound = _with_headers(lines, prefix)
     cols, problems = [], []
     for name, kind in fields.items():
@@ -73,8 +74,9 @@ def _parse(lines: DataFrame, prefix: str, fields: dict[str, str]) -> tuple[DataF
             value = F.when(text.rlike(_INTEGER), text).try_cast("bigint")
             problems.append(~ok | (raw.isNotNull() & value.isNull()))
         elif kind == "double":
-            ok = raw.isNull() | raw.rlike(_DECIMAL)
-            value = F.when(raw.rlike(_DECIMAL), raw).try_cast("double")
+            text = F.trim(raw)
+            ok = raw.isNull() | text.rlike(_DECIMAL)
+            value = F.when(text.rlike(_DECIMAL), text).try_cast("double")
             problems.append(~ok)
         else:
             value = raw
@@ -83,36 +85,52 @@ def _parse(lines: DataFrame, prefix: str, fields: dict[str, str]) -> tuple[DataF
               .when(F.size("fields") != F.size("header"), F.lit("field_count")))
     for bad in problems:
         reason = reason.when(bad, F.lit("unparsable_number"))
-    checked = bound.select("file_name", "line_no", "line", reason.alias("reason"), *cols)
-    parsed = checked.filter(F.col("reason").isNull()).select("file_name", "line_no", *fields)
-    quarantine = checked.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return parsed, quarantine
+    return bound.select("file_name", "line_no", "line", reason.alias("reason"), *cols)
+
+
+def check_payment_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of landed payment files with its typed fields, or the reason why it does not parse."""
+    return _check(lines, PAYMENT_FILES, PAYMENT_FIELDS)
+
 
+def check_customer_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of landed customer files with its fields (all text), or why it does not parse."""
+    return _check(lines, CUSTOMER_FILES, CUSTOMER_FIELDS)
 
-def scan_payment_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed payment rows and the quarantined lines of landed payment files."""
-    return _parse(lines, PAYMENT_FILES, PAYMENT_FIELDS)
 
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parsed rows and the quarantined lines of checked lines."""
+    fields = [c for c in checked.columns if c not in ("line", "reason", PARSES)]
+    return (checked.filter(F.col("reason").isNull()).select(*fields),
+            checked.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))
 
-def scan_customer_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Customer rows (all text) and the quarantined lines of landed customer files."""
-    return _parse(lines, CUSTOMER_FILES, CUSTOMER_FIELDS)
+
+def store_checked(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write checked lines once, good and bad in folders of their own; return both as stored.
+
+    Each line is parsed once, however often the two results are read.
+    """
+    parses = F.col("reason").isNull()
+    stored = (checked.withColumn("line", F.when(~parses, F.col("line"))).withColumn(PARSES, parses))
+    stored.write.mode("overwrite").partitionBy(PARSES).parquet(path)
+    back = checked.sparkSession.read.schema(stored.schema).parquet(path)
+    return split_checked(back.filter(F.col(PARSES)))[0], split_checked(back.filter(~F.col(PARSES)))[1]
 
 
 def payment_file_quality(lines: DataFrame) -> DataFrame:
-    """Per landed payment file: data lines, lines quarantined, and parsed rows valid or rejected.
+    """Per landed payment file: data lines, lines that do not parse, and parsed payments valid or rejected.
 
-    One aggregate over the parsed rows and the quarantine of
-    ``scan_payment_lines``, grouped by file; a file whose lines all fail
-    still appears.
+    A file with nothing but its header appears with zeros.
     """
-    parsed, quarantine = scan_payment_lines(lines)
+    bad = F.col("reason").isNotNull()
     valid = is_valid_payment(F.col("payment_value"), F.col("payment_installments"))
-    rows = (parsed.select("file_name", F.lit(False).alias("bad"), valid.alias("valid"))
-            .unionByName(quarantine.select("file_name", F.lit(True).alias("bad"),
-                                           F.lit(False).alias("valid"))))
+    headers = lines.filter(F.col("file_name").startswith(PAYMENT_FILES) & (F.col("line_no") == 1))
+    rows = (check_payment_lines(lines).select("file_name", F.lit(1).alias("data"), bad.alias("bad"), valid.alias("valid"))
+            .unionByName(headers.select("file_name", F.lit(0).alias("data"), F.lit(False).alias("bad"),
+                                        F.lit(False).alias("valid"))))
+    is_data = F.col("data") == 1
     return (rows.groupBy("file_name")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("data_lines"),
+            .agg(F.sum("data").cast("bigint").alias("data_lines"),
                  F.count_if("bad").cast("bigint").alias("unparsable_lines"),
-                 F.count_if(~F.col("bad") & F.col("valid")).cast("bigint").alias("valid_payments"),
-                 F.count_if(~F.col("bad") & ~F.col("valid")).cast("bigint").alias("rejected_payments")))
+                 F.count_if(is_data & ~F.col("bad") & F.col("valid")).cast("bigint").alias("valid_payments"),
+                 F.count_if(is_data & ~F.col("bad") & ~F.col("valid")).cast("bigint").alias("rejected_payments")))

@@ -10,17 +10,16 @@ exactly-once across stops and restarts:
   id (a replayed batch rewrites the same folder) or, for small aggregate
   results in complete mode, replace the whole result.
 
-Orders, customers and the BRL to CLP rate are fixed when a job starts; each
-micro-batch of payments joins them as static DataFrames. Small dimensions
-are broadcast; large ones are first written once as lookup tables bucketed
-by their join key, so a micro-batch shuffles only its own rows and reads
-each bucket of the lookup in place.
+Orders, customers and the BRL to CLP rate are fixed when a job starts. Orders
+and customers are written once as lookup tables bucketed by their join key, so
+a micro-batch shuffles only its own rows and reads each bucket in place.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +27,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paylens.functions.fx import DEFAULT_FACTOR, DEFAULT_FALLBACK, first_quote, rate_or_fallback
 from paylens.functions.validity import is_valid_payment, min_installments_ok, non_negative_ok
-from paylens.operators import facts
 from paylens.operators.aggregates import CRITICAL_COLUMNS
+from paylens.operators.facts import FACT_COLUMNS
 from paylens.operators.quality import CRITICAL_STATUSES, active_orders
+from paylens.operators.skew import heavy_keys, split_join
 from paylens.sources.tables import with_declared_types
 
+# Landed files that one micro-batch takes at most; the next batch takes what is left.
+FILES_PER_BATCH = 1000
+
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path`` (a landing folder, or a single file).
@@ -94,36 +97,53 @@ def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 # ------------------------------------------------------------------ fact and reports
 
-# Rows per bucket of a lookup table, and the bucket-count bounds.
+# Rows per bucket of a lookup table, and the fewest buckets.
 ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS, MAX_BUCKETS = 8, 8192
+MIN_BUCKETS = 8
+
 
+@dataclass
+class Lookups:
+    """What arriving payments are joined to, and the keys that hold very many payments."""
 
-def lookup_buckets(rows: int) -> int:
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
+    orders: DataFrame
+    customers: DataFrame
+    heavy_orders: list = field(default_factory=list)
+    heavy_customers: list = field(default_factory=list)
 
 
-def bucketed_lookup(spark: SparkSession, df: DataFrame, key: str, location: str, buckets: int) -> DataFrame:
+def bucketed_lookup(df: DataFrame, key: str, location: str) -> DataFrame:
     """Write ``df`` once as a table bucketed and sorted by ``key`` at ``location``; return it.
 
     Joins on ``key`` then read the table bucket by bucket, without shuffling it.
     """
+    spark = df.sparkSession
+    buckets = max(MIN_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET))
     name = f"paylens_lookup_{key}_{uuid.uuid4().hex[:12]}"
     (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
      .option("path", location).saveAsTable(name))
     return spark.table(name)
 
 
-def fact_stream(payments: DataFrame, orders: DataFrame, customers: DataFrame, rate: float,
-                broadcast: bool = False, hot_orders: list | None = None,
-                hot_customers: list | None = None) -> DataFrame:
-    """The payment fact of each arriving valid payment (stream-static inner joins).
+def write_lookups(landed_payments: DataFrame, orders: DataFrame, customers: DataFrame, location: str) -> Lookups:
+    """Store both lookup tables below ``location`` and find the heavy keys in the payments landed so far."""
+    heavy_orders = heavy_keys(landed_payments, "order_id")
+    stored = bucketed_lookup(orders.select("order_id", "customer_id", "order_status"), "order_id",
+                             f"{location}/orders")
+    buyers = stored.filter(F.col("order_id").isin(heavy_orders) & F.col("customer_id").isNotNull())
+    heavy_customers = {r["customer_id"] for r in buyers.select("customer_id").distinct().collect()}
+    heavy_customers |= set(heavy_keys(stored, "customer_id"))
+    return Lookups(stored, bucketed_lookup(customers.select("customer_id", "customer_state"), "customer_id",
+                                           f"{location}/customers"), heavy_orders, sorted(heavy_customers))
 
-    Micro-batches run without adaptive skew splitting, so the joins take the
-    same size decision and hot keys as the batch plans, fixed at start.
-    """
-    return facts.payments_fact(payments.filter(_valid_flag()), active_orders(orders), customers, rate,
-                               broadcast, hot_orders, hot_customers)
+
+def fact_stream(payments: DataFrame, lookups: Lookups, rate: float) -> DataFrame:
+    """The payment fact of each arriving valid payment (stream-static inner joins)."""
+    orders = active_orders(lookups.orders).select("order_id", "customer_id", "order_status")
+    customers = lookups.customers.select("customer_id", "customer_state")
+    joined = split_join(payments.filter(_valid_flag()), orders, "order_id", lookups.heavy_orders)
+    fact = split_join(joined, customers, "customer_id", lookups.heavy_customers)
+    return fact.withColumn("payment_value_clp", F.col("payment_value") * F.lit(float(rate))).select(*FACT_COLUMNS)
 
 
 def append_to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -149,16 +169,13 @@ def revenue_by_key_stream(fact: DataFrame, key: str) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("transactions")))
 
 
-def critical_orders_stream(payments: DataFrame, orders: DataFrame, customers: DataFrame,
-                           rate: float, statuses=CRITICAL_STATUSES, broadcast: bool = False,
-                           hot_orders: list | None = None, hot_customers: list | None = None) -> DataFrame:
+def critical_orders_stream(payments: DataFrame, lookups: Lookups, rate: float,
+                           statuses=CRITICAL_STATUSES) -> DataFrame:
     """Distinct critical payments; a row already emitted is never emitted again.
 
     The de-duplication state holds one entry per distinct critical row.
     """
-    crit = active_orders(orders).filter(F.col("order_status").isin(*statuses))
-    fact = facts.critical_rows(payments.filter(_valid_flag()), crit, customers, rate, broadcast,
-                               hot_orders, hot_customers)
+    fact = fact_stream(payments, lookups, rate).filter(F.col("order_status").isin(*statuses))
     return fact.select(*CRITICAL_COLUMNS).dropDuplicates(CRITICAL_COLUMNS)
 
 

@@ -42,12 +42,12 @@ STATE_CODES_SCHEMA = "state_code string, state_name string, macro_region string"
 FX_SCHEMA = "response_id bigint, requested_at timestamp, source_url string, http_status bigint, body string"
 
 
-def edge_run(spark, rate=180.0, broadcast_rows=None) -> PaymentsRun:
+def edge_run(spark, rate=180.0) -> PaymentsRun:
     inputs = Inputs(
         payments=spark.createDataFrame(PAYMENTS, PAYMENTS_SCHEMA),
         orders=spark.createDataFrame(ORDERS, ORDERS_SCHEMA),
         customers=spark.createDataFrame(CUSTOMERS, CUSTOMERS_SCHEMA),
         fx_responses=spark.createDataFrame([], FX_SCHEMA),
     )
-    return PaymentsRun(spark, "", rate=rate, inputs=inputs, broadcast_rows=broadcast_rows,
+    return PaymentsRun(spark, "", rate=rate, inputs=inputs,
                        state_codes=spark.createDataFrame(STATE_CODES, STATE_CODES_SCHEMA))

@@ -41,14 +41,15 @@ def test_csv_fields_of_any_shape(spark):
     long = "x" * 20_000 + ", y"
     lines = [("order_id,payment_type,payment_value,payment_installments,payment_sequential", None),
              (f'a,"{long}",1.5,1,1', ("a", long, 1.5)), (",boleto,2.5,1,1", (None, "boleto", 2.5)),
-             ('b,bo"le,to",3.5,1,1', ("b", 'bo"le,to"', 3.5)), ("c,boleto, 4.5 ,1,1", None)]
+             ('b,bo"le,to",3.5,1,1', ("b", 'bo"le,to"', 3.5)), ("c,boleto, 4.5 ,1,1", ("c", "boleto", 4.5)),
+             ("d,boleto,4.5.1,1,1", None)]
     name = landed_csv.PAYMENT_FILES + "f.csv"
     df = spark.createDataFrame([(name, i + 1, line) for i, (line, _) in enumerate(lines)],
                                "file_name string, line_no bigint, line string")
-    parsed, quarantine = landed_csv.scan_payment_lines(df)
+    parsed, quarantine = landed_csv.split_checked(landed_csv.check_payment_lines(df))
     found = [tuple(r) for r in parsed.orderBy("line_no").select("order_id", "payment_type", "payment_value").collect()]
     assert found == [row for _, row in lines if row]
-    assert [r["line_no"] for r in quarantine.collect()] == [5]
+    assert [r["line_no"] for r in quarantine.collect()] == [6]
 
 
 def test_text_amounts_fail_their_contract(spark, tmp_path):

@@ -1,15 +1,16 @@
-"""Hand-computed expectations on the edge data set, for both join plans."""
+"""Hand-computed expectations on the edge data set."""
 
 import pytest
 
 from paylens.operators import aggregates as agg
 from paylens.operators import currency, facts, quality, reports
+from paylens.operators.skew import heavy_keys, split_join
 from tests.edge_data import edge_run
 
 
-@pytest.fixture(params=[None, 0], ids=["broadcast", "shuffle"])
-def run(request, spark):
-    return edge_run(spark, broadcast_rows=request.param)
+@pytest.fixture
+def run(spark):
+    return edge_run(spark)
 
 
 def rows(df, *cols):
@@ -146,28 +147,12 @@ def test_convert_currency_keeps_rows(run):
     assert abs(total[0] - 175.123 * total[1]) < 1e-6 or abs(total[1] - 175.123 * total[0]) < 1e-6
 
 
-def test_salted_join_equals_plain_join(spark):
-    from paylens.operators.skew import heavy_hitters, salted_join
+def test_split_join_equals_plain_join(spark):
     # Made-up rows: key 'hot' holds most of the big side and repeats on the small side.
     big = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), (None, 2), ("hot", 0)],
                                 "k string, v bigint")
     small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d")],
                                   "k string, w string")
-    assert heavy_hitters(big, "k", min_rows=50) == ["hot"]
-    for how in ("inner", "left"):
-        plain = sorted(big.join(small, "k", how).collect(), key=str)
-        salted = sorted(salted_join(big, small, "k", ["hot"], buckets=7, how=how).collect(), key=str)
-        assert salted == plain
-
-
-def test_hot_keys_found_from_a_subset_of_files(spark, tmp_path):
-    from paylens.operators import skew
-    # Made-up rows: 40 files, one key in every file with 30 rows each, others spread thin.
-    rows = [(f"f{f}", "hot") for f in range(40) for _ in range(30)]
-    rows += [(f"f{f}", f"k{f}-{i}") for f in range(40) for i in range(5)]
-    df = spark.createDataFrame(rows, "f string, k string")
-    df.write.partitionBy("f").parquet(str(tmp_path / "t"))
-    table = spark.read.parquet(str(tmp_path / "t"))
-    sampled, share = skew.file_sample(table, 0.01)
-    assert share < 1.0 and len(sampled.inputFiles()) == skew.MIN_SAMPLED_FILES
-    assert skew.heavy_hitters(table, "k", min_rows=200, from_files=True) == ["hot"]
+    assert heavy_keys(big, "k", share=0.5) == ["hot"]
+    plain = sorted(big.join(small, "k").collect(), key=str)
+    assert sorted(split_join(big, small, "k", ["hot"]).collect(), key=str) == plain

@@ -1,11 +1,16 @@
 """Laws between queries, and results that do not depend on partitioning."""
 
+from datetime import datetime, timezone
+
+import duckdb
 import pytest
 
 from paylens.operators import aggregates as agg
-from paylens.operators import facts, quality
+from paylens.operators import quality
+from paylens.operators.profile import profile_columns
 from paylens.plans import queries
 from paylens.plans.context import PaymentsRun
+from paylens.plans.incremental import FactStore
 from tests.compare import same_rows
 
 
@@ -101,16 +106,6 @@ def test_published_csv_rows_match_reports(spark, sf_small):
     assert written == expected and stored == expected
 
 
-def test_many_methods_use_one_row_per_order_and_method(spark, sf_small, monkeypatch):
-    run = PaymentsRun(spark, sf_small, broadcast_rows=0)
-    wide = run.totals.collect()
-    monkeypatch.setattr(facts, "MAX_METHOD_COLUMNS", 2)
-    narrow = facts.state_method_totals(run.valid, run.active, run.inputs.customers, run.rate,
-                                       method_source=run.inputs.payments).collect()
-    ok, why = same_rows(narrow, wide)
-    assert ok, why
-
-
 @pytest.mark.parametrize("zone", ["America/Santiago", "Asia/Tokyo"])
 def test_calendar_fields_do_not_follow_the_session_time_zone(spark, sf_small, zone):
     base = {name: getattr(queries, name)(spark, sf_small).collect()
@@ -122,3 +117,34 @@ def test_calendar_fields_do_not_follow_the_session_time_zone(spark, sf_small, zo
             assert ok, (name, why)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_stored_fact_does_not_depend_on_the_run_times(spark, sf_small, tmp_path):
+    run = PaymentsRun(spark, sf_small)
+    inputs = (run.inputs.payments, run.inputs.orders, run.inputs.customers)
+    store = FactStore(spark, str(tmp_path / "fact"))
+    for until in (datetime(2025, 3, 7, tzinfo=timezone.utc), datetime(2025, 3, 7, tzinfo=timezone.utc), None, None):
+        store.load(*inputs, until)
+    ok, why = same_rows(store.fact().collect(), run.fact.drop("payment_value_clp").collect())
+    assert ok, why
+    rows = {r["run"]: r for r in store.runs().collect()}
+    assert [rows[n]["fact_rows_added"] for n in (2, 4)] == [0, 0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_matches_plain_counts(spark, data_dir, folder):
+    found = {(r["table_name"], r["column_name"]): tuple(r)[2:]
+             for r in queries.profile_sources(spark, f"{data_dir}/{folder}").collect()}
+    con = duckdb.connect()
+    for table, column in found:
+        source = f"read_parquet('{data_dir}/{folder}/{table}.parquet')"
+        value = f"CASE WHEN {column} = 0 THEN 0 ELSE {column} END" if column == "payment_value" else column
+        expected = con.execute(
+            f"SELECT SUM(n), COALESCE(SUM(n) FILTER (WHERE v IS NULL), 0), COUNT(v), COALESCE(MAX(n) FILTER (WHERE v IS NOT NULL), 0) "
+            f"FROM (SELECT {value} AS v, COUNT(*) AS n FROM {source} GROUP BY 1)").fetchone()
+        assert found[table, column] == expected, (table, column)
+
+
+def test_profile_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a string, b double")
+    assert {tuple(r) for r in profile_columns("t", empty).collect()} == {("t", "a", 0, 0, 0, 0), ("t", "b", 0, 0, 0, 0)}

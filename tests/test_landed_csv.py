@@ -32,7 +32,7 @@ def brute_force(lines: pd.DataFrame, prefix: str, fields: dict):
                 ok &= bool(re.fullmatch(r"-?[0-9]+", v.strip()))
                 v = int(v.strip()) if ok else None
             elif v is not None and kind == "double":
-                ok &= bool(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v))
+                ok &= bool(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v.strip(" ")))
                 v = float(v) if ok else None
             row[name] = v
         if ok:
@@ -48,10 +48,10 @@ def test_scan_matches_python_csv(spark, data_dir, folder, kind):
     source = f"{data_dir}/{folder}"
     lines = read_table(spark, source, CSV_LINES)
     if kind == "payments":
-        parsed, quarantine = landed_csv.scan_payment_lines(lines)
+        parsed, quarantine = landed_csv.split_checked(landed_csv.check_payment_lines(lines))
         prefix, fields = landed_csv.PAYMENT_FILES, landed_csv.PAYMENT_FIELDS
     else:
-        parsed, quarantine = landed_csv.scan_customer_lines(lines)
+        parsed, quarantine = landed_csv.split_checked(landed_csv.check_customer_lines(lines))
         prefix, fields = landed_csv.CUSTOMER_FILES, landed_csv.CUSTOMER_FIELDS
     expected, expected_bad = brute_force(pd.read_parquet(f"{source}/landed_csv_lines.parquet"), prefix, fields)
     got = {(r["file_name"], r["line_no"]): {k: r[k] for k in fields} for r in parsed.collect()}
@@ -74,7 +74,7 @@ def test_quotes_missing_tokens_and_bom(spark):
         ("landing/order_payments/a.csv", 7, "o5,1,,1,,"),
     ]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-    parsed, quarantine = landed_csv.scan_payment_lines(lines)
+    parsed, quarantine = landed_csv.split_checked(landed_csv.check_payment_lines(lines))
     got = {r["line_no"]: r for r in parsed.collect()}
     assert got[2]["payment_type"] == 'credit "gold" card' and got[2]["payment_value"] == 10.5
     assert got[3]["payment_sequential"] is None and got[3]["payment_installments"] == 2
@@ -105,12 +105,22 @@ def test_csv_files_read_by_header_name(spark, tmp_path):
     assert [r["order_id"] for r in quality.valid_payments(df).collect()] == ["o1"]
 
 
+def test_files_with_different_headers_load_as_one_table(spark, tmp_path):
+    from paylens.sources.csv_files import read_csv_table
+    # Made-up landed files: other column orders, a column of one file only, and a quoted line break.
+    (tmp_path / "a b.csv").write_text('order_id,payment_type,payment_value\no1,"bole\nto",1.5\n', encoding="utf-8")
+    (tmp_path / "c.csv").write_text("payment_value,channel,order_id,payment_type\n2.5,web,o2,voucher\n", encoding="utf-8")
+    df = read_csv_table(spark, str(tmp_path), "order_payments", multi_line=True)
+    rows = {tuple(r) for r in df.select("order_id", "payment_type", "payment_value", "channel").collect()}
+    assert rows == {("o1", "bole\nto", 1.5, None), ("o2", "voucher", 2.5, "web")}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_payment_file_quality_matches_python_csv(spark, data_dir, folder):
     source = f"{data_dir}/{folder}"
     raw = pd.read_parquet(f"{source}/landed_csv_lines.parquet")
     parsed, bad = brute_force(raw, landed_csv.PAYMENT_FILES, landed_csv.PAYMENT_FIELDS)
-    expected = {}
+    expected = {name: [0, 0, 0, 0] for name in raw.file_name[raw.line_no == 1] if name.startswith(landed_csv.PAYMENT_FILES)}
     for (file_name, _), row in parsed.items():
         v, n = row["payment_value"], row["payment_installments"]
         ok = v is not None and v == v and abs(v) != float("inf") and v > 0 and n is not None and n >= 1

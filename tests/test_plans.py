@@ -6,7 +6,6 @@ import io
 import pytest
 
 from paylens.plans import queries
-from paylens.plans.context import BROADCAST_ROWS_CONF
 
 BATCH = ["revenue_by_state", "revenue_by_method", "state_method_matrix_given_methods", "critical_orders",
          "payments_fact", "buyers_by_state", "fx_rate_for_run", "fx_payload_quality", "unmatched_payments",
@@ -37,6 +36,11 @@ def test_payment_scan_reads_only_needed_columns(spark, sf_small):
         assert "loaded_at" not in schema and "payment_sequential" not in schema
 
 
+def test_validity_filter_reaches_payment_scan(spark, sf_small):
+    text = plan_text(queries.revenue_by_state(spark, sf_small))
+    assert any("GreaterThan(payment_value" in line for line in text.splitlines() if "order_payments" in line)
+
+
 def test_status_filter_reaches_orders_scan(spark, sf_small):
     text = plan_text(queries.critical_orders(spark, sf_small))
     orders_scans = [line for line in text.splitlines() if "shop_orders" in line and "PushedFilters" in line]
@@ -44,7 +48,6 @@ def test_status_filter_reaches_orders_scan(spark, sf_small):
 
 
 def test_large_dimensions_are_not_broadcast(spark, sf_small):
-    spark.conf.set(BROADCAST_ROWS_CONF, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -52,7 +55,6 @@ def test_large_dimensions_are_not_broadcast(spark, sf_small):
         large.collect()
         large_text = plan_text(large)
     finally:
-        spark.conf.unset(BROADCAST_ROWS_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     small = queries.revenue_by_state(spark, sf_small)
@@ -60,3 +62,24 @@ def test_large_dimensions_are_not_broadcast(spark, sf_small):
     assert "BroadcastHashJoin" in plan_text(small)
     assert "BroadcastHashJoin" not in large_text
     assert "SortMergeJoin" in large_text
+
+
+def test_payments_of_a_bulk_order_are_split(spark, sf_small, tmp_path):
+    # Splitting needs several map outputs, so the payments lie in many files.
+    for name in ("order_payments", "shop_orders", "shop_customers", "fx_responses"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(12).write.parquet(f"{tmp_path}/{name}.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.shuffle.partitions": "16", "spark.sql.files.openCostInBytes": "128MB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        fact = queries.payments_fact(spark, str(tmp_path))
+        fact.collect()
+        assert "skew=true" in plan_text(fact)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

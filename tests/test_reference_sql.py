@@ -3,7 +3,6 @@
 import pytest
 
 from paylens.operators.quality import ContractViolation
-from paylens.plans.context import BROADCAST_ROWS_CONF, HOT_KEY_ROWS_CONF
 from paylens.plans import queries
 from paylens.plans.reference_sql import BY_QUERY, CONTRACT_BOUND
 from tests.compare import duck_rows, same_rows
@@ -16,20 +15,21 @@ NO_JOINS = {"load_sources", "valid_payments", "rejected_payments", "rejection_re
             "order_retention", "check_non_negative", "check_min_installments", "check_unique_order_id",
             "fx_first_quote", "fx_cross_rate", "fx_fallback_rate", "fx_rate_for_run",
             "fx_payload_quality", "convert_currency", "stream_valid_payments", "stream_fx_rate",
-            "stream_contract_monitor", "state_names", "repeated_payment_rows", "clean_and_validate"}
+            "stream_contract_monitor", "fx_daily_quotes", "state_names", "repeated_payment_rows", "clean_and_validate"}
 
 
-@pytest.fixture(params=["broadcast", "salted"])
+@pytest.fixture(params=["broadcast", "shuffled"])
 def join_plan(request, spark):
-    """Run each query with small-side broadcasts, then with the shuffle plans for large inputs,
-    salting every key of 50 rows or more (the bulk order and its customer; other keys take the
-    plain shuffle join)."""
-    if request.param == "salted":
-        spark.conf.set(BROADCAST_ROWS_CONF, "0")
-        spark.conf.set(HOT_KEY_ROWS_CONF, "50")
+    """Run each query as Spark plans it for small tables, then with every join shuffled and heavy keys split."""
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB"}
+    settings = shuffled if request.param == "shuffled" else {}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield request.param
-    spark.conf.unset(BROADCAST_ROWS_CONF)
-    spark.conf.unset(HOT_KEY_ROWS_CONF)
+    for key in settings:
+        spark.conf.unset(key)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -5,9 +5,11 @@ import tempfile
 import pytest
 
 from paylens.operators import quality
+from paylens.operators.currency import fx_rate_for_run
+from paylens.operators.skew import heavy_keys
 from paylens.plans.context import PaymentsRun
 from paylens.streaming import jobs
-from paylens.sources.tables import PAYMENTS
+from paylens.sources.tables import FX_RESPONSES, PAYMENTS
 from tests.compare import same_rows
 
 
@@ -23,6 +25,13 @@ def landing(spark, sf_small):
     return root, files
 
 
+def lookups(run):
+    """The run's tables as they are, with the bulk order and its customer treated as heavy."""
+    orders = heavy_keys(run.inputs.payments, "order_id")
+    customers = run.inputs.orders.filter(run.inputs.orders["order_id"].isin(orders)).select("customer_id").distinct()
+    return jobs.Lookups(run.inputs.orders, run.inputs.customers, orders, [r[0] for r in customers.collect() if r[0]])
+
+
 def stream_in_two_parts(spark, landing, start, check):
     """Land four files, run to exhaustion, land the rest, restart from the checkpoint."""
     _, files = landing
@@ -58,7 +67,7 @@ def test_revenue_stream_with_restart(spark, sf_small, landing):
     run = PaymentsRun(spark, sf_small)
 
     def start(stream, work):
-        fact = jobs.fact_stream(stream.drop("part"), run.inputs.orders, run.inputs.customers, run.rate)
+        fact = jobs.fact_stream(stream.drop("part"), lookups(run), run.rate)
         return jobs.replace_result(jobs.revenue_by_key_stream(fact, "customer_state"), f"{work}/sink",
                                    f"{work}/checkpoint")
 
@@ -73,8 +82,7 @@ def test_critical_orders_stream_with_restart(spark, sf_small, landing):
     run = PaymentsRun(spark, sf_small)
 
     def start(stream, work):
-        report = jobs.critical_orders_stream(stream.drop("part"), run.inputs.orders,
-                                             run.inputs.customers, run.rate)
+        report = jobs.critical_orders_stream(stream.drop("part"), lookups(run), run.rate)
         return jobs.append_to_files(report, f"{work}/sink", f"{work}/checkpoint")
 
     def check(work):
@@ -82,3 +90,38 @@ def test_critical_orders_stream_with_restart(spark, sf_small, landing):
         assert ok, why
 
     stream_in_two_parts(spark, landing, start, check)
+
+
+@pytest.mark.parametrize("job", ["fact", "methods", "contracts"])
+def test_further_streams_with_restart(spark, sf_small, landing, job):
+    run = PaymentsRun(spark, sf_small)
+
+    def start(stream, work):
+        stream = stream.drop("part")
+        sink, checkpoint = f"{work}/sink", f"{work}/checkpoint"
+        if job == "contracts":
+            return jobs.replace_result(jobs.contract_monitor_stream(stream), sink, checkpoint)
+        fact = jobs.fact_stream(stream, lookups(run), run.rate)
+        if job == "fact":
+            return jobs.append_to_files(fact, sink, checkpoint)
+        return jobs.replace_result(jobs.revenue_by_key_stream(fact, "payment_type"), sink, checkpoint)
+
+    def check(work):
+        expected = {"fact": lambda: run.fact, "methods": lambda: run.by_method,
+                    "contracts": lambda: quality.payment_contract_report(run.inputs.payments).select("rule", "violations")
+                    .filter("rule IN ('non_negative_amount', 'min_installments')")}[job]()
+        ok, why = same_rows(spark.read.parquet(f"{work}/sink").collect(), expected.collect())
+        assert ok, why
+
+    stream_in_two_parts(spark, landing, start, check)
+
+
+def test_rate_stream_with_restart(spark, sf_small):
+    fx = spark.read.parquet(f"{sf_small}/fx_responses.parquet")
+    work = tempfile.mkdtemp(prefix="paylens-stream-")
+    for part in range(2):
+        fx.filter(fx["response_id"] % 2 == part).write.parquet(f"{work}/inbox/part={part}")
+        stream = jobs.read_stream(spark, f"{work}/inbox", FX_RESPONSES, max_files_per_trigger=1).drop("part")
+        jobs.replace_result(jobs.fx_rate_stream(stream), f"{work}/sink", f"{work}/checkpoint").awaitTermination()
+    ok, why = same_rows(spark.read.parquet(f"{work}/sink").collect(), fx_rate_for_run(fx).collect())
+    assert ok, why
