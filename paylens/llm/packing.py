@@ -7,13 +7,16 @@ at the end of the tasks is packed once more, together.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,8 +58,10 @@ def encoded_texts(texts, known: dict[str, bytes], encode_words, split=_blank_sep
                for word, code in zip(words, row) if code is None}
         if new:
             if len(known) + len(new) > REMEMBERED_WORDS:
+                recent = {word: code for words, row in zip(group, found)
+                          for word, code in zip(words, row) if code is not None}
                 known.clear()
-                new = {word for words in group for word in words}
+                known.update(recent)
             new = list(new)
             known.update(zip(new, encode_words(new)))
             found = [map(known.get, words) if None in row else row for words, row in zip(group, found)]
@@ -88,12 +93,67 @@ def encoded_texts(texts, known: dict[str, bytes], encode_words, split=_blank_sep
             parts = []
 
 
+class LatinWords:
+    """Ids of words in Latin-1 letters, digits and ASCII signs, for BPE tokenizers that mark word ends.
+
+    A part of a word and its end mark, here a blank, are merged as bytes. Pairs merge
+    by the vocabulary's order, as they do in the tokenizers library, at half its time or less.
+    """
+
+    SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+    WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+    PART = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ a-zß-öø-ÿ0-9]+")
+
+    def __init__(self, definition: dict):
+        suffix = definition["model"]["end_of_word_suffix"]
+        special = {token["content"] for token in definition["added_tokens"]}
+        # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = (b for b in range(256) if b not in printable)
+        to_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {}
+        for token, number in definition["model"]["vocab"].items():
+            if token not in special:
+                stem = token.removesuffix(suffix) or token
+                ranks[bytes(to_byte[c] for c in stem) + (b" " if stem != token else b"")] = number
+        self.blank = ranks[b" "]
+        self.encoding = tiktoken.Encoding("words", pat_str="[^ ]* ", mergeable_ranks=ranks, special_tokens={})
+
+    @classmethod
+    def of(cls, definition: dict) -> LatinWords | None:
+        """The encoder for a definition, or None if that splits or merges words in another way."""
+        model, normalizer, splitter = (definition.get(k) or {} for k in ("model", "normalizer", "pre_tokenizer"))
+        steps = splitter.get("pretokenizers", [])
+        fits = (model.get("type") == "BPE" and model.get("end_of_word_suffix")
+                and not any(model.get(k) for k in ("dropout", "ignore_merges", "continuing_subword_prefix"))
+                and [n["type"] for n in normalizer.get("normalizers", [])] == cls.NORMALIZERS
+                and [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["pattern"] == {"Regex": cls.SPLIT}
+                and all(token["content"].startswith("<|") for token in definition["added_tokens"]))
+        return cls(definition) if fits else None
+
+    def covers(self, word: str) -> bool:
+        return "<|" not in word and self.WORD.fullmatch(word) is not None
+
+    def encode(self, words: list[str]) -> np.ndarray:
+        """The words' ids, each word's followed by ``blank``."""
+        parts = self.PART.sub(r"\g<0> ", " ".join(words).lower() + " ")
+        return np.array(self.encoding.encode_ordinary(parts), dtype="<u4")
+
+
+def _cut(ids: np.ndarray, mark: int) -> list[bytes]:
+    """The ids before each ``mark``, as bytes."""
+    codes, ends = ids.tobytes(), (4 * np.flatnonzero(ids == mark)).tolist()
+    return [codes[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+
+
 class WordEncoder:
     """Token ids of texts, for tokenizers in which white space never shares a token with a word."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.latin = LatinWords.of(json.loads(definition))
         self.known: dict[str, bytes] = {}
         # A character that is a token of its own between blanks parts words that are encoded together.
         self.mark = self._ids("\0")
@@ -105,14 +165,15 @@ class WordEncoder:
     def _encode_words(self, words: list[str]):
         for i in range(0, len(words), 1000):
             some = words[i:i + 1000]
-            text = " \0 ".join(some)
-            if not self.together or text.count("\0") >= len(some):
-                yield from (self._ids(word).tobytes() for word in some)
-                continue
-            ids = self._ids(text)
-            ends = 4 * np.flatnonzero(ids == self.mark[0])
-            codes = ids.tobytes()
-            yield from (codes[start:end] for start, end in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(codes)]))
+            latin = [word for word in some if self.latin.covers(word)] if self.latin else []
+            codes = dict(zip(latin, _cut(self.latin.encode(latin), self.latin.blank))) if latin else {}
+            others = [word for word in some if word not in codes]
+            text = " \0 ".join([*others, ""])
+            if self.together and text.count("\0") == len(others):
+                codes.update(zip(others, _cut(self._ids(text), self.mark[0])))
+            else:
+                codes.update((word, self._ids(word).tobytes()) for word in others)
+            yield from map(codes.get, some)
 
     def encode(self, texts):
         """Yield each text's ids as little-endian unsigned 32-bit numbers."""
