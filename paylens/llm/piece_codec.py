@@ -22,6 +22,36 @@ BLANK = "▁"
 _UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
+class Compatible(dict):
+    """Whether two neighbouring pieces stay as they are when their joined text is merged again; bounded memory."""
+
+    def __init__(self, scores: dict[str, float]):
+        super().__init__()
+        self.scores = scores
+
+    def merged(self, text: str) -> list[str]:
+        """A short text's pieces by merging the best-scored neighbours, leftmost first."""
+        score = self.scores.get
+        parts = list(text)
+        pairs = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > -np.inf:
+            at = pairs.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(pairs):
+                pairs[at] = score(parts[at] + parts[at + 1], -np.inf)
+        return parts
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) > 500_000:
+            self.clear()
+        left, right = pair
+        fits = self[pair] = self.merged(left + right) == ([left, right] if left else [right])
+        return fits
+
+
 class PieceEncoder:
     """Ids of texts for one BPE model whose pieces hold blanks only at their start."""
 
@@ -29,66 +59,55 @@ class PieceEncoder:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         normal = [i for i in range(self.model.vocab_size()) if not (
             self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) or self.model.is_unused(i))]
-        self.ids = {self.model.id_to_piece(i): i for i in normal}
-        self.scores = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
-        self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        scores = {self.model.id_to_piece(i): self.model.get_score(i) for i in normal}
+        self.codes = {self.model.id_to_piece(i): i.to_bytes(4, "little") for i in normal}
+        self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>").to_bytes(4, "little") for b in range(256)]
+        self.characters = {piece for piece in scores if len(piece) == 1}
         self.pieces = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.pieces.add_word(piece, len(piece))
+        # The longest piece that starts a piece and is shorter, or an empty text.
+        self.shorter: dict[str, str] = {}
+        for piece in scores:
+            self.pieces.add_word(piece, piece)
+            self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in scores), "")
         self.pieces.make_automaton()
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.compatible = Compatible(scores)
         self.known: dict[str, bytes] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """A short text's pieces by merging the best-scored neighbours, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max(((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))))
-            if score == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
-
-    def _fits(self, left: str, right: str) -> bool:
-        key = left, right
-        if key not in self.compatible:
-            if len(self.compatible) > 500_000:
-                self.compatible.clear()
-            self.compatible[key] = self.merged(left + right) == ([left, right] if left else [right])
-        return self.compatible[key]
-
     def split(self, text: str) -> list[str]:
         """The pieces of a text whose characters all are pieces."""
-        longest = [0] * len(text)
-        for end, length in self.pieces.iter(text):
-            longest[end + 1 - length] = max(longest[end + 1 - length], length)
-        open_places = bytearray(b"\1") * (len(text) + 1)
+        compatible, shorter = self.compatible, self.shorter
+        # Matches come by their end, so the last one from a place is its longest.
+        longest = [""] * (len(text) + 1)
+        for end, piece in self.pieces.iter(text):
+            longest[end + 1 - len(piece)] = piece
+        failed = bytearray(len(text) + 1)
         found: list[str] = []
-        at, length = 0, longest[0] if text else 0
+        at, last, piece = 0, "", longest[0]
         while at < len(text):
-            last = found[-1] if found else ""
-            while length and not (text[at:at + length] in self.ids and open_places[at + length]
-                                  and self._fits(last, text[at:at + length])):
-                length -= 1
-            if length:
-                found.append(text[at:at + length])
-                at += length
-                length = longest[at] if at < len(text) else 0
+            while piece and (failed[at + len(piece)] or not compatible[last, piece]):
+                piece = shorter[piece]
+            if piece:
+                found.append(piece)
+                at += len(piece)
+                last, piece = piece, longest[at]
             else:
-                open_places[at] = 0
-                length = len(found.pop())
-                at -= length
+                failed[at] = 1
+                at -= len(last)
+                piece = shorter[found.pop()]
+                last = found[-1] if found else ""
         return found
 
     def _encode_unit(self, unit: str) -> bytes:
-        ids, start = [], 0
+        if self.characters.issuperset(unit):
+            return b"".join([self.codes[piece] for piece in self.split(unit)])
+        codes, start = [], 0
         for i, character in enumerate(unit):
-            if character not in self.ids:
-                ids += [self.ids[piece] for piece in self.split(unit[start:i])]
-                ids += [self.bytes[b] for b in character.encode()]
+            if character not in self.characters:
+                codes += [self.codes[piece] for piece in self.split(unit[start:i])]
+                codes += [self.bytes[b] for b in character.encode()]
                 start = i + 1
-        ids += [self.ids[piece] for piece in self.split(unit[start:])]
-        return np.array(ids, dtype="<u4").tobytes()
+        codes += [self.codes[piece] for piece in self.split(unit[start:])]
+        return b"".join(codes)
 
     def encode(self, texts):
         """Yield each text's ids as little-endian unsigned 32-bit numbers."""
