@@ -2,8 +2,10 @@
 
 Vectors get one more component so that all have the same length; the largest
 inner product is then the smallest distance, and the triangle inequality can
-leave out whole branches of a tree. Dividing the search radius by ``factor``
-leaves out more; with a factor of 1 the search is exact.
+leave out whole branches of a tree. With a ``factor`` of 1 the search is exact.
+Dividing the search radius by a larger one leaves out more, but loses
+neighbours: most of them where a few vectors are much longer than the rest,
+because the added component then makes up nearly all of every distance.
 """
 
 from __future__ import annotations
@@ -18,13 +20,16 @@ from paylens.llm.storage import written
 SHARD_ROWS = 20_000
 QUERY_ROWS = 5_000
 LEAF_ROWS = 256
+# Share of the squared lengths by which rounding may make a squared distance too small.
+ROUNDING = 1e-12
 
 
 class VantageTree:
-    """Rows split by their distance from a vantage point until few are left."""
+    """Points of equal length, split by their distance from a vantage point until few are left."""
 
     def __init__(self, points: np.ndarray):
         self.points = points
+        self.square = (points ** 2).sum(axis=1).max()
         self.root = self._build(np.arange(len(points)))
 
     def _build(self, rows: np.ndarray):
@@ -41,15 +46,23 @@ class VantageTree:
     def nearest(self, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
         """Rows of the ``k`` nearest points of each query, -1 where there are fewer."""
         found = np.full((len(queries), k), -1)
-        distance = np.full((len(queries), k), np.inf)
+        # Inner products decide, as distances between long points would round small differences away.
+        product = np.full((len(queries), k), -np.inf)
+        squares = (queries ** 2).sum(axis=1) + self.square
+
+        def radius_of(who):
+            """The distance within which a point would be among the nearest so far."""
+            square = np.maximum(squares[who] - 2 * product[who].min(axis=1), 0)
+            return np.sqrt(square + ROUNDING * squares[who]) / factor
 
         def scan(leaf, who):
-            square = (queries[who] ** 2).sum(1)[:, None] + (self.points[leaf] ** 2).sum(1)[None, :] \
-                - 2 * queries[who] @ self.points[leaf].T
-            near = np.concatenate([distance[who], np.sqrt(np.maximum(square, 0))], axis=1)
+            new = queries[who] @ self.points[leaf].T
+            better = (new > product[who].min(axis=1)[:, None]).any(axis=1)
+            who, new = who[better], new[better]
+            near = np.concatenate([product[who], new], axis=1)
             rows = np.concatenate([found[who], np.broadcast_to(leaf, (len(who), len(leaf)))], axis=1)
-            best = np.argpartition(near, k - 1, axis=1)[:, :k]
-            distance[who] = np.take_along_axis(near, best, axis=1)
+            best = np.argpartition(-near, k - 1, axis=1)[:, :k]
+            product[who] = np.take_along_axis(near, best, axis=1)
             found[who] = np.take_along_axis(rows, best, axis=1)
 
         def visit(node, who, first):
@@ -65,10 +78,10 @@ class VantageTree:
                 return
             centre, radius, inner, outer = node
             away = np.linalg.norm(queries[who] - centre, axis=1)
-            reach = 0.0 if first else distance[who].max(axis=1) / factor
+            reach = 0.0 if first else radius_of(who)
             visit(inner, who[away < radius + reach], first)
             if not first:
-                reach = distance[who].max(axis=1) / factor
+                reach = radius_of(who)
             visit(outer, who[away >= radius - reach], first)
 
         home = np.zeros(len(queries), dtype=np.int64)
@@ -104,7 +117,7 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, k: int, factor: float)
     return pd.concat(rows)
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.2) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query vector.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``,
