@@ -269,7 +269,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of every near-duplicate group, with all its columns.
 
-    A repeated row of a kept document is dropped too.
+    Every row is judged by its own text, whether its id is missing or repeated,
+    so a repeated row of a kept document is dropped too. The row with the
+    smallest id stays, one without an id only if no other has one. Rows whose
+    text is null or holds no words are near no other row and all stay.
     """
-    dropped = near_duplicate_groups(docs, words, percent).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+                   "near-duplicates")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent)
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
+    kept = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row") \
+        .groupBy("component_id").agg(first.alias("row")).select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
