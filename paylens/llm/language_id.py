@@ -2,6 +2,7 @@
 
 One Bloom filter per language, stored bit-sliced: each position holds a bit
 mask of languages, so a few lookups give every language that knows an n-gram.
+A mask has as many 64-bit words as the languages need.
 A text's language is the one that knows most of its n-grams, after taking off
 the share its filter would claim by chance.
 """
@@ -16,8 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled texts that the filters are built from, about.
+# Labelled texts that the filters are built from, about, and how many of them a rare language has at least.
 TRAINING_ROWS = 20_000
+LANGUAGE_ROWS = 200
 NGRAM_LETTERS = (3, 4)
 # An n-gram belongs to a language if it makes up this share of its n-grams, and has there at least this
 # fraction of its highest share in any language.
@@ -25,7 +27,8 @@ LEAST_SHARE = 1e-5
 LEAST_OF_HIGHEST = 0.5
 FILTER_BITS = 20
 HASHES = 2
-MAX_LANGUAGES = 64
+# Languages in one word of a bit mask.
+WORD_LANGUAGES = 64
 # Characters of a text looked up at a time.
 PART_CHARACTERS = 1 << 20
 
@@ -68,7 +71,10 @@ def ngram_hashes(text: str | None) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Languages, the most frequent first, their bit-sliced filter and each one's chance of a false hit."""
+    """Languages, the most frequent first, their bit-sliced filter and each one's chance of a false hit.
+
+    ``masks`` has one row per 64 languages and one column per filter position.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
@@ -81,14 +87,17 @@ def _positions(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def fit_languages(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageFilters:
-    """Build the filters from ``text`` and ``lang``, on about ``training_rows`` rows at most.
+    """Build the filters from ``text`` and ``lang``, for every language that labels a text.
 
-    Rows with a null language or text are ignored; the 64 most frequent languages count.
+    Rows with a null language or text are ignored. Of more than ``training_rows``
+    rows about that many are used, and more where rare languages need them.
     """
     labelled = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    total = labelled.count()
+    rows = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    total = sum(rows.values())
     if total > training_rows:
-        labelled = labelled.sample(fraction=training_rows / total, seed=5)
+        labelled = labelled.sampleBy("lang", {lang: min(1.0, max(training_rows / total, LANGUAGE_ROWS / n))
+                                              for lang, n in rows.items()}, seed=5)
 
     def count(frames):
         for frame in frames:
@@ -101,21 +110,21 @@ def fit_languages(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> La
     counts = labelled.mapInPandas(count, "lang string, ngram long, seen long") \
         .groupBy("lang", "ngram").agg(F.sum("seen").alias("seen")).persist()
     totals = {row["lang"]: row["total"] for row in counts.groupBy("lang").agg(F.sum("seen").alias("total"))
-              .orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES).collect()}
+              .orderBy(F.desc("total"), "lang").collect()}
     # At most 1 / LEAST_SHARE n-grams of a language reach that share, so this table is bounded.
     share = F.col("seen") / F.create_map(*[F.lit(x) for item in totals.items() for x in item])[F.col("lang")] \
         if totals else F.lit(0.0)
     known = counts.withColumn("share", share).filter(F.col("share") >= LEAST_SHARE).toPandas()
     counts.unpersist()
     known = known[known["share"] >= LEAST_OF_HIGHEST * known.groupby("ngram")["share"].transform("max")]
-    masks = np.zeros(1 << FILTER_BITS, dtype=np.uint64)
+    masks = np.zeros((-(-len(totals) // WORD_LANGUAGES), 1 << FILTER_BITS), dtype=np.uint64)
     false_hits = []
     for i, lang in enumerate(totals):
         hashes = known.loc[known["lang"] == lang, "ngram"].to_numpy(dtype=np.int64).view(np.uint64)
-        bit = np.uint64(1 << i)
+        word, bit = masks[i // WORD_LANGUAGES], np.uint64(1 << i % WORD_LANGUAGES)
         for positions in _positions(hashes):
-            masks[np.unique(positions)] |= bit
-        false_hits.append(((masks & bit) != 0).mean() ** HASHES)
+            word[np.unique(positions)] |= bit
+        false_hits.append(((word & bit) != 0).mean() ** HASHES)
     return LanguageFilters(tuple(totals), masks, np.array(false_hits))
 
 
@@ -123,8 +132,10 @@ def identify(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
     """The language of a text and its share of all languages' corrected hits."""
     hits, total = np.zeros(len(filters.languages)), 0
     for hashes in ngram_hashes(text):
-        found = np.bitwise_and.reduce([filters.masks[p] for p in _positions(hashes)])
-        hits += [np.count_nonzero(found & np.uint64(1 << i)) for i in range(len(hits))]
+        positions = _positions(hashes)
+        found = [np.bitwise_and.reduce([word[p] for p in positions]) for word in filters.masks]
+        hits += [np.count_nonzero(found[i // WORD_LANGUAGES] & np.uint64(1 << i % WORD_LANGUAGES))
+                 for i in range(len(hits))]
         total += len(hashes)
     if not total and not any(c.isalpha() for c in text or "") or not len(hits):
         return "und", 0.0
