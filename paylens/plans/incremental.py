@@ -2,7 +2,9 @@
 
 Below ``root`` every run has one folder each for the payments and orders that
 it took and for the fact rows that it added, plus a record written last. A run
-that was stopped has no record, so the next one writes its folders anew.
+that was stopped has no record, so the next one writes its folders anew. Rows
+without a landing time are stored apart as well: only a comparison with those
+taken before tells which of them are new.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from paylens.operators import facts, quality
 from paylens.plans.publish import path_exists
 
 STORED_COLUMNS = facts.FACT_COLUMNS[:-1]
+ORDER_COLUMNS = ["order_id", "customer_id", "order_status"]
 RUN_SCHEMA = "run bigint, until bigint, payments_taken bigint, orders_taken bigint"
 
 
@@ -38,10 +41,22 @@ class FactStore:
             return like.limit(0)
         return self.spark.read.schema(like.schema).parquet(*[f"{self.root}/{kind}/{i + 1}" for i in range(runs)])
 
+    def _undated(self, kind: str, done: int, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that no finished run has taken, stored for the runs after this one."""
+        folders = [f"{self.root}/undated_{kind}/{i + 1}" for i in range(done)]
+        # Stores may hold runs from before such rows were taken.
+        folders = [folder for folder in folders if path_exists(self.spark, folder)]
+        if folders:
+            rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(*folders))
+        path = f"{self.root}/undated_{kind}/{done + 1}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def load(self, payments: DataFrame, orders: DataFrame, customers: DataFrame,
              until: dt.datetime | None = None) -> None:
         """Take the rows landed since the last run and before ``until`` (None: all) and add their fact rows.
 
+        Rows whose ``loaded_at`` is null are taken once, by a run without ``until``.
         New payments meet every order taken so far; payments of earlier runs
         meet only the new orders, whether they waited for one or gain a repeat.
         """
@@ -54,13 +69,17 @@ class FactStore:
         else:
             end = max(int(until.timestamp()) * 1_000_000 + until.microsecond, since or 0)
 
-        def new(df: DataFrame) -> DataFrame:
-            df = df.filter(F.col("loaded_at") < F.timestamp_micros(F.lit(end)))
-            return df if since is None else df.filter(F.col("loaded_at") >= F.timestamp_micros(F.lit(since)))
+        def new(df: DataFrame, kind: str, columns: list[str]) -> DataFrame:
+            dated = df.filter(F.col("loaded_at") < F.timestamp_micros(F.lit(end)))
+            if since is not None:
+                dated = dated.filter(F.col("loaded_at") >= F.timestamp_micros(F.lit(since)))
+            undated = df.filter(F.col("loaded_at").isNull() & F.lit(until is None))
+            return dated.select(*columns).unionByName(self._undated(kind, done, undated.select(*columns)))
 
         run = done + 1
-        valid = quality.valid_payments(new(payments)).select(*facts.PAYMENT_FACT_COLUMNS)
-        active = quality.active_orders(new(orders)).select("order_id", "customer_id", "order_status")
+        landed_payments = new(payments, "payments", facts.PAYMENT_FACT_COLUMNS)
+        landed_orders = new(orders, "orders", ORDER_COLUMNS)
+        valid, active = quality.valid_payments(landed_payments), quality.active_orders(landed_orders)
         valid.write.mode("overwrite").parquet(f"{self.root}/payments/{run}")
         active.write.mode("overwrite").parquet(f"{self.root}/orders/{run}")
 
@@ -71,7 +90,7 @@ class FactStore:
         added = facts.join_customers(on_time.withColumn("late", F.lit(False))
                                      .unionByName(late.withColumn("late", F.lit(True))), customers)
         added.write.mode("overwrite").parquet(f"{self.root}/fact/{run}")
-        record = [(run, end, new(payments).count(), new(orders).count())]
+        record = [(run, end, landed_payments.count(), landed_orders.count())]
         self.spark.createDataFrame(record, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
 
     def _fact_rows(self) -> DataFrame:

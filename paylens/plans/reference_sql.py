@@ -500,6 +500,8 @@ orders_paid AS (SELECT order_id, string_agg(DISTINCT payment_type, '+' ORDER BY
 SELECT methods, COUNT(*) AS orders, SUM(n)::BIGINT AS payments, SUM(brl) AS revenue_brl
 FROM orders_paid GROUP BY methods"""
 
+# Rows without a landing time enter with the last run.
+_LANDED = "COALESCE({}loaded_at, TIMESTAMPTZ '2026-01-01 00:00:00+00')"
 INCREMENTAL_FACT_LOAD_SQL = f"""WITH {VALID_CTE.strip()},
 periods AS (
   SELECT * FROM (VALUES (1, TIMESTAMPTZ '1900-01-01 00:00:00+00', TIMESTAMPTZ '2025-06-01 00:00:00+00'),
@@ -508,12 +510,12 @@ periods AS (
                 ) t(run, since, until)
 ),
 fact AS (
-  SELECT p.payment_value, p.loaded_at AS paid, greatest(p.loaded_at, o.loaded_at) AS entered
+  SELECT p.payment_value, {_LANDED.format('p.')} AS paid, greatest({_LANDED.format('p.')}, {_LANDED.format('o.')}) AS entered
   FROM valid p JOIN active o ON p.order_id = o.order_id
   JOIN shop_customers c ON o.customer_id = c.customer_id
 )
-SELECT run, (SELECT COUNT(*) FROM order_payments WHERE loaded_at >= since AND loaded_at < until) AS payments_taken,
-       (SELECT COUNT(*) FROM shop_orders WHERE loaded_at >= since AND loaded_at < until) AS orders_taken,
+SELECT run, (SELECT COUNT(*) FROM order_payments WHERE {_LANDED.format('')} >= since AND {_LANDED.format('')} < until) AS payments_taken,
+       (SELECT COUNT(*) FROM shop_orders WHERE {_LANDED.format('')} >= since AND {_LANDED.format('')} < until) AS orders_taken,
        (SELECT COUNT(*) FROM fact WHERE entered >= since AND entered < until) AS fact_rows_added,
        (SELECT COUNT(*) FROM fact WHERE entered >= since AND entered < until AND paid < since) AS late_matches,
        (SELECT COUNT(*) FROM fact WHERE entered < until) AS fact_rows,

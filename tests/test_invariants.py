@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.operators import aggregates as agg
 from paylens.operators import facts, quality
@@ -131,6 +132,24 @@ def test_stored_fact_does_not_depend_on_the_run_times(spark, sf_small, tmp_path)
     assert [rows[n]["fact_rows_added"] for n in (2, 4)] == [0, 0]
 
 
+def test_stored_fact_takes_rows_without_a_landing_time_once(spark, sf_small, tmp_path):
+    run = PaymentsRun(spark, sf_small)
+
+    def undated(df, one_in):
+        return df.withColumn("loaded_at", F.when(F.crc32("order_id") % one_in > 0, F.col("loaded_at")))
+
+    payments, orders = undated(run.inputs.payments, 5), undated(run.inputs.orders, 7)
+    early = payments.filter("loaded_at is not null or crc32(order_id) % 2 = 0")
+    store = FactStore(spark, str(tmp_path / "fact"))
+    for landed, until in ((early, datetime(2025, 3, 7, tzinfo=timezone.utc)), (early, None), (payments, None), (payments, None)):
+        store.load(landed, orders, run.inputs.customers, until)
+    ok, why = same_rows(store.fact().collect(), run.fact.drop("payment_value_clp").collect())
+    assert ok, why
+    taken = {r["run"]: r["payments_taken"] for r in store.runs().collect()}
+    assert taken[3] == payments.count() - early.count() > 0 and taken[4] == 0
+    assert taken[1] + taken[2] == early.count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_profile_matches_plain_counts(spark, data_dir, folder):
     found = {(r["table_name"], r["column_name"]): tuple(r)[2:]
