@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import (language_id, near_duplicates, packing, piece_codec, quality_cascade, secret_scan, toxicity,
-                         url_rules, vector_search, warc)
+from paylens.llm import (centroids, language_id, merkle, mixing, near_duplicates, packing, piece_codec, quality_cascade,
+                         secret_scan, toxicity, url_rules, vector_search, warc)
 from paylens.session import new_run_dir
 
 URL_RULES = [url_rules.UrlRule(*rule) for rule in (
@@ -108,3 +108,33 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's cluster of 40, after five rounds of k-means in whole numbers."""
+    return centroids.cluster_vectors(table(spark, source_dir, "embeddings"))
+
+
+def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's digest and proof in a Merkle tree per language, and whether a copy of it still verifies.
+
+    The copies of a third of the documents are altered: their text is lower-cased.
+    """
+    docs = table(spark, source_dir, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = F.when(fold(F.col("doc_id"), 3) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    head = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(*head, F.col("text")).alias("leaf"),
+                         merkle.row_digest(*head, text).alias("copy"))
+    found = merkle.merkle_proofs(leaves, "lang", "doc_id", "leaf") \
+        .withColumn("folded", merkle.folded(F.col("row.copy"), F.col("proof")))
+    digests = {"leaf": F.col("row.leaf"), "subroot": F.col("subroot"), "root": F.col("root"),
+               "proof_sha256": merkle.proof_digest(F.col("proof")), "folded_root": F.col("folded")}
+    return found.select("row.doc_id", *[merkle.hex_text(value).alias(name) for name, value in digests.items()],
+                        (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    found = mixing.mix_sources(table(spark, source_dir, "documents"))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
