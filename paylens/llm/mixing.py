@@ -5,7 +5,8 @@ document a fractional number of times. The whole copies are certain. The
 fractions are rounded in pairs: words move at random from one document to the
 other until one of them is in or out completely, so what a source takes in all
 never changes. Each bounded block of documents leaves one open fraction, and
-blocks of these are rounded again until every source has a single one left.
+blocks of these are rounded again until every source has a single one left. That
+one meets a block held back for it, whose documents make up for its rounding.
 """
 
 from __future__ import annotations
@@ -98,18 +99,41 @@ def _is_in(item: Column) -> Column:
     return 2 * item["mass"] > item["size"]
 
 
+def _words_gained(item: Column) -> Column:
+    """Words that a source gains if the item changes between in and out."""
+    return F.when(_is_in(item), -item["size"]).otherwise(item["size"])
+
+
+def _changed(item: Column) -> Column:
+    return item.withField("mass", item["size"] - item["mass"])
+
+
 def _evened(last: Column, settled: Column) -> Column:
-    """A source's final block with its last open item rounded, and others changed where that makes up for the error."""
+    """A source's final block with its last open item rounded, and others changed where that makes up for the error.
+
+    From the largest down every item changes that brings the source closer to
+    its target; then the two whose change together brings it closest.
+    """
     def change(state: Column, item: Column) -> Column:
-        words = F.when(_is_in(item), -item["size"]).otherwise(item["size"])
+        words = _words_gained(item)
         better = F.abs(state["missing"] - words) < F.abs(state["missing"])
         return F.struct(F.when(better, state["missing"] - words).otherwise(state["missing"]).alias("missing"),
-                        F.array_append(state["items"], F.when(better, item.withField("mass", item["size"] - item["mass"]))
-                                       .otherwise(item)).alias("items"))
+                        F.array_append(state["items"], F.when(better, _changed(item)).otherwise(item)).alias("items"))
+
+    def change_two(state: Column) -> Column:
+        def best_partner(item: Column, i: Column) -> Column:
+            # The first partner is the item itself: it changes alone.
+            return F.array_min(F.transform(F.slice(state["items"], i + 1, F.size(state["items"])), lambda other, j: F.struct(
+                F.abs(state["missing"] - _words_gained(item) - F.when(j > 0, _words_gained(other)).otherwise(0)).alias("left"),
+                i.alias("one"), (i + j).alias("two"))))
+
+        return bound(F.array_min(F.transform(state["items"], best_partner)), lambda best: F.transform(
+            state["items"], lambda item, i: F.when((best["left"] < F.abs(state["missing"])) & (
+                (i == best["one"]) | (i == best["two"])), _changed(item)).otherwise(item)))
 
     missing = last["mass"] - F.when(_is_in(last), last["size"]).otherwise(0)
     start = F.struct(missing.alias("missing"), F.array(last).alias("items"))
-    return F.aggregate(_largest_first(settled), start, change)["items"]
+    return bound(F.aggregate(_largest_first(settled), start, change), change_two)
 
 
 def _each_row(items: DataFrame) -> DataFrame:
@@ -129,8 +153,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
     ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are ignored.
     Returns ``doc_id``, its ``size`` in words, ``source``, ``source_size``,
     ``target`` and ``copies``, at most ``most``, one row per input row. What the
-    last open document of a source would miss is made up for by smaller ones of
-    its block. The same documents give the same mix, however they are partitioned.
+    last open document of a source would miss is made up for by others of its
+    block. The same documents give the same mix, however they are partitioned.
 
     A null source is a source, and a null text has no words. Documents without
     words are taken, or not, like the certain part of others. Rows that repeat an id share their copies evenly.
@@ -154,21 +178,32 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
     items = written(items, "mixing")
 
     done = [items.filter("item.mass = 0").select(*_SOURCE, "item.doc_id", "item.size", "item.rows", "item.copies")]
-    open_items = items.filter("item.mass > 0")
-    blocks = targets.agg(F.max("blocks")).first()[0] or 0
-    while blocks:
+
+    def rounded(open_items: DataFrame, last: bool) -> DataFrame:
+        """One row per block with the item still open; the others of the block are done."""
         block = open_items.groupBy(*_SOURCE, "block", "blocks").agg(F.collect_list("item").alias("items"))
-        rounded = bound(_largest_first(F.col("items")), lambda items: _rounded(items, seed))
-        block = written(block.select(*_SOURCE, "block", "blocks", rounded.alias("found"))
+        found = bound(_largest_first(F.col("items")), lambda items: _rounded(items, seed))
+        block = written(block.select(*_SOURCE, "block", "blocks", found.alias("found"))
                         .select(*_SOURCE, "block", "blocks", "found.*"), "mixing")
-        final = F.when(F.col("blocks") == 1, _evened(F.col("open"), F.col("settled"))).otherwise(F.col("settled"))
-        done.append(block.select(*_SOURCE, F.explode(final).alias("item")).withColumn(
-            "copies", F.col("item.copies") + _is_in(F.col("item")).cast("long"))
-            .select(*_SOURCE, "item.doc_id", "item.size", "item.rows", "copies"))
-        open_items = block.filter("blocks > 1").select(
-            *_SOURCE, F.expr(f"block div {BLOCK_ROWS}").alias("block"),
+        settled = _evened(F.col("open"), F.col("settled")) if last else F.col("settled")
+        done.append(block.select(*_SOURCE, F.explode(settled).alias("item")).select(
+            *_SOURCE, "item.doc_id", "item.size", "item.rows",
+            (F.col("item.copies") + _is_in(F.col("item")).cast("long")).alias("copies")))
+        return block
+
+    # A source's first block waits for the open items of all others, so that there is choice in evening out the end.
+    ends = items.filter("item.mass > 0 and block = 0").withColumn("blocks", F.lit(1).cast("long"))
+    open_items = items.filter("item.mass > 0 and block > 0") \
+        .withColumn("block", F.col("block") - 1).withColumn("blocks", F.col("blocks") - 1)
+    blocks = (targets.agg(F.max("blocks")).first()[0] or 1) - 1
+    while blocks:
+        open_items = rounded(open_items, last=False).select(
+            *_SOURCE, F.expr(f"block div {BLOCK_ROWS}").alias("block"), F.col("blocks").alias("before"),
             F.ceil(F.col("blocks") / BLOCK_ROWS).alias("blocks"), F.col("open").alias("item"))
+        ends = ends.unionByName(open_items.filter("before = 1").drop("before"))
+        open_items = open_items.filter("before > 1").drop("before")
         blocks = -(-blocks // BLOCK_ROWS) if blocks > 1 else 0
+    rounded(ends, last=True)
     found = done[0]
     for part in done[1:]:
         found = found.unionByName(part)

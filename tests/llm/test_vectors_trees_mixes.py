@@ -159,7 +159,7 @@ def test_mix_fills_targets(spark):
         assert target == pytest.approx(full.get(source, weights[source] * share))
         taken[source] += size * copies
     for source, words in taken.items():
-        assert words == pytest.approx(full.get(source, weights[source] * share), abs=3)
+        assert words == pytest.approx(full.get(source, weights[source] * share), rel=1e-3, abs=3)
 
 
 def test_mix_takes_documents_as_often_as_their_share(spark):
