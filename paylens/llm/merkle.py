@@ -58,14 +58,13 @@ def _with_siblings(nodes: DataFrame) -> DataFrame:
         .withColumn("step", F.when(F.col("nodes") > 1, step)).drop("siblings")
 
 
-def _levels(leaves: DataFrame) -> list[DataFrame]:
-    """The written levels of all trees, each tree's root alone in the last one."""
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("nodes"))
-    nodes = leaves.join(sizes, "tree")
-    most = sizes.agg(F.max("nodes")).first()[0] or 0
-    levels = []
+def _levels(nodes: DataFrame) -> list[DataFrame]:
+    """The written levels of all trees, from their numbered leaves to each tree's root alone in the last one."""
+    levels, most = [], None
     while True:
         levels.append(written(_with_siblings(nodes), "merkle"))
+        if most is None:
+            most = levels[0].agg(F.max("nodes")).first()[0] or 0
         if most <= 1:
             return levels
         run = F.concat("digest", "step.after")

@@ -9,7 +9,7 @@ from paylens.llm.storage import written
 
 
 def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """``rows`` with ``place``, their position from 0 within their ``group`` by ``order``.
+    """``rows`` with ``place``, their position from 0 within their ``group`` by ``order``, and ``nodes``, the group's size.
 
     ``group`` holds no nulls; nulls in ``order`` come first. Ranges of rows are
     sorted in tasks of their own and counted, so no group, and no run of equal
@@ -22,6 +22,7 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
         .withColumn("_range", F.shiftright("_at", 33))
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.groupBy(group, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows")) \
-        .select(group, "_range", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+        .select(group, "_range", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+                F.sum("_rows").over(Window.partitionBy(group)).alias("nodes"))
     return ranges.join(starts, [group, "_range"]).withColumn("place", F.col("_at") + F.col("_shift")) \
         .drop("_at", "_range", "_shift")
