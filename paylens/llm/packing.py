@@ -28,7 +28,7 @@ OPEN_SEQUENCES = 64
 # Pieces of unfinished sequences that one task packs again at most, about.
 MERGED_PIECES = 200_000
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 100_000
 # Text whose words are looked up together.
 GROUP_CHARACTERS = 1_000_000
 

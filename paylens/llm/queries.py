@@ -56,7 +56,7 @@ def toxicity_model(spark: SparkSession, source_dir: str, held_out: int | None =
     labels = table(spark, source_dir, "labels").select("doc_id", "toxic")
     if held_out is not None:
         labels = labels.filter(fold(F.col("doc_id"), 3) != held_out)
-    return toxicity.fit_toxicity(labels.join(table(spark, source_dir, "documents").select("doc_id", "text"), "doc_id"))
+    return toxicity.fit_toxicity(toxicity.labelled_texts(labels, table(spark, source_dir, "documents")))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

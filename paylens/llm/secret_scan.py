@@ -21,6 +21,8 @@ from paylens.session import new_run_dir
 # Characters that mark matches; no rule matches them.
 _EDGE, _MIDDLE, _STAND_IN = "\x00", "\x01", "\x02"
 _SPANS = "array<struct<start:bigint,end:bigint>>"
+# Matches handled together: running positions then cost little time for any number of matches.
+_GROUP = 64
 _LEDGER = f"blob binary, scans array<struct<rule:string,spans:{_SPANS}>>"
 
 
@@ -45,7 +47,8 @@ RULES = (
                r"([A-Za-z0-9+/_.=-]+)", least_value_length=8),
     SecretRule("access", 1, "(AKIA)", "([A-Z0-9]+)", least_length=16),
     SecretRule("hex", 1, "()", "([0-9a-f]{32,})"),
-    SecretRule("private_key", 1, "(-----BEGIN )", "((?:[A-Z]+ )*PRIVATE KEY-----)"),
+    # Words are taken without going back, so that very long runs of them can't exhaust the stack.
+    SecretRule("private_key", 2, "(-----BEGIN )", "((?:[A-Z]+ )*+(?<= PRIVATE )KEY-----)"),
     SecretRule("web_token", 1, r"(eyJ[A-Za-z0-9_-]{8,}\.)", r"(eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})"),
 )
 
@@ -56,10 +59,16 @@ def _unmarked(text: Column) -> Column:
     return F.when(marked, F.translate(text, _EDGE + _MIDDLE, _STAND_IN * 2)).otherwise(text)
 
 
+def _grouped(items: Column) -> Column:
+    """An array cut into arrays of at most ``_GROUP`` items."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_GROUP))
+    return F.transform(starts, lambda i: F.slice(items, i, _GROUP))
+
+
 def matches(text: Column, rule: SecretRule) -> Column:
     """Start and end (exclusive) in code points of a rule's matches in a text from ``_unmarked``."""
     marked = F.regexp_replace(text, F.lit(rule.lead + rule.value), F.lit(f"{_EDGE}$1{_MIDDLE}$2{_EDGE}"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
+    none = F.array().cast(_SPANS)
 
     def step(state: Column, piece: Column) -> Column:
         value_length = F.length(F.substring_index(piece, _MIDDLE, -1))
@@ -70,8 +79,39 @@ def matches(text: Column, rule: SecretRule) -> Column:
         return F.struct(end.alias("at"), F.when(keep, F.array_append(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    return bound(marked, lambda m: F.when(m.contains(_EDGE), F.aggregate(F.split(m, _EDGE), start, step)["spans"])
-                 .otherwise(F.array().cast(_SPANS)))
+    def group_step(state: Column, pieces: Column) -> Column:
+        found = F.aggregate(pieces, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        return bound(found, lambda f: F.struct(f["at"].alias("at"), F.array_append(state["groups"], f["spans"]).alias("groups")))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_SPANS}>").alias("groups"))
+    return bound(marked, lambda m: F.when(m.contains(_EDGE), bound(F.split(m, _EDGE), lambda pieces: F.flatten(
+        F.aggregate(_grouped(pieces), start, group_step)["groups"]))).otherwise(none))
+
+
+def masked(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with its ``spans``, sorted by start, replaced by ``mask``; spans that overlap share one."""
+    def cut(source: Column, begin: Column, length: Column) -> Column:
+        return source.substr((begin + 1).cast("int"), length.cast("int"))
+
+    def replaced(part: Column, begin: Column, group: Column) -> Column:
+        """A part of the text, starting at ``begin``, that ends with the group's last span."""
+        def step(state: Column, span: Column) -> Column:
+            clear = cut(part, state["at"] - begin, span["start"] - state["at"])
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
+                span["start"] >= state["at"], F.concat(state["pieces"], F.array(clear, F.lit(mask))))
+                .otherwise(state["pieces"]).alias("pieces"))
+
+        start = F.struct(begin.alias("at"), F.array().cast("array<string>").alias("pieces"))
+        return F.array_join(F.aggregate(group, start, step)["pieces"], "")
+
+    def group_step(state: Column, group: Column) -> Column:
+        end = F.greatest(state["at"], F.array_max(F.transform(group, lambda span: span["end"])))
+        return bound(cut(text, state["at"], end - state["at"]), lambda part: F.struct(
+            end.alias("at"), F.array_append(state["parts"], replaced(part, state["at"], group)).alias("parts")))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(_grouped(spans), start, group_step, lambda state: F.concat(
+        F.array_join(state["parts"], ""), cut(text, state["at"], F.length(text))))
 
 
 def _read_ledger(spark, ledger: str) -> DataFrame:
@@ -132,32 +172,26 @@ def scan_documents(docs: DataFrame, ledger: str | None = None, rules=RULES) -> D
     spark = docs.sparkSession
     ledger = ledger or f"{new_run_dir(spark, 'secret-ledger')}/blobs"
     paths = update_ledger(docs, ledger, rules)
-    found = blob_findings(spark, ledger, rules)
+    # Written first, so that Spark can split the many documents that share a text.
+    found = written(blob_findings(spark, ledger, rules), "secret-scan")
     empty = F.array().cast(found.schema["found"].dataType)
     return paths.join(found, "blob", "left").select("doc_id", F.coalesce("found", empty).alias("found"))
 
 
 def redact_secrets(docs: DataFrame, ledger: str | None = None, rules=RULES, mask: str = "[secret]") -> DataFrame:
-    """The documents with every secret replaced by ``mask``; ``n_chars`` follows where it exists."""
+    """The documents with every secret replaced by ``mask``; ``n_chars`` follows where it exists.
+
+    All other columns and rows stay as they are, repeated rows and null texts included.
+    """
     spark = docs.sparkSession
     ledger = ledger or f"{new_run_dir(spark, 'secret-ledger')}/blobs"
     update_ledger(docs, ledger, rules)
-    found = written(blob_findings(spark, ledger, rules), "secret-scan").withColumnRenamed("found", "_found") \
-        .withColumnRenamed("blob", "_blob")
-    joined = docs.join(found, blob_of(docs["text"]) == F.col("_blob"), "left")
-    # Where clear text begins after each secret: the furthest end so far. Overlaps leave no text between.
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    text = F.col("text")
-    cut = F.aggregate("_found", start, lambda state, span: F.struct(
-        F.greatest(state["at"], span["end"]).alias("at"),
-        F.when(span["start"] >= state["at"], F.concat(
-            state["text"], text.substr((state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int")),
-            F.lit(mask))).otherwise(state["text"]).alias("text")),
-        lambda state: F.concat(state["text"], text.substr((state["at"] + 1).cast("int"), F.length(text))))
-    redacted = F.when(F.col("_found").isNull(), text).otherwise(cut)
-    columns = {"text": redacted}
+    found = written(blob_findings(spark, ledger, rules), "secret-scan")
+    text = F.col("doc.text")
+    joined = docs.select(F.struct("*").alias("doc")).join(found, blob_of(text) == F.col("blob"), "left") \
+        .withColumn("text", F.when(F.col("found").isNull(), text).otherwise(masked(text, F.col("found"), mask)))
+    columns = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("_found").isNull(), docs["n_chars"]) \
-            .otherwise(F.length(redacted)).cast(docs.schema["n_chars"].dataType)
-    return joined.select(*[columns[name].alias(name) if name in columns else docs[f"`{name}`"]
-                           for name in docs.columns])
+        columns["n_chars"] = F.when(F.col("found").isNull(), F.col("doc.n_chars")) \
+            .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)
+    return joined.select(*[columns.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns])

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from paylens.llm.storage import written
 
-# Labelled texts that a model is fitted on, about, and entries its lexicon holds at most.
+# Labelled texts that a model is fitted on, about. They bound its lexicon too.
 TRAINING_ROWS = 30_000
-LEXICON_ENTRIES = 20_000
 # An entry needs this many sightings in toxic texts, and this ratio to its rate in others.
 LEAST_SIGHTINGS = 5
 LEAST_RATIO = 4.0
 STEM_LETTERS = range(4, 9)
+# Words whose weight a task remembers.
+REMEMBERED_WORDS = 100_000
 
 # Grammar words in English, French, German and Spanish.
 TARGETS = "you your you're u tu toi vous ton votre du dich ihr euch dein usted tú ti ustedes vosotros".split()
@@ -82,7 +83,7 @@ class _Insults(dict):
         self.lexicon = lexicon
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
         entries = [word, *(word[:n] + "*" for n in STEM_LETTERS if n <= len(word))]
         weight = self[word] = max(self.lexicon.get(entry, 0.0) for entry in entries)
@@ -144,19 +145,31 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     return tuple(float(b) for b in beta)
 
 
-def fit_toxicity(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn a model from ``text`` and ``toxic`` (0 or 1), on about ``training_rows`` rows at most.
+def labelled_texts(labels: DataFrame, docs: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """``text`` and ``toxic`` of about ``training_rows`` labelled documents at most, the same ones every time.
 
-    Rows with a null label or text are ignored. Without toxic rows every score is 0.
+    ``labels`` has ``doc_id`` and ``toxic``, ``docs`` has ``doc_id`` and
+    ``text``. Labels are drawn before any text is read, so only the texts of
+    the drawn ones move. Nulls are never drawn.
     """
-    labelled = labelled.filter("toxic is not null and text is not null").select("text", F.col("toxic").cast("int"))
-    labelled = written(labelled, "toxicity")
-    share = min(1.0, training_rows / max(labelled.count(), 1))
-    sample = labelled.sample(fraction=share, seed=7) if share < 1 else labelled
+    labels = labels.filter("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
+    share = min(1.0, training_rows / max(labels.count(), 1))
+    drawn = labels.filter(F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    # No more rows than are drawn.
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+
+
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Learn a model from ``text`` and ``toxic`` (0 or 1), as ``labelled_texts`` draws them.
 
+    Rows with a null label or text are ignored. Without toxic rows every score is 0.
+    """
+    sample = written(labelled.filter("toxic is not null and text is not null").select("text", F.col("toxic").cast("int")),
+                     "toxicity")
     words = sample.select("toxic", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+(?:'\p{L}+)?)")))).alias("word")) \
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("seen"))
+    words = written(words, "toxicity")
     totals = words.agg(F.sum("toxic"), F.sum("seen")).first()
     if not totals[0]:
         return ToxicityModel({}, (-30.0, 0.0, 0.0, 0.0))
@@ -166,7 +179,7 @@ def fit_toxicity(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> Tox
     other_rate = (F.col("seen") - F.col("toxic") + 0.5) / (totals[1] - totals[0] + 1)
     ratio = F.col("toxic") / F.lit(totals[0]) / other_rate
     chosen = entries.filter(F.col("toxic") >= LEAST_SIGHTINGS).withColumn("ratio", ratio) \
-        .filter(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("toxic"), "entry").limit(LEXICON_ENTRIES)
+        .filter(F.col("ratio") >= LEAST_RATIO)
     lexicon = {row["entry"]: float(np.log(row["ratio"])) for row in chosen.collect()}
 
     def describe(frames):
