@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from paylens.llm.storage import written
 
 
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    """Each node's smallest neighbour or itself; written, so that Spark can split the links of one node in a join."""
+    return written(links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root")), "components")
+
+
 def _link_to_smallest(links: DataFrame) -> DataFrame:
     """Each ``(node, other)`` link replaced by one from ``other`` to the node's smallest neighbour."""
-    smallest = links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
+    smallest = _smallest_neighbours(links)
     moved = links.join(smallest, "node")
     return moved.select(F.explode(F.array(
         F.struct(F.col("other").alias("a"), F.col("root").alias("b")),
@@ -34,8 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.select(F.col("b").alias("node"), F.col("a").alias("other")) \
             .union(links.select(F.col("a").alias("node"), F.col("b").alias("other")))
-        smallest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
-        outward = both.filter("other > node").join(smallest, "node") \
+        outward = both.filter("other > node").join(_smallest_neighbours(both), "node") \
             .select(F.col("other").alias("node"), F.col("root").alias("other"))
         links = written(_link_to_smallest(outward), "components")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -7,11 +7,13 @@ Bands of the signature propose candidates and the full shingle sets decide.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.components import connected_components
@@ -22,9 +24,9 @@ from paylens.llm.storage import written
 # similarity of 0.8 share a band with probability 1 - (1 - 0.8 ** 6) ** 28 = 0.9998.
 PERMUTATIONS = 84
 BAND_ROWS = 6
-# Bucket members are compared in square blocks of about this many rows a side.
+# Rows of a group are compared in square cells of about this many rows a side.
 BLOCK_ROWS = 512
-# Links to one document verified per copy of its text.
+# Followers compared with one copy of their leader's text.
 LINKS_PER_COPY = 1000
 
 _RANDOM = np.random.default_rng(20240229)
@@ -76,30 +78,41 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those ``(a, b)`` pairs of document ids whose full shingle sets are similar enough.
+def leader_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links of documents to the leader they are compared with, by full shingle sets.
 
-    The text of a document with very many pairs is copied, so its pairs spread
-    over tasks.
+    ``texts`` has ``node``, ``leader`` (null: none) and ``text``. A leader's text
+    is sent once per ``LINKS_PER_COPY`` followers, and its set is made once for them.
     """
-    copies = written(pairs.groupBy("b").agg(F.ceil(F.count("*") / LINKS_PER_COPY).alias("copies")), "near-duplicates")
-    spread = written(pairs.join(copies, "b").select("a", "b", F.pmod(F.xxhash64("a"), "copies").alias("copy")),
-                     "near-duplicates")
-    texts = docs.select("doc_id", "text")
-    left = spread.join(texts, F.col("a") == F.col("doc_id")).select("a", "b", "copy", "text")
-    right = copies.join(texts, F.col("b") == F.col("doc_id")).select(
-        "b", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("text").alias("text_b"))
-    both = left.join(right, ["b", "copy"]).select("a", "b", "text", "text_b")
+    leaders = texts.filter("leader is not null").groupBy("leader").agg(
+        F.ceil(F.count("*") / LINKS_PER_COPY).alias("copies"))
+    leaders = written(leaders, "near-duplicates")
+    followers = texts.join(leaders, "leader").select(
+        "leader", F.pmod(F.xxhash64("node"), "copies").alias("copy"), F.lit(1).alias("follows"), "node", "text")
+    first = texts.join(leaders.withColumnRenamed("leader", "name"), F.col("node") == F.col("name")).select(
+        F.col("name").alias("leader"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"),
+        F.lit(0).alias("follows"), "node", "text")
 
     def compare(batches):
+        place, led = None, []
         for batch in batches:
-            keep = []
-            for x, y in zip(shingle_sets(batch.column(2), words), shingle_sets(batch.column(3), words)):
-                shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                keep.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            keep, places = [], zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            for here, follows, own in zip(places, batch.column(2).to_pylist(), shingle_sets(batch.column(4), words)):
+                if here != place:
+                    place, led = here, []
+                if not follows:
+                    # More than one where rows repeat the leader's id.
+                    led.append(own)
+                keep.append(bool(follows) and any(_similar(own, other, percent) for other in led))
+            yield batch.select(["node", "leader"]).filter(pa.array(keep, pa.bool_()))
+
+    return first.union(followers).repartition("leader", "copy").sortWithinPartitions("leader", "copy", "follows") \
+        .mapInArrow(compare, "node long, leader long").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+
 
-    return both.mapInArrow(compare, "a long, b long")
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
+    return shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
 def _groups(batches, keys: int):
@@ -122,7 +135,7 @@ def _groups(batches, keys: int):
 
 
 def _likely_families(frame, least_equal: float, percent: int):
-    """Rows of a block that look similar to a row of another component, each with the first row of its family."""
+    """Rows of a cell that look similar to a row of another component, each with the first row of its family."""
     order = frame.sort_values("root", kind="stable")
     ids, roots, sizes = (order[name].to_numpy() for name in ("node", "root", "n_shingles"))
     sketch = np.frombuffer(b"".join(order["sketch"]), dtype=np.uint8).reshape(len(order), -1)
@@ -138,89 +151,93 @@ def _likely_families(frame, least_equal: float, percent: int):
     return ids[alike], ids[family[alike]]
 
 
-def _block_links(frame, words: int, percent: int):
-    """Links between the components of a block, by full sets; components already joined by one are skipped."""
+def _cell_links(frame, words: int, percent: int):
+    """Links between the components of a cell, by full sets; components already joined by one are skipped."""
     sets = list(shingle_sets(pa.array(frame["text"], pa.string()), words))
-    ids, left = frame["node"].to_numpy(), frame["side"].to_numpy() == 0
-    group = np.unique(frame["root"], return_inverse=True)[1]
-    right = np.flatnonzero(~left)
+    ids, group = frame["node"].to_numpy(), np.unique(frame["root"], return_inverse=True)[1]
     sizes = np.array([len(s) for s in sets])
-    if not left.any() or not len(right):
-        return
     vocabulary, code = np.unique(np.concatenate(sets), return_inverse=True)
-    codes = np.split(code, np.cumsum(sizes)[:-1])
-    others, starts = np.concatenate([codes[j] for j in right]), np.append(0, np.cumsum(sizes[right])[:-1])
+    starts = np.append(0, np.cumsum(sizes)[:-1])
     present = np.zeros(len(vocabulary), dtype=bool)
-    for i in np.flatnonzero(left):
-        present[codes[i]] = True
-        shared = np.add.reduceat(present[others], starts, dtype=np.int64)
-        present[codes[i]] = False
-        for j in right[100 * shared >= percent * (sizes[i] + sizes[right] - shared)]:
+    # Members of the largest component meet the others as those are compared with all.
+    for i in np.flatnonzero(group != np.bincount(group).argmax()):
+        present[code[starts[i]:starts[i] + sizes[i]]] = True
+        shared = np.add.reduceat(present[code], starts, dtype=np.int64)
+        present[:] = False
+        for j in np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes - shared)):
             if group[i] != group[j]:
                 group[group == group[j]] = group[i]
                 yield ids[i], ids[j]
 
 
-def remaining_links(members: DataFrame, sketches: DataFrame, roots: DataFrame, docs: DataFrame, words: int,
+def _cells(people: DataFrame, percent: int) -> DataFrame:
+    """The bounded cells in which rows meet all others of their group that may be as similar as ``percent``.
+
+    ``people`` has ``group``, ``node``, its component ``root`` and ``n_shingles``.
+    Groups of a single component are left out. A group too large for a cell is
+    cut into overlapping ranges of set sizes, as similar sets are of similar
+    size. Rows outside a range's largest component then meet all others, so a
+    large component is never compared with itself.
+    """
+    open_groups = written(people.groupBy("group").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"))
+        .filter("low < high").select("group", "members"), "near-duplicates")
+    # Sizes whose ratio allows the similarity are at most one level apart.
+    level = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / min(percent, 99))))
+    ranged = people.join(open_groups, "group").withColumn("range", F.explode(
+        F.when(F.col("members") > BLOCK_ROWS, F.array(level, level + 1)).otherwise(F.array(F.lit(0).cast("long")))))
+    counts = ranged.groupBy("group", "range", "root").agg(F.count("*").alias("members")).groupBy("group", "range").agg(
+        F.max_by("root", F.struct("members", "root")).alias("largest"),
+        F.ceil(F.sum("members") / BLOCK_ROWS).alias("columns"),
+        F.ceil((F.sum("members") - F.max("members")) / BLOCK_ROWS).alias("rows")).filter("rows > 0")
+    placed = ranged.select("group", "range", "node", "root").join(written(counts, "near-duplicates"), ["group", "range"])
+    own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "columns"))
+
+    def along(count: str, cell) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), cell)
+
+    outside = along("columns", lambda column: F.struct(own_row.alias("row"), column.alias("column")))
+    everyone = along("rows", lambda row: F.struct(row.alias("row"), own_column.alias("column")))
+    cells = F.when(F.col("root") == F.col("largest"), everyone).otherwise(F.array_union(outside, everyone))
+    return placed.select("group", "range", F.explode(cells).alias("cell"), "node", "root") \
+        .select("group", "range", "cell.row", "cell.column", "node", "root")
+
+
+def _compared(cells: DataFrame, compare) -> DataFrame:
+    """The links that ``compare`` finds in every cell."""
+    keys = ["group", "range", "row", "column"]
+
+    def links(batches):
+        for cell in _groups(batches, len(keys)):
+            found = list(compare(cell))
+            if found:
+                a, b = zip(*found)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(links, "a long, b long")
+
+
+def remaining_links(members: DataFrame, sketches: DataFrame, roots: DataFrame, texts: DataFrame, words: int,
                     percent: int) -> DataFrame:
     """Links between different components that share a bucket.
 
-    Buckets of any size are cut into blocks, and every two blocks meet in one
-    bounded task. Sketches no more than five standard errors below the threshold
-    make families of likely links; their full texts are then compared, again in
-    blocks, those outside a family's largest component with all others. So no
-    list of pairs is made, and a large component is never compared with itself.
+    Sketches no more than five standard errors below the threshold make families
+    of likely links, whose full texts are then compared. So no list of pairs is made.
     """
     share = percent / 100
     least_equal = share - 5 * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5
-    members = members.select("node", "band").join(roots, "node", "left") \
-        .withColumn("root", F.coalesce("root", "node"))
-    open_buckets = members.groupBy("band").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"),
-        F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).filter("low < high").select("band", "blocks")
-    blocks = written(members.join(open_buckets, "band"), "near-duplicates").join(sketches, "node") \
-        .withColumn("own", F.pmod(F.xxhash64("node"), "blocks")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("band", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"),
-                "node", "root", "n_shingles", "sketch")
-
-    def sort_out(batches):
-        for group in _groups(batches, 3):
-            nodes, families = _likely_families(group, least_equal, percent)
-            if len(nodes):
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(families)], ["a", "b"])
-
-    likely = written(blocks.repartition("band", "row", "column").sortWithinPartitions("band", "row", "column")
-                     .mapInArrow(sort_out, "a long, b long").distinct(), "near-duplicates")
-    families = connected_components(likely).withColumnRenamed("root", "family")
-    people = written(families.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")),
-                     "near-duplicates")
-    sizes = people.groupBy("family", "root").agg(F.count("*").alias("rows")).groupBy("family").agg(
-        F.max_by("root", "rows").alias("largest"), F.ceil(F.sum("rows") / BLOCK_ROWS).alias("columns"),
-        F.ceil((F.sum("rows") - F.max("rows")) / BLOCK_ROWS).alias("rows"))
-    placed = people.join(sizes, "family").withColumn("hash", F.xxhash64("node"))
-
-    def spread(count: str):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-
-    left = placed.filter("root <> largest").select(
-        "family", F.expr("pmod(hash, rows)").alias("row"), spread("columns").alias("column"), "node", "root",
-        F.lit(0).alias("side"))
-    right = placed.select("family", spread("rows").alias("row"), F.expr("pmod(hash, columns)").alias("column"), "node",
-                          "root", F.lit(1).alias("side"))
-    cells = written(left.union(right), "near-duplicates")
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
 
-    def compare(batches):
-        for group in _groups(batches, 3):
-            links = list(_block_links(group, words, percent))
-            if links:
-                a, b = zip(*links)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+    def with_roots(people: DataFrame) -> DataFrame:
+        return people.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    return cells.join(texts, "node").select("family", "row", "column", "node", "root", "side", "text") \
-        .repartition("family", "row", "column").sortWithinPartitions("family", "row", "column") \
-        .mapInArrow(compare, "a long, b long")
+    buckets = with_roots(members.select(F.col("band").alias("group"), "node", "n_shingles"))
+    likely = _compared(_cells(written(buckets, "near-duplicates"), percent).join(sketches, "node").select(
+        "group", "range", "row", "column", "node", "root", "n_shingles", "sketch"),
+        lambda cell: zip(*_likely_families(cell, least_equal, percent)))
+    families = connected_components(likely).withColumnRenamed("root", "group")
+    people = with_roots(families.join(sketches.select("node", "n_shingles"), "node"))
+    return _compared(_cells(written(people, "near-duplicates"), percent).join(texts.select("node", "text"), "node").select(
+        "group", "range", "row", "column", "node", "root", "text"), lambda cell: _cell_links(cell, words, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -246,15 +263,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     bands = written(bands, "near-duplicates")
 
     sketches = bands.select("node", "n_shingles", "sketch")
-    members = bands.select("node", F.explode("bands").alias("band"))
+    members = bands.select("node", "n_shingles", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")) \
         .filter("leader < last").select("band", "leader")
-    members = written(members.join(leaders, "band"), "near-duplicates")
-    tested = written(members.filter("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-                     .distinct(), "near-duplicates")
-    links = written(confirmed(tested, docs, words, percent), "near-duplicates")
+    members = written(members.join(written(leaders, "near-duplicates"), "band"), "near-duplicates")
+    # Everyone is first compared with the leader it shares most buckets with.
+    leader = F.when(F.col("leader") < F.col("node"), F.col("leader"))
+    candidates = members.groupBy("node", leader.alias("leader")).agg(F.count("*").alias("bands")).groupBy("node").agg(
+        F.max_by("leader", F.struct(F.col("leader").isNotNull(), "bands", -F.col("leader"))).alias("leader"))
+    # The only time that all texts move. Candidates grow with the documents, so they are never broadcast.
+    texts = written(docs.select(F.col("doc_id").alias("node"), "text").hint("merge").join(candidates, "node"),
+                    "near-duplicates")
+    links = written(leader_links(texts, words, percent), "near-duplicates")
     roots = connected_components(links)
-    rest = written(remaining_links(members, sketches, roots, docs, words, percent), "near-duplicates")
+    rest = written(remaining_links(members, sketches, roots, texts, words, percent), "near-duplicates")
     if not rest.isEmpty():
         roots = connected_components(links.union(rest))
 

@@ -43,11 +43,12 @@ def _blank_separated(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-def encoded_texts(texts, known: dict[str, bytes], encode_words, split=_blank_separated):
+def encoded_texts(texts, known: dict[str, bytes], encode_words, split=_blank_separated,
+                  remembered: int | None = None):
     """Yield the joined codes of each text's words, by default what blanks and line ends part.
 
     Equal words have equal codes: ``encode_words`` gives those of new words,
-    and ``known`` remembers a bounded number of them.
+    and ``known`` remembers ``remembered`` of them (default: ``REMEMBERED_WORDS``).
     """
     group: list[list[str]] = []
     ends: list[bool] = []
@@ -57,7 +58,7 @@ def encoded_texts(texts, known: dict[str, bytes], encode_words, split=_blank_sep
         new = {word for words, row in zip(group, found) if None in row
                for word, code in zip(words, row) if code is None}
         if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
+            if len(known) + len(new) > (remembered or REMEMBERED_WORDS):
                 recent = {word: code for words, row in zip(group, found)
                           for word, code in zip(words, row) if code is not None}
                 known.clear()

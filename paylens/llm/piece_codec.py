@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from paylens.llm.packing import encoded_texts
 
 BLANK = "▁"
+# Units whose ids a task remembers; finding them anew takes long.
+REMEMBERED_UNITS = 600_000
 _UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
@@ -112,7 +114,8 @@ class PieceEncoder:
     def encode(self, texts):
         """Yield each text's ids as little-endian unsigned 32-bit numbers."""
         normal = (self.model.normalize(text) for text in texts)
-        return encoded_texts(normal, self.known, lambda units: map(self._encode_unit, units), _UNIT.findall)
+        return encoded_texts(normal, self.known, lambda units: map(self._encode_unit, units), _UNIT.findall,
+                             REMEMBERED_UNITS)
 
 
 @lru_cache(maxsize=1)

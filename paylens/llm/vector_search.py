@@ -44,7 +44,7 @@ class VantageTree:
         return centre, radius, self._build(rows[inside]), self._build(rows[~inside])
 
     def nearest(self, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
-        """Rows of the ``k`` nearest points of each query, -1 where there are fewer."""
+        """Rows of the ``k`` nearest points of each query, smaller rows first in a tie; -1 where there are fewer."""
         found = np.full((len(queries), k), -1)
         # Inner products decide, as distances between long points would round small differences away.
         product = np.full((len(queries), k), -np.inf)
@@ -57,11 +57,15 @@ class VantageTree:
 
         def scan(leaf, who):
             new = queries[who] @ self.points[leaf].T
-            better = (new > product[who].min(axis=1)[:, None]).any(axis=1)
+            better = (new >= product[who].min(axis=1)[:, None]).any(axis=1)
             who, new = who[better], new[better]
             near = np.concatenate([product[who], new], axis=1)
             rows = np.concatenate([found[who], np.broadcast_to(leaf, (len(who), len(leaf)))], axis=1)
             best = np.argpartition(-near, k - 1, axis=1)[:, :k]
+            # Where the last product kept equals one left out, rows decide.
+            last = np.take_along_axis(near, best, axis=1).min(axis=1)[:, None]
+            tied = (near >= last).sum(axis=1) > k
+            best[tied] = np.lexsort((rows[tied], -near[tied]), axis=1)[:, :k]
             product[who] = np.take_along_axis(near, best, axis=1)
             found[who] = np.take_along_axis(rows, best, axis=1)
 
@@ -99,7 +103,10 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, k: int, factor: float)
     asked = np.stack(queries["embedding"].to_numpy()).astype(np.float64)
     ids, query_ids = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     # Equal vectors are one point of the tree; of their ids only the smallest can be among the nearest.
-    values, group = np.unique(points, axis=0, return_inverse=True)
+    _, first, group = np.unique(points, axis=0, return_index=True, return_inverse=True)
+    # Points in the order of their smallest ids, as that decides ties.
+    places = np.argsort(first)
+    values, group = points[first[places]], np.argsort(places)[group]
     order = np.argsort(group, kind="stable")
     starts = np.searchsorted(group[order], np.arange(len(values) + 1))
     length = (values ** 2).sum(axis=1)
