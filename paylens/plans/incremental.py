@@ -2,16 +2,17 @@
 
 Below ``root`` every run has one folder each for the payments and orders that
 it took and for the fact rows that it added, plus a record written last. A run
-that was stopped has no record, so the next one writes its folders anew. Rows
-without a landing time are stored apart as well: only a comparison with those
-taken before tells which of them are new.
+that was stopped has no record, so the next one writes its folders anew. Rows can
+appear with a landing time that a run has already passed, or with none. So each
+run reads the last days of the run before again; which of these rows are new
+follows from comparing them with the recent rows that runs keep apart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.operators import facts, quality
@@ -19,14 +20,23 @@ from paylens.plans.publish import path_exists
 
 STORED_COLUMNS = facts.FACT_COLUMNS[:-1]
 ORDER_COLUMNS = ["order_id", "customer_id", "order_status"]
+# How long after its landing time a row may still appear.
+OVERLAP = dt.timedelta(days=7)
+FACT_SCHEMA = ("order_id string, payment_sequential bigint, payment_type string, payment_installments bigint, "
+               "payment_value double, customer_id string, order_status string, late boolean, customer_state string, run int")
 RUN_SCHEMA = "run bigint, until bigint, payments_taken bigint, orders_taken bigint"
 
 
 class FactStore:
-    """The fact without converted amounts, kept current by ``load``."""
+    """The fact without converted amounts, kept current by ``load``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Rows that appear more than ``overlap`` after their ``loaded_at`` are not
+    taken. Keep it the same for all runs of a store.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, overlap: dt.timedelta = OVERLAP):
         self.spark = spark
+        self.overlap = overlap // dt.timedelta(microseconds=1)
         self.root = root.rstrip("/")
 
     def _records(self) -> DataFrame:
@@ -41,16 +51,16 @@ class FactStore:
             return like.limit(0)
         return self.spark.read.schema(like.schema).parquet(*[f"{self.root}/{kind}/{i + 1}" for i in range(runs)])
 
-    def _undated(self, kind: str, done: int, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that no finished run has taken, stored for the runs after this one."""
-        folders = [f"{self.root}/undated_{kind}/{i + 1}" for i in range(done)]
-        # Stores may hold runs from before such rows were taken.
-        folders = [folder for folder in folders if path_exists(self.spark, folder)]
+    def _new(self, kind: str, done: int, rows: DataFrame, recent: Column) -> DataFrame:
+        """Those of ``rows`` that no finished run has taken; ``recent`` ones are kept apart for the next runs."""
+        folders = [f"{self.root}/recent_{kind}/{i + 1}" for i in range(done)]
         if folders:
             rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(*folders))
-        path = f"{self.root}/undated_{kind}/{done + 1}"
+        path = f"{self.root}/taken_{kind}/{done + 1}"
         rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        taken = self.spark.read.schema(rows.schema).parquet(path)
+        taken.filter(recent).write.mode("overwrite").parquet(f"{self.root}/recent_{kind}/{done + 1}")
+        return taken
 
     def load(self, payments: DataFrame, orders: DataFrame, customers: DataFrame,
              until: dt.datetime | None = None) -> None:
@@ -70,16 +80,18 @@ class FactStore:
             end = max(int(until.timestamp()) * 1_000_000 + until.microsecond, since or 0)
 
         def new(df: DataFrame, kind: str, columns: list[str]) -> DataFrame:
-            dated = df.filter(F.col("loaded_at") < F.timestamp_micros(F.lit(end)))
+            here = F.col("loaded_at") < F.timestamp_micros(F.lit(end))
             if since is not None:
-                dated = dated.filter(F.col("loaded_at") >= F.timestamp_micros(F.lit(since)))
-            undated = df.filter(F.col("loaded_at").isNull() & F.lit(until is None))
-            return dated.select(*columns).unionByName(self._undated(kind, done, undated.select(*columns)))
+                here &= F.col("loaded_at") >= F.timestamp_micros(F.lit(since - self.overlap))
+            if until is None:
+                here |= F.col("loaded_at").isNull()
+            recent = F.col("loaded_at").isNull() | (F.col("loaded_at") >= F.timestamp_micros(F.lit(end - self.overlap)))
+            return self._new(kind, done, df.filter(here).select(*columns, "loaded_at"), recent)
 
         run = done + 1
         landed_payments = new(payments, "payments", facts.PAYMENT_FACT_COLUMNS)
         landed_orders = new(orders, "orders", ORDER_COLUMNS)
-        valid, active = quality.valid_payments(landed_payments), quality.active_orders(landed_orders)
+        valid, active = (df.drop("loaded_at") for df in (quality.valid_payments(landed_payments), quality.active_orders(landed_orders)))
         valid.write.mode("overwrite").parquet(f"{self.root}/payments/{run}")
         active.write.mode("overwrite").parquet(f"{self.root}/orders/{run}")
 
@@ -96,8 +108,8 @@ class FactStore:
     def _fact_rows(self) -> DataFrame:
         runs = [r["run"] for r in self._records().select("run").collect()]
         parts = [self.spark.read.parquet(f"{self.root}/fact/{run}").withColumn("run", F.lit(run)) for run in sorted(runs)]
-        out = parts[0]
-        for part in parts[1:]:
+        out = self.spark.createDataFrame([], FACT_SCHEMA)
+        for part in parts:
             out = out.unionByName(part)
         return out
 

@@ -27,10 +27,11 @@ CUSTOMER_FIELDS = {"customer_id": "string", "customer_unique_id": "string",
                    "customer_state": "string"}
 
 # One field of a line that has a comma put before it: text and quoted runs, without giving back
-# what they matched, so that fields of any length are safe.
-_FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+# what they matched, so that fields of any length are safe. A quote that is never closed runs to the
+# line's end: no comma splits after it, and such a damaged line has too few fields.
+_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 PARSES = "parses"
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]

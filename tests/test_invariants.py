@@ -11,7 +11,7 @@ from paylens.operators import facts, quality
 from paylens.operators.profile import profile_columns
 from paylens.plans import queries
 from paylens.plans.context import PaymentsRun
-from paylens.plans.incremental import FactStore
+from paylens.plans.incremental import OVERLAP, FactStore
 from tests.compare import same_rows
 
 
@@ -150,6 +150,22 @@ def test_stored_fact_takes_rows_without_a_landing_time_once(spark, sf_small, tmp
     assert taken[1] + taken[2] == early.count()
 
 
+def test_stored_fact_takes_rows_that_appear_late_once(spark, sf_small, tmp_path):
+    run = PaymentsRun(spark, sf_small)
+    end = datetime(2025, 3, 7, tzinfo=timezone.utc)
+    store = FactStore(spark, str(tmp_path / "fact"))
+    assert store.fact().count() == store.runs().count() == 0
+    # A third of the payments of the last days before the first run appear only after it.
+    late = (F.col("loaded_at") < F.lit(end)) & (F.col("loaded_at") >= F.lit(end - OVERLAP)) & (F.crc32("order_id") % 3 == 0)
+    early = run.inputs.payments.filter(~F.coalesce(late, F.lit(False)))
+    for payments, until in ((early, end), (run.inputs.payments, end), (run.inputs.payments, None), (run.inputs.payments, None)):
+        store.load(payments, run.inputs.orders, run.inputs.customers, until)
+    ok, why = same_rows(store.fact().collect(), run.fact.drop("payment_value_clp").collect())
+    assert ok, why
+    taken = {r["run"]: r["payments_taken"] for r in store.runs().collect()}
+    assert taken[2] == run.inputs.payments.filter(late).count() > 0 and taken[4] == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_profile_matches_plain_counts(spark, data_dir, folder):
     found = {(r["table_name"], r["column_name"]): tuple(r)[2:]

@@ -135,3 +135,16 @@ def test_payment_file_quality_matches_python_csv(spark, data_dir, folder):
     got = {r["file_name"]: [r["data_lines"], r["unparsable_lines"], r["valid_payments"], r["rejected_payments"]]
            for r in landed_csv.payment_file_quality(lines).collect()}
     assert got == expected
+
+
+def test_damaged_lines_are_quarantined_whole(spark):
+    # Made-up lines: quotes that are never closed, and line ends left from another system.
+    name = "landing/order_payments/a.csv"
+    header = "order_id,payment_sequential,payment_type,payment_installments,payment_value"
+    lines = [header, 'o1,1,"boleto,1,5.0', 'o2,1,bol"eto,1,5.0', "o3,1,boleto,1,5.0\r", "o4,1,boleto,1\r,5.0",
+             'o5,1,"bol,""eto""",1, 5.0 ', 'o6,1,boleto,1,"5.0', '"o7",1,boleto,1,"5.0"']
+    frame = spark.createDataFrame([(name, i, line) for i, line in enumerate(lines, 1)], "file_name string, line_no long, line string")
+    parsed, quarantine = landed_csv.split_checked(landed_csv.check_payment_lines(frame))
+    assert {(r["order_id"], r["payment_type"], r["payment_value"]) for r in parsed.collect()} == \
+        {("o5", 'bol,"eto"', 5.0), ("o7", "boleto", 5.0)}
+    assert {(r["line_no"], r["line"]) for r in quarantine.collect()} == {(i, lines[i - 1]) for i in (2, 3, 4, 5, 7)}

@@ -73,7 +73,7 @@ def test_payments_of_a_bulk_order_are_split(spark, sf_small, tmp_path):
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB"}
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
@@ -82,4 +82,7 @@ def test_payments_of_a_bulk_order_are_split(spark, sf_small, tmp_path):
         assert "skew=true" in plan_text(fact)
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -30,6 +30,14 @@ def test_csv_round_trip_keeps_awkward_text_and_big_numbers(spark):
     assert publish.read_csv(spark, path, df.schema).count() == 1
 
 
+def test_csv_keeps_amounts_of_any_size(spark):
+    amounts = [1e-13, 0.0000123456789012, -4.9e-324, 0.1 + 0.2, 1.7976931348623157e308, 123456789.87654321, 0.0]
+    df = spark.createDataFrame([(a,) for a in amounts], "amount double")
+    path = f"{scratch()}/amounts"
+    publish.write_csv(df, path)
+    assert sorted(r["amount"] for r in publish.read_csv(spark, path, df.schema).collect()) == sorted(amounts)
+
+
 def test_store_replaces_tables_and_reopens_in_new_session(spark):
     root = scratch()
     store = publish.ReportStore(spark, root)
