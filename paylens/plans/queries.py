@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import aggregates as agg
-from paylens.operators import buyers, currency, distribution, facts, profile, quality, reports
-from paylens.plans import incremental, publish
+from paylens.operators import buyers, currency, daily, distribution, facts, levels, profile, quality, reports
+from paylens.plans import corrections, incremental, publish
 from paylens.plans import run as runs
 from paylens.plans.context import PaymentsRun
 from paylens.session import ensure_checkpoint_dir, new_run_dir
 from paylens.sources import landed_csv, tables
-from paylens.streaming import jobs
+from paylens.streaming import jobs, two_streams
 
 
 def _run(spark: SparkSession, source_dir: str) -> PaymentsRun:
@@ -412,6 +412,16 @@ def stream_payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def stream_payments_and_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The payment fact built while payments and orders both arrive as streams."""
+    sink, checkpoint, _ = _stream_dirs(spark, "stream_payments_and_orders")
+    run = _run(spark, source_dir)
+    two_streams.fact_of_two_streams(
+        _landed_stream(spark, source_dir, tables.PAYMENTS), _landed_stream(spark, source_dir, tables.ORDERS),
+        run.inputs.customers, run.rate, sink, checkpoint).awaitTermination()
+    return jobs.read_batches(spark, sink, facts.FACT_COLUMNS)
+
+
 def stream_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     sink, checkpoint, base = _stream_dirs(spark, "stream_revenue_by_state")
     report = jobs.revenue_by_key_stream(_fact_stream(spark, source_dir, base), "customer_state")
@@ -577,3 +587,35 @@ def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     for until in (dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), None):
         store.load(run.inputs.payments, run.inputs.orders, run.inputs.customers, until)
     return store.runs()
+
+
+def revenue_corrections_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What later payments, orders and cancellations changed in the state revenue published at the start of 2026.
+
+    At publication no cancellation was known, so every order placed until then counted.
+    """
+    run = _run(spark, source_dir)
+    customers = run.inputs.customers
+    published_at = F.lit(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+    early, late = (run.valid.filter(rows) for rows in (
+        F.col("loaded_at") < published_at, F.col("loaded_at").isNull() | (F.col("loaded_at") >= published_at)))
+    known = F.coalesce(F.col("order_purchase_timestamp") < published_at, F.lit(False))
+    store = corrections.PublishedRevenue(spark, new_run_dir(spark, "revenue_corrections"))
+    store.publish(early, run.inputs.orders.filter(known), customers)
+    store.remove("cancellations", early, run.inputs.orders.filter(known & (F.col("order_status") == "canceled")), customers)
+    store.add("orders", early, run.active.filter(~known), customers)
+    store.add("payments", late, run.active, customers)
+    return store.report()
+
+
+def revenue_at_every_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue with all subtotals over region, state, method and month, the same to the last bit on every run."""
+    run = _run(spark, source_dir)
+    return levels.revenue_at_every_level(run.valid, run.active, run.inputs.customers, run.state_codes)
+
+
+def unusual_revenue_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day's revenue against the median of the four weeks before, to find sales peaks and bulk orders."""
+    ensure_checkpoint_dir(spark)
+    run = _run(spark, source_dir)
+    return daily.unusual_days(facts.revenue_by_day(run.valid, run.active, run.inputs.customers).checkpoint())

@@ -523,7 +523,65 @@ SELECT run, (SELECT COUNT(*) FROM order_payments WHERE {_LANDED.format('')} >= s
 FROM periods"""
 
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
+REVENUE_CORRECTIONS_BY_STATE_SQL = f"""WITH {VALID_CTE.strip()},
+counted AS (
+  SELECT c.customer_state, p.payment_value AS brl, o.order_status IS DISTINCT FROM 'canceled' AS after,
+         p.loaded_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+           AND o.order_purchase_timestamp < TIMESTAMPTZ '2026-01-01 00:00:00+00' AS before
+  FROM valid p JOIN shop_orders o ON p.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+)
+SELECT customer_state, COALESCE(SUM(brl) FILTER (before), 0.0) AS published_brl,
+       COALESCE(SUM(brl) FILTER (after AND NOT before), 0.0) AS added_brl,
+       COALESCE(SUM(brl) FILTER (before AND NOT after), 0.0) AS removed_brl,
+       COALESCE(SUM(brl) FILTER (after), 0.0) AS revenue_brl, COUNT(*) FILTER (after) AS transactions
+FROM counted WHERE customer_state IS NOT NULL AND (before OR after) GROUP BY customer_state"""
+
+REVENUE_AT_EVERY_LEVEL_SQL = f"""WITH {VALID_CTE.strip()},
+rows AS (
+  SELECT s.macro_region, c.customer_state, p.payment_type,
+         CAST(date_trunc('month', o.order_purchase_timestamp AT TIME ZONE 'UTC') AS DATE) AS purchase_month,
+         CAST(CAST(p.payment_value AS VARCHAR) AS DECIMAL(38, 10)) AS brl
+  FROM valid p JOIN active o ON p.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+  LEFT JOIN state_codes s ON s.state_code = c.customer_state
+)
+SELECT COALESCE(NULLIF(concat_ws('+', CASE WHEN GROUPING(macro_region) = 0 THEN 'macro_region' END,
+                                 CASE WHEN GROUPING(customer_state) = 0 THEN 'customer_state' END,
+                                 CASE WHEN GROUPING(payment_type) = 0 THEN 'payment_type' END,
+                                 CASE WHEN GROUPING(purchase_month) = 0 THEN 'purchase_month' END), ''), 'total') AS level,
+       macro_region, customer_state, payment_type, purchase_month, COUNT(*) AS payments, CAST(SUM(brl) AS DOUBLE) AS revenue_brl
+FROM rows
+GROUP BY GROUPING SETS (
+  (), (payment_type), (purchase_month), (payment_type, purchase_month),
+  (macro_region), (macro_region, payment_type), (macro_region, purchase_month),
+  (macro_region, payment_type, purchase_month),
+  (macro_region, customer_state), (macro_region, customer_state, payment_type),
+  (macro_region, customer_state, purchase_month), (macro_region, customer_state, payment_type, purchase_month))
+HAVING COUNT(*) > 0"""
+
+UNUSUAL_REVENUE_DAYS_SQL = f"""WITH {VALID_CTE.strip()},
+days AS (
+  SELECT CAST(o.order_purchase_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS n, SUM(p.payment_value) AS brl
+  FROM valid p JOIN active o ON p.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id GROUP BY 1
+),
+calendar AS (
+  SELECT CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM days
+),
+filled AS (
+  SELECT c.day, COALESCE(d.n, 0) AS n, COALESCE(d.brl, 0.0) AS brl FROM calendar c LEFT JOIN days d ON d.day = c.day
+),
+compared AS (
+  SELECT *, CASE WHEN COUNT(*) OVER weeks = 28 THEN MEDIAN(brl) OVER weeks END AS usual
+  FROM filled WINDOW weeks AS (ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT day AS purchase_day, n AS payments, brl AS revenue_brl, usual AS usual_brl,
+       COALESCE(brl > 3 * usual * (1 + 1e-9), FALSE) AS unusual
+FROM compared"""
+
 BY_QUERY = {
+    "stream_payments_and_orders": PAYMENTS_FACT_SQL,
+    "revenue_corrections_by_state": REVENUE_CORRECTIONS_BY_STATE_SQL,
+    "revenue_at_every_level": REVENUE_AT_EVERY_LEVEL_SQL,
+    "unusual_revenue_days": UNUSUAL_REVENUE_DAYS_SQL,
     "load_sources": LOAD_SOURCES_SQL,
     "valid_payments": VALID_PAYMENTS_SQL,
     "rejected_payments": REJECTED_PAYMENTS_SQL,

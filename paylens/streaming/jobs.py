@@ -57,7 +57,7 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -87,7 +87,7 @@ def valid_payments_stream(payments: DataFrame, clean_path: str, quarantine_path:
         finally:
             flagged.unpersist()
 
-    return _start(payments.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    return start_query(payments.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -148,7 +148,7 @@ def fact_stream(payments: DataFrame, lookups: Lookups, rate: float) -> DataFrame
 
 def append_to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append a stream to Parquet files with the exactly-once file sink."""
-    return _start(df.writeStream.format("parquet").option("path", path).outputMode("append"),
+    return start_query(df.writeStream.format("parquet").option("path", path).outputMode("append"),
                   checkpoint, available_now)
 
 
@@ -157,7 +157,7 @@ def replace_result(df: DataFrame, path: str, checkpoint: str, available_now: boo
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
 
-    return _start(df.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint,
+    return start_query(df.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint,
                   available_now)
 
 
