@@ -8,8 +8,8 @@ from paylens.operators import quality
 from paylens.operators.currency import fx_rate_for_run
 from paylens.operators.skew import heavy_keys
 from paylens.plans.context import PaymentsRun
-from paylens.streaming import jobs
-from paylens.sources.tables import FX_RESPONSES, PAYMENTS
+from paylens.streaming import jobs, two_streams
+from paylens.sources.tables import FX_RESPONSES, ORDERS, PAYMENTS
 from tests.compare import same_rows
 
 
@@ -125,3 +125,30 @@ def test_rate_stream_with_restart(spark, sf_small):
         jobs.replace_result(jobs.fx_rate_stream(stream), f"{work}/sink", f"{work}/checkpoint").awaitTermination()
     ok, why = same_rows(spark.read.parquet(f"{work}/sink").collect(), fx_rate_for_run(fx).collect())
     assert ok, why
+
+
+@pytest.mark.parametrize("first", [PAYMENTS, ORDERS])
+def test_fact_of_two_streams_with_either_ahead(spark, odd_dir, tmp_path, first):
+    run = PaymentsRun(spark, odd_dir)
+    pieces = {PAYMENTS: run.inputs.payments.randomSplit([1.0, 1.0, 1.0], seed=4), ORDERS: run.inputs.orders.randomSplit([1.0, 1.0, 1.0], seed=5)}
+
+    def land(name, number):
+        pieces[name][number].coalesce(1).write.parquet(f"{tmp_path}/{name}/part={number}")
+
+    def run_until_read():
+        streams = [jobs.read_stream(spark, f"{tmp_path}/{name}", name, 1).drop("part") for name in (PAYMENTS, ORDERS)]
+        two_streams.fact_of_two_streams(*streams, run.inputs.customers, run.rate, f"{tmp_path}/fact",
+                                        f"{tmp_path}/checkpoint", parts=3).awaitTermination()
+
+    second = ORDERS if first == PAYMENTS else PAYMENTS
+    for name, number in ((first, 0), (first, 1), (second, 0)):
+        land(name, number)
+    run_until_read()
+    land(second, 1)
+    run_until_read()
+    for name in (first, second):
+        land(name, 2)
+    run_until_read()
+    run_until_read()
+    ok, why = same_rows(jobs.read_batches(spark, f"{tmp_path}/fact", run.fact.columns).collect(), run.fact.collect())
+    assert ok, why
