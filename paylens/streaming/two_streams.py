@@ -21,22 +21,28 @@ from paylens.streaming.jobs import start_query
 
 # Parts that the payments of one order are dealt to. Each order row waits in all of them.
 PARTS = 8
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies on disk, in one store per task instead of four.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
     """Queries started inside keep their state on disk instead of in memory."""
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in _STATE_SETTINGS}
+    for key, value in _STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_STATE_STORE)
-        else:
-            spark.conf.set(_STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def join_streams(payments: DataFrame, orders: DataFrame, parts: int = PARTS) -> DataFrame:
