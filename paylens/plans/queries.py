@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import aggregates as agg
-from paylens.operators import buyers, currency, daily, distribution, facts, levels, profile, quality, reports
+from paylens.operators import buyers, cash_flow, cities, currency, daily, distribution, facts, levels, profile, quality, reports
 from paylens.plans import corrections, incremental, publish
 from paylens.plans import run as runs
 from paylens.plans.context import PaymentsRun
@@ -619,3 +619,28 @@ def unusual_revenue_days(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     run = _run(spark, source_dir)
     return daily.unusual_days(facts.revenue_by_day(run.valid, run.active, run.inputs.customers).checkpoint())
+
+
+def purchase_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases that a buyer makes within a day of one another, since marketplaces split a basket into orders."""
+    return buyers.purchase_sessions(_run(spark, source_dir).order_level)
+
+
+def buyers_for_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers of every range of months, from one small stored summary per month."""
+    path = f"{new_run_dir(spark, 'monthly_buyers')}/summaries"
+    buyers.monthly_buyers(_run(spark, source_dir).order_level).write.parquet(path)
+    return buyers.buyers_for_any_period(spark.read.parquet(path))
+
+
+def installment_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In which months the revenue comes in when payments are collected in monthly installments."""
+    run = _run(spark, source_dir)
+    return cash_flow.installment_cash_flow(run.valid, run.active, run.inputs.customers, run.rate)
+
+
+def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per city, with its spellings and misspellings counted together."""
+    ensure_checkpoint_dir(spark)
+    run = _run(spark, source_dir)
+    return cities.revenue_by_city(run.valid, run.active, run.inputs.customers)

@@ -577,7 +577,74 @@ SELECT day AS purchase_day, n AS payments, brl AS revenue_brl, usual AS usual_br
        COALESCE(brl > 3 * usual * (1 + 1e-9), FALSE) AS unusual
 FROM compared"""
 
+PURCHASE_SESSIONS_SQL = f"""WITH {VALID_CTE.strip()},
+rows AS (
+  SELECT c.customer_unique_id, p.order_id, p.payment_value, o.order_purchase_timestamp AS bought
+  FROM valid p JOIN active o ON p.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+),
+gaps AS (
+  SELECT *, COALESCE(bought - LAG(bought) OVER (PARTITION BY customer_unique_id ORDER BY bought) <= INTERVAL 24 HOURS, FALSE)
+         AS goes_on
+  FROM rows
+),
+numbered AS (
+  SELECT *, SUM(CASE WHEN goes_on THEN 0 ELSE 1 END)
+         OVER (PARTITION BY customer_unique_id ORDER BY bought, goes_on ROWS UNBOUNDED PRECEDING) AS session
+  FROM gaps
+)
+SELECT customer_unique_id, MIN(bought) AS session_start, MAX(bought) AS session_end, COUNT(DISTINCT order_id) AS orders,
+       COUNT(*) AS payments, SUM(payment_value) AS revenue_brl
+FROM numbered GROUP BY customer_unique_id, session"""
+
+INSTALLMENT_CASH_FLOW_SQL = f"""WITH {RATE_CTE.strip()},
+{VALID_CTE.strip()},
+rows AS (
+  SELECT date_trunc('month', o.order_purchase_timestamp AT TIME ZONE 'UTC') AS month, p.payment_installments AS n,
+         p.payment_value / p.payment_installments AS part
+  FROM valid p JOIN active o ON p.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+),
+parts AS (
+  SELECT CAST(month + to_months(CAST(i AS INTEGER)) AS DATE) AS due_month, i > 0 AS carried, part
+  FROM (SELECT *, unnest(range(LEAST(n, 60))) AS i FROM rows)
+  UNION ALL
+  SELECT NULL, TRUE, part * (n - 60) FROM rows WHERE n > 60
+)
+SELECT due_month, COUNT(*) AS payments, SUM(part) AS due_brl, COALESCE(SUM(part) FILTER (carried), 0.0) AS carried_brl,
+       SUM(part * (SELECT rate FROM run_rate)) AS due_clp
+FROM parts GROUP BY due_month"""
+
+# Every pair of names of a state is compared.
+REVENUE_BY_CITY_SQL = f"""WITH RECURSIVE {VALID_CTE.strip()},
+texts AS (
+  SELECT *, trim(regexp_replace(strip_accents(lower(customer_city)), ' +', ' ', 'g'), ' ') AS name FROM shop_customers
+),
+names AS (SELECT customer_state, name, COUNT(*) AS uses FROM texts WHERE name IS NOT NULL GROUP BY ALL),
+meant AS (
+  SELECT a.customer_state, a.name, arg_min(b.name, (-b.uses, b.name)) AS meant
+  FROM names a JOIN names b ON a.customer_state IS NOT DISTINCT FROM b.customer_state AND b.uses >= 2 * a.uses
+       AND abs(length(a.name) - length(b.name)) <= 1 AND levenshtein(a.name, b.name) = 1
+  GROUP BY ALL
+),
+steps AS (
+  SELECT customer_state, name, name AS city FROM names
+  UNION ALL
+  SELECT s.customer_state, s.name, m.meant FROM steps s
+  JOIN meant m ON m.customer_state IS NOT DISTINCT FROM s.customer_state AND m.name = s.city
+),
+cities AS (
+  SELECT customer_state, name, city FROM steps s
+  WHERE NOT EXISTS (SELECT 1 FROM meant m WHERE m.customer_state IS NOT DISTINCT FROM s.customer_state AND m.name = s.city)
+)
+SELECT t.customer_state, c.city, COUNT(DISTINCT t.customer_city) AS spellings, COUNT(*) AS payments,
+       SUM(p.payment_value) AS revenue_brl
+FROM valid p JOIN active o ON p.order_id = o.order_id JOIN texts t ON o.customer_id = t.customer_id
+LEFT JOIN cities c ON c.customer_state IS NOT DISTINCT FROM t.customer_state AND c.name = t.name
+GROUP BY t.customer_state, c.city"""
+
 BY_QUERY = {
+    "purchase_sessions": PURCHASE_SESSIONS_SQL,
+    "installment_cash_flow": INSTALLMENT_CASH_FLOW_SQL,
+    "revenue_by_city": REVENUE_BY_CITY_SQL,
     "stream_payments_and_orders": PAYMENTS_FACT_SQL,
     "revenue_corrections_by_state": REVENUE_CORRECTIONS_BY_STATE_SQL,
     "revenue_at_every_level": REVENUE_AT_EVERY_LEVEL_SQL,
