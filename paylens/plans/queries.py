@@ -402,8 +402,8 @@ def stream_valid_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _fact_stream(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
     run = _run(spark, source_dir)
-    lookups = jobs.write_lookups(run.inputs.payments, run.active, run.inputs.customers, f"{base}/lookup")
-    return jobs.fact_stream(_landed_stream(spark, source_dir, tables.PAYMENTS), lookups, run.rate)
+    lookup = jobs.write_lookup(run.inputs.payments, run.inputs.orders, run.inputs.customers, f"{base}/lookup")
+    return jobs.fact_stream(_landed_stream(spark, source_dir, tables.PAYMENTS), lookup, run.rate)
 
 
 def stream_payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -440,8 +440,8 @@ def stream_critical_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     sink, checkpoint, base = _stream_dirs(spark, "stream_critical_orders")
     run = _run(spark, source_dir)
     critical = run.active.filter(F.col("order_status").isin(*quality.CRITICAL_STATUSES))
-    lookups = jobs.write_lookups(run.inputs.payments, critical, run.inputs.customers, f"{base}/lookup")
-    report = jobs.critical_orders_stream(_landed_stream(spark, source_dir, tables.PAYMENTS), lookups, run.rate)
+    lookup = jobs.write_lookup(run.inputs.payments, critical, run.inputs.customers, f"{base}/lookup")
+    report = jobs.critical_orders_stream(_landed_stream(spark, source_dir, tables.PAYMENTS), lookup, run.rate)
     jobs.append_to_files(report, sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
 

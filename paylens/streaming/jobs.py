@@ -11,8 +11,9 @@ exactly-once across stops and restarts:
   results in complete mode, replace the whole result.
 
 Orders, customers and the BRL to CLP rate are fixed when a job starts. Orders
-and customers are written once as lookup tables bucketed by their join key, so
-a micro-batch shuffles only its own rows and reads each bucket in place.
+are joined to their customers once and stored in buckets of their id, so a
+micro-batch needs one join, shuffles only its own rows and reads each bucket in
+place.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paylens.functions.fx import DEFAULT_FACTOR, DEFAULT_FALLBACK, first_quote, rate_or_fallback
 from paylens.functions.validity import is_valid_payment, min_installments_ok, non_negative_ok
 from paylens.operators.aggregates import CRITICAL_COLUMNS
-from paylens.operators.facts import FACT_COLUMNS
+from paylens.operators.facts import FACT_COLUMNS, join_customers
 from paylens.operators.quality import CRITICAL_STATUSES, active_orders
 from paylens.operators.skew import heavy_keys, split_join
 from paylens.sources.tables import with_declared_types
@@ -97,52 +98,42 @@ def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 # ------------------------------------------------------------------ fact and reports
 
-# Rows per bucket of a lookup table, and the fewest buckets.
+# Rows per bucket of the lookup table, and the fewest buckets.
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 8
 
 
 @dataclass
-class Lookups:
-    """What arriving payments are joined to, and the keys that hold very many payments."""
+class OrderLookup:
+    """Active orders with their customers, which arriving payments are joined to, and the orders with very many payments."""
 
     orders: DataFrame
-    customers: DataFrame
-    heavy_orders: list = field(default_factory=list)
-    heavy_customers: list = field(default_factory=list)
+    heavy: list = field(default_factory=list)
 
 
-def bucketed_lookup(df: DataFrame, key: str, location: str) -> DataFrame:
-    """Write ``df`` once as a table bucketed and sorted by ``key`` at ``location``; return it.
-
-    Joins on ``key`` then read the table bucket by bucket, without shuffling it.
-    """
+def _stored_in_buckets(df: DataFrame, key: str, buckets: int, location: str) -> DataFrame:
+    """``df`` written once to ``location``, so that joins on ``key`` read it bucket by bucket without shuffling it."""
     spark = df.sparkSession
-    buckets = max(MIN_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET))
-    name = f"paylens_lookup_{key}_{uuid.uuid4().hex[:12]}"
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    name = f"paylens_lookup_{uuid.uuid4().hex}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
      .option("path", location).saveAsTable(name))
-    return spark.table(name)
-
-
-def write_lookups(landed_payments: DataFrame, orders: DataFrame, customers: DataFrame, location: str) -> Lookups:
-    """Store both lookup tables below ``location`` and find the heavy keys in the payments landed so far."""
-    heavy_orders = heavy_keys(landed_payments, "order_id")
-    stored = bucketed_lookup(orders.select("order_id", "customer_id", "order_status"), "order_id",
-                             f"{location}/orders")
-    buyers = stored.filter(F.col("order_id").isin(heavy_orders) & F.col("customer_id").isNotNull())
-    heavy_customers = {r["customer_id"] for r in buyers.select("customer_id").distinct().collect()}
-    heavy_customers |= set(heavy_keys(stored, "customer_id"))
-    return Lookups(stored, bucketed_lookup(customers.select("customer_id", "customer_state"), "customer_id",
-                                           f"{location}/customers"), heavy_orders, sorted(heavy_customers))
-
-
-def fact_stream(payments: DataFrame, lookups: Lookups, rate: float) -> DataFrame:
-    """The payment fact of each arriving valid payment (stream-static inner joins)."""
-    orders = active_orders(lookups.orders).select("order_id", "customer_id", "order_status")
-    customers = lookups.customers.select("customer_id", "customer_state")
-    joined = split_join(payments.filter(_valid_flag()), orders, "order_id", lookups.heavy_orders)
-    fact = split_join(joined, customers, "customer_id", lookups.heavy_customers)
+    stored = spark.table(name)
+    # Only the catalog's entry goes. The files stay, and so does what has been read from the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def write_lookup(landed_payments: DataFrame, orders: DataFrame, customers: DataFrame, location: str) -> OrderLookup:
+    """Store the active orders with their customers at ``location``; find heavy orders in the payments landed so far."""
+    known = active_orders(orders).select("order_id", "customer_id", "order_status")
+    buckets = max(MIN_BUCKETS, math.ceil(known.count() / ROWS_PER_BUCKET))
+    return OrderLookup(_stored_in_buckets(join_customers(known, customers), "order_id", buckets, location),
+                       heavy_keys(landed_payments, "order_id"))
+
+
+def fact_stream(payments: DataFrame, lookup: OrderLookup, rate: float) -> DataFrame:
+    """The payment fact of each arriving valid payment (a stream-static inner join)."""
+    fact = split_join(payments.filter(_valid_flag()), lookup.orders, "order_id", lookup.heavy)
     return fact.withColumn("payment_value_clp", F.col("payment_value") * F.lit(float(rate))).select(*FACT_COLUMNS)
 
 
@@ -169,13 +160,13 @@ def revenue_by_key_stream(fact: DataFrame, key: str) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("transactions")))
 
 
-def critical_orders_stream(payments: DataFrame, lookups: Lookups, rate: float,
+def critical_orders_stream(payments: DataFrame, lookup: OrderLookup, rate: float,
                            statuses=CRITICAL_STATUSES) -> DataFrame:
     """Distinct critical payments; a row already emitted is never emitted again.
 
     The de-duplication state holds one entry per distinct critical row.
     """
-    fact = fact_stream(payments, lookups, rate).filter(F.col("order_status").isin(*statuses))
+    fact = fact_stream(payments, lookup, rate).filter(F.col("order_status").isin(*statuses))
     return fact.select(*CRITICAL_COLUMNS).dropDuplicates(CRITICAL_COLUMNS)
 
 

@@ -6,7 +6,6 @@ import pytest
 
 from paylens.operators import quality
 from paylens.operators.currency import fx_rate_for_run
-from paylens.operators.skew import heavy_keys
 from paylens.plans.context import PaymentsRun
 from paylens.streaming import jobs, two_streams
 from paylens.sources.tables import FX_RESPONSES, ORDERS, PAYMENTS
@@ -25,11 +24,12 @@ def landing(spark, sf_small):
     return root, files
 
 
-def lookups(run):
-    """The run's tables as they are, with the bulk order and its customer treated as heavy."""
-    orders = heavy_keys(run.inputs.payments, "order_id")
-    customers = run.inputs.orders.filter(run.inputs.orders["order_id"].isin(orders)).select("customer_id").distinct()
-    return jobs.Lookups(run.inputs.orders, run.inputs.customers, orders, [r[0] for r in customers.collect() if r[0]])
+def lookup(run):
+    """Stored anew for every start of a stream, with the bulk order treated as heavy; the catalog stays as it is."""
+    before = run.spark.catalog.listTables()
+    found = jobs.write_lookup(run.inputs.payments, run.inputs.orders, run.inputs.customers, f"{tempfile.mkdtemp()}/lookup")
+    assert found.heavy and run.spark.catalog.listTables() == before
+    return found
 
 
 def stream_in_two_parts(spark, landing, start, check):
@@ -67,7 +67,7 @@ def test_revenue_stream_with_restart(spark, sf_small, landing):
     run = PaymentsRun(spark, sf_small)
 
     def start(stream, work):
-        fact = jobs.fact_stream(stream.drop("part"), lookups(run), run.rate)
+        fact = jobs.fact_stream(stream.drop("part"), lookup(run), run.rate)
         return jobs.replace_result(jobs.revenue_by_key_stream(fact, "customer_state"), f"{work}/sink",
                                    f"{work}/checkpoint")
 
@@ -82,7 +82,7 @@ def test_critical_orders_stream_with_restart(spark, sf_small, landing):
     run = PaymentsRun(spark, sf_small)
 
     def start(stream, work):
-        report = jobs.critical_orders_stream(stream.drop("part"), lookups(run), run.rate)
+        report = jobs.critical_orders_stream(stream.drop("part"), lookup(run), run.rate)
         return jobs.append_to_files(report, f"{work}/sink", f"{work}/checkpoint")
 
     def check(work):
@@ -101,7 +101,7 @@ def test_further_streams_with_restart(spark, sf_small, landing, job):
         sink, checkpoint = f"{work}/sink", f"{work}/checkpoint"
         if job == "contracts":
             return jobs.replace_result(jobs.contract_monitor_stream(stream), sink, checkpoint)
-        fact = jobs.fact_stream(stream, lookups(run), run.rate)
+        fact = jobs.fact_stream(stream, lookup(run), run.rate)
         if job == "fact":
             return jobs.append_to_files(fact, sink, checkpoint)
         return jobs.replace_result(jobs.revenue_by_key_stream(fact, "payment_type"), sink, checkpoint)
