@@ -39,16 +39,19 @@ def similar_names(names: DataFrame, factor: float) -> DataFrame:
     gap differ in that character only, and a name equal to the key lacks it.
     So each group only needs its most used name, and no names are paired.
     """
+    def key(text: Column) -> Column:
+        return F.unhex(F.md5(text)).alias("key")
+
     place = F.explode(F.sequence(F.lit(1), F.length("name")))
-    left_out = names.filter("name <> ''").select("*", place.alias("gap")).withColumn(
-        "key", F.md5(F.concat(F.expr("left(name, gap - 1)"), F.expr("substring(name, gap + 1)"))))
-    replaced = left_out.withColumn("found", _best().over(Window.partitionBy("customer_state", "key", "gap")))
-    whole = names.select("*", F.lit(0).alias("gap"), F.md5("name").alias("key"))
+    left_out = names.filter("name <> ''").select("*", place.alias("gap")).select(
+        "*", key(F.concat(F.expr("left(name, gap - 1)"), F.expr("substring(name, gap + 1)"))))
+    rows = left_out.unionByName(names.select("*", F.lit(0).alias("gap"), key(F.col("name"))))
+    whole = F.col("gap") == 0
     same_key = Window.partitionBy("customer_state", "key")
-    is_whole = F.col("gap") == 0
-    inserted = left_out.unionByName(whole).withColumn(
-        "found", F.when(is_whole, _best(~is_whole).over(same_key)).otherwise(_best(is_whole).over(same_key)))
-    found = replaced.unionByName(inserted).filter(-F.col("found.order") >= F.col("uses") * factor)
+    same_gap = Window.partitionBy("customer_state", "key", "gap")
+    longer, shorter, as_long = _best(~whole).over(same_key), _best(whole).over(same_key), _best().over(same_gap)
+    found = rows.withColumn("found", F.when(whole, longer).otherwise(F.least(shorter, as_long))).filter(
+        -F.col("found.order") >= F.col("uses") * factor)
     return found.groupBy("customer_state", "name").agg(F.min("found")["name"].alias("meant"))
 
 
