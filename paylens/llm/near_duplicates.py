@@ -301,6 +301,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent)
     ids = rows.select("row", F.col("doc.doc_id").alias("id"))
     first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
-    kept = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row") \
-        .groupBy("component_id").agg(first.alias("row")).select("row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    members = written(groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row"), "near-duplicates")
+    kept = members.groupBy("component_id").agg(first.alias("row")).select("row")
+    # Mostly few rows, and written, so that Spark knows their size and leaves the documents where they are.
+    dropped = written(members.select("row").join(kept, "row", "left_anti"), "near-duplicates")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
