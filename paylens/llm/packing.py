@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ MERGED_PIECES = 200_000
 # Words whose ids a task remembers.
 REMEMBERED_WORDS = 100_000
 # Text whose words are looked up together.
-GROUP_CHARACTERS = 1_000_000
+GROUP_CHARACTERS = 4_000_000
 
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
            "offset long, closed boolean")
@@ -39,34 +40,34 @@ _ARROW = pa.schema([(name, pa.int64()) for name in
                    + [("closed", pa.bool_())])
 
 
-def _blank_separated(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
+def encoded_texts(texts, known: dict[str, bytes], encode_words, remembered: int | None = None):
+    """Yield the joined codes of each text's words, which single blanks part.
 
-
-def encoded_texts(texts, known: dict[str, bytes], encode_words, split=_blank_separated,
-                  remembered: int | None = None):
-    """Yield the joined codes of each text's words, by default what blanks and line ends part.
-
-    Equal words have equal codes: ``encode_words`` gives those of new words,
-    and ``known`` remembers ``remembered`` of them (default: ``REMEMBERED_WORDS``).
+    Equal words have equal codes, so each is looked up once in a group of texts.
+    ``encode_words`` gives the codes of new words, and ``known`` remembers
+    ``remembered`` of them (default: ``REMEMBERED_WORDS``).
     """
-    group: list[list[str]] = []
+    group: list[str] = []
     ends: list[bool] = []
 
     def codes():
-        found = [list(map(known.get, words)) for words in group]
-        new = {word for words, row in zip(group, found) if None in row
-               for word, code in zip(words, row) if code is None}
+        words = pc.split_pattern(pa.array(group, pa.large_string()), " ")
+        places = words.flatten().dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(known.get, distinct))
+        new = [word for word, code in zip(distinct, found) if code is None]
         if new:
             if len(known) + len(new) > (remembered or REMEMBERED_WORDS):
-                recent = {word: code for words, row in zip(group, found)
-                          for word, code in zip(words, row) if code is not None}
+                recent = {word: code for word, code in zip(distinct, found) if code is not None}
                 known.clear()
                 known.update(recent)
-            new = list(new)
             known.update(zip(new, encode_words(new)))
-            found = [map(known.get, words) if None in row else row for words, row in zip(group, found)]
-        return [b"".join(row) for row in found]
+            found = list(map(known.get, distinct))
+        joined = pa.array(found, pa.large_binary()).take(places.indices)
+        _, offsets, data = joined.buffers()
+        starts = np.frombuffer(offsets, dtype=np.int64)[words.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [data[start:end].tobytes() for start, end in zip(starts, starts[1:])]
 
     size, parts = 0, []
     for text in texts:
@@ -74,7 +75,7 @@ def encoded_texts(texts, known: dict[str, bytes], encode_words, split=_blank_sep
         while True:
             cut = text.find(" ", start + GROUP_CHARACTERS) if len(text) > start + GROUP_CHARACTERS else -1
             part = text[start:cut] if cut >= 0 else text[start:] if start else text
-            group.append(split(part))
+            group.append(part)
             ends.append(cut < 0)
             size += len(part)
             if size >= GROUP_CHARACTERS:
@@ -87,11 +88,12 @@ def encoded_texts(texts, known: dict[str, bytes], encode_words, split=_blank_sep
             if cut < 0:
                 break
             start = cut + 1
-    for code, last in zip(codes(), ends):
-        parts.append(code)
-        if last:
-            yield b"".join(parts)
-            parts = []
+    if group:
+        for code, last in zip(codes(), ends):
+            parts.append(code)
+            if last:
+                yield b"".join(parts)
+                parts = []
 
 
 class LatinWords:
@@ -178,7 +180,7 @@ class WordEncoder:
 
     def encode(self, texts):
         """Yield each text's ids as little-endian unsigned 32-bit numbers."""
-        return encoded_texts(texts, self.known, self._encode_words)
+        return encoded_texts((text.replace("\n", " ") for text in texts), self.known, self._encode_words)
 
 
 @lru_cache(maxsize=1)

@@ -7,8 +7,8 @@ no compatible piece leads on are marked and never entered again.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -21,7 +21,6 @@ from paylens.llm.packing import encoded_texts
 BLANK = "▁"
 # Units whose ids a task remembers; finding them anew takes long.
 REMEMBERED_UNITS = 600_000
-_UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
 class Compatible(dict):
@@ -113,9 +112,9 @@ class PieceEncoder:
 
     def encode(self, texts):
         """Yield each text's ids as little-endian unsigned 32-bit numbers."""
-        normal = (self.model.normalize(text) for text in texts)
-        return encoded_texts(normal, self.known, lambda units: map(self._encode_unit, units), _UNIT.findall,
-                             REMEMBERED_UNITS)
+        # Normal texts hold no real blanks, so one can part the units: words with the blank signs before them.
+        units = (self.model.normalize(text).replace(BLANK, " " + BLANK).replace(BLANK + " ", BLANK) for text in texts)
+        return encoded_texts(units, self.known, lambda new: map(self._encode_unit, new), REMEMBERED_UNITS)
 
 
 @lru_cache(maxsize=1)
