@@ -68,7 +68,8 @@ class PieceEncoder:
         # The longest piece that starts a piece and is shorter, or an empty text.
         self.shorter: dict[str, str] = {}
         for piece in scores:
-            self.pieces.add_word(piece, piece)
+            if len(piece) > 1:
+                self.pieces.add_word(piece, piece)
             self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in scores), "")
         self.pieces.make_automaton()
         self.compatible = Compatible(scores)
@@ -77,8 +78,8 @@ class PieceEncoder:
     def split(self, text: str) -> list[str]:
         """The pieces of a text whose characters all are pieces."""
         compatible, shorter = self.compatible, self.shorter
-        # Matches come by their end, so the last one from a place is its longest.
-        longest = [""] * (len(text) + 1)
+        # Matches come by their end, so the last one from a place is its longest; without any, its character is.
+        longest = [*text, ""]
         for end, piece in self.pieces.iter(text):
             longest[end + 1 - len(piece)] = piece
         failed = bytearray(len(text) + 1)
@@ -136,9 +137,10 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
         encoder = piece_encoder(model)
         end = np.array([encoder.model.eos_id()], dtype="<u4").tobytes()
         for whole in batches:
+            encoded = encoder.encode(t.as_py() or "" for t in whole.column(1))
             for i in range(0, len(whole), 500):
                 batch = whole.slice(i, 500)
-                codes = [ids + end for ids in encoder.encode(t.as_py() or "" for t in batch.column(1))]
+                codes = [ids + end for ids in islice(encoded, 500)]
                 flat = np.frombuffer(b"".join(codes), dtype="<i4")
                 offsets = np.cumsum([0, *(len(c) // 4 for c in codes)], dtype=np.int32)
                 decoded = [encoder.model.decode(flat[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
