@@ -418,7 +418,7 @@ def stream_payments_and_orders(spark: SparkSession, source_dir: str) -> DataFram
     run = _run(spark, source_dir)
     two_streams.fact_of_two_streams(
         _landed_stream(spark, source_dir, tables.PAYMENTS), _landed_stream(spark, source_dir, tables.ORDERS),
-        run.inputs.customers, run.rate, sink, checkpoint).awaitTermination()
+        run.inputs.customers, run.rate, sink, checkpoint, landed=run.inputs.payments).awaitTermination()
     return jobs.read_batches(spark, sink, facts.FACT_COLUMNS)
 
 

@@ -152,3 +152,31 @@ def test_fact_of_two_streams_with_either_ahead(spark, odd_dir, tmp_path, first):
     run_until_read()
     ok, why = same_rows(jobs.read_batches(spark, f"{tmp_path}/fact", run.fact.columns).collect(), run.fact.collect())
     assert ok, why
+
+
+def test_only_bulk_orders_wait_in_several_parts(spark, tmp_path):
+    count, parts = 10_000, 8
+    ids = spark.range(count).selectExpr("cast(id as string) order_id")
+    orders = ids.selectExpr("order_id", "order_id customer_id", "'delivered' order_status")
+    # Made-up payments: one per order, and as many again of order 0.
+    payments = ids.unionByName(spark.range(count).selectExpr("'0' order_id")).selectExpr(
+        "order_id", "monotonically_increasing_id() payment_sequential", "'boleto' payment_type", "1L payment_installments",
+        "1.5D payment_value", "timestamp'2026-01-01' loaded_at")
+    customers = ids.selectExpr("order_id customer_id", "'SP' customer_state")
+
+    def run_until_read(landed):
+        streams = [jobs.read_stream(spark, f"{tmp_path}/{name}", name) for name in (PAYMENTS, ORDERS)]
+        query = two_streams.fact_of_two_streams(*streams, customers, 2.0, f"{tmp_path}/fact", f"{tmp_path}/checkpoint", parts, landed=landed)
+        query.awaitTermination()
+        return [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+
+    payments.write.parquet(f"{tmp_path}/{PAYMENTS}")
+    orders.filter("order_id < 5000").write.parquet(f"{tmp_path}/{ORDERS}")
+    run_until_read(payments)
+    # A later start keeps the bulk orders of the first, whatever has landed since.
+    orders.filter("order_id >= 5000").write.mode("append").parquet(f"{tmp_path}/{ORDERS}")
+    waiting = run_until_read(payments.limit(0))[-1]
+    # No more than 1,000 orders can hold a thousandth of the payments each.
+    assert waiting <= 3 * count + 1000 * (parts - 1)
+    fact = jobs.read_batches(spark, f"{tmp_path}/fact", ["order_id", "payment_sequential"])
+    assert fact.count() == fact.distinct().count() == 2 * count
