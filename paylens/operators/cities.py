Similar city names: shuffle names without their keys (revenue_by_city)

Symptom: revenue_by_city shuffled 568 MB for 0.09 GB of input.
Evidence: 360 MB of it came from the search for misspellings, which shuffles a row per letter of each name; every row carried a 16-byte hash of the name without that letter, and the names were read and totalled twice.
Fix: rows are still dealt by the name without the letter, but it is worked out again after the shuffle instead of being sent; one pass lists the whole names too, and one sort serves both comparisons.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 936 -> 838 s, shuffle 5.47 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 437 -> 575 MB; at 6 GB of input CPU 2984 -> 3218 s, shuffle 27.65 -> 16.70 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 83 -> 18 s, peak JVM execution memory of a task 738 -> 508 MB; with hot keys, at 1 GB of input CPU 779 -> 871 s, shuffle 5.47 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 437 -> 575 MB.

@@ -6,7 +6,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -25,12 +25,6 @@ def plain_name(texts: pd.Series) -> pd.Series:
     return texts.map(plain)
 
 
-def _best(condition: Column | None = None) -> Column:
-    """The most used name of a group, ties to the smallest."""
-    name = F.struct((-F.col("uses")).alias("order"), F.col("name"))
-    return F.min(name if condition is None else F.when(condition, name))
-
-
 def similar_names(names: DataFrame, factor: float) -> DataFrame:
     """For each misspelling, the most used name that differs in one character (``name``, ``meant``).
 
@@ -39,17 +33,20 @@ def similar_names(names: DataFrame, factor: float) -> DataFrame:
     gap differ in that character only, and a name equal to the key lacks it.
     So each group only needs its most used name, and no names are paired.
     """
-    def key(text: Column) -> Column:
-        return F.unhex(F.md5(text)).alias("key")
-
-    place = F.explode(F.sequence(F.lit(1), F.length("name")))
-    left_out = names.filter("name <> ''").select("*", place.alias("gap")).select(
-        "*", key(F.concat(F.expr("left(name, gap - 1)"), F.expr("substring(name, gap + 1)"))))
-    rows = left_out.unionByName(names.select("*", F.lit(0).alias("gap"), key(F.col("name"))))
+    # Gap 0 leaves nothing out.
+    gaps = names.select("*", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("gap"))
+    key = F.concat(F.expr("left(name, gap - 1)"), F.expr("substring(name, gap + 1)"))
     whole = F.col("gap") == 0
-    same_key = Window.partitionBy("customer_state", "key")
+    # The smallest is the most used name, ties to the smallest name.
+    use = F.struct((-F.col("uses")).alias("order"), F.col("name"))
+    # All of these follow from name, uses and gap, so they are added after the shuffle.
+    rows = gaps.repartition("customer_state", key).withColumns(
+        {"key": key, "entire": F.when(whole, use), "shortened": F.when(~whole, use)})
+    # In order of the gap, so that one sort serves both windows.
+    same_key = Window.partitionBy("customer_state", "key").orderBy("gap").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     same_gap = Window.partitionBy("customer_state", "key", "gap")
-    longer, shorter, as_long = _best(~whole).over(same_key), _best(whole).over(same_key), _best().over(same_gap)
+    longer, shorter, as_long = F.min("shortened").over(same_key), F.min("entire").over(same_key), F.min("shortened").over(same_gap)
     found = rows.withColumn("found", F.when(whole, longer).otherwise(F.least(shorter, as_long))).filter(
         -F.col("found.order") >= F.col("uses") * factor)
     return found.groupBy("customer_state", "name").agg(F.min("found")["name"].alias("meant"))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from paylens.operators.buyers import buyers_for_any_period, monthly_buyers, purchase_sessions
 from paylens.operators.cash_flow import installment_cash_flow
-from paylens.operators.cities import city_names
+from paylens.operators.cities import city_names, similar_names
 from paylens.plans import queries
 from paylens.session import ensure_checkpoint_dir
 from tests.compare import duck_rows
+from tests.test_plans import plan_text
 
 START = dt.datetime(2025, 1, 30, 12, tzinfo=dt.timezone.utc)
 ORDER_LEVEL = ("order_id string, customer_unique_id string, order_purchase_timestamp timestamp, "
@@ -113,3 +114,15 @@ def test_case_accents_and_spaces_do_not_make_another_city(spark):
     assert {r[1]: r[2] for r in found.collect()} == {
         "são paulo": "sao paulo", "SAO  PAULO ": "sao paulo", "sao paolo": "sao paulo", "x" * 5000: "x" * 5000}
     assert city_names(found.select("customer_state", "customer_city").limit(0)).count() == 0
+
+
+def test_names_are_shuffled_without_their_keys(spark):
+    names = spark.createDataFrame([("SP", "a", 1), ("SP", "", 2), (None, "ab", 1), (None, "cb", 3), ("SP", "cb", 9)],
+                                  "customer_state string, name string, uses bigint")
+    found = similar_names(names, 2.0)
+    assert {tuple(r) for r in found.collect()} == {("SP", "a", ""), (None, "ab", "cb")}
+    initial = plan_text(similar_names(names, 2.0))
+    # Names are read once, and what is shuffled by key comes straight from listing the gaps.
+    assert initial.count("Scan ExistingRDD") == 1
+    shuffled = initial.split("REPARTITION_BY_COL")[1]
+    assert "Generate explode" in shuffled and "Project" not in shuffled
