@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.operators import facts, quality
@@ -45,22 +45,21 @@ class FactStore:
             return self.spark.createDataFrame([], RUN_SCHEMA)
         return self.spark.read.schema(RUN_SCHEMA).parquet(path)
 
-    def _taken(self, kind: str, runs: int, like: DataFrame) -> DataFrame:
-        """What the first ``runs`` runs stored as ``kind``."""
+    def _taken(self, kind: str, runs: range, like: DataFrame) -> DataFrame:
+        """All rows of ``kind`` that the given runs took, valid or not."""
         if not runs:
             return like.limit(0)
-        return self.spark.read.schema(like.schema).parquet(*[f"{self.root}/{kind}/{i + 1}" for i in range(runs)])
-
-    def _new(self, kind: str, done: int, rows: DataFrame, recent: Column) -> DataFrame:
-        """Those of ``rows`` that no finished run has taken; ``recent`` ones are kept apart for the next runs."""
-        folders = [f"{self.root}/recent_{kind}/{i + 1}" for i in range(done)]
-        if folders:
-            rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(*folders))
-        path = f"{self.root}/taken_{kind}/{done + 1}"
-        rows.write.mode("overwrite").parquet(path)
-        taken = self.spark.read.schema(rows.schema).parquet(path)
-        taken.filter(recent).write.mode("overwrite").parquet(f"{self.root}/recent_{kind}/{done + 1}")
-        return taken
+        return self.spark.read.schema(like.schema).parquet(*[f"{self.root}/taken_{kind}/{run}" for run in runs])
+
+    def _take(self, kind: str, run: int, rows: DataFrame) -> dict:
+        """Store those of ``rows`` that no finished run has taken; tells their number and latest landing time."""
+        if run > 1:
+            recent = [f"{self.root}/recent_{kind}/{earlier}" for earlier in range(1, run)]
+            rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(*recent))
+        found = Observation()
+        counted = rows.observe(found, F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("loaded_at")).alias("latest"))
+        counted.write.mode("overwrite").parquet(f"{self.root}/taken_{kind}/{run}")
+        return found.get
 
     def load(self, payments: DataFrame, orders: DataFrame, customers: DataFrame,
              until: dt.datetime | None = None) -> None:
@@ -72,37 +71,36 @@ class FactStore:
         """
         last = self._records().orderBy(F.col("run").desc()).first()
         done, since = (last["run"], last["until"]) if last else (0, None)
-        landed = F.unix_micros("loaded_at")
+        run = done + 1
+        here = F.lit(True) if since is None else F.col("loaded_at") >= F.timestamp_micros(F.lit(since - self.overlap))
         if until is None:
-            latest = payments.select("loaded_at").unionByName(orders.select("loaded_at")).agg(F.max(landed)).first()[0]
-            end = max((latest or 0) + 1, since or 0)
+            here |= F.col("loaded_at").isNull()
         else:
             end = max(int(until.timestamp()) * 1_000_000 + until.microsecond, since or 0)
+            here &= F.col("loaded_at") < F.timestamp_micros(F.lit(end))
+        landed = {"payments": payments.filter(here).select(*facts.PAYMENT_FACT_COLUMNS, "loaded_at"),
+                  "orders": orders.filter(here).select(*ORDER_COLUMNS, "loaded_at")}
+        found = {kind: self._take(kind, run, rows) for kind, rows in landed.items()}
+        if until is None:
+            latest = max((f["latest"] for f in found.values() if f["latest"] is not None), default=0)
+            end = max(latest + 1, since or 0)
+        # Kept apart for the next runs, which read these days again.
+        recent = F.col("loaded_at").isNull() | (F.col("loaded_at") >= F.timestamp_micros(F.lit(end - self.overlap)))
+        for kind, rows in landed.items():
+            self._taken(kind, range(run, run + 1), rows).filter(recent).write.mode("overwrite").parquet(f"{self.root}/recent_{kind}/{run}")
 
-        def new(df: DataFrame, kind: str, columns: list[str]) -> DataFrame:
-            here = F.col("loaded_at") < F.timestamp_micros(F.lit(end))
-            if since is not None:
-                here &= F.col("loaded_at") >= F.timestamp_micros(F.lit(since - self.overlap))
-            if until is None:
-                here |= F.col("loaded_at").isNull()
-            recent = F.col("loaded_at").isNull() | (F.col("loaded_at") >= F.timestamp_micros(F.lit(end - self.overlap)))
-            return self._new(kind, done, df.filter(here).select(*columns, "loaded_at"), recent)
+        def valid(first: int, last: int) -> DataFrame:
+            return quality.valid_payments(self._taken("payments", range(first, last + 1), landed["payments"]))
 
-        run = done + 1
-        landed_payments = new(payments, "payments", facts.PAYMENT_FACT_COLUMNS)
-        landed_orders = new(orders, "orders", ORDER_COLUMNS)
-        valid, active = (df.drop("loaded_at") for df in (quality.valid_payments(landed_payments), quality.active_orders(landed_orders)))
-        valid.write.mode("overwrite").parquet(f"{self.root}/payments/{run}")
-        active.write.mode("overwrite").parquet(f"{self.root}/orders/{run}")
-
-        fresh = self.spark.read.schema(valid.schema).parquet(f"{self.root}/payments/{run}")
-        new_orders = self.spark.read.schema(active.schema).parquet(f"{self.root}/orders/{run}")
-        on_time = facts.join_payments_orders(fresh, self._taken("orders", run, active))
-        late = facts.join_payments_orders(self._taken("payments", done, valid), new_orders)
+        def active(first: int, last: int) -> DataFrame:
+            return quality.active_orders(self._taken("orders", range(first, last + 1), landed["orders"]))
+
+        on_time = facts.join_payments_orders(valid(run, run), active(1, run))
+        late = facts.join_payments_orders(valid(1, done), active(run, run))
         added = facts.join_customers(on_time.withColumn("late", F.lit(False))
                                      .unionByName(late.withColumn("late", F.lit(True))), customers)
         added.write.mode("overwrite").parquet(f"{self.root}/fact/{run}")
-        record = [(run, end, landed_payments.count(), landed_orders.count())]
+        record = [(run, end, found["payments"]["rows"], found["orders"]["rows"])]
         self.spark.createDataFrame(record, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
 
     def _fact_rows(self) -> DataFrame:

@@ -166,6 +166,30 @@ def test_stored_fact_takes_rows_that_appear_late_once(spark, sf_small, tmp_path)
     assert taken[2] == run.inputs.payments.filter(late).count() > 0 and taken[4] == 0
 
 
+def test_each_load_reads_its_input_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def counted(landed):
+        read.add(1)
+        return landed
+
+    at = datetime(2025, 3, 7, tzinfo=timezone.utc)
+    payments = spark.createDataFrame([("a", 1, "boleto", 1, 2.5, at), ("a", 1, "boleto", 1, 2.5, at), ("b", 1, None, 0, None, None)],
+                                     "order_id string, payment_sequential long, payment_type string, payment_installments long, "
+                                     "payment_value double, loaded_at timestamp")
+    orders = spark.createDataFrame([("a", "c", "shipped", at)], "order_id string, customer_id string, order_status string, loaded_at timestamp")
+    customers = spark.createDataFrame([("c", "SP")], "customer_id string, customer_state string")
+    watched = payments.withColumn("loaded_at", counted.asNondeterministic()("loaded_at"))
+    store = FactStore(spark, str(tmp_path / "fact"))
+    store.load(payments.limit(0), orders.limit(0), customers)
+    for loads in (1, 2):
+        store.load(watched, orders, customers)
+        assert read.value == 3 * loads
+    rows = [tuple(r)[1:6] for r in store.runs().orderBy("run").collect()]
+    assert rows == [(0, 0, 0, 0, 0), (3, 1, 2, 0, 2), (0, 0, 0, 0, 2)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_profile_matches_plain_counts(spark, data_dir, folder):
     found = {(r["table_name"], r["column_name"]): tuple(r)[2:]
